@@ -16,10 +16,11 @@ _STRING = rf""""(?:[^"\\\n\r]++|\\[tbnrf"'\\]|{_UNICODE_ESCAPE})*+"""
 _LANGUAGE = "@[A-Za-z]++(?:-[A-Za-z0-9]++)*+"
 # The characters that the grammar allows at the start of a blank node label, and further on.
 _LABEL_START = (
-    r"A-Za-z0-9_:À-ÖØ-öø-˿Ͱ-ͽͿ-῿‌-‍"
-    r"⁰-↏Ⰰ-⿯、-퟿豈-﷏ﷰ-�\x{10000}-\x{EFFFF}"
+    r"A-Za-z0-9_:\xC0-\xD6\xD8-\xF6\xF8-\x{2FF}\x{370}-\x{37D}\x{37F}-\x{1FFF}\x{200C}-\x{200D}"
+    r"\x{2070}-\x{218F}\x{2C00}-\x{2FEF}\x{3001}-\x{D7FF}\x{F900}-\x{FDCF}\x{FDF0}-\x{FFFD}"
+    r"\x{10000}-\x{EFFFF}"
 )
-_LABEL_PART = rf"{_LABEL_START}\-·̀-ͯ‿-⁀"
+_LABEL_PART = _LABEL_START + r"\-\xB7\x{300}-\x{36F}\x{203F}-\x{2040}"
 _BLANK_NODE = rf"_:[{_LABEL_START}](?:[{_LABEL_PART}.]*[{_LABEL_PART}])?"
 _GAP = r"[ \t]*+"
 _LINE_END = rf"{_GAP}(?:#.*+|\r)?\z"

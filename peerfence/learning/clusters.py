@@ -25,6 +25,9 @@ def cluster_subjects(evidence: Evidence, max_clusters: int = 20) -> DataFrame:
     )
     if n_points < 2:
         return evidence.eligible.selectExpr("subject", "0 AS cluster_no")
-    k_means = KMeans(k=max_clusters, weightCol="n_subjects", predictionCol="cluster_no", seed=_SEED)
+    # The row solver, unlike the block solver, copes with fewer distinct points than clusters.
+    k_means = KMeans(
+        k=max_clusters, weightCol="n_subjects", predictionCol="cluster_no", seed=_SEED, solver="row"
+    )
     clusters = k_means.fit(points).transform(points).select("profile_key", "cluster_no")
     return lookup(evidence.eligible, stage(clusters), ["profile_key"]).select("subject", "cluster_no")

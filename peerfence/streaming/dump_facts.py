@@ -30,7 +30,7 @@ class DumpFacts(StreamingJob):
             spark, f"{folder}/malformed_lines", "file_name string, line_text string"
         )
 
-    def watch(self, inbox: str, batch_bytes: str = DEFAULT_BATCH_BYTES) -> DataFrame:
+    def watch(self, inbox: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
         reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
         return ntriples.named_lines(reader.text(inbox, lineSep="\n"))
 

@@ -15,7 +15,7 @@ from peerfence.sources.batched import BatchedTable
 from peerfence.sources.tables import SCHEMAS
 from peerfence.staging import staging_scope
 
-DEFAULT_BATCH_BYTES = "64g"
+DEFAULT_BATCH_BYTES = 64 * 2**30
 
 
 class StreamingJob(ABC):
@@ -28,7 +28,7 @@ class StreamingJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def watch(self, inbox: str, batch_bytes: str = DEFAULT_BATCH_BYTES) -> DataFrame:
+    def watch(self, inbox: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
         """The stream of rows in the files of `inbox`, in batches of about `batch_bytes` at most."""
         reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
         return reader.schema(SCHEMAS["triple_changes"]).parquet(inbox)

@@ -16,11 +16,11 @@ def contains_any(text: ColumnOrName, parts: Iterable[str]) -> Column:
     return reduce(or_, tests) if tests else F.lit(False)
 
 
-def digest(*values: Column | str) -> Column:
-    """A 128-bit fingerprint `(high, low)` of columns or SQL expressions, to replace a wide key."""
-    columns = [F.expr(value) if isinstance(value, str) else value for value in values]
-    high, low = (F.xxhash64(F.lit(seed), *columns) for seed in (1, 2))
-    return F.named_struct(F.lit("high"), high, F.lit("low"), low)
+def digest(*expressions: str) -> Column:
+    """A 16-byte fingerprint of SQL expressions, to stand in for a wide key. Nulls are skipped."""
+    values = ", ".join(expressions)
+    halves = (f"lpad(hex(xxhash64({seed}, {values})), 16, '0')" for seed in (1, 2))
+    return F.expr(f"unhex({' || '.join(halves)})")
 
 
 def computed_once(column: Column) -> Column:

@@ -1,47 +1,30 @@
-"""Comparing token sets, held as arrays without repeats."""
+"""Token sets, held as sorted arrays without repeats."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from peerfence.functions.columns import ColumnOrName
+from peerfence.functions.columns import ColumnOrName, digest
 
-# Appended to a hypernym's name, so that it differs from a type of the same name.
+# Appended to a hypernym's name, so that it differs from a type of the same name. Any token that
+# contains it counts as a hypernym, and every other token is a type.
 HYPERNYM_SUFFIX = "hypernym"
 
 
-def is_hypernym(token: ColumnOrName) -> Column:
-    """Whether a profile token counts as a hypernym; every other token is a type."""
-    return F.contains(token, F.lit(HYPERNYM_SUFFIX))
+def _of_kind(tokens: str, hypernyms: bool) -> str:
+    return f"filter({tokens}, token -> contains(token, '{HYPERNYM_SUFFIX}') = {hypernyms})"
 
 
-def hypernyms_of(tokens: ColumnOrName) -> Column:
-    """The hypernym tokens of a set, sorted."""
-    return F.sort_array(F.filter(tokens, is_hypernym))
+def types_of(tokens: str) -> Column:
+    """The type tokens of the set in column `tokens`."""
+    return F.expr(_of_kind(tokens, hypernyms=False))
+
+
+def hypernym_key(tokens: str) -> Column:
+    """A value that is equal for sets with the same hypernyms, and null for a set without any."""
+    hypernyms = _of_kind(tokens, hypernyms=True)
+    return F.when(F.expr(f"size({hypernyms}) > 0"), digest(hypernyms))
 
 
 def spelled_out(tokens: ColumnOrName) -> Column:
     """A set as text: its members in ascending order, joined by single spaces."""
     return F.concat_ws(" ", F.sort_array(tokens))
-
-
-def jaccard(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """Shared tokens divided by tokens in either; null if a set is null or both are empty."""
-    shared = F.array_size(F.array_intersect(first, second))
-    return F.try_divide(shared, F.array_size(F.array_union(first, second)))
-
-
-def semantic_similarity(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """1 if both sets have the same, non-empty hypernyms, otherwise their Jaccard similarity."""
-    hypernyms = hypernyms_of(first)
-    same_kind = (F.array_size(hypernyms) > 0) & (hypernyms == hypernyms_of(second))
-    return F.when(same_kind, 1.0).otherwise(jaccard(first, second))
-
-
-def is_subset(inner: ColumnOrName, outer: ColumnOrName) -> Column:
-    """Whether `outer` holds every token of `inner`."""
-    return F.array_size(F.array_except(inner, outer)) == 0
-
-
-def either_contains(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """Whether one of the sets holds all of the other; equal sets do."""
-    return is_subset(first, second) | is_subset(second, first)

@@ -6,7 +6,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerfence.functions.sets import is_hypernym
+from peerfence.functions.sets import types_of
 from peerfence.learning.labels import is_held_out
 from peerfence.operators.joins import lookup
 from peerfence.operators.profiles import type_tokens
@@ -20,7 +20,7 @@ _NUM_FEATURES = 2**15
 
 def type_labels(evidence: Evidence, min_percent: int = 1) -> DataFrame:
     """`(subject, label)`: its rarest type among those on `min_percent` of the typed subjects."""
-    typed = evidence.profiles.where(F.exists("tokens", lambda token: ~is_hypernym(token)))
+    typed = evidence.profiles.where(F.size(types_of("tokens")) > 0)
     typed, n_typed = stage_measured(typed, "coalesce(sum(n_subjects), 0)")
     types = type_tokens(typed)
     common = (

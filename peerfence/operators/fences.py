@@ -31,13 +31,20 @@ def group_fences(
     return with_fences(group_quartiles(rows, keys, rule.size_limit, rows_per_group), rule.k)
 
 
+def _side(lower: str, upper: str) -> str:
+    """Fences that overflowed to NaN flag nothing, although Spark orders NaN above every number."""
+    is_low = f"value < {lower} AND NOT isnan({lower})"
+    return f"CASE WHEN {is_low} THEN 'low' WHEN value > {upper} THEN 'high' END"
+
+
 def with_side(rows: DataFrame) -> DataFrame:
-    """Add `side`: 'low' or 'high' if `value` is strictly outside its fences, otherwise null.
+    """Add `side`: 'low' or 'high' if `value` is strictly outside its fences, otherwise null."""
+    return rows.withColumn("side", F.expr(_side("lower", "upper")))
 
-    Fences that overflowed to NaN flag nothing, although Spark orders NaN above every number.
-    """
-    side = "CASE WHEN value < lower AND NOT isnan(lower) THEN 'low' WHEN value > upper THEN 'high' END"
-    return rows.withColumn("side", F.expr(side))
+
+def excluding_value(fences: str) -> Column:
+    """Those structs with `lower` and `upper` in the array `fences` that `value` lies outside."""
+    return F.expr(f"filter({fences}, fence -> {_side('fence.lower', 'fence.upper')} IS NOT NULL)")
 
 
 def apply_fences(rows: DataFrame, fences: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,9 +13,13 @@ def _undirected(links: DataFrame) -> DataFrame:
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """Each `node`'s `leader`: the first of itself and its neighbours in a shuffled order."""
-    ends = ", ".join(f"struct({node} AS node, {seen} AS seen)" for node in "ab" for seen in "ab")
-    first = f"min(struct(xxhash64({seed}, seen), seen)).seen AS leader"
-    return links.selectExpr(f"inline(array({ends}))").groupBy("node").agg(F.expr(first))
+    own, other = (f"struct(xxhash64({seed}, {end}) AS turn, {end} AS node)" for end in "ab")
+    return (
+        links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+        .groupBy("a")
+        .agg(F.expr(f"least({own}, min({other})).node"))
+        .toDF("node", "leader")
+    )
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -75,9 +79,8 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     without outgoing links share their importance among all nodes.
     """
     links = stage(links)
-    ends = "struct(source AS node, target AS leads_to), struct(target AS node, NULL AS leads_to)"
     nodes, n_nodes = stage_measured(
-        links.selectExpr(f"inline(array({ends}))")
+        links.selectExpr("stack(2, source, target, target, NULL) AS (node, leads_to)")
         .where("node IS NOT NULL")
         .groupBy("node")
         .agg(F.expr("count(leads_to) AS degree"))

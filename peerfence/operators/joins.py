@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from peerfence.staging import task_rows
 
 _NO_PARTITION_LIMIT = 2**31 - 1
-_LONGEST_TILE_EDGE = 4096
+_LONGEST_TILE_EDGE = 1024
+# A key that can span only a few tile edges is not worth a pass to find it.
+_EDGES_LEFT_UNTILED = 4
+_MOST_SALTED_KEYS = 10_000
+_MOST_SALTS_PER_KEY = 100_000
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -43,6 +47,38 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return _forget_partitioning(joined)
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, hot_keys: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Like `lookup`, for hot keys that are known beforehand as `(key, n_salts)` rows.
+
+    The rows of such a key are dealt out over its salts, and its row of `table` is copied to each.
+    The number of salted keys is bounded, because they are broadcast; `lookup` handles any others.
+    """
+    hottest = F.broadcast(
+        hot_keys.orderBy(F.desc("n_salts"), key)
+        .limit(_MOST_SALTED_KEYS)
+        .selectExpr(key, f"least(n_salts, {_MOST_SALTS_PER_KEY}) AS n_salts")
+    )
+    salted = rows.join(hottest, key, "left").selectExpr(
+        "* EXCEPT (n_salts)", f"{_one_of('n_salts', rows)} AS salt"
+    )
+    copied = table.join(hottest, key, "left").selectExpr(
+        "* EXCEPT (n_salts)", f"{_each_of('n_salts')} AS salt"
+    )
+    return lookup(salted, copied, [key, "salt"], how).drop("salt")
+
+
+def _one_of(count: str, rows: DataFrame) -> str:
+    """SQL for a number below `count` that depends only on the row, so a retried task repeats it."""
+    return f"pmod(xxhash64({', '.join(rows.columns)}), greatest({count}, 1))"
+
+
+def _each_of(count: str) -> str:
+    """SQL for one copy of the row per number below `count`. A null count means 1."""
+    return f"explode(sequence(0, greatest({count}, 1) - 1))"
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
     """Add SQL aggregates of each row's group, without a window that gathers the group in a task."""
     return lookup(rows, rows.groupBy(*keys).agg(*map(F.expr, aggregates)), keys)
@@ -72,7 +108,7 @@ def tiled_join(
     """
     edge = tile_edge(left.sparkSession)
     tile = [key]
-    if rows_per_key > edge:
+    if rows_per_key > _EDGES_LEFT_UNTILED * edge:
         hot_keys = (
             key_loads(left, right, key)
             .where(f"greatest(n_left, n_right) > {edge}")
@@ -89,6 +125,6 @@ def _in_strips(side: DataFrame, hot_keys: DataFrame, key: str, own: str, across:
     """Give each row one tile coordinate by hash, and a copy for every value of the other."""
     return lookup(side, hot_keys, [key], "left").selectExpr(
         *side.columns,
-        f"pmod(xxhash64({', '.join(side.columns)}), greatest({own}s, 1)) AS tile_{own}",
-        f"explode(sequence(0, greatest({across}s, 1) - 1)) AS tile_{across}",
+        f"{_one_of(f'{own}s', side)} AS tile_{own}",
+        f"{_each_of(f'{across}s')} AS tile_{across}",
     )

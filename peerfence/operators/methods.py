@@ -12,9 +12,8 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerfence.functions.columns import digest
 from peerfence.functions.minhash import DEFAULT_SEED, minhashes
-from peerfence.functions.sets import hypernyms_of
+from peerfence.functions.sets import hypernym_key
 from peerfence.operators import features
 from peerfence.operators.set_joins import DistanceBelow, SimilarityAbove
 from peerfence.staging import stage
@@ -66,9 +65,7 @@ class Exact(SimilarityAbove, Method):
         return profiles.withColumnRenamed("tokens", "items")
 
     def marks(self) -> Column:
-        hypernyms = hypernyms_of("items")
-        applies = (F.size(hypernyms) > 0) & self.hypernym_shortcut
-        return F.array(F.when(applies, digest(hypernyms)))
+        return F.array(F.when(F.lit(self.hypernym_shortcut), hypernym_key("items")))
 
 
 @dataclass(frozen=True)

@@ -7,25 +7,20 @@ profiles. Pairs with a long profile are then looked up with each profile's best
 its own threshold.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerfence.functions.columns import digest
-from peerfence.functions.sets import jaccard
-from peerfence.operators.joins import lookup, spread, union_all
+from peerfence.operators.joins import lookup, union_all
 from peerfence.operators.ordering import top_rows
-from peerfence.operators.set_joins import (
-    OrderedSets,
-    best_jaccard,
-    overlapping_pairs,
-    postings,
-    with_subsets,
-)
+from peerfence.operators.set_joins import Sets, best_jaccard, with_subsets
 from peerfence.operators.similarity import profile_sets
 from peerfence.staging import stage
 
 _LONGEST_SHORT_PROFILE = 9
-_PAIR_COLUMNS = ["id1", "id2", "n_subjects2", "jaccard"]
+_PAIR = ["id1", "id2", "n_subjects2"]
 
 
 def nearest_profiles(profiles: DataFrame, count: int = 5) -> DataFrame:
@@ -35,42 +30,43 @@ def nearest_profiles(profiles: DataFrame, count: int = 5) -> DataFrame:
     """
     sets = profile_sets(profiles)
     so_far = stage(_best(_subset_leaders(sets, count), count))
-    pairs = union_all([so_far.drop("rank_no"), _long_pairs(sets, so_far, count)]).distinct()
+    pairs = so_far.drop("rank_no").unionByName(_long_pairs(sets, so_far, count))
     return _best(pairs, count).selectExpr(
         "id1 AS profile_id", "rank_no", "id2 AS other_id", "jaccard"
     )
 
 
 def _best(pairs: DataFrame, count: int) -> DataFrame:
-    return top_rows(pairs, ["id1"], [F.desc("jaccard"), F.desc("n_subjects2"), "id2"], count)
+    scored = pairs.groupBy(*_PAIR).agg(F.expr("max(jaccard) AS jaccard"))
+    return top_rows(scored, ["id1"], [F.desc("jaccard"), F.desc("n_subjects2"), "id2"], count)
+
 
+def _subset_leaders(sets: Sets, count: int) -> DataFrame:
+    """Each profile with the leaders of its subsets, scored as if they shared only that subset.
 
-def _subset_leaders(sets: OrderedSets, count: int) -> DataFrame:
-    """Each profile paired with the leaders of its subsets; one leader may be the profile itself."""
+    The score is never too high, and a true nearest neighbour leads the subset that is the pair's
+    whole overlap. One more leader than `count` is kept, since one may be the profile itself.
+    """
     subsets = stage(
         with_subsets(sets.rows, _LONGEST_SHORT_PROFILE, F.lit(True)).select(
-            "id", "size", "n_subjects", digest("subset").alias("subset")
+            "id", "size", "n_subjects", "subset_size", digest("subset").alias("subset")
         )
     )
     leaders = top_rows(subsets, ["subset"], ["size", F.desc("n_subjects"), "id"], count + 1)
-    proposed = lookup(
-        subsets.selectExpr("subset", "id AS id1"), leaders.selectExpr("subset", "id AS id2"), ["subset"]
-    )
-    pairs = spread(proposed.where("id1 != id2").select("id1", "id2").distinct(), "id1")
-    pairs = lookup(pairs, sets.rows.selectExpr("id AS id1", "items AS items1"), ["id1"])
-    others = sets.rows.selectExpr("id AS id2", "items AS items2", "n_subjects AS n_subjects2")
-    scored = lookup(pairs, others, ["id2"]).withColumn("jaccard", jaccard("items1", "items2"))
-    return scored.select(*_PAIR_COLUMNS)
+    leaders = leaders.selectExpr("subset", "id AS id2", "size AS size2", "n_subjects AS n_subjects2")
+    score = "subset_size / (size + size2 - subset_size) AS jaccard"
+    proposed = lookup(subsets, leaders, ["subset"]).where("id != id2")
+    return proposed.selectExpr("id AS id1", "id2", "n_subjects2", score)
 
 
-def _long_pairs(sets: OrderedSets, so_far: DataFrame, count: int) -> DataFrame:
+def _long_pairs(sets: Sets, so_far: DataFrame, count: int) -> DataFrame:
     """The pairs with a long profile that are at least as good as the last neighbour so far."""
     bars = so_far.where(f"rank_no = {count}").selectExpr("id1 AS id", "jaccard AS bar")
-    asking = postings(sets.rows.join(bars, "id", "left").fillna({"bar": 0.0}), 1)
-    asking = asking.where("rest1 / size1 >= bar1")
-    offered = postings(sets.rows, 2)
+    with_bars = replace(sets, rows=sets.rows.join(bars, "id", "left").fillna({"bar": 0.0}))
+    asking = with_bars.postings(1).where("rest1 / size1 >= bar1")
+    offered = sets.postings(2)
     long1, long2 = (F.expr(f"size{side} > {_LONGEST_SHORT_PROFILE}") for side in (1, 2))
     promising = F.expr("id1 != id2") & (best_jaccard() >= F.col("bar1"))
     sides = [(asking.where(long1), offered), (asking.where(~long1), offered.where(long2))]
-    pairs = union_all(overlapping_pairs(*side, promising, sets.count) for side in sides)
-    return pairs.where("jaccard >= bar1").select(*_PAIR_COLUMNS)
+    pairs = union_all(sets.overlapping_pairs(*side, promising) for side in sides)
+    return pairs.where("jaccard >= bar1").select(*_PAIR, "jaccard")

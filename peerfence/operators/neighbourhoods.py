@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 from peerfence.functions.columns import digest
 from peerfence.operators.joins import lookup, tile_edge, union_all
 from peerfence.operators.methods import Method
-from peerfence.operators.set_joins import OrderedSets, candidate_count, with_subsets
+from peerfence.operators.set_joins import Sets, candidate_count, with_subsets
 from peerfence.operators.similarity import jaccard_neighbours, profile_sets
 
 # A profile is short if it falls into no more subset bundles than this.
 _BUNDLES_PER_PROFILE = 2500
 _LONGEST_SHORT_PROFILE = 12
+# The seeds of the two 64-bit halves of a fingerprint.
+_HALVES = {"high": 1, "low": 2}
 
 
 @dataclass(frozen=True)
@@ -90,14 +92,14 @@ class Neighbourhoods:
         """Each profile, per threshold, with the size and the identity of its neighbourhood.
 
         `n_profiles` and `n_neighbours` count its profiles and subjects. `fingerprint` is the
-        exclusive or of their 128-bit keys, and so is equal for equal neighbourhoods.
+        exclusive or of 128-bit hashes of the profiles, and so is equal for equal neighbourhoods.
         """
         listed = self.listed.selectExpr(
             "threshold",
             "profile_key",
             "1L AS n_profiles",
             "neighbour_subjects AS n_neighbours",
-            "neighbour_key.*",
+            *(f"xxhash64({seed}, neighbour_key) AS {half}" for half, seed in _HALVES.items()),
         )
         return (
             union_all([listed, *map(_bundled_shares, self.bundled)])
@@ -116,8 +118,7 @@ def _bundled_shares(bundles: Bundles) -> DataFrame:
     per_bundle = bundles.members.groupBy("bundle").agg(
         F.expr("count(*) AS n_profiles"),
         F.expr("sum(n_subjects) AS n_subjects"),
-        F.expr("bit_xor(profile_key.high) AS high"),
-        F.expr("bit_xor(profile_key.low) AS low"),
+        *(F.expr(f"bit_xor(xxhash64({n}, profile_key)) AS {half}") for half, n in _HALVES.items()),
     )
     return bundles.terms_with(per_bundle).selectExpr(
         "threshold",
@@ -157,7 +158,7 @@ def find_neighbourhoods(
     return Neighbourhoods(named, listed, bundled)
 
 
-def _too_many_pairs(sets: OrderedSets, method: Method) -> bool:
+def _too_many_pairs(sets: Sets, method: Method) -> bool:
     """Whether the similarity join would look at more than a fixed number of pairs per profile."""
     allowance = tile_edge(sets.rows.sparkSession)
     return sets.count > allowance and candidate_count(sets, method) > allowance * sets.count

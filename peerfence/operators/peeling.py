@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerfence.operators.fences import apply_fences, group_fences
+from peerfence.operators.fences import apply_fences, excluding_value, group_fences
 from peerfence.operators.joins import lookup, union_all
 from peerfence.settings import DEFAULT_FENCES, FenceRule
 from peerfence.staging import stage, stage_measured, task_rows
@@ -28,10 +28,8 @@ def peel_outliers(
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*_FIT_COLUMNS))).alias("fits"))
     )
-    excludes = "(value < fit.lower AND NOT isnan(fit.lower)) OR value > fit.upper"
-    return lookup(rows, stage(fits), keys).selectExpr(
-        *rows.columns, f"inline(slice(filter(fits, fit -> {excludes}), 1, 1))"
-    )
+    first_exclusion = F.inline(F.slice(excluding_value("fits"), 1, 1))
+    return lookup(rows, stage(fits), keys).select(*rows.columns, first_exclusion)
 
 
 def _all_fits(values: DataFrame, keys: Sequence[str], rule: FenceRule) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from peerfence.functions.columns import contains_any, digest
 from peerfence.functions.names import term_name
-from peerfence.functions.sets import HYPERNYM_SUFFIX, is_hypernym
+from peerfence.functions.sets import HYPERNYM_SUFFIX, types_of
 from peerfence.operators.facts import claims_number, states_fact
 from peerfence.settings import EXAMPLE_TERMS, SUPERTYPES, GraphTerms
 
@@ -61,30 +61,32 @@ def subject_profiles(triples: DataFrame, terms: GraphTerms = EXAMPLE_TERMS) -> D
 
 
 def eligible_profiles(triples: DataFrame, terms: GraphTerms = EXAMPLE_TERMS) -> DataFrame:
-    """The profiles of the subjects that also have a fact, found in one scan and one shuffle."""
+    """The profiles of the subjects that also have a fact, found in one scan and one shuffle.
+
+    `n_numbers` counts the triples that state a fact about the subject.
+    """
     gives_token = states_token(terms)
     return (
         triples.where(gives_token | claims_number(terms))
         .select(
             term_name("subject", terms).alias("subject"),
             F.when(gives_token, _token(terms)).alias("token"),
-            states_fact(terms).alias("has_fact"),
+            states_fact(terms).alias("is_fact"),
         )
         .groupBy("subject")
-        .agg(F.expr(_TOKEN_SET), F.expr("bool_or(has_fact) AS has_fact"))
-        .where("has_fact AND size(tokens) > 0")
-        .drop("has_fact")
+        .agg(F.expr(_TOKEN_SET), F.expr("count_if(is_fact) AS n_numbers"))
+        .where("n_numbers > 0 AND size(tokens) > 0")
     )
 
 
 def profiles_with_facts(profiles: DataFrame, facts: DataFrame) -> DataFrame:
-    """The profiles of the subjects that appear in `facts`, wherever those came from."""
-    return profiles.join(facts.select("subject").distinct(), "subject", "left_semi")
+    """Like `eligible_profiles`, for `facts` that were not taken from triples in the usual way."""
+    return profiles.join(facts.groupBy("subject").agg(F.expr("count(*) AS n_numbers")), "subject")
 
 
 def type_tokens(profiles: DataFrame) -> DataFrame:
     """One row per profile and `token` that is a type and not a hypernym."""
-    return profiles.withColumn("token", F.explode("tokens")).drop("tokens").where(~is_hypernym("token"))
+    return profiles.withColumn("token", F.explode(types_of("tokens"))).drop("tokens")
 
 
 def prune_supertypes(profiles: DataFrame, supertypes: Sequence[str] = SUPERTYPES) -> DataFrame:

@@ -73,12 +73,13 @@ def _ranked_by_cutting(values: DataFrame, slices: DataFrame) -> DataFrame:
 
 def _ranked_by_sorting(values: DataFrame) -> DataFrame:
     """The values at the four ranks, for groups that are known to fit into a task."""
+    keys = values.select("group.*").columns
+    picks = (f"sorted[int({rank}) - 1] AS {name}" for name, rank in _RANKS.items())
     return (
-        values.groupBy("group")
+        values.select("group.*", "value")
+        .groupBy(*keys)
         .agg(F.expr("count(*) AS n"), F.expr("sort_array(collect_list(value)) AS sorted"))
-        .selectExpr(
-            "group", "n", *(f"sorted[int({rank}) - 1] AS {name}" for name, rank in _RANKS.items())
-        )
+        .select(F.struct(*keys).alias("group"), "n", *map(F.expr, picks))
     )
 
 

@@ -15,12 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerfence.functions.columns import computed_once
-from peerfence.operators.joins import key_loads, spread, tiled_join
-from peerfence.staging import stage_measured
+from peerfence.operators.joins import key_loads, lookup, spread, tiled_join
+from peerfence.staging import stage_measured, task_rows
 
 # Only this many items are ordered by frequency, which bounds a broadcast. The rest come first, in
 # their natural order. Any common order gives the same pairs.
 _RANKED_ITEMS = 100_000
+_MOST_CARRIED_ITEMS = 64
+
+_BOTH_CARRIED = "items1 IS NOT NULL AND items2 IS NOT NULL"
+_COMMON = "array_intersect(items1, items2)"
 
 
 class Cut(Protocol):
@@ -63,16 +67,77 @@ class DistanceBelow:
 
 
 @dataclass(frozen=True)
-class OrderedSets:
-    """`count` sets in a staged table, each with its `size` and its `items` rarest first."""
+class Sets:
+    """A staged table of `count` sets, each with its `size`, which is at most `largest`."""
 
     rows: DataFrame
     count: int
+    largest: int
+
+    @classmethod
+    def stage(cls, sets: DataFrame) -> "Sets":
+        """Stage and measure a table of sets."""
+        sized = sets.selectExpr("*", "size(items) AS size")
+        rows, measures = stage_measured(sized, "struct(count(*), coalesce(max(size), 0))")
+        return cls(rows, *measures)
+
+    @property
+    def carried_items(self) -> int:
+        """A set with more items than this is too bulky to be copied into postings and pairs."""
+        return min(_MOST_CARRIED_ITEMS, task_rows(self.rows.sparkSession))
+
+    def side(self, number: int) -> list[str]:
+        """SQL for the columns of a set as side 1 or 2 of a pair; a bulky set's items are null."""
+        sources = {name: name for name in self.rows.columns}
+        sources["items"] = f"IF(size <= {self.carried_items}, items, NULL)"
+        return [f"{source} AS {name}{number}" for name, source in sources.items()]
+
+    def postings(self, number: int) -> DataFrame:
+        """One row per set and `item`, as side 1 or 2 of a join.
+
+        `rest` counts the items from this one on, which bounds the overlap with any set that shares
+        no earlier item.
+        """
+        exploded = self.rows.selectExpr(*self.side(number), "items").selectExpr(
+            "* EXCEPT (items)", "posexplode(items) AS (position, item)"
+        )
+        return exploded.selectExpr("* EXCEPT (position)", f"size{number} - position AS rest{number}")
+
+    def with_overlap(self, pairs: DataFrame) -> DataFrame:
+        """Add `shared` and `jaccard` to distinct pairs that have the columns of both sides."""
+        carried = pairs.where(_BOTH_CARRIED).selectExpr("*", f"size({_COMMON}) AS shared")
+        return self._with_bulky_pairs(carried, pairs)
+
+    def overlapping_pairs(self, first: DataFrame, second: DataFrame, promising: Column) -> DataFrame:
+        """The pairs whose first shared item is a `promising` match of these postings, once each."""
+        matches = tiled_join(first, second, "item", rows_per_key=self.count).where(promising)
+        shared = computed_once(F.expr("IF(common[0] = item, size(common), 0)"))
+        carried = matches.selectExpr("*", f"{_COMMON} AS common").withColumn("shared", shared)
+        per_match = ["item", "rest1", "rest2", "common"]
+        return self._with_bulky_pairs(
+            carried.where("shared > 0").drop(*per_match), matches.drop(*per_match)
+        )
 
-
-def order_sets(sets: DataFrame) -> OrderedSets:
-    """Prepare a table of sets for joining. Empty sets drop out."""
-    others = [name for name in sets.columns if name != "items"]
+    def _with_bulky_pairs(self, carried: DataFrame, pairs: DataFrame) -> DataFrame:
+        """Add the pairs with a bulky set: each item of the smaller set is looked up in the larger."""
+        counted = carried
+        if self.largest > self.carried_items:
+            items = self.rows.selectExpr("id", "explode(items)", "true").hint("merge")
+            bulky = pairs.where(f"NOT ({_BOTH_CARRIED})").distinct()
+            bulky = bulky.selectExpr(
+                "*", "IF(size1 < size2, id1, id2) AS smaller", "IF(size1 < size2, id2, id1) AS larger"
+            )
+            sought = lookup(bulky, items.toDF("smaller", "item", "is_own"), ["smaller"])
+            found = lookup(sought, items.toDF("larger", "item", "is_shared"), ["larger", "item"], "left")
+            counted = carried.unionByName(
+                found.groupBy(*pairs.columns).agg(F.expr("int(count(is_shared)) AS shared"))
+            )
+        return counted.selectExpr("*", "shared / (size1 + size2 - shared) AS jaccard")
+
+
+def rarest_first(sets: DataFrame) -> Sets:
+    """Stage sets with their items in the order that the joins need. Empty sets drop out."""
+    others = sets.drop("items").columns
     items = sets.selectExpr(*others, "explode(items) AS item")
     frequent = (
         items.groupBy("item")
@@ -80,25 +145,10 @@ def order_sets(sets: DataFrame) -> OrderedSets:
         .orderBy(F.desc("frequency"), "item")
         .limit(_RANKED_ITEMS)
     )
-    ordered = (
+    return Sets.stage(
         items.join(F.broadcast(frequent), "item", "left")
         .groupBy(*others)
-        .agg(
-            F.expr("sort_array(collect_list(struct(frequency, item))).item AS items"),
-            F.expr("CAST(count(*) AS INT) AS size"),
-        )
-    )
-    return OrderedSets(*stage_measured(ordered))
-
-
-def postings(sets: DataFrame, side: int) -> DataFrame:
-    """One row per ordered set and `item`, as side 1 or 2 of a join.
-
-    `rest` counts the items from this one on, which bounds the overlap with any set that shares
-    no earlier item.
-    """
-    return sets.selectExpr("*", "posexplode(items) AS (position, item)").selectExpr(
-        "item", f"size - position AS rest{side}", *(f"{c} AS {c}{side}" for c in sets.columns)
+        .agg(F.expr("sort_array(collect_list(struct(frequency, item))).item AS items"))
     )
 
 
@@ -107,73 +157,54 @@ def best_jaccard() -> Column:
     return F.expr("least(rest1, rest2) / (size1 + size2 - least(rest1, rest2))")
 
 
-def overlapping_pairs(
-    first: DataFrame, second: DataFrame, condition: Column, n_sets: int
-) -> DataFrame:
-    """Join postings, keep each pair at its first shared item, and add `shared` and `jaccard`."""
-    shared = computed_once(F.expr("IF(common[0] = item, size(common), 0)"))
-    return (
-        tiled_join(first, second, "item", rows_per_key=n_sets)
-        .where(condition)
-        .selectExpr("*", "array_intersect(items1, items2) AS common")
-        .withColumn("shared", shared)
-        .where("shared > 0")
-        .selectExpr(
-            "* EXCEPT (item, common, rest1, rest2)", "shared / (size1 + size2 - shared) AS jaccard"
-        )
-    )
-
-
-def _prefixes(sets: DataFrame, cut: Cut, longer_than: int = 0) -> tuple[DataFrame, DataFrame]:
+def _prefixes(sets: Sets, cut: Cut, longer_than: int = 0) -> tuple[DataFrame, DataFrame]:
     """The postings through which a set can meet a similar smaller set, and a similar larger one."""
-    larger = postings(sets.where(f"size > {longer_than}"), 1)
+    larger = sets.postings(1).where(f"size1 > {longer_than}")
     least_union = f"greatest(size2, {longer_than + 1}) + size2 - rest2"
     return (
         larger.where(cut.accepts(F.expr("rest1 / size1"))),
-        postings(sets, 2).where(cut.accepts(F.expr(f"rest2 / ({least_union})"))),
+        sets.postings(2).where(cut.accepts(F.expr(f"rest2 / ({least_union})"))),
     )
 
 
-def candidate_count(sets: OrderedSets, cut: Cut) -> float:
+def candidate_count(sets: Sets, cut: Cut) -> float:
     """How many pairs `similar_pairs` would have to look at."""
-    loads = key_loads(*_prefixes(sets.rows, cut), "item")
+    loads = key_loads(*_prefixes(sets, cut), "item")
     return loads.selectExpr("coalesce(sum(double(n_left) * n_right), 0)").first()[0]
 
 
-def similar_pairs(sets: OrderedSets, cut: Cut, longer_than: int = 0) -> DataFrame:
+def similar_pairs(sets: Sets, cut: Cut, longer_than: int = 0) -> DataFrame:
     """Every pair of different sets that passes `cut`, once, with `shared` and `jaccard`.
 
-    The first set of a pair is at least as large as the second, and has more than `longer_than`
-    items.
+    `sets` must come from `rarest_first`. The first set of a pair is at least as large as the
+    second, and has more than `longer_than` items.
     """
     larger_first = F.expr("size1 > size2 OR (size1 = size2 AND id1 < id2)")
     promising = larger_first & cut.accepts(best_jaccard())
-    pairs = overlapping_pairs(*_prefixes(sets.rows, cut, longer_than), promising, sets.count)
+    pairs = sets.overlapping_pairs(*_prefixes(sets, cut, longer_than), promising)
     return pairs.where(cut.accepts(F.col("jaccard")))
 
 
-def contained_pairs(sets: OrderedSets) -> DataFrame:
+def contained_pairs(sets: Sets) -> DataFrame:
     """Every pair whose first set is a proper subset of the second.
 
-    A set is compared only with the sets that have its rarest item.
+    `sets` must come from `rarest_first`: a set meets only the sets that have its rarest item.
     """
-    inner = postings(sets.rows, 1).where("rest1 = size1")
+    inner = sets.postings(1).where("rest1 = size1")
     fits = F.expr("size1 < size2 AND size1 <= rest2")
-    pairs = overlapping_pairs(inner, postings(sets.rows, 2), fits, sets.count)
-    return pairs.where("shared = size1")
+    return sets.overlapping_pairs(inner, sets.postings(2), fits).where("shared = size1")
 
 
 def with_subsets(sets: DataFrame, longest: int, wanted: Column) -> DataFrame:
-    """One row per ordered set and non-empty `subset` of its first `longest` items.
+    """One row per set and non-empty `subset` of its first `longest` items.
 
     `wanted` picks the subsets by `subset_size` and the set's own columns.
     """
-    masks = f"explode(sequence(1, shiftleft(1, least(size, {longest})) - 1)) AS mask"
-    subset = f"filter(slice(items, 1, {longest}), (item, i) -> bit_get(mask, i) = 1) AS subset"
     return (
-        spread(sets, "id")
-        .selectExpr("*", masks)
+        spread(sets.withColumn("items", F.slice("items", 1, longest)), "id")
+        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(items)) - 1)) AS mask")
         .selectExpr("*", "bit_count(mask) AS subset_size")
         .where(wanted)
-        .selectExpr("* EXCEPT (mask)", subset)
+        .selectExpr("*", "filter(items, (item, i) -> bit_get(mask, i) = 1) AS subset")
+        .drop("mask", "items")
     )

@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame
 
 from peerfence.operators.joins import tiled_join
 from peerfence.operators.methods import Method
-from peerfence.operators.set_joins import OrderedSets, order_sets, similar_pairs
+from peerfence.operators.set_joins import Sets, rarest_first, similar_pairs
 
 _SIDE_COLUMNS = ("id", "profile_key", "n_subjects", "marks")
 
 
-def profile_sets(profiles: DataFrame, method: Method | None = None) -> OrderedSets:
+def profile_sets(profiles: DataFrame, method: Method | None = None) -> Sets:
     """Distinct profiles ready for joining, with their `profile_key` and `n_subjects`.
 
     The items are the tokens themselves, or the encoding of `method` together with its `marks`.
     """
     named = profiles.selectExpr("profile_id AS id", "profile_key", "n_subjects", "tokens")
     if method is None:
-        return order_sets(named.withColumnRenamed("tokens", "items"))
-    return order_sets(method.encode(named).withColumn("marks", method.marks()))
+        return rarest_first(named.withColumnRenamed("tokens", "items"))
+    return rarest_first(method.encode(named).withColumn("marks", method.marks()))
 
 
 def _pair(first: str, second: str) -> str:
@@ -31,7 +31,7 @@ def _pair(first: str, second: str) -> str:
     return f"struct({', '.join(fields)})"
 
 
-def jaccard_neighbours(sets: OrderedSets, method: Method, longer_than: int = 0) -> DataFrame:
+def jaccard_neighbours(sets: Sets, method: Method, longer_than: int = 0) -> DataFrame:
     """The ordered pairs, self-pairs included, that are neighbours thanks to their `jaccard`.
 
     Pairs that a shared mark alone makes neighbours are left out, and so are those in which neither
@@ -46,17 +46,11 @@ def jaccard_neighbours(sets: OrderedSets, method: Method, longer_than: int = 0)
     return different.union(selves).where(method.shares_mark() != method.mark_suffices)
 
 
-def _mark_neighbours(sets: OrderedSets) -> DataFrame:
+def _mark_neighbours(sets: Sets) -> DataFrame:
     """The ordered pairs, self-pairs included, whose only mark is the same."""
     marked = sets.rows.where("marks[0] IS NOT NULL")
-    first, second = (
-        marked.selectExpr("marks[0] AS mark", *(f"{c} AS {c}{side}" for c in marked.columns))
-        for side in (1, 2)
-    )
-    shared = "size(array_intersect(items1, items2))"
-    return tiled_join(first, second, "mark", rows_per_key=sets.count).selectExpr(
-        "*", f"{shared} / (size1 + size2 - {shared}) AS jaccard"
-    )
+    first, second = (marked.selectExpr("marks[0] AS mark", *sets.side(n)) for n in (1, 2))
+    return sets.with_overlap(tiled_join(first, second, "mark", rows_per_key=sets.count))
 
 
 def neighbour_pairs(profiles: DataFrame, method: Method) -> DataFrame:

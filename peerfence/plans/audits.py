@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peerfence.functions.names import local_name
 from peerfence.functions.numbers import is_number
-from peerfence.functions.sets import is_hypernym
+from peerfence.functions.sets import types_of
 from peerfence.operators import facts, features
 from peerfence.operators.joins import lookup, spread, with_group_totals
 from peerfence.operators.profiles import states_type
@@ -120,9 +120,8 @@ def supertype_candidates(
     `profiles` holds one row per subject. Types are paired once per distinct set of types, however
     many subjects have that set.
     """
-    types = F.filter("tokens", lambda token: ~is_hypernym(token))
     type_sets, n_profiled = stage_measured(
-        profiles.groupBy(types.alias("types")).count(), "coalesce(sum(count), 0)"
+        profiles.groupBy(types_of("tokens").alias("types")).count(), "coalesce(sum(count), 0)"
     )
     holders = type_sets.selectExpr("explode(types) AS token", "types", "count")
     sizes = stage(holders.groupBy("token").agg(F.expr("sum(count) AS n_subjects")))

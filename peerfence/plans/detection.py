@@ -1,5 +1,6 @@
 """The core analysis: compare each number with those of its subject's peers."""
 
+import math
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from peerfence.operators.cohorts import profile_cohorts
 from peerfence.operators.facts import claims_number, numeric_facts
 from peerfence.operators.fences import apply_fences, group_fences, outside_fences
-from peerfence.operators.joins import lookup, with_group_totals
+from peerfence.operators.joins import lookup, salted_lookup, with_group_totals
 from peerfence.operators.methods import EXACT, Method, method_named
 from peerfence.operators.neighbourhoods import Neighbourhoods, find_neighbourhoods
 from peerfence.operators.profiles import (
@@ -17,10 +18,13 @@ from peerfence.operators.profiles import (
     with_profile_key,
 )
 from peerfence.settings import DEFAULT_FENCES, EXAMPLE_TERMS, FenceRule, GraphTerms
-from peerfence.staging import stage, stage_measured
+from peerfence.staging import stage, stage_measured, task_rows
 
 GROUP_KEY = ["cohort_id", "property"]
 
+# Salts are hashed to tasks, so several small ones spread more evenly than one per task.
+_SALTS_PER_TASK = 10
+
 
 def is_evidence(terms: GraphTerms = EXAMPLE_TERMS) -> Column:
     """Whether a triple can matter to a detection: it claims a number or gives a token."""
@@ -32,33 +36,57 @@ class Evidence:
 
     Args:
         facts: Distinct `(subject, property, lexical, value)` rows; further columns are kept.
-        eligible: `(subject, tokens)` of the subjects that have both tokens and facts.
+        eligible: `(subject, tokens, n_numbers)` of the subjects that have both tokens and facts.
+            `n_numbers` need only be about right: it tells which subjects to split in joins.
     """
 
     def __init__(self, facts: DataFrame, eligible: DataFrame):
         self.facts = facts
-        self._eligible = eligible
+        self._eligible = eligible.select("subject", "tokens", "n_numbers")
 
     @classmethod
     def of(cls, triples: DataFrame, terms: GraphTerms = EXAMPLE_TERMS) -> "Evidence":
         """The numbers, types and hypernyms stated in a triple table."""
         return cls(numeric_facts(triples, terms), eligible_profiles(triples, terms))
 
-    def shared(self) -> "Evidence":
-        """Compute the facts and profiles now, so that several analyses can start from them."""
-        self.facts, self._eligible = stage(self.facts), self.eligible
-        return self
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the tables belong to."""
+        return self.facts.sparkSession
 
     @cached_property
+    def _staged(self) -> tuple[DataFrame, int]:
+        return stage_measured(with_profile_key(self._eligible), "coalesce(max(n_numbers), 0)")
+
+    @property
     def eligible(self) -> DataFrame:
         """`(subject, tokens, profile_key)` of the subjects that have both tokens and facts."""
-        return stage(with_profile_key(self._eligible.select("subject", "tokens")))
+        return self._staged[0].drop("n_numbers")
 
     @cached_property
     def profiles(self) -> DataFrame:
         """`(tokens, profile_id, n_subjects, profile_key)`: the distinct eligible profiles."""
         return distinct_profiles(self.eligible)
 
+    def share(self) -> None:
+        """Compute the facts and profiles now, so that several analyses can start from them."""
+        self.facts, self.profiles = stage(self.facts), stage(self.profiles)
+
+    def join_by_subject(self, facts: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join facts to a table with one row per subject, salting the subjects with many facts."""
+        subjects, most_numbers = self._staged
+        per_salt = math.ceil(task_rows(self.spark) / _SALTS_PER_TASK)
+        if most_numbers <= per_salt:
+            return lookup(facts, table, ["subject"], how)
+        hot_subjects = subjects.where(f"n_numbers > {per_salt}").selectExpr(
+            "subject", f"ceil(n_numbers / {per_salt}) AS n_salts"
+        )
+        return salted_lookup(facts, table, "subject", hot_subjects, how)
+
+    def profiled_facts(self) -> DataFrame:
+        """The facts of eligible subjects, each with its subject's `profile_key`."""
+        return self.join_by_subject(self.facts, self.eligible.select("subject", "profile_key"))
+
 
 class Detection:
     """Cohorts, fences and outliers of one graph under one method, computed when first used."""
@@ -79,11 +107,6 @@ class Detection:
         """The detection for a triple table."""
         return cls(Evidence.of(triples, terms), method, rule)
 
-    @property
-    def spark(self) -> SparkSession:
-        """The session that the evidence belongs to."""
-        return self.evidence.facts.sparkSession
-
     @cached_property
     def neighbourhoods(self) -> Neighbourhoods:
         """The closed neighbourhood of each distinct profile."""
@@ -104,7 +127,7 @@ class Detection:
     @cached_property
     def _placed(self) -> tuple[DataFrame, int]:
         facts = self.evidence.facts
-        placed = lookup(facts, self.cohorts, ["subject"], "left")
+        placed = self.evidence.join_by_subject(facts, self.cohorts, "left")
         return stage_measured(placed.select(*facts.columns, "cohort_id"))
 
     @property

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerfence.functions.names import term_name
-from peerfence.functions.sets import either_contains, jaccard, semantic_similarity
+from peerfence.functions.sets import hypernym_key
 from peerfence.operators.graphs import connected_components
 from peerfence.operators.joins import lookup, with_group_totals
 from peerfence.operators.methods import Exact
 from peerfence.operators.neighbourhoods import Bundles, Neighbourhoods, find_neighbourhoods
+from peerfence.operators.set_joins import Sets
 from peerfence.plans.detection import Detection
 from peerfence.settings import EXAMPLE_TERMS, GraphTerms
 from peerfence.staging import stage, stage_measured
@@ -17,22 +18,24 @@ from peerfence.staging import stage, stage_measured
 def score_pairs(
     pairs: DataFrame, profiles: DataFrame, terms: GraphTerms = EXAMPLE_TERMS
 ) -> DataFrame:
-    """Add `jaccard`, `similarity` and `contained` to pairs of IRIs `iri1` and `iri2`.
+    """`(pair_id, jaccard, similarity, contained)` for pairs of subjects `iri1` and `iri2`.
 
-    All three are null if a side has no row in the subject `profiles`.
+    `similarity` is 1 for the same non-empty hypernyms and otherwise equals `jaccard`. `contained`
+    tells whether one token set holds the other. All are null if a side is not in `profiles`.
     """
-    profiles = stage(profiles)
-    scored = pairs
+    described = profiles.select("subject", "tokens", hypernym_key("tokens"))
+    sets = Sets.stage(described.toDF("id", "items", "hypernyms"))
+    known = pairs.select("pair_id", term_name("iri1", terms), term_name("iri2", terms))
+    known = known.toDF("pair_id", "id1", "id2")
     for side in (1, 2):
-        named = scored.withColumn(f"subject{side}", term_name(f"iri{side}", terms))
-        tokens = profiles.selectExpr(f"subject AS subject{side}", f"tokens AS tokens{side}")
-        scored = lookup(named, tokens, [f"subject{side}"], "left")
-    return scored.select(
-        *pairs.columns,
-        jaccard("tokens1", "tokens2").alias("jaccard"),
-        semantic_similarity("tokens1", "tokens2").alias("similarity"),
-        either_contains("tokens1", "tokens2").alias("contained"),
+        known = lookup(known, sets.rows.selectExpr(*sets.side(side)), [f"id{side}"])
+    scores = sets.with_overlap(known).selectExpr(
+        "pair_id",
+        "jaccard",
+        "IF(hypernyms1 = hypernyms2, 1, jaccard) AS similarity",
+        "shared = least(size1, size2) AS contained",
     )
+    return pairs.select("pair_id").join(scores, "pair_id", "left")
 
 
 def similarity_components(detection: Detection, min_similarity: float = 0.6) -> DataFrame:

@@ -53,7 +53,6 @@ def completed_evidence(
 ) -> Evidence:
     """Evidence in which every subject also has the ancestors of its types."""
     keyed = stage(with_profile_key(eligible_profiles(triples, terms)))
-    completed = lookup(keyed, _implied_tokens(keyed, ancestors), ["profile_key"], "left").selectExpr(
-        "subject", "sort_array(concat(tokens, coalesce(implied.token, array()))) AS tokens"
-    )
-    return Evidence(numeric_facts(triples, terms), completed)
+    extended = lookup(keyed, _implied_tokens(keyed, ancestors), ["profile_key"], "left")
+    tokens = F.expr("sort_array(concat(tokens, coalesce(implied.token, array())))")
+    return Evidence(numeric_facts(triples, terms), extended.withColumn("tokens", tokens))

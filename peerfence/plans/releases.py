@@ -37,7 +37,7 @@ def _fact_states(detection: Detection) -> DataFrame:
 
 def outlier_diff(old: Detection, new: Detection) -> DataFrame:
     """The facts that either release flags, each 'outlier', 'inside', 'untested' or 'absent' in both."""
-    before, after = side_by_side(old.spark, _fact_states, [old, new])
+    before, after = side_by_side(old.evidence.spark, _fact_states, [old, new])
     return (
         before.withColumnRenamed("state", "old_state")
         .join(after.withColumnRenamed("state", "new_state"), FACT_KEY, "full")
@@ -48,7 +48,7 @@ def outlier_diff(old: Detection, new: Detection) -> DataFrame:
 
 def cohort_moves(old: Detection, new: Detection) -> DataFrame:
     """How many subjects each old cohort shares with each new one; most go to its `successor`."""
-    before, after = side_by_side(old.spark, lambda detection: detection.cohorts, [old, new])
+    before, after = side_by_side(old.evidence.spark, lambda detection: detection.cohorts, [old, new])
     moves = (
         before.selectExpr("subject", "cohort_id AS old_cohort_id", "cohort_size AS old_size")
         .join(

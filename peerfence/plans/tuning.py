@@ -50,8 +50,8 @@ def threshold_sweep(
 ) -> DataFrame:
     """Pairs, cohorts, coverage and outliers of the exact method per threshold, from one join."""
     cohorts = profile_cohorts(_exact_neighbourhoods(evidence.profiles, percents), keep_loners=True)
-    values = lookup(evidence.facts, evidence.eligible, ["subject"])
-    values, n_facts = stage_measured(values.select("profile_key", "property", "value"))
+    values = evidence.profiled_facts().select("profile_key", "property", "value")
+    values, n_facts = stage_measured(values)
     assigned = stage(cohorts.selectExpr("profile_key", _PERCENT, "cohort_id"))
     placed = lookup(values, assigned, ["profile_key"])
     keys = ["threshold_pct", *GROUP_KEY]
@@ -100,7 +100,7 @@ def estimate_pair_volume(
     """
     profiles, n_subjects = stage_measured(profiles, "coalesce(sum(n_subjects), 0)")
     step = n_subjects // sample_size + 1
-    sample = profiles.where(f"pmod(profile_key.low, {step}) < n_subjects").withColumn(
+    sample = profiles.where(f"pmod(xxhash64(profile_key), {step}) < n_subjects").withColumn(
         "n_subjects", F.expr(f"greatest(n_subjects, {step})")
     )
     totals = _exact_neighbourhoods(sample, percents).totals()
@@ -150,13 +150,13 @@ def method_agreement(
     evidence: Evidence, methods: Mapping[str, Method], rule: FenceRule = DEFAULT_FENCES
 ) -> DataFrame:
     """The facts that any of `methods` flags, with a column `by_<name>` for each and `n_methods`."""
-    evidence = evidence.shared()
+    evidence.share()
 
     def flagged_by(name: str) -> DataFrame:
         outliers = Detection(evidence, methods[name], rule).outliers
         return outliers.select(*FACT_KEY, F.lit(name).alias("method"))
 
-    flags = union_all(side_by_side(evidence.facts.sparkSession, flagged_by, list(methods)))
+    flags = union_all(side_by_side(evidence.spark, flagged_by, list(methods)))
     return flags.groupBy(*FACT_KEY).agg(
         *(F.bool_or(F.col("method") == name).alias(f"by_{name}") for name in methods),
         F.expr("int(count(*)) AS n_methods"),

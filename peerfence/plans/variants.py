@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from peerfence.operators import profiles
 from peerfence.operators.facts import FACT_COLUMNS, base_unit_facts, numeric_facts
-from peerfence.operators.fences import apply_fences, group_fences, outside_fences, with_fences
+from peerfence.operators.fences import (
+    apply_fences,
+    excluding_value,
+    group_fences,
+    outside_fences,
+    with_fences,
+)
 from peerfence.operators.joins import lookup
 from peerfence.operators.quartiles import estimated_quartiles, pooled_quartiles
 from peerfence.plans.detection import GROUP_KEY, Detection, Evidence
@@ -47,12 +53,7 @@ def small_group_outliers(detection: Detection) -> DataFrame:
     """The facts of untested groups that are out of line in their subject's whole neighbourhood."""
     limit = detection.rule.size_limit
     bundles = detection.neighbourhoods.as_bundles()
-    profile_keys = detection.evidence.eligible.select("subject", "profile_key")
-    counts = (
-        lookup(detection.cohort_facts, profile_keys, ["subject"])
-        .groupBy("profile_key", "property", "value")
-        .count()
-    )
+    counts = detection.evidence.profiled_facts().groupBy("profile_key", "property", "value").count()
     bundled_counts = lookup(counts, bundles.members.hint("merge"), ["profile_key"])
 
     # All profiles of a cohort have one neighbourhood, so the one that names the cohort stands in.
@@ -72,22 +73,32 @@ def outliers_by_type(evidence: Evidence, rule: FenceRule = DEFAULT_FENCES) -> Da
     `n_tested` counts the subject's types with fences for the property, `n_flagging` those that flag
     the fact, and `narrowest_type` is the flagging type with the fewest facts.
     """
-    keys = ["token", "property"]
-    described = lookup(evidence.facts, evidence.eligible.drop("profile_key"), ["subject"])
-    described, n_facts = stage_measured(described)
-    typed = profiles.type_tokens(described)
-    fences = stage(group_fences(typed, keys, rule, rows_per_group=n_facts))
-    flagged = stage(
-        outside_fences(typed, fences, keys)
-        .groupBy(*FACT_COLUMNS)
-        .agg(F.expr("count(*) AS n_flagging"), F.expr("min(struct(n, token)).token AS narrowest_type"))
+    facts, n_facts = stage_measured(evidence.profiled_facts())
+    types = stage(profiles.type_tokens(evidence.profiles.select("profile_key", "tokens")))
+    fences = group_fences(lookup(facts, types, ["profile_key"]), ["token", "property"], rule, n_facts)
+
+    # A fact meets the fences of all its subject's types in one row, and most pass the tightest.
+    stated = lookup(facts.select("profile_key", "property").distinct(), types, ["profile_key"])
+    fences_of_profile = (
+        lookup(stated, stage(fences), ["token", "property"])
+        .groupBy("profile_key", "property")
+        .agg(
+            F.expr("sort_array(collect_list(struct(n, token, lower, upper))) AS fences"),
+            F.expr("max(lower) AS tightest_lower"),
+            F.expr("min(upper) AS tightest_upper"),
+        )
     )
-    flagged_types = profiles.type_tokens(lookup(flagged, evidence.eligible, ["subject"]))
     return (
-        lookup(flagged_types, fences, keys, "left_semi")
-        .groupBy(*flagged.columns)
-        .agg(F.expr("count(*) AS n_tested"))
-        .select(*FACT_COLUMNS, "n_tested", "n_flagging", "narrowest_type")
+        lookup(facts, stage(fences_of_profile), ["profile_key", "property"])
+        .where("value < tightest_lower OR value > tightest_upper")
+        .withColumn("flagging", excluding_value("fences"))
+        .where("size(flagging) > 0")
+        .selectExpr(
+            *FACT_COLUMNS,
+            "bigint(size(fences)) AS n_tested",
+            "bigint(size(flagging)) AS n_flagging",
+            "flagging[0].token AS narrowest_type",
+        )
     )
 
 

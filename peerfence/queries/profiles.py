@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerfence.functions.minhash import minhashes
-from peerfence.functions.sets import hypernyms_of, spelled_out
+from peerfence.functions.sets import spelled_out, types_of
 from peerfence.operators import features, profiles
 from peerfence.plans import audits, hierarchy
 from peerfence.queries.inputs import dump_evidence, graph_evidence
@@ -48,16 +48,14 @@ def hypernyms_by_subject(spark: SparkSession, folder: str) -> DataFrame:
 
 def subject_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each subject's set of types and hypernyms, and how many of either kind it has."""
-    n_hypernyms = F.size(hypernyms_of("tokens")).cast("long")
-    described = profiles.subject_profiles(read_triples(spark, folder))
-    return _readable(
-        described.withColumns({"n_types": F.size("tokens") - n_hypernyms, "n_hypernyms": n_hypernyms})
-    )
+    n_types = F.size(types_of("tokens")).cast("long")
+    counts = {"n_types": n_types, "n_hypernyms": F.size("tokens") - n_types}
+    return _readable(profiles.subject_profiles(read_triples(spark, folder)).withColumns(counts))
 
 
 def eligible_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The profiles of the subjects that have a numeric fact."""
-    return _readable(profiles.eligible_profiles(read_triples(spark, folder)))
+    return _readable(profiles.eligible_profiles(read_triples(spark, folder)).drop("n_numbers"))
 
 
 def distinct_profiles(spark: SparkSession, folder: str) -> DataFrame:

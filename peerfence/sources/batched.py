@@ -67,8 +67,7 @@ class BatchedTable:
 
     def _load(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            nothing = self._spark.range(0).select(F.from_csv(F.lit(""), self._schema).alias("row"))
-            return nothing.select("row.*").limit(0)
+            return self._spark.createDataFrame([], self._schema).limit(0)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
 

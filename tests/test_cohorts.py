@@ -23,7 +23,7 @@ from tests.helpers import (
 
 
 def cohorts(spark, described, method):
-    subjects = subject_table(spark, described)
+    subjects = subject_table(spark, described).selectExpr("*", "1 AS n_numbers")
     return rows(Detection(Evidence(subjects.select("subject"), subjects), method).cohorts)
 
 

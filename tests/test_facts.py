@@ -59,7 +59,7 @@ def test_a_graph_can_bring_its_own_terms(spark):
         ],
     )
     assert rows(facts.numeric_facts(triples, terms)) == [("s", "wikiPageID", "1", 1.0)]
-    assert rows(profiles.eligible_profiles(triples, terms)) == [("s", ["Placehypernym", "Town"])]
+    assert rows(profiles.eligible_profiles(triples, terms)) == [("s", ["Placehypernym", "Town"], 1)]
 
 
 def test_units_are_converted_and_overflows_dropped(spark):
@@ -80,7 +80,7 @@ def test_only_subjects_with_tokens_and_a_usable_number_are_eligible(spark):
     triples += [classed("http://e/Thing"), classed(f"http://mirror.example/{ONTOLOGY}Copy")]
     triples += [number("a", "p", 1), typed("b", "Town"), number("b", "p", "1,0"), number("c", "p", 1)]
     eligible = profiles.eligible_profiles(graph(spark, triples))
-    assert rows(eligible) == [("a", ["Copy", "Town", "Townhypernym"])]
+    assert rows(eligible) == [("a", ["Copy", "Town", "Townhypernym"], 1)]
 
 
 def test_pruning_removes_whole_supertypes_only(spark):

@@ -4,6 +4,8 @@ from peerfence.operators.fences import iqr_outliers
 from peerfence.operators.methods import Exact, Hashing, Vocabulary
 from peerfence.plans.detection import Detection, Evidence, find_outliers
 from peerfence.settings import DBPEDIA_TERMS, EXAMPLE_TERMS, FenceRule, GraphTerms
+from peerfence.sources.ntriples import read_ntriples, write_ntriples
+from peerfence.sources.reports import read_report
 
 __all__ = [
     "DBPEDIA_TERMS",
@@ -17,4 +19,7 @@ __all__ = [
     "Vocabulary",
     "find_outliers",
     "iqr_outliers",
+    "read_ntriples",
+    "read_report",
+    "write_ntriples",
 ]

@@ -28,10 +28,10 @@ def _parser() -> argparse.ArgumentParser:
         type=float,
         help="the similarity to exceed (exact, usually 0.6) or the distance to stay below (0.45)",
     )
-    required.add_argument("--size-limit", type=int, help="test only groups with more facts than this")
+    required.add_argument("--size-limit", type=int, help="test only groups larger than this")
     required.add_argument("--partitions", type=int, help="partitions to spread the statements over")
     parser.add_argument("--terms", choices=_TERMS, default="example", help="the graph's IRIs")
-    parser.add_argument("--full-iris", action="store_true", help="do not shorten IRIs to local names")
+    parser.add_argument("--full-iris", action="store_true", help="do not shorten IRIs")
     return parser
 
 

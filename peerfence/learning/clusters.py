@@ -30,4 +30,5 @@ def cluster_subjects(evidence: Evidence, max_clusters: int = 20) -> DataFrame:
         k=max_clusters, weightCol="n_subjects", predictionCol="cluster_no", seed=_SEED, solver="row"
     )
     clusters = k_means.fit(points).transform(points).select("profile_key", "cluster_no")
-    return lookup(evidence.eligible, stage(clusters), ["profile_key"]).select("subject", "cluster_no")
+    clustered = lookup(evidence.eligible, stage(clusters), ["profile_key"])
+    return clustered.select("subject", "cluster_no")

@@ -40,12 +40,13 @@ EVIDENCE = {
 
 def fact_features(detection: Detection) -> DataFrame:
     """The key of every fact, tested or not, and its `EVIDENCE` as the vector `features`."""
-    overall = group_quartiles(detection.placed_facts, ["property"], rows_per_group=detection.n_facts)
+    facts = detection.placed_facts
+    overall = group_quartiles(facts, ["property"], rows_per_group=detection.n_facts)
     overall = stage(overall.selectExpr("property", "q1 AS overall_q1", "q3 AS overall_q3"))
     evidence = F.array(*(F.expr(f"double({sql})") for sql in EVIDENCE.values()))
     return (
         lookup(detection.checked_facts, overall, ["property"])
-        .selectExpr("*", "coalesce(q1, overall_q1) AS peer_q1", "coalesce(q3, overall_q3) AS peer_q3")
+        .selectExpr("*", *(f"coalesce({q}, overall_{q}) AS peer_{q}" for q in ("q1", "q3")))
         .select(*FACT_KEY, array_to_vector(evidence).alias("features"))
     )
 
@@ -57,7 +58,8 @@ def train_error_model(features: DataFrame, labels: DataFrame, path: str) -> bool
     """
     examples = features.join(labels.where(~is_held_out()), FACT_KEY)
     examples, has_both = stage_measured(
-        examples.selectExpr("features", "double(label = 'wrong') AS label"), "min(label) < max(label)"
+        examples.selectExpr("features", "double(label = 'wrong') AS label"),
+        "min(label) < max(label)",
     )
     if has_both:
         LogisticRegression(regParam=0.03, tol=1e-5).fit(examples).save(path)

@@ -17,7 +17,7 @@ _GREATEST_CORRELATION = 0.99
 
 
 def _property_pairs(facts: DataFrame, measure: str) -> DataFrame:
-    """`(subject, cohort_id, property_x, property_y, x, y)` of SQL `measure`, where that is not null.
+    """`(subject, cohort_id, property_x, property_y, x, y)` of SQL `measure`, unless it is null.
 
     Only properties that a subject states exactly once are paired. A subject thus has at most one
     row per pair of its cohort's tested properties, however many facts it has.
@@ -40,7 +40,7 @@ def _property_pairs(facts: DataFrame, measure: str) -> DataFrame:
 
 
 def relation_outliers(detection: Detection, max_errors: float = 3) -> DataFrame:
-    """The subjects more than `max_errors` standard errors off their cohort's fit of ln y to ln x."""
+    """The subjects over `max_errors` standard errors off their cohort's fit of ln y to ln x."""
     tested = detection.checked_facts.where("n IS NOT NULL")
     points = stage(_property_pairs(tested, "IF(value > 0, ln(value), NULL)"))
     fits = (
@@ -87,7 +87,7 @@ def joint_scores(detection: Detection, significance: float = 0.001) -> DataFrame
         .agg(
             F.expr("count(*) AS n"),
             *(F.expr(f"avg({axis}) AS mean_{axis}") for axis in "xy"),
-            *(F.expr(f"greatest(stddev({axis}), {_LEAST_DEVIATION}) AS sd_{axis}") for axis in "xy"),
+            *(F.expr(f"greatest(std({axis}), {_LEAST_DEVIATION}) AS sd_{axis}") for axis in "xy"),
             F.expr(f"{_GREATEST_CORRELATION} * {correlation} AS r"),
         )
         .where(f"n > {detection.rule.size_limit}")

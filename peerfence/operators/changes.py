@@ -13,7 +13,7 @@ _REQUIRED = ("op", "changed_at", "subject", "predicate", "object", "object_kind"
 
 
 def is_valid_change() -> Column:
-    """Whether a feed row is an 'add' or a 'delete' of a whole triple at a known time. Never null."""
+    """Whether a feed row adds or deletes a whole triple at a known time. Never null."""
     filled = " AND ".join(f"{name} IS NOT NULL" for name in _REQUIRED)
     return F.expr(f"{filled} AND op IN ('add', 'delete')")
 

@@ -11,7 +11,9 @@ DEFAULT_NUM_FEATURES = 1_048_576
 DEFAULT_VOCAB_SIZE = 100_000_000
 
 
-def with_hashed_features(profiles: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
+def with_hashed_features(
+    profiles: DataFrame, num_features: int = DEFAULT_NUM_FEATURES
+) -> DataFrame:
     """Add the sparse vector `features` of `tokens`, and its arrays `slots` and `slot_counts`.
 
     A token's slot is its MurmurHash3 modulo `num_features`, so nothing has to be fitted or stored.

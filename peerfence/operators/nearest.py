@@ -53,7 +53,7 @@ def _subset_leaders(sets: Sets, count: int) -> DataFrame:
         )
     )
     leaders = top_rows(subsets, ["subset"], ["size", F.desc("n_subjects"), "id"], count + 1)
-    leaders = leaders.selectExpr("subset", "id AS id2", "size AS size2", "n_subjects AS n_subjects2")
+    leaders = leaders.selectExpr("subset", *(f"{c} AS {c}2" for c in ("id", "size", "n_subjects")))
     score = "subset_size / (size + size2 - subset_size) AS jaccard"
     proposed = lookup(subsets, leaders, ["subset"]).where("id != id2")
     return proposed.selectExpr("id AS id1", "id2", "n_subjects2", score)

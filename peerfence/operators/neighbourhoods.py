@@ -17,6 +17,7 @@ from dataclasses import dataclass, replace
 from itertools import combinations, product
 from math import comb
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -199,8 +200,8 @@ def _longest_short_profile(method: Method) -> int:
     return max(size for size in sizes if n_bundles(size) <= _BUNDLES_PER_PROFILE)
 
 
-def _subset_weights(cut: Method, short: int) -> Iterator[tuple[float, int, int, int, int]]:
-    """`(threshold, size, other_size, subset_size, weight)` for all sizes of short profiles.
+def _subset_weights(cut: Method, short: int) -> Iterator[dict[str, float]]:
+    """The weight of a subset, by its size and the sizes of two short profiles that contain it.
 
     If two sets are neighbours from an overlap of `a` on, the weights `(-1)^(k-a) * C(k-1, a-1)` of
     all their common subsets with `k >= a` items add up to 1, whatever the overlap is.
@@ -208,12 +209,17 @@ def _subset_weights(cut: Method, short: int) -> Iterator[tuple[float, int, int,
     for size, other in product(range(1, short + 1), repeat=2):
         enough = [k for k in range(1, min(size, other) + 1) if cut.accepts(k / (size + other - k))]
         for k in enough:
-            weight = (-1) ** (k - enough[0]) * comb(k - 1, enough[0] - 1)
-            yield float(cut.threshold), size, other, k, weight
+            yield {
+                "threshold": float(cut.threshold),
+                "size": size,
+                "other_size": other,
+                "subset_size": k,
+                "weight": (-1) ** (k - enough[0]) * comb(k - 1, enough[0] - 1),
+            }
 
 
 def _subset_bundles(sets: DataFrame, cuts: Sequence[Method], short: int) -> Bundles:
-    """A family is the profiles with one subset and certain marks; a bundle is its part of one size."""
+    """A family is the profiles with one subset and certain marks; each size of it is a bundle."""
     signed_families = []
     for number, (sign, marks) in enumerate(_mark_conditions(cuts[0])):
         has_marks = F.expr(" AND ".join(f"{mark} IS NOT NULL" for mark in marks) or "true")
@@ -226,15 +232,17 @@ def _subset_bundles(sets: DataFrame, cuts: Sequence[Method], short: int) -> Bund
         .select("*", F.inline(F.array(*signed_families)))
         .where("family IS NOT NULL")
     )
+    # A few hundred rows per threshold at most.
     weights = sets.sparkSession.createDataFrame(
-        [row for cut in cuts for row in _subset_weights(cut, short)],
-        "threshold double, size int, other_size int, subset_size int, weight long",
+        pa.Table.from_pylist([row for cut in cuts for row in _subset_weights(cut, short)])
     )
-    members = families.select(digest("family", "size").alias("bundle"), "profile_key", "n_subjects")
-    terms = families.join(F.broadcast(weights), ["size", "subset_size"]).select(
+    members = families.selectExpr(
+        "family || binary(string(size)) AS bundle", "profile_key", "n_subjects"
+    )
+    terms = families.join(F.broadcast(weights), ["size", "subset_size"]).selectExpr(
         "threshold",
         "profile_key",
-        digest("family", "other_size").alias("bundle"),
-        F.expr("sign * weight AS weight"),
+        "family || binary(string(other_size)) AS bundle",
+        "sign * weight AS weight",
     )
     return Bundles(members, terms)

@@ -41,7 +41,8 @@ def with_preceding(
     piece = ["ordered_group", "slice_no"]
 
     def preceding(partition: Sequence[str], by: Sequence[ColumnOrName]):
-        return Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        window = Window.partitionBy(*partition).orderBy(*by)
+        return window.rowsBetween(Window.unboundedPreceding, -1)
 
     earlier = F.expr(f"{function}(total)").over(preceding(["ordered_group"], ["slice_no"]))
     # Only the first group of a slice can have begun earlier: at most one row per partition.

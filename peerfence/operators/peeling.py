@@ -19,7 +19,7 @@ _FIT_COLUMNS = ["round_no", "n", "lower", "upper"]
 def peel_outliers(
     rows: DataFrame, keys: Sequence[str], rule: FenceRule = DEFAULT_FENCES
 ) -> DataFrame:
-    """The rows that repeated fitting removes, with `round_no`, `n`, `lower` and `upper` of that fit.
+    """The rows that repeated fitting removes, with that fit's `round_no`, `n`, `lower` and `upper`.
 
     A group is refitted until a fit removes nothing or too few rows remain. Keys must not be null.
     """

@@ -90,7 +90,7 @@ def type_tokens(profiles: DataFrame) -> DataFrame:
 
 
 def prune_supertypes(profiles: DataFrame, supertypes: Sequence[str] = SUPERTYPES) -> DataFrame:
-    """Remove the tokens that equal a supertype, counted in `n_removed`. Emptied profiles drop out."""
+    """Remove the tokens equal to a supertype, counted in `n_removed`. Emptied profiles drop out."""
     kept = F.filter("tokens", lambda token: ~token.isin(*supertypes))
     pruned = profiles.withColumns(
         {"tokens": kept, "n_removed": (F.size("tokens") - F.size(kept)).cast("long")}

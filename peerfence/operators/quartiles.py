@@ -6,7 +6,7 @@ Spark's `percentile` uses another definition, which would flag other values.
 
 Only four ranks per group matter, so a group that does not fit into a task is never sorted. Its
 value range is cut into slices that are merely counted, and the slices that hold one of the four
-ranks are cut again until they are small. A slice is a row `(group, n, before, size, lo, hi)`:
+ranks are cut again until they are small. A slice is a row `(*keys, n, before, size, lo, hi)`:
 `size` of the group's `n` values lie between `lo` and `hi`, and `before` lie below.
 """
 
@@ -33,76 +33,7 @@ _CUT_BY_MAGNITUDE = "IF(value = 0, 0, signum(value) * floor((log2(abs(value)) +
 _CUT_EVENLY = "IF(lo = hi, 0, floor((value - lo) / (hi - lo) * 1024))"
 
 _POOL_BITS_PER_CUT = 5
-
-
-def _holds(rank: str) -> str:
-    return f"{rank} BETWEEN before + 1 AND before + size"
-
-
-def _keep_quartile_slices(pieces: DataFrame) -> DataFrame:
-    """Turn pieces, which still have the `before` of the slice they came from, into slices."""
-    offset = F.expr("before + sum(size) OVER (PARTITION BY group, before ORDER BY lo) - size")
-    return pieces.withColumn("before", offset).where(" OR ".join(map(_holds, _RANKS.values())))
-
-
-def _cut(values: DataFrame, slices: DataFrame, piece: str) -> DataFrame:
-    """Cut slices by `piece`, a SQL expression that never falls as `value` rises."""
-    pieces = (
-        lookup(values, slices, ["group"])
-        .where("value BETWEEN lo AND hi")
-        .groupBy("group", "n", "before", F.expr(f"{piece} AS piece"))
-        .agg(F.expr("count(*) AS size"), F.expr("min(value) AS lo"), F.expr("max(value) AS hi"))
-    )
-    return _keep_quartile_slices(pieces.drop("piece"))
-
-
-def _ranked_points(points: DataFrame) -> DataFrame:
-    """The values at the four ranks, from slices that each hold a single distinct value."""
-    picks = (f"max(lo) FILTER (WHERE {_holds(rank)}) AS {name}" for name, rank in _RANKS.items())
-    return points.groupBy("group", "n").agg(*map(F.expr, picks))
-
-
-def _ranked_by_cutting(values: DataFrame, slices: DataFrame) -> DataFrame:
-    """The values at the four ranks, for groups that start as one slice each."""
-    piece, largest = _CUT_BY_MAGNITUDE, math.inf
-    while largest > task_rows(values.sparkSession):
-        slices, largest = stage_measured(_cut(values, slices, piece), "max(IF(lo < hi, size, 0))")
-        piece = _CUT_EVENLY
-    return _ranked_points(_cut(values, slices, "value"))
-
-
-def _ranked_by_sorting(values: DataFrame) -> DataFrame:
-    """The values at the four ranks, for groups that are known to fit into a task."""
-    keys = values.select("group.*").columns
-    picks = (f"sorted[int({rank}) - 1] AS {name}" for name, rank in _RANKS.items())
-    return (
-        values.select("group.*", "value")
-        .groupBy(*keys)
-        .agg(F.expr("count(*) AS n"), F.expr("sort_array(collect_list(value)) AS sorted"))
-        .select(F.struct(*keys).alias("group"), "n", *map(F.expr, picks))
-    )
-
-
-def _ranked_by_size(values: DataFrame) -> DataFrame:
-    """The values at the four ranks: small groups are sorted and large ones are cut."""
-    large, n_large = stage_measured(
-        values.groupBy("group")
-        .agg(F.expr("count(*) AS n"), F.expr("min(value) AS lo"), F.expr("max(value) AS hi"))
-        .where(f"n > {task_rows(values.sparkSession)}")
-        .selectExpr("*", "0L AS before")
-    )
-    if not n_large:
-        return _ranked_by_sorting(values)
-    small = lookup(values, large, ["group"], "left_anti")
-    return _ranked_by_sorting(small).unionByName(_ranked_by_cutting(values, large))
-
-
-def _interpolate(ranked: DataFrame) -> DataFrame:
-    quartiles = (
-        f"{q}_below + {quarters} * (n + 1) % 4 / 4 * ({q}_above - {q}_below) AS {q}"
-        for q, quarters in _QUARTILES.items()
-    )
-    return ranked.selectExpr("group.*", "n", *quartiles)
+_POOL_KEY = ["pool", "property"]
 
 
 def group_quartiles(
@@ -113,17 +44,17 @@ def group_quartiles(
     Values must be finite. Null is a key like any other. `rows` is scanned more than once, unless
     a known bound on the `rows_per_group` shows that no group is large.
     """
-    values = rows.select(F.struct(*keys).alias("group"), "value")
+    values = rows.selectExpr(*keys, "double(value) AS value")
     all_small = rows_per_group <= task_rows(rows.sparkSession)
-    ranked = _ranked_by_sorting(values) if all_small else _ranked_by_size(values)
-    return _interpolate(ranked.where(f"n > {size_limit}"))
+    ranked = _rank_by_sorting(values, keys) if all_small else _rank_by_size(values, keys)
+    return _interpolate(ranked.where(f"n > {size_limit}"), keys)
 
 
 def estimated_quartiles(
     rows: DataFrame, keys: Sequence[str], size_limit: int = 0, rank_error: float = 0.002
 ) -> DataFrame:
     """Like `group_quartiles` in a single pass, off by at most `rank_error` of a group's ranks."""
-    sketch = F.percentile_approx("value", [0.25, 0.75], int(1 / rank_error))
+    sketch = F.percentile_approx("value", [0.25, 0.75], math.ceil(1 / rank_error))
     return (
         rows.groupBy(*keys)
         .agg(F.expr("count(*) AS n"), sketch.alias("estimates"))
@@ -135,32 +66,104 @@ def estimated_quartiles(
 def pooled_quartiles(values: DataFrame, recipes: DataFrame, size_limit: int = 0) -> DataFrame:
     """`(pool, property, n, q1, q3)` for overlapping pools, without copying values into them.
 
+    All pools of a property are cut along one grid, the ranks of its distinct values. A bundle is
+    therefore counted once per grid cell, and a pool only adds up the counts of its bundles.
+
     Args:
         values: `(bundle, property, value, count)` rows.
         recipes: `(pool, property, bundle, weight)` rows. A pool holds each value of a listed
             bundle `weight` times; a negative weight takes back values that were counted twice.
         size_limit: Pools with no more values than this are left out.
-
-    All pools of a property are cut along one grid, the ranks of its distinct values. A bundle is
-    therefore counted once per grid cell, and a pool only adds up the counts of its bundles.
     """
-    values = stage(values.select("bundle", "property", "value", "count"))
+    recipes = stage(recipes)
+    used = recipes.select("bundle", "property").distinct()
+    values = values.select("bundle", "property", "value", "count")
+    values = stage(lookup(values, used, used.columns, "left_semi"))
     distinct = values.select("property", "value").distinct()
     grid = with_preceding(distinct, "position", "sum", "1", ["property"], ["value"])
-    counts, last_position = stage_measured(
-        lookup(values, grid, ["property", "value"]), "max(position)"
-    )
-    bundle_sizes = counts.groupBy("bundle", "property").agg(F.expr("sum(count) AS n_values"))
-    recipes = stage(lookup(recipes, bundle_sizes, ["bundle", "property"]))
+    counts, last = stage_measured(lookup(values, grid, distinct.columns), "max(position)")
+
+    sizes = counts.groupBy("bundle", "property").agg(F.expr("sum(count) AS n_values"))
     slices = (
-        recipes.groupBy(F.expr("struct(pool, property) AS group"))
+        lookup(recipes, sizes, used.columns)
+        .groupBy(*_POOL_KEY)
         .agg(F.expr("sum(weight * n_values) AS n"))
         .where(f"n > {size_limit}")
         .selectExpr("*", "0L AS before", "0L AS cell")
     )
-    for shift in reversed(range(0, (last_position or 1).bit_length(), _POOL_BITS_PER_CUT)):
+    for shift in reversed(range(0, (last or 1).bit_length(), _POOL_BITS_PER_CUT)):
         slices = stage(_cut_pools(slices, recipes, counts, shift))
-    return _interpolate(_ranked_points(slices))
+    return _interpolate(_rank_points(slices, _POOL_KEY), _POOL_KEY)
+
+
+def _interpolate(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Quartiles from the values at the four `_RANKS`, which the `_rank` functions find."""
+    quartiles = (
+        f"{q}_below + {quarters} * (n + 1) % 4 / 4 * ({q}_above - {q}_below) AS {q}"
+        for q, quarters in _QUARTILES.items()
+    )
+    return ranked.selectExpr(*keys, "n", *quartiles)
+
+
+def _rank_by_sorting(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For groups that are known to fit into a task."""
+    picks = (f"sorted[int({rank}) - 1] AS {name}" for name, rank in _RANKS.items())
+    return (
+        values.groupBy(*keys)
+        .agg(F.expr("count(*) AS n"), F.expr("sort_array(collect_list(value)) AS sorted"))
+        .selectExpr(*keys, "n", *picks)
+    )
+
+
+def _rank_by_size(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Small groups are sorted and large ones are cut. Keys join as a struct, so nulls match."""
+    limit = task_rows(values.sparkSession)
+    packed = values.select(F.struct(*keys).alias("group"), "value")
+    slices, largest = stage_measured(
+        packed.groupBy("group")
+        .agg(F.expr("count(*) AS n"), F.expr("min(value) AS lo"), F.expr("max(value) AS hi"))
+        .where(f"n > {limit}")
+        .selectExpr("*", "0L AS before"),
+        "max(n)",
+    )
+    if largest is None:
+        return _rank_by_sorting(values, keys)
+    small = lookup(packed, slices, ["group"], "left_anti").select("group.*", "value")
+
+    piece = _CUT_BY_MAGNITUDE
+    while largest > limit:
+        slices, largest = stage_measured(_cut(packed, slices, piece), "max(IF(lo < hi, size, 0))")
+        piece = _CUT_EVENLY
+    large = _rank_points(_cut(packed, slices, "value"), ["group"])
+    return _rank_by_sorting(small, keys).union(large.select("group.*", "n", *_RANKS))
+
+
+def _rank_points(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For slices that each hold a single distinct value."""
+    picks = (f"max(lo) FILTER (WHERE {_holds(rank)}) AS {name}" for name, rank in _RANKS.items())
+    return points.groupBy(*keys, "n").agg(*map(F.expr, picks))
+
+
+def _holds(rank: str) -> str:
+    return f"{rank} BETWEEN before + 1 AND before + size"
+
+
+def _keep_quartile_slices(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Turn pieces, which still have the `before` of the slice they came from, into slices."""
+    siblings = f"PARTITION BY {', '.join(keys)}, before ORDER BY lo"
+    placed = pieces.withColumn("before", F.expr(f"before + sum(size) OVER ({siblings}) - size"))
+    return placed.where(" OR ".join(map(_holds, _RANKS.values())))
+
+
+def _cut(values: DataFrame, slices: DataFrame, piece: str) -> DataFrame:
+    """Cut slices by `piece`, a SQL expression that never falls as `value` rises."""
+    pieces = (
+        lookup(values, slices, ["group"])
+        .where("value BETWEEN lo AND hi")
+        .groupBy("group", "n", "before", F.expr(f"{piece} AS piece"))
+        .agg(F.expr("count(*) AS size"), F.expr("min(value) AS lo"), F.expr("max(value) AS hi"))
+    )
+    return _keep_quartile_slices(pieces.drop("piece"), ["group"])
 
 
 def _cut_pools(slices: DataFrame, recipes: DataFrame, counts: DataFrame, shift: int) -> DataFrame:
@@ -171,11 +174,10 @@ def _cut_pools(slices: DataFrame, recipes: DataFrame, counts: DataFrame, shift:
         F.expr(f"shiftright(position, {shift + _POOL_BITS_PER_CUT}) AS cell"),
         F.expr(f"shiftright(position, {shift}) AS finer_cell"),
     ).agg(F.expr("sum(count) AS count"), F.expr("min(value) AS lo"))
-    open_cells = slices.select("group", "group.*", "n", "before", "cell")
-    asked = lookup(spread(recipes, "pool", "bundle"), open_cells, ["pool", "property"])
+    asked = lookup(spread(recipes, "pool", "bundle"), slices.drop("size", "lo"), _POOL_KEY)
     pieces = (
         lookup(asked, histograms, ["bundle", "property", "cell"])
-        .groupBy("group", "n", "before", F.expr("finer_cell AS cell"))
+        .groupBy(*_POOL_KEY, "n", "before", F.expr("finer_cell AS cell"))
         .agg(F.expr("sum(weight * count) AS size"), F.expr("min(lo) AS lo"))
     )
-    return _keep_quartile_slices(pieces)
+    return _keep_quartile_slices(pieces, _POOL_KEY)

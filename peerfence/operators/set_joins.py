@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from peerfence.functions.columns import computed_once
 from peerfence.operators.joins import key_loads, lookup, spread, tiled_join
-from peerfence.staging import stage_measured, task_rows
+from peerfence.staging import stage, stage_measured, task_rows
 
 # Only this many items are ordered by frequency, which bounds a broadcast. The rest come first, in
 # their natural order. Any common order gives the same pairs.
@@ -75,7 +75,7 @@ class Sets:
     largest: int
 
     @classmethod
-    def stage(cls, sets: DataFrame) -> "Sets":
+    def of(cls, sets: DataFrame) -> "Sets":
         """Stage and measure a table of sets."""
         sized = sets.selectExpr("*", "size(items) AS size")
         rows, measures = stage_measured(sized, "struct(count(*), coalesce(max(size), 0))")
@@ -101,14 +101,17 @@ class Sets:
         exploded = self.rows.selectExpr(*self.side(number), "items").selectExpr(
             "* EXCEPT (items)", "posexplode(items) AS (position, item)"
         )
-        return exploded.selectExpr("* EXCEPT (position)", f"size{number} - position AS rest{number}")
+        rest = f"size{number} - position AS rest{number}"
+        return exploded.selectExpr("* EXCEPT (position)", rest)
 
     def with_overlap(self, pairs: DataFrame) -> DataFrame:
         """Add `shared` and `jaccard` to distinct pairs that have the columns of both sides."""
         carried = pairs.where(_BOTH_CARRIED).selectExpr("*", f"size({_COMMON}) AS shared")
         return self._with_bulky_pairs(carried, pairs)
 
-    def overlapping_pairs(self, first: DataFrame, second: DataFrame, promising: Column) -> DataFrame:
+    def overlapping_pairs(
+        self, first: DataFrame, second: DataFrame, promising: Column
+    ) -> DataFrame:
         """The pairs whose first shared item is a `promising` match of these postings, once each."""
         matches = tiled_join(first, second, "item", rows_per_key=self.count).where(promising)
         shared = computed_once(F.expr("IF(common[0] = item, size(common), 0)"))
@@ -118,22 +121,29 @@ class Sets:
             carried.where("shared > 0").drop(*per_match), matches.drop(*per_match)
         )
 
-    def _with_bulky_pairs(self, carried: DataFrame, pairs: DataFrame) -> DataFrame:
-        """Add the pairs with a bulky set: each item of the smaller set is looked up in the larger."""
-        counted = carried
+    def _with_bulky_pairs(self, counted: DataFrame, pairs: DataFrame) -> DataFrame:
+        """Add to the `counted` pairs those of `pairs` that have a bulky set, and score them all."""
         if self.largest > self.carried_items:
-            items = self.rows.selectExpr("id", "explode(items)", "true").hint("merge")
-            bulky = pairs.where(f"NOT ({_BOTH_CARRIED})").distinct()
-            bulky = bulky.selectExpr(
-                "*", "IF(size1 < size2, id1, id2) AS smaller", "IF(size1 < size2, id2, id1) AS larger"
-            )
-            sought = lookup(bulky, items.toDF("smaller", "item", "is_own"), ["smaller"])
-            found = lookup(sought, items.toDF("larger", "item", "is_shared"), ["larger", "item"], "left")
-            counted = carried.unionByName(
-                found.groupBy(*pairs.columns).agg(F.expr("int(count(is_shared)) AS shared"))
-            )
+            bulky = stage(pairs.where(f"NOT ({_BOTH_CARRIED})").distinct())
+            counted = counted.unionByName(lookup(bulky, self._look_up_items(bulky), ["id1", "id2"]))
         return counted.selectExpr("*", "shared / (size1 + size2 - shared) AS jaccard")
 
+    def _look_up_items(self, pairs: DataFrame) -> DataFrame:
+        """`(id1, id2, shared)`, by looking each item of the smaller set up in the larger one."""
+        items = self.rows.selectExpr("id", "explode(items)", "true").hint("merge")
+        by_size = pairs.selectExpr(
+            "id1",
+            "id2",
+            "IF(size1 < size2, id1, id2) AS smaller",
+            "IF(size1 < size2, id2, id1) AS larger",
+        )
+        sought = lookup(by_size.distinct(), items.toDF("smaller", "item", "is_own"), ["smaller"])
+        return (
+            lookup(sought, items.toDF("larger", "item", "is_shared"), ["larger", "item"], "left")
+            .groupBy("id1", "id2")
+            .agg(F.expr("int(count(is_shared)) AS shared"))
+        )
+
 
 def rarest_first(sets: DataFrame) -> Sets:
     """Stage sets with their items in the order that the joins need. Empty sets drop out."""
@@ -145,7 +155,7 @@ def rarest_first(sets: DataFrame) -> Sets:
         .orderBy(F.desc("frequency"), "item")
         .limit(_RANKED_ITEMS)
     )
-    return Sets.stage(
+    return Sets.of(
         items.join(F.broadcast(frequent), "item", "left")
         .groupBy(*others)
         .agg(F.expr("sort_array(collect_list(struct(frequency, item))).item AS items"))

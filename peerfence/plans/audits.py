@@ -74,7 +74,9 @@ def datatype_usage(triples: DataFrame, terms: GraphTerms = EXAMPLE_TERMS) -> Dat
     usage = (
         triples.where(facts.has_literal_object())
         .groupBy("predicate", F.expr("coalesce(datatype, '(none)') AS datatype"))
-        .agg(F.expr("count(*) AS n_rows"), F.count_if(is_number(F.col("object"))).alias("n_numbers"))
+        .agg(
+            F.count("*").alias("n_rows"), F.count_if(is_number(F.col("object"))).alias("n_numbers")
+        )
     )
     accepted = facts.has_numeric_datatype(terms) & facts.has_measuring_predicate(terms)
     return with_group_totals(stage(usage), ["predicate"], "sum(n_rows) AS n_literals").select(

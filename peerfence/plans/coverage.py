@@ -67,7 +67,7 @@ def cohort_summary(detection: Detection) -> DataFrame:
     core_token = F.when(F.expr("count = n_profiles"), F.col("token"))
     members = (
         with_group_totals(stage(profiles), ["cohort_id"], "count(*) AS n_profiles")
-        .selectExpr("cohort_id", "cohort_size AS n_subjects", "n_profiles", "explode(tokens) AS token")
+        .selectExpr("*", "cohort_size AS n_subjects", "explode(tokens) AS token")
         .groupBy("cohort_id", "n_subjects", "n_profiles", "token")
         .count()
         .groupBy("cohort_id", "n_subjects", "n_profiles")

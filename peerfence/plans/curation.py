@@ -58,7 +58,7 @@ def suspect_subjects(detection: Detection) -> DataFrame:
 
 
 def conflicting_values(detection: Detection) -> DataFrame:
-    """Subjects with several values for a property; `settled_value` is the only one within fences."""
+    """Subjects with several values of a property; `settled_value` is the only one within fences."""
     values = detection.checked_facts.selectExpr(
         "subject", "property", "value", "IF(n IS NULL, NULL, side IS NULL) AS inside"
     )
@@ -77,7 +77,7 @@ def conflicting_values(detection: Detection) -> DataFrame:
 
 
 def suggest_repairs(outliers: DataFrame) -> DataFrame:
-    """For each outlier, the repair that lands within the fences and nearest their middle, if any."""
+    """For each outlier, the repair that lands within the fences nearest their middle, if any."""
     options = ", ".join(
         f"struct(abs({result} - (q1 + q3) / 2) AS miss, {preference} AS preference,"
         f" '{name}' AS repair, {result} AS repaired_value)"
@@ -90,9 +90,10 @@ def suggest_repairs(outliers: DataFrame) -> DataFrame:
 
 
 def review_sample(outliers: DataFrame, per_stratum: int = 10) -> DataFrame:
-    """A repeatable sample of each property and side; `weight` is how many outliers a row stands for."""
+    """A repeatable sample of each property and side. A row stands for `weight` outliers."""
     stratum = ["property", "side"]
-    drawn = top_rows(outliers, stratum, [F.sha2(report_line(), 256), "subject", "lexical"], per_stratum)
+    shuffled = [F.sha2(report_line(), 256), "subject", "lexical"]
+    drawn = top_rows(outliers, stratum, shuffled, per_stratum)
     sizes = outliers.groupBy(*stratum).agg(F.expr("count(*) AS n_stratum"))
     return drawn.join(sizes, stratum).selectExpr(
         *FACT_KEY, "side", "n_stratum", f"n_stratum / least(n_stratum, {per_stratum}) AS weight"
@@ -104,5 +105,6 @@ def source_lines(
 ) -> DataFrame:
     """The parsed lines, with `line_id` and `file_name`, that state one of `outliers`."""
     place, spelling = ["line_id", "file_name"], ["subject_term", "predicate", "datatype"]
-    stated = stated_facts(parsed.withColumn("subject_term", F.col("subject")), terms, place + spelling)
+    lines = parsed.withColumn("subject_term", F.col("subject"))
+    stated = stated_facts(lines, terms, keep=place + spelling)
     return lookup(stated, outliers, FACT_KEY, "left_semi").select(*place, *FACT_KEY, *spelling)

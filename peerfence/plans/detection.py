@@ -83,15 +83,17 @@ class Evidence:
         )
         return salted_lookup(facts, table, "subject", hot_subjects, how)
 
-    def profiled_facts(self) -> DataFrame:
-        """The facts of eligible subjects, each with its subject's `profile_key`."""
-        return self.join_by_subject(self.facts, self.eligible.select("subject", "profile_key"))
+    def with_profile_keys(self, facts: DataFrame) -> DataFrame:
+        """Those of `facts` whose subject is eligible, each with its subject's `profile_key`."""
+        return self.join_by_subject(facts, self.eligible.select("subject", "profile_key"))
 
 
 class Detection:
     """Cohorts, fences and outliers of one graph under one method, computed when first used."""
 
-    def __init__(self, evidence: Evidence, method: Method = EXACT, rule: FenceRule = DEFAULT_FENCES):
+    def __init__(
+        self, evidence: Evidence, method: Method = EXACT, rule: FenceRule = DEFAULT_FENCES
+    ):
         self.evidence = evidence
         self.method = method
         self.rule = rule
@@ -147,7 +149,7 @@ class Detection:
 
     @cached_property
     def comparison_groups(self) -> DataFrame:
-        """`cohort_facts` with their group's size `n`, and whether it is large enough to be `tested`."""
+        """`cohort_facts` with their group's size `n`, and whether that is enough to be `tested`."""
         sized = with_group_totals(self.cohort_facts, GROUP_KEY, "count(*) AS n")
         return sized.selectExpr(
             *self.cohort_facts.columns, "n", f"n > {self.rule.size_limit} AS tested"

@@ -12,7 +12,7 @@ from peerfence.operators.neighbourhoods import Bundles, Neighbourhoods, find_nei
 from peerfence.operators.set_joins import Sets
 from peerfence.plans.detection import Detection
 from peerfence.settings import EXAMPLE_TERMS, GraphTerms
-from peerfence.staging import stage, stage_measured
+from peerfence.staging import side_by_side, stage, stage_measured
 
 
 def score_pairs(
@@ -24,7 +24,7 @@ def score_pairs(
     tells whether one token set holds the other. All are null if a side is not in `profiles`.
     """
     described = profiles.select("subject", "tokens", hypernym_key("tokens"))
-    sets = Sets.stage(described.toDF("id", "items", "hypernyms"))
+    sets = Sets.of(described.toDF("id", "items", "hypernyms"))
     known = pairs.select("pair_id", term_name("iri1", terms), term_name("iri2", terms))
     known = known.toDF("pair_id", "id1", "id2")
     for side in (1, 2):
@@ -40,13 +40,15 @@ def score_pairs(
 
 def similarity_components(detection: Detection, min_similarity: float = 0.6) -> DataFrame:
     """Each profile's family under chains of Jaccard similarity, and how many cohorts it has."""
+    profiles = detection.evidence.profiles
     by_overlap = Exact(min_similarity, hypernym_shortcut=False)
-    links = find_neighbourhoods(detection.evidence.profiles, by_overlap).spanning_links()
-    components = connected_components(links).withColumnRenamed("node", "profile_key")
-    cohorts = detection.profile_cohorts.select("profile_key", "cohort_id")
-    placed = detection.evidence.profiles.join(components, "profile_key").join(
-        cohorts, "profile_key", "left"
+    components, cohorts = side_by_side(
+        profiles.sparkSession,
+        lambda: connected_components(find_neighbourhoods(profiles, by_overlap).spanning_links()),
+        lambda: detection.profile_cohorts.select("profile_key", "cohort_id"),
     )
+    placed = profiles.join(components.toDF("profile_key", "component"), "profile_key")
+    placed = placed.join(cohorts, "profile_key", "left")
     return with_group_totals(
         stage(placed.selectExpr("component", "profile_id", "n_subjects AS n_own", "cohort_id")),
         ["component"],
@@ -69,7 +71,8 @@ def profile_communities(neighbourhoods: Neighbourhoods, max_passes: int = 10) ->
     """
     bundles = neighbourhoods.as_bundles()
     bundles = Bundles(bundles.members.select("bundle", "profile_key"), stage(bundles.terms))
-    own = neighbourhoods.profiles.selectExpr("profile_key", "struct(n_subjects, profile_id) AS label")
+    profiles = neighbourhoods.profiles.withColumnRenamed("n_subjects", "n_own")
+    own = profiles.selectExpr("profile_key", "struct(n_own, profile_id) AS label")
     largest = F.expr("max(label) AS label")
     leaders = lookup(bundles.members, own, ["profile_key"]).groupBy("bundle").agg(largest)
     labels = bundles.terms_with(leaders).groupBy("profile_key").agg(largest)
@@ -82,7 +85,7 @@ def profile_communities(neighbourhoods: Neighbourhoods, max_passes: int = 10) ->
         seen.add(state)
         labels = _majority_labels(bundles, labels)
 
-    members = neighbourhoods.profiles.withColumnRenamed("n_subjects", "n_own").join(labels, "profile_key")
+    members = profiles.join(labels, "profile_key")
     return with_group_totals(
         members,
         ["label"],

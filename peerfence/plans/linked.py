@@ -11,7 +11,6 @@ from peerfence.operators.graphs import connected_components, page_rank
 from peerfence.operators.joins import lookup, with_group_totals
 from peerfence.operators.ordering import with_preceding
 from peerfence.operators.profiles import states_any_type, states_hypernym
-from peerfence.plans.detection import Detection
 from peerfence.settings import EXAMPLE_TERMS, GraphTerms
 from peerfence.staging import stage
 
@@ -44,7 +43,9 @@ def impact_rank(outliers: DataFrame, weights: DataFrame) -> DataFrame:
     return counts.join(weights, "subject")
 
 
-def cross_check(detection: Detection, clusters: DataFrame, tolerance: float = 0.05) -> DataFrame:
+def cross_check(
+    outliers: DataFrame, facts: DataFrame, clusters: DataFrame, tolerance: float = 0.05
+) -> DataFrame:
     """Compare each outlier with what the other names in its same-as cluster state.
 
     A witness agrees if it is within `tolerance` of the outlier, relatively. Witnesses are the facts
@@ -54,12 +55,12 @@ def cross_check(detection: Detection, clusters: DataFrame, tolerance: float = 0.
     if not 0 <= tolerance <= 0.5:
         raise ValueError(f"tolerance must be between 0 and 0.5, got {tolerance}")
     members = stage(clusters.where("cluster_size > 1").select("subject", "cluster_id"))
-    outliers = stage(detection.outliers.select(*FACT_COLUMNS))
-    scopes = "inline(array(struct(1 AS sign, cluster_id AS scope), struct(-1 AS sign, subject AS scope)))"
+    outliers = stage(outliers.select(*FACT_COLUMNS))
+    scopes = "stack(2, 1, cluster_id, -1, subject) AS (sign, scope)"
     keys = ["sign", "scope", "property"]
     asked, stated = (
         lookup(rows, members, ["subject"]).selectExpr(*FACT_COLUMNS, scopes)
-        for rows in (outliers, detection.placed_facts)
+        for rows in (outliers, facts)
     )
     asked = stage(asked)
     stated = lookup(stated, asked.select(*keys).distinct(), keys, "left_semi")

@@ -31,13 +31,16 @@ def fact_diff(old_facts: DataFrame, new_facts: DataFrame) -> DataFrame:
 
 
 def _fact_states(detection: Detection) -> DataFrame:
-    state = "CASE WHEN side IS NOT NULL THEN 'outlier' WHEN n IS NULL THEN 'untested' ELSE 'inside' END"
+    state = """CASE WHEN side IS NOT NULL THEN 'outlier'
+                    WHEN n IS NULL THEN 'untested' ELSE 'inside' END"""
     return detection.checked_facts.selectExpr(*FACT_KEY, f"{state} AS state")
 
 
 def outlier_diff(old: Detection, new: Detection) -> DataFrame:
-    """The facts that either release flags, each 'outlier', 'inside', 'untested' or 'absent' in both."""
-    before, after = side_by_side(old.evidence.spark, _fact_states, [old, new])
+    """The facts that either release flags, as 'outlier', 'inside', 'untested' or 'absent'."""
+    before, after = side_by_side(
+        old.evidence.spark, lambda: _fact_states(old), lambda: _fact_states(new)
+    )
     return (
         before.withColumnRenamed("state", "old_state")
         .join(after.withColumnRenamed("state", "new_state"), FACT_KEY, "full")
@@ -48,7 +51,7 @@ def outlier_diff(old: Detection, new: Detection) -> DataFrame:
 
 def cohort_moves(old: Detection, new: Detection) -> DataFrame:
     """How many subjects each old cohort shares with each new one; most go to its `successor`."""
-    before, after = side_by_side(old.evidence.spark, lambda detection: detection.cohorts, [old, new])
+    before, after = side_by_side(old.evidence.spark, lambda: old.cohorts, lambda: new.cohorts)
     moves = (
         before.selectExpr("subject", "cohort_id AS old_cohort_id", "cohort_size AS old_size")
         .join(

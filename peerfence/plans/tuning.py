@@ -1,6 +1,7 @@
 """Figures for choosing a method, a threshold and the fence settings for a graph."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,11 +47,13 @@ def _exact_neighbourhoods(profiles: DataFrame, percents: Sequence[int]) -> Neigh
 
 
 def threshold_sweep(
-    evidence: Evidence, percents: Sequence[int] = THRESHOLD_PERCENTS, rule: FenceRule = DEFAULT_FENCES
+    evidence: Evidence,
+    percents: Sequence[int] = THRESHOLD_PERCENTS,
+    rule: FenceRule = DEFAULT_FENCES,
 ) -> DataFrame:
     """Pairs, cohorts, coverage and outliers of the exact method per threshold, from one join."""
     cohorts = profile_cohorts(_exact_neighbourhoods(evidence.profiles, percents), keep_loners=True)
-    values = evidence.profiled_facts().select("profile_key", "property", "value")
+    values = evidence.with_profile_keys(evidence.facts).select("profile_key", "property", "value")
     values, n_facts = stage_measured(values)
     assigned = stage(cohorts.selectExpr("profile_key", _PERCENT, "cohort_id"))
     placed = lookup(values, assigned, ["profile_key"])
@@ -132,9 +135,10 @@ def minhash_recall(profiles: DataFrame, methods: Mapping[str, MinHash]) -> DataF
     """
     ((max_distance, n_tables),) = {(m.threshold, m.num_hash_tables) for m in methods.values()}
     profiles = stage(profiles)
-    pairs = close_profile_pairs(profiles, max_distance)
-    findings = side_by_side(
-        profiles.sparkSession, lambda m: neighbour_pairs(profiles, m), list(methods.values())
+    pairs, *findings = side_by_side(
+        profiles.sparkSession,
+        partial(close_profile_pairs, profiles, max_distance),
+        *(partial(neighbour_pairs, profiles, method) for method in methods.values()),
     )
     for name, found in zip(methods, findings):
         marked = found.where("id1 < id2").selectExpr("id1", "id2", f"true AS by_{name}")
@@ -156,7 +160,7 @@ def method_agreement(
         outliers = Detection(evidence, methods[name], rule).outliers
         return outliers.select(*FACT_KEY, F.lit(name).alias("method"))
 
-    flags = union_all(side_by_side(evidence.spark, flagged_by, list(methods)))
+    flags = union_all(side_by_side(evidence.spark, *(partial(flagged_by, n) for n in methods)))
     return flags.groupBy(*FACT_KEY).agg(
         *(F.bool_or(F.col("method") == name).alias(f"by_{name}") for name in methods),
         F.expr("int(count(*)) AS n_methods"),

@@ -17,7 +17,7 @@ from peerfence.staging import stage, staging_scope
 
 
 class StoredGraph:
-    """A graph that batches of changes are merged into, in any order of time and any number of times.
+    """A graph that batches of changes are merged into, however late or often a change arrives.
 
     The last change of every edited triple is remembered, deletes included, so a late and older add
     cannot bring a triple back. A merge writes only its own batch.
@@ -97,7 +97,7 @@ class StoredOutliers:
         self._refit(version=0)
 
     def apply(self, batch_no: int, changes: DataFrame) -> None:
-        """Merge a batch, numbered from 0, and bring the outliers up to date. A replay does nothing."""
+        """Merge a batch, numbered from 0, and update the outliers. A replay does nothing."""
         self._graph.merge(batch_no, changes)
         self._refit(version=batch_no + 1)
 
@@ -135,7 +135,8 @@ def outlier_lifetimes(
     feed = with_triple(changes)
     checked = baseline.check(numeric_adds(feed, terms, keep=["triple"]))
     alerts = stage(checked.where("side IS NOT NULL").selectExpr(*edit, "false AS is_delete"))
-    deletes = feed.where(is_valid_change()).where("op = 'delete'").selectExpr(*edit, "true AS is_delete")
+    deletes = feed.where(is_valid_change() & F.expr("op = 'delete'"))
+    deletes = deletes.selectExpr(*edit, "true AS is_delete")
     deletes = lookup(deletes, alerts.select("triple").distinct(), ["triple"], "left_semi")
     followed = with_preceding(
         alerts.unionByName(deletes.distinct()),

@@ -45,7 +45,7 @@ def estimated_fences(detection: Detection) -> DataFrame:
 
 
 def estimated_outliers(detection: Detection) -> DataFrame:
-    """The facts outside `estimated_fences`. Only facts near a fence can differ from exact results."""
+    """The facts outside `estimated_fences`. Only those near a fence can differ from exact ones."""
     return outside_fences(detection.cohort_facts, stage(estimated_fences(detection)), GROUP_KEY)
 
 
@@ -53,18 +53,20 @@ def small_group_outliers(detection: Detection) -> DataFrame:
     """The facts of untested groups that are out of line in their subject's whole neighbourhood."""
     limit = detection.rule.size_limit
     bundles = detection.neighbourhoods.as_bundles()
-    counts = detection.evidence.profiled_facts().groupBy("profile_key", "property", "value").count()
+    keyed = detection.evidence.with_profile_keys(detection.cohort_facts)
+    counts = keyed.groupBy("profile_key", "property", "value").count()
     bundled_counts = lookup(counts, bundles.members.hint("merge"), ["profile_key"])
 
     # All profiles of a cohort have one neighbourhood, so the one that names the cohort stands in.
     small = detection.cohort_facts.groupBy(*GROUP_KEY).count().where(f"count <= {limit}")
-    namesakes = detection.neighbourhoods.profiles.selectExpr("profile_id AS cohort_id", "profile_key")
+    namesakes = detection.neighbourhoods.profiles.withColumnRenamed("profile_id", "cohort_id")
     pools = lookup(small, namesakes, ["cohort_id"])
     recipes = lookup(bundles.terms, pools, ["profile_key"]).selectExpr(
         "cohort_id AS pool", "property", "bundle", "weight"
     )
-    quartiles = pooled_quartiles(bundled_counts, recipes, limit).withColumnRenamed("pool", "cohort_id")
-    return outside_fences(detection.cohort_facts, with_fences(quartiles, detection.rule.k), GROUP_KEY)
+    quartiles = pooled_quartiles(bundled_counts, recipes, limit)
+    fences = with_fences(quartiles.withColumnRenamed("pool", "cohort_id"), detection.rule.k)
+    return outside_fences(detection.cohort_facts, fences, GROUP_KEY)
 
 
 def outliers_by_type(evidence: Evidence, rule: FenceRule = DEFAULT_FENCES) -> DataFrame:
@@ -73,9 +75,10 @@ def outliers_by_type(evidence: Evidence, rule: FenceRule = DEFAULT_FENCES) -> Da
     `n_tested` counts the subject's types with fences for the property, `n_flagging` those that flag
     the fact, and `narrowest_type` is the flagging type with the fewest facts.
     """
-    facts, n_facts = stage_measured(evidence.profiled_facts())
+    facts, n_facts = stage_measured(evidence.with_profile_keys(evidence.facts))
     types = stage(profiles.type_tokens(evidence.profiles.select("profile_key", "tokens")))
-    fences = group_fences(lookup(facts, types, ["profile_key"]), ["token", "property"], rule, n_facts)
+    typed_facts = lookup(facts, types, ["profile_key"])
+    fences = group_fences(typed_facts, ["token", "property"], rule, rows_per_group=n_facts)
 
     # A fact meets the fences of all its subject's types in one row, and most pass the tightest.
     stated = lookup(facts.select("profile_key", "property").distinct(), types, ["profile_key"])

@@ -8,10 +8,12 @@ from peerfence.plans.baseline import Baseline
 from peerfence.plans.detection import Detection
 from peerfence.queries.inputs import dump_evidence, graph_baseline, graph_detection, graph_evidence
 from peerfence.sources.tables import read_table, read_triples
-from peerfence.staging import work_folder
+from peerfence.staging import side_by_side, work_folder
 
 
-def _batches_with_replay(spark: SparkSession, folder: str, count: int) -> list[tuple[int, DataFrame]]:
+def _batches_with_replay(
+    spark: SparkSession, folder: str, count: int
+) -> list[tuple[int, DataFrame]]:
     """The feed's numbered batches, with the last one sent again as after a lost acknowledgement."""
     feed = read_table(spark, folder, "triple_changes")
     batches = list(enumerate(publication_batches(feed, count)))
@@ -44,7 +46,8 @@ def outlier_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
 
 def release_fact_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The subjects and properties whose numbers differ between the graph and the dump."""
-    return releases.fact_diff(graph_evidence(spark, folder).facts, dump_evidence(spark, folder).facts)
+    earlier, later = graph_evidence(spark, folder), dump_evidence(spark, folder)
+    return releases.fact_diff(earlier.facts, later.facts)
 
 
 def release_outlier_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +65,7 @@ def release_cohort_moves(spark: SparkSession, folder: str) -> DataFrame:
 def release_fence_check(spark: SparkSession, folder: str) -> DataFrame:
     """Check the dump's new numbers against the cohorts and fences saved from the graph."""
     earlier, saved = graph_detection(spark, folder), work_folder(spark, "baseline")
-    Baseline.save(earlier, saved)
-    return releases.check_new_facts(
-        Baseline.load(spark, saved), earlier.placed_facts, dump_evidence(spark, folder)
+    later, _ = side_by_side(
+        spark, lambda: dump_evidence(spark, folder), lambda: Baseline.save(earlier, saved)
     )
+    return releases.check_new_facts(Baseline.load(spark, saved), earlier.placed_facts, later)

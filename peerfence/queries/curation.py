@@ -7,6 +7,7 @@ from peerfence.plans.detection import Detection
 from peerfence.queries.inputs import graph_detection, parsed_dump
 from peerfence.sources.ntriples import statements
 from peerfence.sources.tables import read_triples
+from peerfence.staging import side_by_side
 
 
 def top_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,10 +48,18 @@ def same_as_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def outlier_cross_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether other names of the same thing confirm or contradict each outlier."""
-    return linked.cross_check(graph_detection(spark, folder), same_as_clusters(spark, folder))
+    detection = graph_detection(spark, folder)
+    outliers, clusters = side_by_side(
+        spark, lambda: detection.outliers, lambda: same_as_clusters(spark, folder)
+    )
+    return linked.cross_check(outliers, detection.placed_facts, clusters)
 
 
 def outlier_impact_rank(spark: SparkSession, folder: str) -> DataFrame:
     """The subjects with outliers, weighed by how central they are in the graph."""
-    weights = linked.importance(read_triples(spark, folder))
-    return linked.impact_rank(graph_detection(spark, folder).outliers, weights)
+    outliers, weights = side_by_side(
+        spark,
+        lambda: graph_detection(spark, folder).outliers,
+        lambda: linked.importance(read_triples(spark, folder)),
+    )
+    return linked.impact_rank(outliers, weights)

@@ -33,9 +33,10 @@ def numeric_literals(spark: SparkSession, folder: str) -> DataFrame:
 
 def local_names(spark: SparkSession, folder: str) -> DataFrame:
     """The graph as the detection sees it: every term but a literal cut to its local name."""
-    named_object = F.when(facts.has_literal_object(), F.col("object")).otherwise(local_name("object"))
+    names = {term: local_name(term) for term in ("subject", "predicate", "object")}
+    literal = F.when(facts.has_literal_object(), F.col("object"))
     return read_triples(spark, folder).withColumns(
-        {"subject": local_name("subject"), "predicate": local_name("predicate"), "object": named_object}
+        {**names, "object": literal.otherwise(names["object"])}
     )
 
 
@@ -49,7 +50,10 @@ def facts_by_subject(spark: SparkSession, folder: str) -> DataFrame:
     return (
         numeric_facts(spark, folder)
         .groupBy("subject")
-        .agg(F.count("*").alias("n_facts"), spelled_out(F.collect_set("property")).alias("properties"))
+        .agg(
+            F.count("*").alias("n_facts"),
+            spelled_out(F.collect_set("property")).alias("properties"),
+        )
     )
 
 

@@ -1,5 +1,7 @@
 """Jobs that read or write N-Triples files and reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,25 +64,26 @@ def outlier_job_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def outlier_job_entry_point(spark: SparkSession, folder: str) -> DataFrame:
     """Run the job with each set of options in `TRIAL_RUNS`, and tell how large its report is."""
-    source = dump_files(spark, folder)
+    source, outputs = dump_files(spark, folder), work_folder(spark, "outputs")
     partitions = spark.sparkContext.defaultParallelism
 
     def attempt(name: str) -> DataFrame:
         run_name = F.lit(name).alias("run_name")
         try:
-            options = job.JobOptions(source, work_folder(spark, name), *TRIAL_RUNS[name], partitions)
+            options = job.JobOptions(source, f"{outputs}/{name}", *TRIAL_RUNS[name], partitions)
         except job.OptionError:
             outcome = "'refused' AS status, bigint(NULL) AS n_lines, bigint(NULL) AS n_subjects"
             return spark.sql(f"SELECT {outcome}").select(run_name, "*")
         subjects = job.run_job(spark, options).select("subject").distinct()
-        return subjects.unionByName(read_report(spark, options.output), allowMissingColumns=True).agg(
+        report = read_report(spark, options.output)
+        return subjects.unionByName(report, allowMissingColumns=True).agg(
             run_name,
             F.lit("done").alias("status"),
             F.count("report_line").alias("n_lines"),
             F.count("subject").alias("n_subjects"),
         )
 
-    return union_all(side_by_side(spark, attempt, list(TRIAL_RUNS)))
+    return union_all(side_by_side(spark, *(partial(attempt, name) for name in TRIAL_RUNS)))
 
 
 def write_outliers(spark: SparkSession, folder: str) -> DataFrame:

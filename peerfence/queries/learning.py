@@ -25,7 +25,8 @@ def learned_fence_multipliers(spark: SparkSession, folder: str) -> DataFrame:
 def learned_error_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every fact's chance of being wrong, by a model learned from human verdicts."""
     model_path = work_folder(spark, "error_model")
-    return error_scores.error_scores(graph_detection(spark, folder), _labels(spark, folder), model_path)
+    detection = graph_detection(spark, folder)
+    return error_scores.error_scores(detection, _labels(spark, folder), model_path)
 
 
 def learned_subject_types(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,7 +80,8 @@ def supertype_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def inferred_types(spark: SparkSession, folder: str) -> DataFrame:
     """The types that the class hierarchy implies for a subject but the graph does not state."""
     ancestors = hierarchy.class_ancestors(read_table(spark, folder, "class_links"))
-    return hierarchy.inferred_types(profiles.subject_profiles(read_triples(spark, folder)), ancestors)
+    described = profiles.subject_profiles(read_triples(spark, folder))
+    return hierarchy.inferred_types(described, ancestors)
 
 
 def _hashed(spark: SparkSession, folder: str) -> DataFrame:

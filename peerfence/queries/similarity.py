@@ -97,7 +97,7 @@ def similarity_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_communities(spark: SparkSession, folder: str) -> DataFrame:
-    """Each eligible subject's dense community in the similarity graph, and that community's size."""
+    """Each eligible subject's dense community in the similarity graph, and the community's size."""
     detection = graph_detection(spark, folder)
     communities = families.profile_communities(detection.neighbourhoods)
     return lookup(detection.evidence.eligible, communities, ["profile_key"]).select(

@@ -72,7 +72,7 @@ class BatchedTable:
 
 
 class KeyedTable:
-    """A table with one row per `key`, which batches insert, update and remove. Keys are not null."""
+    """A table with one row per `key`, never null, which batches insert, update and remove."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
         self._key = list(key)

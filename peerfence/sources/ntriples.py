@@ -15,11 +15,11 @@ from peerfence.staging import stage
 
 
 class MalformedLineError(ValueError):
-    """A line is neither a statement nor blank nor a comment, and the caller allows no such lines."""
+    """A line is not a statement, blank or a comment, and the caller allows no such lines."""
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """`(file_name, line_text)` of UTF-8 text files, which may be compressed. Only LF ends a line."""
+    """`(file_name, line_text)` of UTF-8 text files, plain or compressed. Only LF ends a line."""
     return named_lines(spark.read.text(path, lineSep="\n"))
 
 
@@ -50,7 +50,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     def term(part: int) -> str:
         text = f"parts[{part}]"
-        return f"CASE WHEN startswith({text}, '_') THEN {text} WHEN {text} != '' THEN substr({text}, 2) END"
+        return f"IF(startswith({text}, '_'), {text}, IF({text} = '', NULL, substr({text}, 2)))"
 
     return (
         lines.withColumn("parts", computed_once(parts))

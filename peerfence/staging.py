@@ -91,11 +91,11 @@ def stage_measured(rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFr
     return staged, observation.get["measure"]
 
 
-def side_by_side(spark: SparkSession, work: Callable[[Any], Any], inputs: Sequence[Any]) -> list:
-    """Apply `work` to a few independent `inputs` at once, so that their Spark jobs overlap."""
-    with ThreadPoolExecutor(len(inputs)) as pool:
-        tasks = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
-            for item in inputs
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of a few independent steps, run at once so that their Spark jobs overlap."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
         ]
-        return [task.result() for task in tasks]
+        return [step.result() for step in running]

@@ -23,7 +23,11 @@ class ChangeAlerts(StreamingJob):
     """Appends one alert per edit that adds a number outside its subject's fences."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, baseline: Baseline, terms: GraphTerms = EXAMPLE_TERMS
+        self,
+        spark: SparkSession,
+        folder: str,
+        baseline: Baseline,
+        terms: GraphTerms = EXAMPLE_TERMS,
     ):
         super().__init__(spark, folder)
         self._baseline, self._terms = baseline, terms
@@ -61,7 +65,11 @@ class HourlyOutlierRate(StreamingJob):
     """Counts numeric adds, tested adds and alerts per property and UTC hour of the edit."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, baseline: Baseline, terms: GraphTerms = EXAMPLE_TERMS
+        self,
+        spark: SparkSession,
+        folder: str,
+        baseline: Baseline,
+        terms: GraphTerms = EXAMPLE_TERMS,
     ):
         super().__init__(spark, folder)
         self._baseline, self._terms = baseline, terms
@@ -131,7 +139,8 @@ class EditorBursts(StreamingJob):
             .groupBy("editor_id")
             .agg(F.expr("min(since) AS since"))
         )
-        alerts = stage(lookup(self._alerts.result(), starts, ["editor_id"]).where("changed_at >= since"))
+        alerts = lookup(self._alerts.result(), starts, ["editor_id"])
+        alerts = stage(alerts.where("changed_at >= since"))
         bursts = (
             with_session_no(alerts, "editor_id", "changed_at", self._gap)
             .groupBy("editor_id", "session_no")

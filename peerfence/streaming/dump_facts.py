@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerfence.operators.facts import FACT_COLUMNS, FACT_KEY, claims_number, stated_facts, with_value
+from peerfence.operators.facts import (
+    FACT_COLUMNS,
+    FACT_KEY,
+    claims_number,
+    stated_facts,
+    with_value,
+)
 from peerfence.settings import EXAMPLE_TERMS, GraphTerms
 from peerfence.sources import ntriples
 from peerfence.sources.batched import BatchedTable

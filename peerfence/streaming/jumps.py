@@ -38,7 +38,9 @@ class ValueJumps(StreamingJob):
 
     def initialise(self, facts: DataFrame) -> None:
         """Store the value before all edits, for each subject and property that has just one."""
-        starts = facts.groupBy(*_SERIES).agg(F.expr("min(value) AS value"), F.expr("max(value) AS top"))
+        starts = facts.groupBy(*_SERIES).agg(
+            F.expr("min(value) AS value"), F.expr("max(value) AS top")
+        )
         self._starts.add(0, starts.where("value = top").drop("top"))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
@@ -58,11 +60,12 @@ class ValueJumps(StreamingJob):
             .agg(F.expr(f"max({_EDIT}) AS edit"))
             .select(*_SERIES, "open_id", "edit.*")
         )
-        ordered = with_preceding(tails, "previous", "max", _EDIT, _SERIES, ["changed_at", "change_id"])
+        in_time = ["changed_at", "change_id"]
+        ordered = with_preceding(tails, "previous", "max", _EDIT, _SERIES, in_time)
         sizes = "abs(value), abs(previous_value)"
         return (
             ordered.where("open_id IS NOT NULL AND previous IS NOT NULL")
-            .selectExpr("change_id", "changed_at", *_SERIES, "previous.value AS previous_value", "value")
+            .selectExpr(*in_time, *_SERIES, "previous.value AS previous_value", "value")
             .where(
                 f"greatest({sizes}) > {self._factor}D * least({sizes})"
                 " OR signum(value) * signum(previous_value) < 0"

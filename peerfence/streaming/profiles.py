@@ -48,7 +48,10 @@ class ProfileUpkeep(StreamingJob):
         profiles = (
             lookup(tokens, touched, ["subject"], "left_semi")
             .groupBy("subject")
-            .agg(*(F.expr(f"sort_array(collect_set({age})) AS {age}_tokens") for age in ("old", "new")))
+            .agg(
+                F.expr("sort_array(collect_set(old)) AS old_tokens"),
+                F.expr("sort_array(collect_set(new)) AS new_tokens"),
+            )
         )
         self._profiles.upsert(batch_no, profiles)
 

@@ -19,7 +19,8 @@ _KINDS = [
     ["Place"],
 ]
 _EXTRA_TYPES = ["Hill", "two words", "two", "words", "", "Mockhypernym", *_BEYOND_ASCII[2:]]
-_ODD_NUMBERS = ["-0", "0", "+7", "007", "5.", ".5", " 1.0E2 ", "\t50\n", "1e300", "-1e300", "1e-320"]
+_ODD_NUMBERS = ["-0", "0", "+7", "007", "5.", ".5", " 1.0E2 ", "\t50\n"]
+_ODD_NUMBERS += ["1e300", "-1e300", "1e-320"]
 _NOT_NUMBERS = ["", "12kg", "1d", "1,000", "12%", "NaN", "1e999", "-", ".", "5\N{NO-BREAK SPACE}"]
 _BROKEN_LINES = [
     "<http://e/s> <http://e/p> <http://e/o>",
@@ -86,10 +87,12 @@ def _line(triple):
 
 def _dump_lines(generator, triples):
     later = [triple for triple in triples if generator.random() < 0.95]
-    later += [t for name in ("new1", "new2", "new3", "s5") for t in _subject_triples(generator, name)]
+    for name in ("new1", "new2", "new3", "s5"):
+        later += _subject_triples(generator, name)
     lines = [*map(_line, later), *_BROKEN_LINES, "", "\r", " # comment"]
     generator.shuffle(lines)
-    return [(index, generator.choice(["a.nt", "A.nt", ""]), text) for index, text in enumerate(lines)]
+    file_names = ["a.nt", "A.nt", ""]
+    return [(index, generator.choice(file_names), text) for index, text in enumerate(lines)]
 
 
 def _changes(generator, triples):
@@ -112,8 +115,9 @@ def _changes(generator, triples):
 def _reviews(generator, triples):
     literals = [triple[:3] for triple in triples if triple[3] == "literal"]
     verdicts = ["right", "right", "wrong", "unsure", "Wrong", None]
+    days = [_START, _START + timedelta(days=1)]
     return [
-        (index, *generator.choice(literals), generator.choice(verdicts), _START + timedelta(index % 2))
+        (index, *generator.choice(literals), generator.choice(verdicts), days[index % 2])
         for index in range(500)
     ]
 

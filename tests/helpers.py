@@ -19,7 +19,7 @@ XSD = "http://std.example/xsd#"
 
 
 def with_tiny_tasks(spark):
-    """A session that treats small groups as large, and keeps small shuffles in several partitions."""
+    """A session that treats small groups as large, and never merges small shuffle partitions."""
     session = spark.newSession()
     session.conf.set(TASK_ROWS_SETTING, "6")
     session.conf.set("spark.sql.shuffle.partitions", "3")
@@ -101,7 +101,7 @@ def jaccard(first, second):
 
 def similarity(first, second):
     """Jaccard similarity, or 1 for the same non-empty hypernyms."""
-    ours, theirs = ({token for token in tokens if "hypernym" in token} for tokens in (first, second))
+    ours, theirs = ({token for token in held if "hypernym" in token} for held in (first, second))
     return 1.0 if ours and ours == theirs else jaccard(first, second)
 
 

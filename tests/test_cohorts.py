@@ -35,7 +35,8 @@ def cohorts_by_listing(subjects, are_neighbours, keep_loners):
 
 
 def test_a_chain_of_similar_subjects_is_not_one_cohort(spark):
-    described = {"A": set("1234"), "A2": set("1234"), "B": set("12345"), "C": set("23456"), "D": {"9"}}
+    spelled = {"A": "1234", "A2": "1234", "B": "12345", "C": "23456", "D": "9"}
+    described = {subject: set(tokens) for subject, tokens in spelled.items()}
     chain = [("A", "A", 2, 3), ("A2", "A", 2, 3), ("B", "B", 1, 4), ("C", "C", 1, 2)]
     assert_same_rows(cohorts(spark, described, Exact()), [*chain, ("D", "D", 1, 1)])
     assert_same_rows(cohorts(spark, described, Hashing(num_hash_tables=32)), chain)
@@ -96,9 +97,10 @@ def test_spanning_links_connect_what_the_neighbourhoods_connect(crowded_spark):
 
     by_overlap = Exact(hypernym_shortcut=False)
     found = find_neighbourhoods(profile_table(crowded_spark, described), by_overlap)
-    components = connected_components(found.spanning_links()).withColumnRenamed("node", "profile_key")
+    components = connected_components(found.spanning_links()).toDF("profile_key", "component")
     placed = rows(components.join(found.profiles, "profile_key"), "component", "profile_id")
-    assert {frozenset(n for c, n in placed if c == key) for key, _ in placed} == set(families.values())
+    together = {frozenset(name for other, name in placed if other == key) for key, _ in placed}
+    assert together == set(families.values())
 
 
 def test_communities_survive_a_missing_edge_and_a_stray_one(either_spark):

@@ -1,26 +1,17 @@
 """Every query that has a definition in SQL returns what DuckDB computes from that definition."""
 
 from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
+from pkgutil import iter_modules
 
 import pytest
 
-from peerfence.queries import (
-    changes,
-    curation,
-    facts,
-    files,
-    learning,
-    outliers,
-    profiles,
-    similarity,
-    sql,
-    streams,
-    tuning,
-)
+from peerfence import queries
+from peerfence.queries import sql
 from tests.awkward_tables import write_awkward_tables
 from tests.helpers import assert_same_table, run_sql
 
-MODULES = (changes, curation, facts, files, learning, outliers, profiles, similarity, streams, tuning)
+MODULES = [import_module(f"{queries.__name__}.{m.name}") for m in iter_modules(queries.__path__)]
 QUERIES = {
     name: member
     for module in MODULES
@@ -43,7 +34,8 @@ def results(request, spark, folders):
     def run(name, data):
         return QUERIES[name](spark, folders[data]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if test.module is request.module]
     pool = ThreadPoolExecutor(5)
     yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

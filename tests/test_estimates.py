@@ -52,7 +52,8 @@ def test_estimated_fences_and_their_outliers(spark, sample_folder):
         held = groups[cohort, prop]
         assert_within_one_percent_of_rank([fact[3] for fact in held], q1, q3)
         assert (lower, upper) == (q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))
-        expected += [(*fact, cohort, lower, upper) for fact in held if not lower <= fact[3] <= upper]
+        outside = [fact for fact in held if not lower <= fact[3] <= upper]
+        expected += [(*fact, cohort, lower, upper) for fact in outside]
     assert_same_rows(rows(outliers.approx_outliers(spark, sample_folder)), expected)
 
 
@@ -69,12 +70,15 @@ def test_distinct_counts_are_within_five_percent(spark, sample_folder):
 
 def test_the_empty_text_counts_as_an_object(spark):
     triples = graph(spark, [number("s", "p", text) for text in ("", "", "1")])
-    assert rows(predicate_statistics(triples), "n_rows", "est_subjects", "est_objects") == [(3, 1, 2)]
+    statistics = predicate_statistics(triples)
+    assert rows(statistics, "n_rows", "est_subjects", "est_objects") == [(3, 1, 2)]
 
 
 def test_pair_volume_of_a_small_graph_is_exact(spark, sample_folder):
-    statement = f"SELECT sum(n_subject_pairs)::DOUBLE FROM ({sql.definition('similar_profiles_exact')})"
-    volume = dict(rows(tuning.approx_pair_volume(spark, sample_folder), "threshold_pct", "est_pairs"))
+    pairs = sql.definition("similar_profiles_exact")
+    statement = f"SELECT sum(n_subject_pairs)::DOUBLE FROM ({pairs})"
+    estimates = tuning.approx_pair_volume(spark, sample_folder)
+    volume = dict(rows(estimates, "threshold_pct", "est_pairs"))
     assert [(volume[60],)] == arrow_rows(run_sql(sample_folder, statement))
     assert volume[50] >= volume[60] >= volume[70] >= volume[80] >= volume[90] > 0
 

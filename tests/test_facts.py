@@ -16,7 +16,7 @@ from tests.helpers import (
     typed,
 )
 
-NUMBERS = {"42": 42, "-3.5": -3.5, "+7": 7, "007": 7, "1.0E3": 1000, "5.": 5, ".5": 0.5, " 1\t\n": 1}
+NUMBERS = {"42": 42, "-3.5": -3.5, "+7": 7, "007": 7, "1.0E3": 1e3, "5.": 5, ".5": 0.5, " 1\t\n": 1}
 UNPARSABLE = ["abc1", "1,000", "1.2.3", ".", "12%", "1e999", "0x1p3"]
 UNPARSABLE += ["\N{ARABIC-INDIC DIGIT ONE}", "\N{MINUS SIGN}5", "5\N{NO-BREAK SPACE}"]
 NOT_NUMERIC = ["12kg", "1d", "1f", "NaN", "INF", "Infinity", "-", "", "1e", "9" * 100_000 + "x"]
@@ -78,7 +78,8 @@ def test_only_subjects_with_tokens_and_a_usable_number_are_eligible(spark):
 
     triples = [typed("a", "Town"), typed("a", "Town"), hypernym("other/a", "Town")]
     triples += [classed("http://e/Thing"), classed(f"http://mirror.example/{ONTOLOGY}Copy")]
-    triples += [number("a", "p", 1), typed("b", "Town"), number("b", "p", "1,0"), number("c", "p", 1)]
+    triples += [number("a", "p", 1), number("c", "p", 1)]
+    triples += [typed("b", "Town"), number("b", "p", "1,0")]
     eligible = profiles.eligible_profiles(graph(spark, triples))
     assert rows(eligible) == [("a", ["Copy", "Town", "Townhypernym"], 1)]
 

@@ -62,7 +62,7 @@ def test_quartiles_equal_numpy(spark, samples):
 def test_cutting_large_groups_gives_the_same_bits_as_sorting(spark, crowded_spark):
     generator = random.Random(1)
     groups = {
-        "every magnitude": [sign * 10.0**power for power in range(-320, 300, 7) for sign in (1, -1)],
+        "all magnitudes": [sign * 10.0**power for power in range(-320, 300, 7) for sign in (1, -1)],
         "one wild value": [1e300, *(generator.random() for _ in range(500))],
         "last bits only": [1 + index * 2.0**-52 for index in range(200)] + [1.001, 1.000001],
         "mostly ties": [0.0, -0.0] * 100 + [generator.gauss(0, 1) for _ in range(300)],

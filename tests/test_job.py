@@ -100,6 +100,7 @@ def test_the_command_line_checks_a_dbpedia_dump(spark, tmp_path, capsys):
     ]
     (tmp_path / "towns.nt").write_text("\n".join(lines))
     paths = ["--input", str(tmp_path / "towns.nt"), "--output", str(tmp_path / "out")]
-    main(paths + "--method exact --threshold 0.6 --size-limit 10 --partitions 1 --terms dbpedia".split())
+    options = "--method exact --threshold 0.6 --size-limit 10 --partitions 1 --terms dbpedia"
+    main(paths + options.split())
     assert capsys.readouterr().out.startswith("1 outliers")
     assert rows(read_report(spark, str(tmp_path / "out"))) == REPORT

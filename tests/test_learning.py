@@ -29,7 +29,8 @@ def test_error_scores_rank_held_out_errors_first(spark, sample_folder):
     assert scored.score.between(0, 1).all()
     assert (scored.held_out == scored.subject.map(is_held_out)).all()
     held_out = scored[scored.held_out]
-    wrong, right = (held_out.score[held_out.label == label].to_numpy() for label in ("wrong", "right"))
+    wrong = held_out.score[held_out.label == "wrong"].to_numpy()
+    right = held_out.score[held_out.label == "right"].to_numpy()
     assert (np.sign(wrong[:, None] - right).mean() + 1) / 2 > 0.8
 
 
@@ -64,12 +65,13 @@ def test_types_are_predicted_from_numbers_alone(spark, sample_folder):
     found = learning.learned_subject_types(spark, sample_folder).toArrow().to_pandas()
     statement = f"""
         WITH {sql.definition("parts/stored_evidence")},
-        types AS (FROM tokens SEMI JOIN facts USING (subject) WHERE NOT contains(token, 'hypernym')),
+        types AS (FROM tokens SEMI JOIN facts USING (subject) WHERE token NOT LIKE '%hypernym%'),
         common AS (SELECT token, count(*) AS n FROM types GROUP BY token
                    HAVING 100 * n >= (SELECT count(DISTINCT subject) FROM types))
         SELECT subject, first(token ORDER BY n, token) FROM (SELECT DISTINCT subject FROM facts)
         LEFT JOIN (FROM types JOIN common USING (token)) USING (subject) GROUP BY subject"""
-    assert dict(zip(found.subject, found.label)) == dict(arrow_rows(run_sql(sample_folder, statement)))
+    expected_labels = dict(arrow_rows(run_sql(sample_folder, statement)))
+    assert dict(zip(found.subject, found.label)) == expected_labels
     assert set(found.predicted) <= set(found.label[~found.held_out].dropna())
     tested = found[found.held_out & found.label.notna()]
     assert (tested.predicted == tested.label).mean() > 0.8
@@ -84,13 +86,14 @@ def test_types_with_one_label_or_none(spark):
 
 def test_clusters_are_tight_and_settled(spark, sample_folder):
     clusters = pd.Series(dict(rows(learning.learned_profile_clusters(spark, sample_folder))))
-    statement = f"WITH {sql.definition('parts/stored_evidence')} FROM tokens SEMI JOIN facts USING (subject)"
+    evidence = sql.definition("parts/stored_evidence")
+    statement = f"WITH {evidence} FROM tokens SEMI JOIN facts USING (subject)"
     tokens = run_sql(sample_folder, statement).to_pandas()
     points = pd.crosstab(tokens.subject, tokens.token)
     assert set(clusters.index) == set(points.index) and clusters.between(0, 19).all()
 
     means = points.groupby(clusters).mean()
-    distances = pd.DataFrame({n: ((points - mean) ** 2).sum(axis=1) for n, mean in means.iterrows()})
+    distances = means.apply(lambda mean: ((points - mean) ** 2).sum(axis=1), axis=1).T
     own = pd.Series({subject: distances.at[subject, n] for subject, n in clusters.items()})
     assert own.sum() < 0.45 * ((points - points.mean()) ** 2).to_numpy().sum()
     assert (own - distances.min(axis=1) < 1e-9).mean() > 0.98
@@ -124,11 +127,12 @@ def test_joint_scores_single_out_an_odd_combination_of_ordinary_values(spark):
     for name, height in people.items():
         triples += [typed(name, "Person"), number(name, "height", height), number(name, "legs", 2)]
         triples += [number(name, "weight", height - 100 + generator.gauss(0, 2))]
-    triples += [typed("twice", "Person"), number("twice", "height", 170), number("twice", "height", 171)]
+    triples += [typed("twice", "Person"), *(number("twice", "height", cm) for cm in (170, 171))]
     detection = Detection.of(graph(spark, triples))
 
     scores = joint_scores(detection).orderBy("score", ascending=False).collect()
     assert ("odd",) not in rows(detection.outliers, "subject")
-    assert (scores[0].subject, scores[0].property_x, scores[0].property_y) == ("odd", "height", "weight")
+    assert scores[0].subject == "odd"
+    assert (scores[0].property_x, scores[0].property_y) == ("height", "weight")
     assert scores[0].flagged and sum(row.flagged for row in scores) <= 3
     assert len(scores) == 201

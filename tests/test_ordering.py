@@ -28,15 +28,17 @@ def test_results_carry_over_from_slice_to_slice(crowded_spark, function):
     found = with_preceding(events, "so_far", function, "amount", ["key"], [F.desc("at")])
 
     def so_far(key, at):
-        return AGGREGATES[function]([v for k, t, v in records if k == key and t > at and v is not None])
+        earlier = [amount for other, time, amount in records if other == key and time > at]
+        return AGGREGATES[function]([amount for amount in earlier if amount is not None])
 
-    assert_same_rows(rows(found), [(key, at, amount, so_far(key, at)) for key, at, amount in records])
+    assert_same_rows(rows(found), [(*record, so_far(*record[:2])) for record in records])
 
 
 def test_only_a_pause_longer_than_the_gap_starts_a_session(spark):
     start, hour = datetime(1969, 12, 31, 22, 30, tzinfo=timezone.utc), timedelta(hours=1)
     tick = timedelta(microseconds=1)
-    times = [start, start, start + hour, start + 2 * hour + tick, start + 2.5 * hour, start + 9 * hour]
+    times = [start + hours * hour for hours in (0, 0, 1, 2, 2.5, 9)]
+    times[3] += tick
     events = table(spark, "id int, who int, at timestamp", [(i, 1, t) for i, t in enumerate(times)])
     sessions = rows(with_session_no(events, "who", "at", hour), "id", "session_no")
     assert [number for _, number in sessions] == [0, 0, 0, 1, 1, 2]

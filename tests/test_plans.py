@@ -55,7 +55,8 @@ def test_a_lookup_splits_a_hot_key_between_aggregations_on_that_key(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    facts = session.range(0, 50_000, 1, 8).selectExpr("IF(id % 10 = 0, id, 0) AS key", "id AS value")
+    ids = session.range(0, 50_000, 1, 8)
+    facts = ids.selectExpr("IF(id % 10 = 0, id, 0) AS key", "id AS value")
     sizes = facts.groupBy("key").count()
     totals = lookup(facts, sizes, ["key"]).groupBy("key").agg(F.sum(F.expr("value / count")))
     assert len(totals.collect()) == 5000

@@ -59,7 +59,7 @@ def test_containment_misses_no_pair(either_spark):
     described = random_token_sets(4)
     named = named_profiles(described)
     found = contained_pairs(profile_sets(profile_table(either_spark, described)))
-    expected = [(inner, outer) for inner, outer in permutations(named, 2) if named[inner] < named[outer]]
+    expected = [(a, b) for a, b in permutations(named, 2) if named[a] < named[b]]
     assert_same_rows(rows(found, "id1", "id2"), expected)
 
 

@@ -22,7 +22,8 @@ def files_of(frame):
 def test_staged_tables_lie_in_the_shared_folder(spark):
     staged, total = stage_measured(spark.range(5), "sum(id)")
     assert total == 10
-    assert all(path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for path in files_of(staged))
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert all(path.is_relative_to(shared) for path in files_of(staged))
 
 
 def test_a_scope_drops_only_what_was_staged_inside_it(spark):

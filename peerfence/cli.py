@@ -1,18 +1,30 @@
 """The command line of the file-to-file job."""
 
 import argparse
+import json
 import logging
 import time
 from collections.abc import Sequence
 from dataclasses import replace
+from pathlib import Path
 
 from peerfence.operators.methods import METHODS
 from peerfence.plans.job import JobOptions, OptionError, run_job
 from peerfence.session import build_session
-from peerfence.settings import DBPEDIA_TERMS, EXAMPLE_TERMS
+from peerfence.settings import DBPEDIA_TERMS, EXAMPLE_TERMS, GraphTerms
 from peerfence.sources.versions import Versions
 
-_TERMS = {"example": EXAMPLE_TERMS, "dbpedia": DBPEDIA_TERMS}
+_KNOWN_TERMS = {"example": EXAMPLE_TERMS, "dbpedia": DBPEDIA_TERMS}
+
+
+def _graph_terms(argument: str) -> GraphTerms:
+    """Known terms by name, or those in a JSON file with fields of `GraphTerms`."""
+    if argument in _KNOWN_TERMS:
+        return _KNOWN_TERMS[argument]
+    try:
+        return GraphTerms(**json.loads(Path(argument).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -20,17 +32,23 @@ def _parser() -> argparse.ArgumentParser:
         prog="peerfence", description="Report the numbers in an RDF graph that are out of line."
     )
     required = parser.add_argument_group("required options")
-    required.add_argument("--input", help="N-Triples files, a folder or a glob pattern")
-    required.add_argument("--output", help="the folder for the results")
-    required.add_argument("--method", help=f"how cohorts are found: {', '.join(METHODS)}")
+    required.add_argument("-i", "--input", help="N-Triples files, a folder or a glob pattern")
+    required.add_argument("-o", "--output", help="the folder for the results")
+    required.add_argument("-m", "--method", help=f"how cohorts are found: {', '.join(METHODS)}")
     required.add_argument(
+        "-t",
         "--threshold",
         type=float,
         help="the similarity to exceed (exact, usually 0.6) or the distance to stay below (0.45)",
     )
-    required.add_argument("--size-limit", type=int, help="test only groups larger than this")
-    required.add_argument("--partitions", type=int, help="partitions to spread the statements over")
-    parser.add_argument("--terms", choices=_TERMS, default="example", help="the graph's IRIs")
+    required.add_argument("-s", "--size-limit", type=int, help="test only groups larger than this")
+    required.add_argument("-p", "--partitions", type=int, help="partitions for the statements")
+    parser.add_argument(
+        "--terms",
+        type=_graph_terms,
+        default=EXAMPLE_TERMS,
+        help=f"the graph's IRIs: {', '.join(_KNOWN_TERMS)} or a JSON file (default: example)",
+    )
     parser.add_argument("--full-iris", action="store_true", help="do not shorten IRIs")
     return parser
 
@@ -39,7 +57,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Check the options, run the job and print where its report is."""
     parser = _parser()
     given = vars(parser.parse_args(arguments))
-    terms = replace(_TERMS[given.pop("terms")], full_iris=given.pop("full_iris"))
+    terms = given.pop("terms")
+    if given.pop("full_iris"):
+        terms = replace(terms, full_iris=True)
     try:
         options = JobOptions(**given)
     except OptionError as error:

@@ -11,11 +11,13 @@ from peerfence.learning.labels import is_held_out
 from peerfence.operators.joins import lookup
 from peerfence.operators.profiles import type_tokens
 from peerfence.plans.detection import Evidence
+from peerfence.plans.variants import outliers_within
+from peerfence.settings import DEFAULT_FENCES, FenceRule
 from peerfence.staging import stage, stage_measured
 
 # A value is binned on a logarithmic scale at each of these resolutions; 0 marks its mere presence.
 _BINS_PER_E_FOLD = (0, 2, 8)
-_NUM_FEATURES = 2**15
+_NUM_FEATURES = 2**14
 
 
 def type_labels(evidence: Evidence, min_percent: int = 1) -> DataFrame:
@@ -68,3 +70,12 @@ def predict_types(evidence: Evidence) -> DataFrame:
     )
     model = classifier.fit(classes.transform(examples))
     return model.transform(subjects).select(*columns, "predicted")
+
+
+def untyped_outliers(evidence: Evidence, rule: FenceRule = DEFAULT_FENCES) -> DataFrame:
+    """The outliers of subjects without a profile, among the subjects of their `predicted` type."""
+    evidence.share()
+    peers = predict_types(evidence).selectExpr("subject", "coalesce(label, predicted) AS cohort_id")
+    outliers = outliers_within(evidence, stage(peers).where("cohort_id IS NOT NULL"), rule)
+    untyped = lookup(outliers, evidence.eligible, ["subject"], "left_anti")
+    return untyped.withColumnRenamed("cohort_id", "predicted")

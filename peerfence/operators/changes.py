@@ -29,6 +29,13 @@ def last_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*TRIPLE_COLUMNS).agg(last).select(*TRIPLE_COLUMNS, "last.*")
 
 
+def apply_changes(triples: DataFrame, last: DataFrame) -> DataFrame:
+    """Distinct triples after their `last_changes`, with `last_change_id`, null if untouched."""
+    untouched = with_triple(triples).join(with_triple(last), "triple", "left_anti")
+    added = last.where("op = 'add'").selectExpr(*TRIPLE_COLUMNS, "change_id AS last_change_id")
+    return added.unionByName(untouched.select(*TRIPLE_COLUMNS), allowMissingColumns=True)
+
+
 def numeric_adds(
     changes: DataFrame, terms: GraphTerms = EXAMPLE_TERMS, keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -71,11 +71,10 @@ def pooled_quartiles(values: DataFrame, recipes: DataFrame, size_limit: int = 0)
 
     Args:
         values: `(bundle, property, value, count)` rows.
-        recipes: `(pool, property, bundle, weight)` rows. A pool holds each value of a listed
+        recipes: Staged `(pool, property, bundle, weight)` rows. A pool holds each value of a listed
             bundle `weight` times; a negative weight takes back values that were counted twice.
         size_limit: Pools with no more values than this are left out.
     """
-    recipes = stage(recipes)
     used = recipes.select("bundle", "property").distinct()
     values = values.select("bundle", "property", "value", "count")
     values = stage(lookup(values, used, used.columns, "left_semi"))

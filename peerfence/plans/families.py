@@ -11,6 +11,7 @@ from peerfence.operators.methods import Exact
 from peerfence.operators.neighbourhoods import Bundles, Neighbourhoods, find_neighbourhoods
 from peerfence.operators.set_joins import Sets
 from peerfence.plans.detection import Detection
+from peerfence.plans.variants import outliers_within
 from peerfence.settings import EXAMPLE_TERMS, GraphTerms
 from peerfence.staging import side_by_side, stage, stage_measured
 
@@ -95,6 +96,14 @@ def profile_communities(neighbourhoods: Neighbourhoods, max_passes: int = 10) ->
     ).drop("label", "n_own")
 
 
+def community_outliers(detection: Detection) -> DataFrame:
+    """The outliers when communities take the place of cohorts, so fewer facts go untested."""
+    communities = profile_communities(detection.neighbourhoods)
+    members = lookup(detection.evidence.eligible, communities, ["profile_key"])
+    cohorts = members.selectExpr("subject", "community_id AS cohort_id")
+    return outliers_within(detection.evidence, cohorts, detection.rule)
+
+
 def _majority_labels(bundles: Bundles, labels: DataFrame) -> DataFrame:
     ballots = lookup(bundles.members, labels, ["profile_key"]).groupBy("bundle", "label").count()
     return (

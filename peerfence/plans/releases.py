@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerfence.operators.facts import FACT_COLUMNS, FACT_KEY
-from peerfence.operators.fences import apply_fences
+from peerfence.operators.fences import apply_fences, group_fences
 from peerfence.operators.joins import lookup, with_group_totals
 from peerfence.plans.baseline import Baseline
 from peerfence.plans.detection import GROUP_KEY, Detection, Evidence
-from peerfence.staging import side_by_side, stage
+from peerfence.staging import side_by_side, stage, stage_measured
 
 
 def fact_diff(old_facts: DataFrame, new_facts: DataFrame) -> DataFrame:
@@ -72,8 +72,32 @@ def cohort_moves(old: Detection, new: Detection) -> DataFrame:
     )
 
 
+def fence_drift(old: Detection, new_facts: DataFrame) -> DataFrame:
+    """How far each group's quartiles move in a new release, with the old cohorts held fixed.
+
+    An error that hits a whole group, such as a changed unit, makes no outliers in either release.
+    `shift` is the larger move of a quartile in old interquartile ranges, and `drifted` tells
+    whether a new quartile lies outside the old fences.
+    """
+    placed, n_facts = stage_measured(old.evidence.join_by_subject(new_facts, old.cohorts))
+    refitted = group_fences(placed, GROUP_KEY, old.rule, rows_per_group=n_facts).selectExpr(
+        *GROUP_KEY, "n AS new_n", "q1 AS new_q1", "q3 AS new_q3"
+    )
+    return old.fences.join(refitted, GROUP_KEY).selectExpr(
+        *GROUP_KEY,
+        "n AS old_n",
+        "new_n",
+        "q1 AS old_q1",
+        "q3 AS old_q3",
+        "new_q1",
+        "new_q3",
+        "try_divide(greatest(abs(new_q1 - q1), abs(new_q3 - q3)), iqr) AS shift",
+        "new_q1 < lower OR new_q3 > upper AS drifted",
+    )
+
+
 def check_new_facts(baseline: Baseline, old_facts: DataFrame, new: Evidence) -> DataFrame:
-    """Judge the facts that a new release adds by the fences of the old one, without refitting.
+    """Check the facts that a new release adds against the fences of the old one, without refitting.
 
     A subject without an old cohort joins the cohort of the old profile with exactly its tokens.
     """

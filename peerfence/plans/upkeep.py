@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerfence.operators.changes import is_valid_change, last_changes, numeric_adds, with_triple
+from peerfence.operators.changes import (
+    apply_changes,
+    is_valid_change,
+    last_changes,
+    numeric_adds,
+    with_triple,
+)
 from peerfence.operators.facts import FACT_KEY, stated_facts
 from peerfence.operators.joins import lookup
 from peerfence.operators.methods import EXACT, Method
@@ -55,12 +61,13 @@ class StoredGraph:
         valid = changes.where(is_valid_change() & self._wanted)
         return self._edits.add(batch_no, last_changes(valid))
 
+    def last_changes(self) -> DataFrame:
+        """The last change of each triple that was edited."""
+        return self._edits.read()
+
     def triples(self) -> DataFrame:
         """The current triples, with the `last_change_id` that added each, null if untouched."""
-        edits = self._edits.read()
-        untouched = with_triple(self.release()).join(with_triple(edits), "triple", "left_anti")
-        added = edits.where("op = 'add'").selectExpr(*TRIPLE_COLUMNS, "change_id AS last_change_id")
-        return added.unionByName(untouched.drop("triple"), allowMissingColumns=True)
+        return apply_changes(self.release(), self.last_changes())
 
 
 class StoredOutliers:

@@ -1,4 +1,4 @@
-"""Other choices of peers, for facts that the usual cohorts judge badly or not at all."""
+"""Other choices of peers, for facts that the usual cohorts handle badly or not at all."""
 
 from collections.abc import Sequence
 
@@ -15,11 +15,14 @@ from peerfence.operators.fences import (
     with_fences,
 )
 from peerfence.operators.joins import lookup
-from peerfence.operators.quartiles import estimated_quartiles, pooled_quartiles
+from peerfence.operators.quartiles import estimated_quartiles, group_quartiles, pooled_quartiles
 from peerfence.plans.detection import GROUP_KEY, Detection, Evidence
 from peerfence.settings import DEFAULT_FENCES, EXAMPLE_TERMS, SUPERTYPES, FenceRule, GraphTerms
 from peerfence.staging import stage, stage_measured
 
+# Facts are copied into their types' groups only while that makes no more copies than this each.
+_MOST_COPIES_PER_FACT = 12
+
 
 def pruned_evidence(
     triples: DataFrame, supertypes: Sequence[str] = SUPERTYPES, terms: GraphTerms = EXAMPLE_TERMS
@@ -49,24 +52,32 @@ def estimated_outliers(detection: Detection) -> DataFrame:
     return outside_fences(detection.cohort_facts, stage(estimated_fences(detection)), GROUP_KEY)
 
 
+def outliers_within(
+    evidence: Evidence, cohorts: DataFrame, rule: FenceRule = DEFAULT_FENCES
+) -> DataFrame:
+    """The outliers under cohorts from any source, given as one `(subject, cohort_id)` row each."""
+    placed, n_facts = stage_measured(evidence.join_by_subject(evidence.facts, cohorts))
+    fences = group_fences(placed, GROUP_KEY, rule, rows_per_group=n_facts)
+    return outside_fences(placed, stage(fences), GROUP_KEY)
+
+
 def small_group_outliers(detection: Detection) -> DataFrame:
     """The facts of untested groups that are out of line in their subject's whole neighbourhood."""
-    limit = detection.rule.size_limit
+    facts, limit = detection.cohort_facts, detection.rule.size_limit
     bundles = detection.neighbourhoods.as_bundles()
-    keyed = detection.evidence.with_profile_keys(detection.cohort_facts)
-    counts = keyed.groupBy("profile_key", "property", "value").count()
-    bundled_counts = lookup(counts, bundles.members.hint("merge"), ["profile_key"])
 
     # All profiles of a cohort have one neighbourhood, so the one that names the cohort stands in.
-    small = detection.cohort_facts.groupBy(*GROUP_KEY).count().where(f"count <= {limit}")
+    small = facts.groupBy(*GROUP_KEY).count().where(f"count <= {limit}")
     namesakes = detection.neighbourhoods.profiles.withColumnRenamed("profile_id", "cohort_id")
-    pools = lookup(small, namesakes, ["cohort_id"])
-    recipes = lookup(bundles.terms, pools, ["profile_key"]).selectExpr(
-        "cohort_id AS pool", "property", "bundle", "weight"
-    )
-    quartiles = pooled_quartiles(bundled_counts, recipes, limit)
+    recipes = lookup(bundles.terms, lookup(small, namesakes, ["cohort_id"]), ["profile_key"])
+    recipes = stage(recipes.selectExpr("cohort_id AS pool", "property", "bundle", "weight"))
+
+    members = lookup(bundles.members, recipes.select("bundle").distinct(), ["bundle"], "left_semi")
+    keyed = detection.evidence.with_profile_keys(facts)
+    counts = keyed.groupBy("profile_key", "property", "value").count()
+    quartiles = pooled_quartiles(lookup(counts, stage(members), ["profile_key"]), recipes, limit)
     fences = with_fences(quartiles.withColumnRenamed("pool", "cohort_id"), detection.rule.k)
-    return outside_fences(detection.cohort_facts, fences, GROUP_KEY)
+    return outside_fences(facts, fences, GROUP_KEY)
 
 
 def outliers_by_type(evidence: Evidence, rule: FenceRule = DEFAULT_FENCES) -> DataFrame:
@@ -77,13 +88,23 @@ def outliers_by_type(evidence: Evidence, rule: FenceRule = DEFAULT_FENCES) -> Da
     """
     facts, n_facts = stage_measured(evidence.with_profile_keys(evidence.facts))
     types = stage(profiles.type_tokens(evidence.profiles.select("profile_key", "tokens")))
-    typed_facts = lookup(facts, types, ["profile_key"])
-    fences = group_fences(typed_facts, ["token", "property"], rule, rows_per_group=n_facts)
+    groups, n_copies = stage_measured(
+        lookup(facts.groupBy("profile_key", "property").count(), types, ["profile_key"]),
+        "coalesce(sum(count), 0)",
+    )
+    if n_copies <= _MOST_COPIES_PER_FACT * n_facts:
+        copies = lookup(facts, types, ["profile_key"])
+        quartiles = group_quartiles(copies, ["token", "property"], rule.size_limit, n_facts)
+    else:
+        quartiles = pooled_quartiles(
+            facts.groupBy(F.expr("profile_key AS bundle"), "property", "value").count(),
+            groups.selectExpr("token AS pool", "property", "profile_key AS bundle", "1 AS weight"),
+            rule.size_limit,
+        ).withColumnRenamed("pool", "token")
 
     # A fact meets the fences of all its subject's types in one row, and most pass the tightest.
-    stated = lookup(facts.select("profile_key", "property").distinct(), types, ["profile_key"])
     fences_of_profile = (
-        lookup(stated, stage(fences), ["token", "property"])
+        lookup(groups, with_fences(quartiles, rule.k), ["token", "property"])
         .groupBy("profile_key", "property")
         .agg(
             F.expr("sort_array(collect_list(struct(n, token, lower, upper))) AS fences"),

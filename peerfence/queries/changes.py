@@ -62,6 +62,11 @@ def release_cohort_moves(spark: SparkSession, folder: str) -> DataFrame:
     return releases.cohort_moves(graph_detection(spark, folder), later)
 
 
+def release_fence_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each group's quartiles move in the dump, which shows errors that hit whole groups."""
+    return releases.fence_drift(graph_detection(spark, folder), dump_evidence(spark, folder).facts)
+
+
 def release_fence_check(spark: SparkSession, folder: str) -> DataFrame:
     """Check the dump's new numbers against the cohorts and fences saved from the graph."""
     earlier, saved = graph_detection(spark, folder), work_folder(spark, "baseline")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from peerfence.learning import clusters, density, error_scores, labels, relations, subject_types
+from peerfence.operators.facts import FACT_COLUMNS
 from peerfence.queries.inputs import graph_detection, graph_evidence
 from peerfence.sources.tables import read_table
 from peerfence.staging import work_folder
@@ -34,6 +35,12 @@ def learned_subject_types(spark: SparkSession, folder: str) -> DataFrame:
     return subject_types.predict_types(graph_evidence(spark, folder))
 
 
+def outliers_predicted_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The out-of-line facts of subjects without a profile, whose peers are found by prediction."""
+    outliers = subject_types.untyped_outliers(graph_evidence(spark, folder))
+    return outliers.select(*FACT_COLUMNS, "predicted", "n", "lower", "upper")
+
+
 def learned_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """At most twenty broad peer groups of subjects, by their tokens."""
     return clusters.cluster_subjects(graph_evidence(spark, folder))

@@ -8,7 +8,7 @@ from peerfence.operators.facts import FACT_COLUMNS
 from peerfence.operators.fences import iqr_outliers
 from peerfence.operators.methods import Hashing, Vocabulary
 from peerfence.operators.peeling import peel_outliers
-from peerfence.plans import hierarchy, variants
+from peerfence.plans import families, hierarchy, variants
 from peerfence.plans.detection import GROUP_KEY, Detection, Evidence
 from peerfence.queries.inputs import graph_detection, graph_evidence
 from peerfence.settings import GraphTerms
@@ -91,6 +91,12 @@ def outliers_small_groups(spark: SparkSession, folder: str) -> DataFrame:
     return outliers.select(*FACT_COLUMNS, *_GROUP_FIGURES)
 
 
+def outliers_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Outliers with dense communities of the similarity graph as cohorts."""
+    outliers = families.community_outliers(graph_detection(spark, folder))
+    return outliers.select(*FACT_COLUMNS, *_GROUP_FIGURES)
+
+
 def outliers_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """The facts out of line within a single type, and how many of the subject's types agree."""
     return variants.outliers_by_type(graph_evidence(spark, folder))

@@ -47,6 +47,11 @@ class GraphTerms:
     same_as_predicate: str = "http://std.example/owl#sameAs"
     full_iris: bool = False
 
+    def __post_init__(self) -> None:
+        for name in ("numeric_datatypes", "excluded_predicates", "type_namespaces"):
+            if isinstance(getattr(self, name), str):
+                raise TypeError(f"{name} must be a sequence of texts, not a single text")
+
 
 EXAMPLE_TERMS = GraphTerms()
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerfence.functions.names import term_name
 from peerfence.functions.sets import spelled_out
+from peerfence.operators.changes import apply_changes
 from peerfence.operators.joins import lookup, union_all
 from peerfence.operators.profiles import states_token, subject_tokens
 from peerfence.plans.upkeep import StoredGraph
@@ -16,6 +18,7 @@ class ProfileUpkeep(StreamingJob):
     """Keeps the first and the current profile of every subject whose tokens were edited.
 
     The statements behind the tokens are stored, since a token stays while any of them gives it.
+    A batch rebuilds only the profiles of the subjects that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, terms: GraphTerms = EXAMPLE_TERMS):
@@ -34,24 +37,24 @@ class ProfileUpkeep(StreamingJob):
         self._graph.initialise(triples)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        edited = subject_tokens(self._graph.merge(batch_no, batch), self._terms)
-        touched = edited.select("subject").distinct()
-        old = subject_tokens(self._graph.release(), self._terms)
-        new = subject_tokens(self._graph.triples(), self._terms)
+        name = term_name("subject", self._terms).alias("name")
+        touched = self._graph.merge(batch_no, batch).select(name).distinct()
+        release, edits = (
+            lookup(stored.select("*", name), touched, ["name"], "left_semi")
+            for stored in (self._graph.release(), self._graph.last_changes())
+        )
+        old = subject_tokens(release, self._terms)
+        new = subject_tokens(apply_changes(release, edits), self._terms)
         tokens = union_all(
             [
-                touched.selectExpr("subject", "NULL AS old", "NULL AS new"),
+                touched.selectExpr("name AS subject", "NULL AS old", "NULL AS new"),
                 old.selectExpr("subject", "token AS old", "NULL AS new"),
                 new.selectExpr("subject", "NULL AS old", "token AS new"),
             ]
         )
-        profiles = (
-            lookup(tokens, touched, ["subject"], "left_semi")
-            .groupBy("subject")
-            .agg(
-                F.expr("sort_array(collect_set(old)) AS old_tokens"),
-                F.expr("sort_array(collect_set(new)) AS new_tokens"),
-            )
+        profiles = tokens.groupBy("subject").agg(
+            F.expr("sort_array(collect_set(old)) AS old_tokens"),
+            F.expr("sort_array(collect_set(new)) AS new_tokens"),
         )
         self._profiles.upsert(batch_no, profiles)
 

@@ -87,6 +87,14 @@ def test_the_command_line_refuses_a_missing_option_before_writing(tmp_path, caps
     assert list(tmp_path.iterdir()) == []
 
 
+@pytest.mark.parametrize("content", ['{"type_namespaces": "http://e/"}', '{"other": 1}', "{"])
+def test_the_command_line_refuses_a_bad_terms_file(tmp_path, capsys, content):
+    (tmp_path / "terms.json").write_text(content)
+    with pytest.raises(SystemExit):
+        main(["--terms", str(tmp_path / "terms.json")])
+    assert "argument --terms" in capsys.readouterr().err
+
+
 def test_the_command_line_checks_a_dbpedia_dump(spark, tmp_path, capsys):
     # The towns are made up for the test.
     lines = [

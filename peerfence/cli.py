@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
         help="the similarity to exceed (exact, usually 0.6) or the distance to stay below (0.45)",
     )
     required.add_argument("-s", "--size-limit", type=int, help="test only groups larger than this")
-    required.add_argument("-p", "--partitions", type=int, help="partitions for the statements")
+    required.add_argument("-p", "--partitions", type=int, help="the least number of input parts")
     parser.add_argument(
         "--terms",
         type=_graph_terms,

@@ -9,7 +9,7 @@ from peerfence.plans.detection import Detection
 _LINEAR_RANGE = (
     "greatest(IF(q1 > 0 OR q3 < 0, least(abs(q1), abs(q3)) / 10, greatest(-q1, q3)), 1e-9)"
 )
-# The least spread that a group is taken to have, so that constant groups can be judged too.
+# The least spread that a group is taken to have, so that constant groups have a scale too.
 _LEAST_SPREAD = 0.02
 
 

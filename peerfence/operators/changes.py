@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerfence.functions.names import term_name
 from peerfence.operators.facts import stated_facts, with_value
+from peerfence.operators.joins import lookup
 from peerfence.settings import EXAMPLE_TERMS, GraphTerms
 from peerfence.sources.tables import TRIPLE_COLUMNS
 
@@ -36,6 +38,17 @@ def apply_changes(triples: DataFrame, last: DataFrame) -> DataFrame:
     return added.unionByName(untouched.select(*TRIPLE_COLUMNS), allowMissingColumns=True)
 
 
+def subject_names(triples: DataFrame, terms: GraphTerms = EXAMPLE_TERMS) -> DataFrame:
+    """The distinct names, as `subject`, that a table of triples or changes is about."""
+    return triples.select(term_name("subject", terms).alias("subject")).distinct()
+
+
+def about(triples: DataFrame, names: DataFrame, terms: GraphTerms = EXAMPLE_TERMS) -> DataFrame:
+    """The triples or changes whose subject goes by one of the given `subject_names`."""
+    named = triples.withColumn("name", term_name("subject", terms))
+    return lookup(named, names.toDF("name"), ["name"], "left_semi").drop("name")
+
+
 def numeric_adds(
     changes: DataFrame, terms: GraphTerms = EXAMPLE_TERMS, keep: Sequence[str] = ()
 ) -> DataFrame:

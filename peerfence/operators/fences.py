@@ -1,4 +1,4 @@
-"""Tukey's fences, and the rows outside them. Works on any table with a `value` column."""
+"""Tukey's fences per group, and the rows whose `value` lies outside them."""
 
 import math
 from collections.abc import Sequence
@@ -58,12 +58,18 @@ def outside_fences(rows: DataFrame, fences: DataFrame, keys: Sequence[str]) -> D
 
 
 def iqr_outliers(
-    rows: DataFrame, keys: Sequence[str], rule: FenceRule = DEFAULT_FENCES
+    rows: DataFrame, keys: Sequence[str], value: str = "value", rule: FenceRule = DEFAULT_FENCES
 ) -> DataFrame:
-    """The rows whose `value` is out of line among the rows with the same `keys`.
+    """The rows of any table whose column `value` is out of line among those with the same `keys`.
 
+    They come with their group's `n`, `q1`, `q3`, `iqr`, `lower` and `upper`, and their `side`.
     Null, NaN and infinite values are ignored. Null is a key like any other.
     """
-    keyed = rows.where(is_finite(F.col("value"))).withColumn("group_key", F.struct(*keys))
-    fences = stage(group_fences(keyed, ["group_key"], rule))
-    return outside_fences(keyed, fences, ["group_key"]).drop("group_key")
+    packed = rows.select(
+        F.struct(*keys).alias("group_key"),
+        F.col(value).cast("double").alias("value"),
+        F.struct("*").alias("row"),
+    ).where(is_finite(F.col("value")))
+    fences = stage(group_fences(packed, ["group_key"], rule))
+    figures = fences.drop("group_key").columns
+    return outside_fences(packed, fences, ["group_key"]).select("row.*", *figures, "side")

@@ -11,13 +11,18 @@ def _undirected(links: DataFrame) -> DataFrame:
     return links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each `node`'s `leader`: the first of itself and its neighbours in a shuffled order."""
-    own, other = (f"struct(xxhash64({seed}, {end}) AS turn, {end} AS node)" for end in "ab")
+def _leaders(links: DataFrame, step: int) -> DataFrame:
+    """Each `node`'s `leader`: the first of itself and its neighbours in a shuffled order.
+
+    In every other step a node with one link always follows it, which collapses a star at once.
+    Doing so in every step would make the ends of a lone link swap places for ever.
+    """
+    own, other = (f"struct(xxhash64({step}, {end}) AS turn, {end} AS node)" for end in "ab")
+    must_follow = "count(*) = 1" if step % 2 else "false"
     return (
         links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
         .groupBy("a")
-        .agg(F.expr(f"least({own}, min({other})).node"))
+        .agg(F.expr(f"least(IF({must_follow}, NULL, {own}), min({other})).node"))
         .toDF("node", "leader")
     )
 
@@ -37,7 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = stage(_undirected(links))
     steps = []
     while True:
-        leaders = _leaders(links, seed=len(steps))
+        leaders = _leaders(links, step=len(steps))
         steps.append(leaders)
         merged = _follow(_follow(links, "a", leaders), "b", leaders).where("a != b")
         links, n_links = stage_measured(_undirected(merged))

@@ -1,11 +1,12 @@
 """The three ways of deciding that two profiles are neighbours.
 
 Each method turns a profile into a set of `items`, compared by Jaccard similarity, and a few
-`marks`. Two profiles "share a mark" if their marks are equal at some position. For `Exact` a shared
-mark is enough by itself; the MinHash methods need it on top of the similarity.
+`marks`. Two profiles "share a mark" if their marks are equal at some position. For `Exact` the one
+mark is the set of hypernyms, and sharing it is enough by itself. For the other two the marks are
+MinHash values, and a shared one is needed on top of the similarity.
 """
 
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -15,12 +16,12 @@ from pyspark.sql import functions as F
 from peerfence.functions.minhash import DEFAULT_SEED, minhashes
 from peerfence.functions.sets import hypernym_key
 from peerfence.operators import features
-from peerfence.operators.set_joins import DistanceBelow, SimilarityAbove
+from peerfence.operators.set_joins import Cut, DistanceBelow, SimilarityAbove
 from peerfence.staging import stage
 
 
-class Method(ABC):
-    """A rule for neighbouring profiles. It is also the `Cut` for their Jaccard similarity.
+class Method(Cut):
+    """A rule for neighbouring profiles.
 
     Attributes:
         mark_suffices: Whether a shared mark makes neighbours, or is a further condition.
@@ -29,7 +30,6 @@ class Method(ABC):
 
     mark_suffices: ClassVar[bool]
     keeps_loners: ClassVar[bool]
-    threshold: float
 
     @property
     @abstractmethod

@@ -6,10 +6,13 @@ along. A pair has the columns of both sets, with 1 and 2 appended to their names
 The similarity join uses prefix and position filtering (Bayardo et al., WWW 2007; Xiao et al.,
 WWW 2008). With items in one common order, two similar sets must share an early item, so only sets
 that do are compared. Putting rare items first keeps general types out of the join key.
+
+A pair is normally verified on the two arrays, which travel with it. That would be quadratic for a
+*bulky* set, such as the pooled tokens of a very common local name, so its items are joined instead.
 """
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +30,14 @@ _BOTH_CARRIED = "items1 IS NOT NULL AND items2 IS NOT NULL"
 _COMMON = "array_intersect(items1, items2)"
 
 
-class Cut(Protocol):
+class Cut(ABC):
     """A test that a Jaccard similarity passes if it is high enough."""
 
     threshold: float
 
-    def accepts(self, jaccard):
-        """Apply the test to a number or a column."""
+    @abstractmethod
+    def accepts(self, jaccard: float | Column) -> bool | Column:
+        """Apply the test to a number or to a column, with the same arithmetic for both."""
 
 
 @dataclass(frozen=True)
@@ -46,8 +50,7 @@ class SimilarityAbove:
         if not 0 <= self.threshold < 1:
             raise ValueError(f"a similarity threshold must be in [0, 1), got {self.threshold}")
 
-    def accepts(self, jaccard):
-        """Apply the test to a number or a column."""
+    def accepts(self, jaccard: float | Column) -> bool | Column:
         return jaccard > self.threshold
 
 
@@ -61,8 +64,7 @@ class DistanceBelow:
         if not 0 < self.threshold <= 1:
             raise ValueError(f"a distance threshold must be in (0, 1], got {self.threshold}")
 
-    def accepts(self, jaccard):
-        """Apply the test to a number or a column."""
+    def accepts(self, jaccard: float | Column) -> bool | Column:
         return 1 - jaccard < self.threshold
 
 

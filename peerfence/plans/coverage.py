@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from peerfence.functions.numbers import is_number
 from peerfence.functions.sets import spelled_out
 from peerfence.operators import facts
-from peerfence.operators.joins import lookup, with_group_totals
+from peerfence.operators.joins import with_group_totals
 from peerfence.plans.detection import Detection
 from peerfence.settings import EXAMPLE_TERMS, GraphTerms
 from peerfence.staging import stage
@@ -47,7 +47,10 @@ def filter_funnel(
 
 
 def property_quality(detection: Detection) -> DataFrame:
-    """Per property: how many facts were tested, why the rest were not, and how many stand out."""
+    """Per property: how many facts were tested, why the rest were not, and how many stand out.
+
+    Under the MinHash methods, `n_no_profile` also counts subjects that have no neighbour.
+    """
     return detection.checked_facts.groupBy("property").agg(
         F.expr("count(*) AS n_facts"),
         F.expr("count_if(cohort_id IS NULL) AS n_no_profile"),

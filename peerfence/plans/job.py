@@ -24,7 +24,7 @@ from peerfence.settings import DEFAULT_FENCES, EXAMPLE_TERMS, FenceRule, GraphTe
 from peerfence.sources.ntriples import read_ntriples
 from peerfence.sources.reports import write_report
 from peerfence.sources.versions import Versions
-from peerfence.staging import save_table
+from peerfence.staging import save_table, staging_scope
 
 _log = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ class JobOptions:
         method: 'exact', 'hashing' or 'vocabulary'.
         threshold: The similarity to exceed for 'exact', otherwise the distance to stay below.
         size_limit: Only groups with more facts than this are tested.
-        partitions: How many partitions the statements are spread over. Never changes the result.
+        partitions: The least number of partitions for the input. Never changes the result.
     """
 
     input: str | None = None
@@ -85,20 +85,19 @@ def report_outliers(
     method: Method,
     rule: FenceRule = DEFAULT_FENCES,
     terms: GraphTerms = EXAMPLE_TERMS,
-    partitions: int | None = None,
+    partitions: int = 1,
     after_step: Callable[[str], None] = _log_step,
 ) -> DataFrame:
     """Check the N-Triples files at `source`, publish a run in `output` and return its outliers.
 
     `after_step` is told the name of each subfolder once it is written.
     """
-    with Versions(spark, output).writing() as run:
-        triples = read_ntriples(spark, source, f"{run}/malformed_lines", is_evidence(terms))
+    with Versions(spark, output).writing() as run, staging_scope(spark):
+        quarantine = f"{run}/malformed_lines"
+        triples = read_ntriples(spark, source, quarantine, is_evidence(terms), partitions)
         after_step("malformed_lines")
         rejected_numbers(triples, terms).write.parquet(f"{run}/rejected_numbers")
         after_step("rejected_numbers")
-        if partitions:
-            triples = triples.repartition(partitions)
         detection = Detection.of(triples, method, rule, terms)
         outliers = save_table(detection.outliers, f"{run}/outliers")
         after_step("outliers")

@@ -4,22 +4,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerfence.operators.changes import (
+    about,
     apply_changes,
     is_valid_change,
     last_changes,
     numeric_adds,
+    subject_names,
     with_triple,
 )
-from peerfence.operators.facts import FACT_KEY, stated_facts
+from peerfence.operators.facts import FACT_KEY, numeric_facts, stated_facts
 from peerfence.operators.joins import lookup
 from peerfence.operators.methods import EXACT, Method
 from peerfence.operators.ordering import with_preceding
+from peerfence.operators.profiles import eligible_profiles
 from peerfence.plans.baseline import Baseline
-from peerfence.plans.detection import Detection, is_evidence
+from peerfence.plans.detection import Detection, Evidence, is_evidence
 from peerfence.settings import DEFAULT_FENCES, EXAMPLE_TERMS, FenceRule, GraphTerms
 from peerfence.sources.batched import BatchedTable, KeyedTable
 from peerfence.sources.tables import SCHEMAS, TRIPLE_COLUMNS, TRIPLE_SCHEMA
-from peerfence.staging import stage, staging_scope
+from peerfence.staging import side_by_side, stage, staging_scope
 
 
 class StoredGraph:
@@ -73,12 +76,11 @@ class StoredGraph:
 class StoredOutliers:
     """An outlier table that always equals a full run on the edited graph.
 
-    One changed type can regroup the cohorts of subjects that nobody edited, so every batch refits
-    on the stored numbers, types and hypernyms. Only the rows that differ are written.
+    Facts and profiles are rebuilt only for edited subjects. Cohorts and fences are refitted as a
+    whole, since one changed type can regroup subjects that nobody edited. Only the outliers that
+    differ are written.
     """
 
-    _COLUMNS = [*FACT_KEY, "cohort_id", "lower", "upper"]
-
     def __init__(
         self,
         spark: SparkSession,
@@ -90,45 +92,69 @@ class StoredOutliers:
         self._spark = spark
         self._method, self._rule, self._terms = method, rule, terms
         self._graph = StoredGraph(spark, f"{folder}/graph", is_evidence(terms))
-        self._table = KeyedTable(
+        fact = "subject string, property string, lexical string"
+        self._facts = BatchedTable(spark, f"{folder}/facts", f"{fact}, value double")
+        self._eligible = BatchedTable(
+            spark, f"{folder}/eligible", "subject string, tokens array<string>, n_numbers long"
+        )
+        self._outliers = KeyedTable(
             spark,
             f"{folder}/outliers",
-            "subject string, property string, lexical string, cohort_id string,"
-            " lower double, upper double",
+            f"{fact}, cohort_id string, lower double, upper double",
             FACT_KEY,
         )
 
     def initialise(self, triples: DataFrame) -> None:
         """Store a release and its outliers, unless that has been done."""
-        self._graph.initialise(triples)
-        self._refit(version=0)
+        side_by_side(
+            self._spark,
+            lambda: self._graph.initialise(triples),
+            lambda: self._facts.add(0, numeric_facts(triples, self._terms)),
+            lambda: self._eligible.add(0, eligible_profiles(triples, self._terms)),
+        )
+        if not self._outliers.has(0):
+            with staging_scope(self._spark):
+                self._refit(0, Evidence(self._facts.read(), self._eligible.read()))
 
     def apply(self, batch_no: int, changes: DataFrame) -> None:
         """Merge a batch, numbered from 0, and update the outliers. A replay does nothing."""
         self._graph.merge(batch_no, changes)
-        self._refit(version=batch_no + 1)
+        if not self._outliers.has(batch_no + 1):
+            with staging_scope(self._spark):
+                self._refit(batch_no + 1, self._current_evidence())
+
+    def _current_evidence(self) -> Evidence:
+        """The release's evidence, with that of every edited subject replaced."""
+        edits = self._graph.last_changes()
+        edited = subject_names(edits, self._terms)
+        theirs = stage(apply_changes(about(self._graph.release(), edited, self._terms), edits))
+        facts, eligible = (
+            lookup(stored.read(), edited, ["subject"], "left_anti")
+            for stored in (self._facts, self._eligible)
+        )
+        return Evidence(
+            facts.unionByName(numeric_facts(theirs, self._terms)),
+            eligible.unionByName(eligible_profiles(theirs, self._terms)),
+        )
 
-    def _refit(self, version: int) -> None:
-        if self._table.has(version):
-            return
-        with staging_scope(self._spark):
-            detection = Detection.of(self._graph.triples(), self._method, self._rule, self._terms)
-            self._table.replace(version, self.read(), detection.outliers.select(*self._COLUMNS))
+    def _refit(self, version: int, evidence: Evidence) -> None:
+        stored = self.read()
+        found = Detection(evidence, self._method, self._rule).outliers
+        self._outliers.replace(version, stored, found.select(*stored.columns))
 
     def read(self) -> DataFrame:
         """The current outliers with their cohort and fences."""
-        return self._table.read()
+        return self._outliers.read()
 
     def changes_since_release(self) -> DataFrame:
         """The outliers of the release and of now, each 'kept', 'new', 'cleared' or 'deleted'."""
-        first = self._table.read(before=1).select(*FACT_KEY)
+        first = self._outliers.read(before=1).selectExpr(*FACT_KEY, "true AS was_outlier")
         stated = stated_facts(self._graph.triples(), self._terms)
         surviving = lookup(stated, first, FACT_KEY, "left_semi").distinct()
-        before = first.join(surviving.withColumn("is_fact", F.lit(True)), FACT_KEY, "left")
         status = """CASE WHEN was_outlier IS NULL THEN 'new' WHEN cohort_id IS NOT NULL THEN 'kept'
                          WHEN is_fact THEN 'cleared' ELSE 'deleted' END AS status"""
         return (
-            before.withColumn("was_outlier", F.lit(True))
+            first.join(surviving.selectExpr("*", "true AS is_fact"), FACT_KEY, "left")
             .join(self.read(), FACT_KEY, "full")
             .selectExpr(*FACT_KEY, status, "cohort_id", "lower", "upper")
         )

@@ -30,7 +30,8 @@ TRIAL_RUNS = {
 def ntriples_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load the dump's files into a triple table, setting malformed lines aside."""
     output = work_folder(spark, "ingest")
-    triples = read_ntriples(spark, dump_files(spark, folder), f"{output}/malformed_lines")
+    with dump_files(spark, folder) as source:
+        triples = read_ntriples(spark, source, f"{output}/malformed_lines")
     return save_table(triples, f"{output}/triples")
 
 
@@ -41,8 +42,9 @@ def dump_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _outlier_job(spark: SparkSession, folder: str, method: Method) -> DataFrame:
-    source, output = dump_files(spark, folder), work_folder(spark, "output")
-    return job.report_outliers(spark, source, output, method).select(
+    with dump_files(spark, folder) as source:
+        outliers = job.report_outliers(spark, source, work_folder(spark, "output"), method)
+    return outliers.select(
         *FACT_KEY, "cohort_id", "lower", "upper", report_line().alias("report_line")
     )
 
@@ -62,28 +64,28 @@ def outlier_job_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return _outlier_job(spark, folder, Vocabulary())
 
 
+def _trial_run(spark: SparkSession, source: str, name: str) -> DataFrame:
+    output, partitions = work_folder(spark, name), spark.sparkContext.defaultParallelism
+    run_name = F.lit(name).alias("run_name")
+    try:
+        options = job.JobOptions(source, output, *TRIAL_RUNS[name], partitions)
+    except job.OptionError:
+        outcome = "'refused' AS status, bigint(NULL) AS n_lines, bigint(NULL) AS n_subjects"
+        return spark.sql(f"SELECT {outcome}").select(run_name, "*")
+    subjects = job.run_job(spark, options).select("subject").distinct()
+    return subjects.unionByName(read_report(spark, output), allowMissingColumns=True).agg(
+        run_name,
+        F.lit("done").alias("status"),
+        F.count("report_line").alias("n_lines"),
+        F.count("subject").alias("n_subjects"),
+    )
+
+
 def outlier_job_entry_point(spark: SparkSession, folder: str) -> DataFrame:
     """Run the job with each set of options in `TRIAL_RUNS`, and tell how large its report is."""
-    source, outputs = dump_files(spark, folder), work_folder(spark, "outputs")
-    partitions = spark.sparkContext.defaultParallelism
-
-    def attempt(name: str) -> DataFrame:
-        run_name = F.lit(name).alias("run_name")
-        try:
-            options = job.JobOptions(source, f"{outputs}/{name}", *TRIAL_RUNS[name], partitions)
-        except job.OptionError:
-            outcome = "'refused' AS status, bigint(NULL) AS n_lines, bigint(NULL) AS n_subjects"
-            return spark.sql(f"SELECT {outcome}").select(run_name, "*")
-        subjects = job.run_job(spark, options).select("subject").distinct()
-        report = read_report(spark, options.output)
-        return subjects.unionByName(report, allowMissingColumns=True).agg(
-            run_name,
-            F.lit("done").alias("status"),
-            F.count("report_line").alias("n_lines"),
-            F.count("subject").alias("n_subjects"),
-        )
-
-    return union_all(side_by_side(spark, *(partial(attempt, name) for name in TRIAL_RUNS)))
+    with dump_files(spark, folder) as source:
+        runs = (partial(_trial_run, spark, source, name) for name in TRIAL_RUNS)
+        return union_all(side_by_side(spark, *runs))
 
 
 def write_outliers(spark: SparkSession, folder: str) -> DataFrame:

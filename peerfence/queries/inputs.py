@@ -1,5 +1,8 @@
 """The starting points that the queries share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from peerfence.operators.methods import EXACT, Method
@@ -7,7 +10,7 @@ from peerfence.plans.baseline import Baseline
 from peerfence.plans.detection import Detection, Evidence, is_evidence
 from peerfence.sources.ntriples import parse_once, statements, write_lines
 from peerfence.sources.tables import read_table, read_triples
-from peerfence.staging import work_folder
+from peerfence.staging import temporary_folder, work_folder
 
 
 def graph_evidence(spark: SparkSession, folder: str) -> Evidence:
@@ -35,8 +38,9 @@ def dump_evidence(spark: SparkSession, folder: str) -> Evidence:
     return Evidence.of(statements(parsed_dump(spark, folder)))
 
 
-def dump_files(spark: SparkSession, folder: str) -> str:
-    """Lay the table `dump_lines` out as N-Triples files, and return their folder."""
-    path = work_folder(spark, "dump")
-    write_lines(read_table(spark, folder, "dump_lines"), path)
-    return path
+@contextmanager
+def dump_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A temporary folder in which the table `dump_lines` is laid out as N-Triples files."""
+    with temporary_folder(spark, "dump") as path:
+        write_lines(read_table(spark, folder, "dump_lines"), path)
+        yield path

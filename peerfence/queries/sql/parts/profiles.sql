@@ -6,11 +6,11 @@ eligible AS (
 distinct_profiles AS (SELECT profile_id, token_list, count(*) AS n_subjects FROM eligible GROUP BY ALL),
 profile_tokens AS (
   SELECT profile_id, n_subjects, len(token_list) AS size, unnest(token_list) AS token,
-         [t FOR t IN token_list IF contains(t, 'hypernym')] AS hypernyms
+         md5(nullif([t FOR t IN token_list IF contains(t, 'hypernym')], [])::VARCHAR) AS hypernyms
   FROM distinct_profiles),
 token_overlaps AS (
   SELECT a.profile_id AS id1, b.profile_id AS id2, a.n_subjects AS n1, b.n_subjects AS n2,
          a.size AS size1, b.size AS size2, count(*) AS shared,
          count(*) / (a.size + b.size - count(*)) AS jaccard,
-         IF(bool_or(a.hypernyms = b.hypernyms AND len(a.hypernyms) > 0), 1, jaccard) AS similarity
+         IF(bool_or(a.hypernyms = b.hypernyms), 1, jaccard) AS similarity
   FROM profile_tokens a JOIN profile_tokens b USING (token) GROUP BY 1, 2, 3, 4, 5, 6)

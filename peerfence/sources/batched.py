@@ -1,7 +1,8 @@
 """Parquet tables that numbered batches keep current, each batch exactly once.
 
 A batch only ever adds a folder, so its cost does not depend on the size of the table, and a batch
-that is replayed after a stop changes nothing. Reading folds the folders together.
+that is replayed after a stop changes nothing. Reading folds together the latest snapshot and the
+batches after it. Older folders are only needed to look back, and are left to a retention policy.
 """
 
 import math

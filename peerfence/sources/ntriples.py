@@ -101,6 +101,7 @@ def read_ntriples(
     path: str | list[str],
     quarantine: str | None = None,
     wanted: Column | None = None,
+    min_partitions: int = 1,
 ) -> DataFrame:
     """The triple table of N-Triples files. Blank node labels hold across the files.
 
@@ -109,8 +110,13 @@ def read_ntriples(
         path: Files, folders or glob patterns.
         quarantine: A new folder for the malformed lines. Without one they are an error.
         wanted: A condition on the triple columns, applied before anything is stored.
+        min_partitions: Lines are shuffled if the files split into fewer parts than this, as
+            compressed ones may.
     """
-    parsed = parse_once(read_lines(spark, path), wanted)
+    lines = read_lines(spark, path)
+    if min_partitions > 1 and lines.rdd.getNumPartitions() < min_partitions:
+        lines = lines.repartition(min_partitions)
+    parsed = parse_once(lines, wanted)
     if quarantine is None:
         require_well_formed(parsed)
     else:

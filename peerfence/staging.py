@@ -7,7 +7,7 @@ decides whether to broadcast it from its real size instead of an estimate.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -36,12 +36,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach. Only one machine can do without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     return f"file://{tempfile.gettempdir()}"
 
@@ -59,18 +59,27 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def staging_scope(spark: SparkSession) -> Iterator[None]:
-    """Drop the tables staged inside the block at its end, so that a long stream leaves no trail."""
-    folder = work_folder(spark, "scope")
-    token = _scope_folder.set(folder)
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new `work_folder` that is removed as soon as the block ends."""
+    folder = work_folder(spark, purpose)
     try:
-        yield
+        yield folder
     finally:
-        _scope_folder.reset(token)
         file_system, path = hadoop_path(spark, folder)
         file_system.delete(path, True)
 
 
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the tables staged inside the block at its end, for work that saves its own results."""
+    with temporary_folder(spark, "scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as a new Parquet table and return the rows read back. `path` must not exist."""
     rows.write.parquet(path)

@@ -19,7 +19,7 @@ class ValueJumps(StreamingJob):
     """Finds the adds that change a value's sign, or its size by more than `factor`.
 
     A late add takes its place in time, which can create or withdraw the finding of the add after
-    it. A batch therefore judges each series it touches again from its earliest new add on.
+    it. A batch therefore checks each series it touches again from its earliest new add on.
     """
 
     def __init__(
@@ -47,11 +47,12 @@ class ValueJumps(StreamingJob):
         fresh = record_unseen(self._adds, batch_no, stage(numeric_adds(batch, self._terms)))
         touched = fresh.groupBy(*_SERIES).agg(F.expr("min(changed_at) AS since"))
         stale = lookup(self._jumps.read(before=batch_no), touched, _SERIES)
-        self._jumps.replace(batch_no, stale.where("changed_at >= since"), self._judge(touched))
+        self._jumps.replace(batch_no, stale.where("changed_at >= since"), self._find(touched))
 
-    def _judge(self, touched: DataFrame) -> DataFrame:
+    def _find(self, touched: DataFrame) -> DataFrame:
         """The jumps of each touched series from its time `since` on."""
-        # A starting value has no time, and so comes before every edit.
+        # A starting value has no time, and so comes before every edit. All values before `since`
+        # have no `open_id`, and collapse into the last of them.
         values = self._adds.read().unionByName(self._starts.read(), allowMissingColumns=True)
         open_id = F.expr("IF(changed_at >= since, change_id, NULL) AS open_id")
         tails = (

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerfence.functions.names import term_name
 from peerfence.functions.sets import spelled_out
-from peerfence.operators.changes import apply_changes
-from peerfence.operators.joins import lookup, union_all
+from peerfence.operators.changes import about, apply_changes, subject_names
+from peerfence.operators.joins import union_all
 from peerfence.operators.profiles import states_token, subject_tokens
 from peerfence.plans.upkeep import StoredGraph
 from peerfence.settings import EXAMPLE_TERMS, GraphTerms
@@ -37,17 +36,14 @@ class ProfileUpkeep(StreamingJob):
         self._graph.initialise(triples)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        name = term_name("subject", self._terms).alias("name")
-        touched = self._graph.merge(batch_no, batch).select(name).distinct()
-        release, edits = (
-            lookup(stored.select("*", name), touched, ["name"], "left_semi")
-            for stored in (self._graph.release(), self._graph.last_changes())
-        )
+        touched = subject_names(self._graph.merge(batch_no, batch), self._terms)
+        release = about(self._graph.release(), touched, self._terms)
+        edits = about(self._graph.last_changes(), touched, self._terms)
         old = subject_tokens(release, self._terms)
         new = subject_tokens(apply_changes(release, edits), self._terms)
         tokens = union_all(
             [
-                touched.selectExpr("name AS subject", "NULL AS old", "NULL AS new"),
+                touched.selectExpr("subject", "NULL AS old", "NULL AS new"),
                 old.selectExpr("subject", "token AS old", "NULL AS new"),
                 new.selectExpr("subject", "NULL AS old", "token AS new"),
             ]

@@ -1,24 +1,14 @@
 """Every query that has a definition in SQL returns what DuckDB computes from that definition."""
 
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
-from pkgutil import iter_modules
 
 import pytest
 
-from peerfence import queries
 from peerfence.queries import sql
+from peerfence.queries.catalogue import analyses
 from tests.awkward_tables import write_awkward_tables
 from tests.helpers import assert_same_table, run_sql
 
-MODULES = [import_module(f"{queries.__name__}.{m.name}") for m in iter_modules(queries.__path__)]
-QUERIES = {
-    name: member
-    for module in MODULES
-    for name, member in vars(module).items()
-    if getattr(member, "__module__", None) == module.__name__
-}
-
 
 @pytest.fixture(scope="module")
 def folders(spark, sample_folder, tmp_path_factory):
@@ -32,7 +22,7 @@ def results(request, spark, folders):
     """The selected queries, run several at a time because each leaves most cores idle."""
 
     def run(name, data):
-        return QUERIES[name](spark, folders[data]).toArrow()
+        return analyses()[name](spark, folders[data]).toArrow()
 
     tests = request.session.items
     selected = [test.callspec.params for test in tests if test.module is request.module]

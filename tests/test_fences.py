@@ -46,6 +46,12 @@ def test_hand_computed_fences(either_spark):
     )
 
 
+def test_any_numeric_column_of_any_table_can_be_checked(spark):
+    prices = table(spark, "`shop name` string, price int", [("a", p) for p in [*ONE_TO_TEN, 19]])
+    found = iqr_outliers(prices, ["shop name"], "price")
+    assert rows(found) == [("a", 19, 11, 3.0, 9.0, 6.0, -6.0, 18.0, "high")]
+
+
 def test_unusable_values_and_overflowing_fences_flag_nothing(spark):
     groups = {"a": [*ONE_TO_TEN, float("inf"), float("nan")], "b": [-1.7e308] * 3 + [1.7e308] * 8}
     assert rows(iqr_outliers(values_table(spark, groups), ["key"])) == []

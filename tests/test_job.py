@@ -4,6 +4,7 @@ import pytest
 
 from peerfence.cli import main
 from peerfence.plans.job import JobOptions, OptionError, run_job
+from peerfence.queries import catalogue
 from peerfence.sources.ntriples import write_ntriples
 from peerfence.sources.reports import read_report, write_report
 from peerfence.sources.versions import Versions
@@ -112,3 +113,9 @@ def test_the_command_line_checks_a_dbpedia_dump(spark, tmp_path, capsys):
     main(paths + options.split())
     assert capsys.readouterr().out.startswith("1 outliers")
     assert rows(read_report(spark, str(tmp_path / "out"))) == REPORT
+
+
+def test_an_analysis_can_be_run_by_name(spark, tmp_path):
+    graph(spark, towns([7])).write.parquet(str(tmp_path / "triples.parquet"))
+    catalogue.main(["numeric_facts", str(tmp_path), str(tmp_path / "facts")])
+    assert rows(spark.read.parquet(str(tmp_path / "facts"))) == [("Town_1", "elevation", "7", 7.0)]

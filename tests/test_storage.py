@@ -34,7 +34,7 @@ def test_a_scope_drops_only_what_was_staged_inside_it(spark):
     assert outside.count() == 3
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

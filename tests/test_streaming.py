@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from peerfence.operators.facts import numeric_facts
 from peerfence.plans.baseline import Baseline
 from peerfence.plans.detection import Detection
-from peerfence.plans.upkeep import StoredGraph
+from peerfence.plans.upkeep import StoredGraph, StoredOutliers
 from peerfence.sources.tables import SCHEMAS
 from peerfence.streaming.alerts import ChangeAlerts, EditorBursts, HourlyOutlierRate
 from peerfence.streaming.dump_facts import DumpFacts
@@ -59,6 +59,20 @@ def test_a_late_older_add_does_not_bring_a_triple_back(spark, folder):
     assert rows(stored.invalid_changes.read(), "change_id") == [(2,)]
 
 
+def test_stored_outliers_follow_edits_to_their_peers(spark, folder):
+    stored = StoredOutliers(spark, folder)
+    stored.initialise(graph(spark, towns([*range(1, 12), 25, -900])))
+    removal = change(9, 0, number("Town_13", "elevation", -900), "delete")
+    batch = feed(spark, removal, *(elevation(n, 0, v) for n, v in enumerate([20, 21, 22, 23, 900])))
+    stored.apply(0, batch)
+
+    reopened = StoredOutliers(spark, folder)
+    reopened.apply(0, batch)
+    assert rows(reopened.read(), "subject", "lexical") == [("Town_1", "900")]
+    statuses = dict(rows(reopened.changes_since_release(), "lexical", "status"))
+    assert statuses == {"25": "cleared", "-900": "deleted", "900": "new"}
+
+
 def test_a_change_delivered_again_raises_one_alert(spark, baseline, folder, inbox):
     job = ChangeAlerts(spark, folder, baseline)
     invalid = change(4, 0, number("Town_1", "elevation", 900), op="clear")

@@ -41,10 +41,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Spark broadcasts `table` if its size is under the session's threshold. Beyond that, adaptive
     execution splits the hot partitions of `rows`. It does so only for a join that has both its
-    shuffles to itself, so the join is kept from sharing one with the steps around it.
+    shuffles to itself, so it is kept from sharing one with the making of `table` or the next step.
     """
-    joined = _forget_partitioning(rows).join(_forget_partitioning(table), list(keys), how)
-    return _forget_partitioning(joined)
+    return _forget_partitioning(rows.join(_forget_partitioning(table), list(keys), how))
 
 
 def salted_lookup(

@@ -71,13 +71,14 @@ def profile_communities(neighbourhoods: Neighbourhoods, max_passes: int = 10) ->
     community's least subject and the counts are the community's.
     """
     bundles = neighbourhoods.as_bundles()
-    bundles = Bundles(bundles.members.select("bundle", "profile_key"), stage(bundles.terms))
+    bundles = Bundles(stage(bundles.members), stage(bundles.terms))
     profiles = neighbourhoods.profiles.withColumnRenamed("n_subjects", "n_own")
     own = profiles.selectExpr("profile_key", "struct(n_own, profile_id) AS label")
     largest = F.expr("max(label) AS label")
     leaders = lookup(bundles.members, own, ["profile_key"]).groupBy("bundle").agg(largest)
     labels = bundles.terms_with(leaders).groupBy("profile_key").agg(largest)
 
+    # Labels that all change at once can also swing back and forth, so any repeated state ends it.
     seen = set()
     while True:
         labels, state = stage_measured(labels, "bit_xor(xxhash64(profile_key, label))")

@@ -57,7 +57,7 @@ def test_unusable_values_and_overflowing_fences_flag_nothing(spark):
     assert rows(iqr_outliers(values_table(spark, groups), ["key"])) == []
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.integers(-50, 50), min_size=1, max_size=30), min_size=10, max_size=30))
 def test_quartiles_equal_numpy(spark, samples):
     groups = {str(index): values for index, values in enumerate(samples)}

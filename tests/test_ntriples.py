@@ -95,7 +95,7 @@ def test_very_long_literals_are_parsed_whole(spark):
     assert found[opened].line_kind == "malformed"
 
 
-@settings(max_examples=4, deadline=None, database=None)
+@settings(max_examples=4, deadline=None, derandomize=True)
 @given(texts=st.lists(st.text(), min_size=30, max_size=60, unique=True))
 def test_written_files_read_back_unchanged(spark, tmp_path_factory, texts):
     triples = [literal(text) for text in texts] + [literal(text, lang="de-AT") for text in texts]

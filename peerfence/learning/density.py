@@ -1,8 +1,8 @@
 """Improbable values under a learned density, for skewed and many-peaked groups.
 
 Each group's values are counted in bins and smoothed with a triangular kernel. Several bin widths
-are tried, and each group keeps the one under which its values best predict each other (held-out
-likelihood). Only bin counts are shuffled, so a group's size does not matter.
+are tried, and each group keeps the one under which its values best predict each other, by
+leave-one-out likelihood. Only bin counts are shuffled, so a group's size does not matter.
 """
 
 from pyspark.sql import DataFrame

@@ -57,6 +57,8 @@ def train_error_model(features: DataFrame, labels: DataFrame, path: str) -> bool
     Returns false, and saves nothing, unless both labels occur.
     """
     examples = features.join(labels.where(~is_held_out()), FACT_KEY)
+    # A fixed order of the examples keeps the sums, and so the model, repeatable.
+    examples = examples.repartition(*FACT_KEY).sortWithinPartitions(*FACT_KEY)
     examples, has_both = stage_measured(
         examples.selectExpr("features", "double(label = 'wrong') AS label"),
         "min(label) < max(label)",

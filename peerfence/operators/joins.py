@@ -11,7 +11,6 @@ from peerfence.staging import task_rows
 
 _NO_PARTITION_LIMIT = 2**31 - 1
 _LONGEST_TILE_EDGE = 1024
-# A key that can span only a few tile edges is not worth a pass to find it.
 _EDGES_LEFT_UNTILED = 4
 _MOST_SALTED_KEYS = 10_000
 _MOST_SALTS_PER_KEY = 100_000
@@ -96,6 +95,11 @@ def tile_edge(spark: SparkSession) -> int:
     return min(_LONGEST_TILE_EDGE, task_rows(spark))
 
 
+def may_need_tiles(spark: SparkSession, rows_per_key: float) -> bool:
+    """Whether keys with up to this many rows are worth a pass to find the hot ones."""
+    return rows_per_key > _EDGES_LEFT_UNTILED * tile_edge(spark)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, rows_per_key: float = math.inf
 ) -> DataFrame:
@@ -105,9 +109,9 @@ def tiled_join(
     different tasks. A row goes to one strip of tiles, so each pair meets in exactly one of them.
     A known bound on the `rows_per_key` of both sides may spare the search for hot keys.
     """
-    edge = tile_edge(left.sparkSession)
     tile = [key]
-    if rows_per_key > _EDGES_LEFT_UNTILED * edge:
+    if may_need_tiles(left.sparkSession, rows_per_key):
+        edge = tile_edge(left.sparkSession)
         hot_keys = (
             key_loads(left, right, key)
             .where(f"greatest(n_left, n_right) > {edge}")

@@ -10,6 +10,10 @@ anything additive is computed once per bundle. There are three kinds of bundle:
 * All profiles of one size that contain a given subset of items. A profile's subsets, weighted by
   inclusion and exclusion, count each profile with a large enough overlap exactly once. The cost per
   profile is fixed by its size, so short profiles go this way whenever the join would be larger.
+
+For example, let three shared items make neighbours of two profiles of four. The neighbours of
+`abcd` are then `[abc] + [abd] + [acd] + [bcd] - 3 [abcd]`, where `[abc]` is the bundle of all
+profiles of four items that contain `abc`. `abcx` is in one of these, and `abcd` counts 4 - 3 times.
 """
 
 from collections.abc import Iterator, Sequence
@@ -22,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerfence.functions.columns import digest
-from peerfence.operators.joins import lookup, tile_edge, union_all
+from peerfence.operators.joins import lookup, may_need_tiles, tile_edge, union_all
 from peerfence.operators.methods import Method
 from peerfence.operators.set_joins import Sets, candidate_count, with_subsets
 from peerfence.operators.similarity import jaccard_neighbours, profile_sets
@@ -40,17 +44,17 @@ class Bundles:
 
     Attributes:
         members: `(bundle, profile_key, n_subjects)`: the profiles in each bundle.
-        terms: `(threshold, profile_key, bundle, weight)`. Every member of the bundle is a neighbour
-            of the profile, and the weights under which one neighbour appears add up to 1.
+        summands: `(threshold, profile_key, bundle, weight)`. Every member of the bundle is a
+            neighbour of the profile, and the weights under which one neighbour appears add up to 1.
     """
 
     members: DataFrame
-    terms: DataFrame
+    summands: DataFrame
 
-    def terms_with(self, per_bundle: DataFrame) -> DataFrame:
-        """Join the terms to figures that were computed per `bundle`."""
+    def summands_with(self, per_bundle: DataFrame) -> DataFrame:
+        """Join the summands to figures that were computed per `bundle`."""
         # Spark's size estimate ignores how many bundles a profile is in: no broadcast here.
-        return lookup(self.terms, per_bundle.hint("merge"), ["bundle"])
+        return lookup(self.summands, per_bundle.hint("merge"), ["bundle"])
 
 
 @dataclass(frozen=True)
@@ -76,14 +80,14 @@ class Neighbourhoods:
             ),
         )
         kinds = [singles, *self.bundled]
-        return Bundles(union_all(k.members for k in kinds), union_all(k.terms for k in kinds))
+        return Bundles(union_all(k.members for k in kinds), union_all(k.summands for k in kinds))
 
     def spanning_links(self) -> DataFrame:
         """Links `(a, b)` between profile keys that connect exactly what the neighbourhoods do."""
         links = [self.listed.selectExpr("profile_key AS a", "neighbour_key AS b")]
         for bundles in self.bundled:
             hubs = bundles.members.groupBy("bundle").agg(F.expr("min(profile_key) AS b"))
-            reached = bundles.terms_with(hubs)
+            reached = bundles.summands_with(hubs)
             used = reached.select("bundle", "b").distinct().hint("merge")
             spokes = lookup(bundles.members, used, ["bundle"])
             links += [side.selectExpr("profile_key AS a", "b") for side in (reached, spokes)]
@@ -115,13 +119,13 @@ class Neighbourhoods:
 
 
 def _bundled_shares(bundles: Bundles) -> DataFrame:
-    """What each term adds to its profile's totals. An even weight cancels in an exclusive or."""
+    """What each summand adds to its profile's totals. An even weight cancels in an exclusive or."""
     per_bundle = bundles.members.groupBy("bundle").agg(
         F.expr("count(*) AS n_profiles"),
         F.expr("sum(n_subjects) AS n_subjects"),
         *(F.expr(f"bit_xor(xxhash64({n}, profile_key)) AS {half}") for half, n in _HALVES.items()),
     )
-    return bundles.terms_with(per_bundle).selectExpr(
+    return bundles.summands_with(per_bundle).selectExpr(
         "threshold",
         "profile_key",
         "weight * n_profiles AS n_profiles",
@@ -161,8 +165,9 @@ def find_neighbourhoods(
 
 def _too_many_pairs(sets: Sets, method: Method) -> bool:
     """Whether the similarity join would look at more than a fixed number of pairs per profile."""
-    allowance = tile_edge(sets.rows.sparkSession)
-    return sets.count > allowance and candidate_count(sets, method) > allowance * sets.count
+    spark = sets.rows.sparkSession
+    allowed = tile_edge(spark) * sets.count
+    return may_need_tiles(spark, sets.count) and candidate_count(sets, method) > allowed
 
 
 def _each_threshold_passed(cuts: Sequence[Method], jaccard: Column) -> Column:
@@ -175,8 +180,8 @@ def _mark_bundles(sets: DataFrame, cuts: Sequence[Method]) -> Bundles:
     members = sets.where("marks[0] IS NOT NULL").select(
         digest("marks").alias("bundle"), "profile_key", "n_subjects"
     )
-    terms = members.withColumn("threshold", _each_threshold_passed(cuts, F.lit(1.0)))
-    return Bundles(members, terms.selectExpr("threshold", "profile_key", "bundle", "1L AS weight"))
+    always = members.withColumn("threshold", _each_threshold_passed(cuts, F.lit(1.0)))
+    return Bundles(members, always.selectExpr("threshold", "profile_key", "bundle", "1L AS weight"))
 
 
 def _mark_conditions(method: Method) -> Iterator[tuple[int, tuple[str, ...]]]:
@@ -239,10 +244,10 @@ def _subset_bundles(sets: DataFrame, cuts: Sequence[Method], short: int) -> Bund
     members = families.selectExpr(
         "family || binary(string(size)) AS bundle", "profile_key", "n_subjects"
     )
-    terms = families.join(F.broadcast(weights), ["size", "subset_size"]).selectExpr(
+    summands = families.join(F.broadcast(weights), ["size", "subset_size"]).selectExpr(
         "threshold",
         "profile_key",
         "family || binary(string(other_size)) AS bundle",
         "sign * weight AS weight",
     )
-    return Bundles(members, terms)
+    return Bundles(members, summands)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from peerfence.functions.columns import ColumnOrName
@@ -15,6 +15,10 @@ _COMBINE = {
 }
 
 
+def _preceding(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def with_preceding(
     rows: DataFrame,
     name: str,
@@ -39,12 +43,7 @@ def with_preceding(
         )
     )
     piece = ["ordered_group", "slice_no"]
-
-    def preceding(partition: Sequence[str], by: Sequence[ColumnOrName]):
-        window = Window.partitionBy(*partition).orderBy(*by)
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
-    earlier = F.expr(f"{function}(total)").over(preceding(["ordered_group"], ["slice_no"]))
+    earlier = F.expr(f"{function}(total)").over(_preceding(["ordered_group"], ["slice_no"]))
     # Only the first group of a slice can have begun earlier: at most one row per partition.
     carried = (
         sliced.groupBy(*piece)
@@ -53,14 +52,14 @@ def with_preceding(
         .where("earlier_slices IS NOT NULL")
     )
     return (
-        sliced.withColumn("within_slice", aggregate.over(preceding(piece, order)))
+        sliced.withColumn("within_slice", aggregate.over(_preceding(piece, order)))
         .join(F.broadcast(carried), piece, "left")
         .select(*rows.columns, F.expr(f"{_COMBINE[function]} AS {name}"))
     )
 
 
 def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int
 ) -> DataFrame:
     """The first `count` rows of each group in `order`, numbered from 1 in `rank_no`.
 

@@ -103,14 +103,15 @@ def with_profile_key(profiles: DataFrame) -> DataFrame:
     return profiles.withColumn("profile_key", digest("tokens"))
 
 
-def distinct_profiles(profiles: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per token set: `(tokens, profile_id, n_subjects, *aggregates, profile_key)`.
+def distinct_profiles(keyed: DataFrame, *aggregates: Column) -> DataFrame:
+    """`(profile_key, tokens, profile_id, n_subjects, *aggregates)` of each token set in `keyed`.
 
     `profile_id` is the least of its subjects. Subjects with equal tokens have equal neighbours, so
     all similarity work is done on these rows.
     """
-    return with_profile_key(
-        profiles.groupBy("tokens").agg(
-            F.expr("min(subject) AS profile_id"), F.expr("count(*) AS n_subjects"), *aggregates
-        )
+    return keyed.groupBy("profile_key").agg(
+        F.expr("any_value(tokens) AS tokens"),
+        F.expr("min(subject) AS profile_id"),
+        F.expr("count(*) AS n_subjects"),
+        *aggregates,
     )

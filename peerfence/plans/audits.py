@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerfence.functions.names import local_name
@@ -87,7 +87,7 @@ def datatype_usage(triples: DataFrame, terms: GraphTerms = EXAMPLE_TERMS) -> Dat
 def predicate_statistics(triples: DataFrame) -> DataFrame:
     """Per predicate, in one pass: exact row counts and estimated distinct subjects and objects."""
 
-    def distinct_estimate(column: str):
+    def distinct_estimate(column: str) -> Column:
         # Sketches ignore empty strings, but not their hashes.
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(column), _SKETCH_BITS))
 

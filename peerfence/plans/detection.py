@@ -18,7 +18,7 @@ from peerfence.operators.profiles import (
     with_profile_key,
 )
 from peerfence.settings import DEFAULT_FENCES, EXAMPLE_TERMS, FenceRule, GraphTerms
-from peerfence.staging import stage, stage_measured, task_rows
+from peerfence.staging import side_by_side, stage, stage_measured, task_rows
 
 GROUP_KEY = ["cohort_id", "property"]
 
@@ -65,12 +65,12 @@ class Evidence:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        """`(tokens, profile_id, n_subjects, profile_key)`: the distinct eligible profiles."""
-        return distinct_profiles(self.eligible)
+        """`(profile_key, tokens, profile_id, n_subjects)`: the distinct eligible profiles."""
+        return stage(distinct_profiles(self.eligible))
 
     def share(self) -> None:
         """Compute the facts and profiles now, so that several analyses can start from them."""
-        self.facts, self.profiles = stage(self.facts), stage(self.profiles)
+        self.facts, _ = side_by_side(self.spark, lambda: stage(self.facts), lambda: self.profiles)
 
     def join_by_subject(self, facts: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join facts to a table with one row per subject, salting the subjects with many facts."""

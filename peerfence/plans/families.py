@@ -71,12 +71,12 @@ def profile_communities(neighbourhoods: Neighbourhoods, max_passes: int = 10) ->
     community's least subject and the counts are the community's.
     """
     bundles = neighbourhoods.as_bundles()
-    bundles = Bundles(stage(bundles.members), stage(bundles.terms))
+    bundles = Bundles(stage(bundles.members), stage(bundles.summands))
     profiles = neighbourhoods.profiles.withColumnRenamed("n_subjects", "n_own")
     own = profiles.selectExpr("profile_key", "struct(n_own, profile_id) AS label")
     largest = F.expr("max(label) AS label")
     leaders = lookup(bundles.members, own, ["profile_key"]).groupBy("bundle").agg(largest)
-    labels = bundles.terms_with(leaders).groupBy("profile_key").agg(largest)
+    labels = bundles.summands_with(leaders).groupBy("profile_key").agg(largest)
 
     # Labels that all change at once can also swing back and forth, so any repeated state ends it.
     seen = set()
@@ -108,7 +108,7 @@ def community_outliers(detection: Detection) -> DataFrame:
 def _majority_labels(bundles: Bundles, labels: DataFrame) -> DataFrame:
     ballots = lookup(bundles.members, labels, ["profile_key"]).groupBy("bundle", "label").count()
     return (
-        bundles.terms_with(ballots)
+        bundles.summands_with(ballots)
         .groupBy("profile_key", "label")
         .agg(F.expr("sum(weight * count) AS votes"))
         .groupBy("profile_key")

@@ -134,7 +134,6 @@ def minhash_recall(profiles: DataFrame, methods: Mapping[str, MinHash]) -> DataF
     The methods must agree in their threshold and their number of hash tables.
     """
     ((max_distance, n_tables),) = {(m.threshold, m.num_hash_tables) for m in methods.values()}
-    profiles = stage(profiles)
     pairs, *findings = side_by_side(
         profiles.sparkSession,
         partial(close_profile_pairs, profiles, max_distance),

@@ -116,7 +116,7 @@ class StoredOutliers:
             with staging_scope(self._spark):
                 self._refit(0, Evidence(self._facts.read(), self._eligible.read()))
 
-    def apply(self, batch_no: int, changes: DataFrame) -> None:
+    def merge(self, batch_no: int, changes: DataFrame) -> None:
         """Merge a batch, numbered from 0, and update the outliers. A replay does nothing."""
         self._graph.merge(batch_no, changes)
         if not self._outliers.has(batch_no + 1):

@@ -69,7 +69,7 @@ def small_group_outliers(detection: Detection) -> DataFrame:
     # All profiles of a cohort have one neighbourhood, so the one that names the cohort stands in.
     small = facts.groupBy(*GROUP_KEY).count().where(f"count <= {limit}")
     namesakes = detection.neighbourhoods.profiles.withColumnRenamed("profile_id", "cohort_id")
-    recipes = lookup(bundles.terms, lookup(small, namesakes, ["cohort_id"]), ["profile_key"])
+    recipes = lookup(bundles.summands, lookup(small, namesakes, ["cohort_id"]), ["profile_key"])
     recipes = stage(recipes.selectExpr("cohort_id AS pool", "property", "bundle", "weight"))
 
     members = lookup(bundles.members, recipes.select("bundle").distinct(), ["bundle"], "left_semi")

@@ -34,7 +34,7 @@ def refresh_outliers(spark: SparkSession, folder: str) -> DataFrame:
     outliers = upkeep.StoredOutliers(spark, work_folder(spark, "outliers"))
     outliers.initialise(read_triples(spark, folder))
     for batch_no, batch in _batches_with_replay(spark, folder, 2):
-        outliers.apply(batch_no, batch)
+        outliers.merge(batch_no, batch)
     return outliers.changes_since_release()
 
 

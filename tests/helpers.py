@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from peerfence.operators.profiles import distinct_profiles
+from peerfence.operators.profiles import distinct_profiles, with_profile_key
 from peerfence.settings import EXAMPLE_TERMS
 from peerfence.sources.tables import SCHEMAS, TRIPLE_SCHEMA
 from peerfence.staging import TASK_ROWS_SETTING
@@ -87,7 +87,7 @@ def subject_table(spark, token_sets):
 
 
 def profile_table(spark, token_sets):
-    return distinct_profiles(subject_table(spark, token_sets))
+    return distinct_profiles(with_profile_key(subject_table(spark, token_sets)))
 
 
 def named_profiles(token_sets):

@@ -64,10 +64,10 @@ def test_stored_outliers_follow_edits_to_their_peers(spark, folder):
     stored.initialise(graph(spark, towns([*range(1, 12), 25, -900])))
     removal = change(9, 0, number("Town_13", "elevation", -900), "delete")
     batch = feed(spark, removal, *(elevation(n, 0, v) for n, v in enumerate([20, 21, 22, 23, 900])))
-    stored.apply(0, batch)
+    stored.merge(0, batch)
 
     reopened = StoredOutliers(spark, folder)
-    reopened.apply(0, batch)
+    reopened.merge(0, batch)
     assert rows(reopened.read(), "subject", "lexical") == [("Town_1", "900")]
     statuses = dict(rows(reopened.changes_since_release(), "lexical", "status"))
     assert statuses == {"25": "cleared", "-900": "deleted", "900": "new"}

@@ -164,9 +164,12 @@ def find_neighbourhoods(
 
 
 def _too_many_pairs(sets: Sets, method: Method) -> bool:
-    """Whether the similarity join would look at more than a fixed number of pairs per profile."""
+    """Whether the similarity join would look at more than a fixed number of pairs per profile.
+
+    Every mark multiplies the subset bundles, so listing stays the cheaper way for longer.
+    """
     spark = sets.rows.sparkSession
-    allowed = tile_edge(spark) * sets.count
+    allowed = tile_edge(spark) * method.n_marks * sets.count
     return may_need_tiles(spark, sets.count) and candidate_count(sets, method) > allowed
 
 

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from peerfence.session import build_session
+from tests.awkward_tables import write_awkward_tables
 from tests.helpers import with_tiny_tasks
 
 
@@ -15,6 +16,7 @@ def spark(tmp_path_factory):
         {
             "spark.buffer.pageSize": "2m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.extraJavaOptions": "-Xmn600m",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -40,3 +42,16 @@ def either_spark(request, spark, crowded_spark):
 @pytest.fixture(scope="session")
 def sample_folder():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    write_awkward_tables(folder)
+    return folder
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def either_folder(request):
+    """Runs a test once on the sample data and once on the awkward tables."""
+    return request.getfixturevalue(f"{request.param}_folder")

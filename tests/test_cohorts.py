@@ -10,6 +10,7 @@ from peerfence.operators.neighbourhoods import find_neighbourhoods
 from peerfence.operators.similarity import profile_sets
 from peerfence.plans.detection import Detection, Evidence
 from peerfence.plans.families import profile_communities
+from peerfence.staging import DEFAULT_TASK_ROWS, task_rows
 from tests.helpers import (
     assert_same_rows,
     jaccard,
@@ -22,9 +23,17 @@ from tests.helpers import (
 )
 
 
-def cohorts(spark, described, method):
+def detection(spark, described, method):
     subjects = subject_table(spark, described).selectExpr("*", "1 AS n_numbers")
-    return rows(Detection(Evidence(subjects.select("subject"), subjects), method).cohorts)
+    return Detection(Evidence(subjects.select("subject"), subjects), method)
+
+
+def cohorts(spark, described, method):
+    """The cohorts of many profiles. A session with tiny tasks must get them from subset bundles."""
+    found = detection(spark, described, method)
+    uses_subsets = len(found.neighbourhoods.bundled) > method.mark_suffices
+    assert uses_subsets == (task_rows(spark) < DEFAULT_TASK_ROWS)
+    return rows(found.cohorts)
 
 
 def cohorts_by_listing(subjects, are_neighbours, keep_loners):
@@ -38,8 +47,8 @@ def test_a_chain_of_similar_subjects_is_not_one_cohort(spark):
     spelled = {"A": "1234", "A2": "1234", "B": "12345", "C": "23456", "D": "9"}
     described = {subject: set(tokens) for subject, tokens in spelled.items()}
     chain = [("A", "A", 2, 3), ("A2", "A", 2, 3), ("B", "B", 1, 4), ("C", "C", 1, 2)]
-    assert_same_rows(cohorts(spark, described, Exact()), [*chain, ("D", "D", 1, 1)])
-    assert_same_rows(cohorts(spark, described, Hashing(num_hash_tables=32)), chain)
+    assert rows(detection(spark, described, Exact()).cohorts) == [*chain, ("D", "D", 1, 1)]
+    assert rows(detection(spark, described, Hashing(num_hash_tables=32)).cohorts) == chain
 
 
 def test_exact_cohorts_equal_those_of_listed_neighbourhoods(either_spark):

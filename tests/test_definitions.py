@@ -6,15 +6,12 @@ import pytest
 
 from peerfence.queries import sql
 from peerfence.queries.catalogue import analyses
-from tests.awkward_tables import write_awkward_tables
 from tests.helpers import assert_same_table, run_sql
 
 
 @pytest.fixture(scope="module")
-def folders(spark, sample_folder, tmp_path_factory):
-    awkward = str(tmp_path_factory.mktemp("awkward"))
-    write_awkward_tables(awkward)
-    return {"sample": sample_folder, "awkward": awkward}
+def folders(sample_folder, awkward_folder):
+    return {"sample": sample_folder, "awkward": awkward_folder}
 
 
 @pytest.fixture(scope="module")

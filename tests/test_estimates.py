@@ -39,13 +39,13 @@ def test_sketched_quartiles_of_small_large_and_tied_groups(spark):
         assert_within_one_percent_of_rank(groups[key], q1, q3)
 
 
-def test_estimated_fences_and_their_outliers(spark, sample_folder):
+def test_estimated_fences_and_their_outliers(spark, either_folder):
     statement = f"FROM ({sql.definition('comparison_groups')}) WHERE tested"
     groups = {}
-    for *fact, cohort, _, _ in arrow_rows(run_sql(sample_folder, statement)):
+    for *fact, cohort, _, _ in arrow_rows(run_sql(either_folder, statement)):
         groups.setdefault((cohort, fact[1]), []).append(fact)
 
-    fences = rows(outliers.approx_group_fences(spark, sample_folder))
+    fences = rows(outliers.approx_group_fences(spark, either_folder))
     assert {row[:2]: row[2] for row in fences} == {key: len(held) for key, held in groups.items()}
     expected = []
     for cohort, prop, _, q1, q3, lower, upper in fences:
@@ -54,14 +54,14 @@ def test_estimated_fences_and_their_outliers(spark, sample_folder):
         assert (lower, upper) == (q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))
         outside = [fact for fact in held if not lower <= fact[3] <= upper]
         expected += [(*fact, cohort, lower, upper) for fact in outside]
-    assert_same_rows(rows(outliers.approx_outliers(spark, sample_folder)), expected)
+    assert_same_rows(rows(outliers.approx_outliers(spark, either_folder)), expected)
 
 
-def test_distinct_counts_are_within_five_percent(spark, sample_folder):
+def test_distinct_counts_are_within_five_percent(spark, either_folder):
     statement = """SELECT predicate, count(*), count(*) FILTER (object_kind = 'literal'),
                    count(DISTINCT subject), count(DISTINCT object) FROM triples GROUP BY 1"""
-    exact = {row[0]: row for row in arrow_rows(run_sql(sample_folder, statement))}
-    found = rows(facts.approx_predicate_statistics(spark, sample_folder))
+    exact = {row[0]: row for row in arrow_rows(run_sql(either_folder, statement))}
+    found = rows(facts.approx_predicate_statistics(spark, either_folder))
     assert {row[:3] for row in found} == {row[:3] for row in exact.values()}
     for row in found:
         for estimate, count in zip(row[3:], exact[row[0]][3:]):
@@ -74,12 +74,12 @@ def test_the_empty_text_counts_as_an_object(spark):
     assert rows(statistics, "n_rows", "est_subjects", "est_objects") == [(3, 1, 2)]
 
 
-def test_pair_volume_of_a_small_graph_is_exact(spark, sample_folder):
+def test_pair_volume_of_a_small_graph_is_exact(spark, either_folder):
     pairs = sql.definition("similar_profiles_exact")
     statement = f"SELECT sum(n_subject_pairs)::DOUBLE FROM ({pairs})"
-    estimates = tuning.approx_pair_volume(spark, sample_folder)
+    estimates = tuning.approx_pair_volume(spark, either_folder)
     volume = dict(rows(estimates, "threshold_pct", "est_pairs"))
-    assert [(volume[60],)] == arrow_rows(run_sql(sample_folder, statement))
+    assert [(volume[60],)] == arrow_rows(run_sql(either_folder, statement))
     assert volume[50] >= volume[60] >= volume[70] >= volume[80] >= volume[90] > 0
 
 

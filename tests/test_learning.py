@@ -84,11 +84,11 @@ def test_types_with_one_label_or_none(spark):
     assert set(rows(one_kind, "predicted")) == {("Town",)}
 
 
-def test_clusters_are_tight_and_settled(spark, sample_folder):
-    clusters = pd.Series(dict(rows(learning.learned_profile_clusters(spark, sample_folder))))
+def test_clusters_are_tight_and_settled(spark, either_folder):
+    clusters = pd.Series(dict(rows(learning.learned_profile_clusters(spark, either_folder))))
     evidence = sql.definition("parts/stored_evidence")
     statement = f"WITH {evidence} FROM tokens SEMI JOIN facts USING (subject)"
-    tokens = run_sql(sample_folder, statement).to_pandas()
+    tokens = run_sql(either_folder, statement).to_pandas()
     points = pd.crosstab(tokens.subject, tokens.token)
     assert set(clusters.index) == set(points.index) and clusters.between(0, 19).all()
 

@@ -50,6 +50,7 @@ def split_statement(line: ColumnOrName) -> Column:
 
 def _decode_piece(piece: Column) -> Column:
     body = F.substr(piece, F.lit(2))
+    # Without a mark in front, the decoder would take an escaped U+FEFF for one and drop it.
     byte_order_mark = F.lit("0000FEFF")
     code_point = F.concat(byte_order_mark, F.lpad(F.substr(piece, F.lit(3)), 8, "0"))
     return (

@@ -48,6 +48,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links, n_links = stage_measured(_undirected(merged))
         if not n_links:
             break
+    # Retracing the steps from the smallest graph to the largest visits each of them once.
     components = steps.pop()
     while steps:
         components = _follow(steps.pop(), "leader", components)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from peerfence.staging import task_rows
 
 _NO_PARTITION_LIMIT = 2**31 - 1
+# A tile holds about a million comparisons, which take a task a second or so.
 _LONGEST_TILE_EDGE = 1024
 _EDGES_LEFT_UNTILED = 4
+# These bound what salting broadcasts and copies. They never affect which rows are joined.
 _MOST_SALTED_KEYS = 10_000
 _MOST_SALTS_PER_KEY = 100_000
 

@@ -19,6 +19,7 @@ from peerfence.operators.set_joins import Sets, best_jaccard, with_subsets
 from peerfence.operators.similarity import profile_sets
 from peerfence.staging import stage
 
+# A short profile has at most 511 subsets.
 _LONGEST_SHORT_PROFILE = 9
 _PAIR = ["id1", "id2", "n_subjects2"]
 

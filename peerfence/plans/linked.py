@@ -56,6 +56,7 @@ def cross_check(
         raise ValueError(f"tolerance must be between 0 and 0.5, got {tolerance}")
     members = stage(clusters.where("cluster_size > 1").select("subject", "cluster_id"))
     outliers = stage(outliers.select(*FACT_COLUMNS))
+    # Every fact counts once for its cluster, and once negatively for its own subject.
     scopes = "stack(2, 1, cluster_id, -1, subject) AS (sign, scope)"
     keys = ["sign", "scope", "property"]
     asked, stated = (

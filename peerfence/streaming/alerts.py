@@ -53,6 +53,7 @@ class ChangeAlerts(StreamingJob):
         self.raise_alerts(batch, batch_no)
 
     def result(self) -> DataFrame:
+        """Each alert so far: the change, its fact, and the cohort and fences that it breaks."""
         return self._alerts.read()
 
 
@@ -98,6 +99,7 @@ class HourlyOutlierRate(StreamingJob):
         self._hours.add(batch_no, _add_up_hours(counts))
 
     def result(self) -> DataFrame:
+        """`(hour_start, property, n_adds, n_tested, n_alerts, alert_rate)`."""
         return self._hours.read().withColumn("alert_rate", F.try_divide("n_alerts", "n_tested"))
 
 
@@ -154,4 +156,5 @@ class EditorBursts(StreamingJob):
         self._bursts.replace(batch_no, reopened, bursts.drop("session_no"))
 
     def result(self) -> DataFrame:
+        """`(editor_id, first_at, last_at, n_alerts, n_subjects)`. Anonymous edits are left out."""
         return self._bursts.read()

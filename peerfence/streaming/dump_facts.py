@@ -50,4 +50,5 @@ class DumpFacts(StreamingJob):
         self._facts.add(batch_no, _add_up_lines(stated))
 
     def result(self) -> DataFrame:
+        """`(subject, property, lexical, value, n_lines)`."""
         return with_value(self._facts.read()).select(*FACT_COLUMNS, "n_lines")

@@ -74,4 +74,5 @@ class ValueJumps(StreamingJob):
         )
 
     def result(self) -> DataFrame:
+        """`(change_id, changed_at, subject, property, previous_value, value)`."""
         return self._jumps.read()

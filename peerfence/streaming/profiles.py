@@ -55,6 +55,7 @@ class ProfileUpkeep(StreamingJob):
         self._profiles.upsert(batch_no, profiles)
 
     def result(self) -> DataFrame:
+        """`(subject, old_tokens, new_tokens, changed)`, with the tokens spelled out."""
         return self._profiles.read().select(
             "subject",
             spelled_out("old_tokens").alias("old_tokens"),

@@ -1,5 +1,7 @@
 """Column expressions that the corpus operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
@@ -57,3 +59,11 @@ def spans_as_text(spans: Column, *fields: str) -> Column:
     """An array of structs as text, with colons between the `fields` and commas between spans."""
     parts = F.transform(spans, lambda span: F.concat_ws(":", *(span[field] for field in fields)))
     return F.array_join(parts, ",")
+
+
+def rows_where(
+    docs: DataFrame, annotate: Callable[[DataFrame], DataFrame], condition: Column
+) -> DataFrame:
+    """The rows of `docs`, unchanged, whose texts meet `condition` once they are annotated."""
+    wrapped = docs.select(F.struct("*").alias("original"), "text")
+    return annotate(wrapped).where(condition).select("original.*")

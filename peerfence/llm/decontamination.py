@@ -9,6 +9,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import ahocorasick
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerfence.llm.columns import spare_name, text_or_empty
+from peerfence.llm.columns import rows_where, spare_name, text_or_empty
 from peerfence.llm.words import ALPHANUMERIC, Words, offsets_of, ranges, with_text_results
 from peerfence.operators.joins import lookup, union_all
 from peerfence.staging import stage
@@ -154,3 +155,9 @@ def find_contamination(
     merged = [F.flatten(F.collect_set(name)).alias(name) for name in ("item_ids", "spans")]
     known = hits.groupBy(digest).agg(F.struct(*merged).alias(earlier))
     return _scan(lookup(keyed, known, [digest], "left"), last, window, earlier).drop(digest, earlier)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: Any) -> DataFrame:
+    """The rows in which `find_contamination` hits no word, with exactly their own columns."""
+    clean = F.col("n_hit") == 0
+    return rows_where(docs, lambda rows: find_contamination(rows, benchmark, **options), clean)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerfence.llm.columns import WORD, text_or_empty, with_fields
+from peerfence.llm.columns import WORD, rows_where, text_or_empty, with_fields
 
 # The commonest function words of English, German, French and Spanish, one language per line.
 STOP_WORDS = frozenset(
@@ -168,3 +168,10 @@ def apply_quality_rules(
     failed = F.array_compact(F.array(*verdicts).cast("array<string>"))
     counted = with_fields(docs, _counts(text_or_empty(), stop_words))
     return counted.withColumns({"failed_rules": failed, "kept": F.size(failed) == 0})
+
+
+def drop_low_quality(
+    docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, stop_words: Collection[str] = STOP_WORDS
+) -> DataFrame:
+    """The rows that `apply_quality_rules` keeps, with exactly their own columns."""
+    return rows_where(docs, lambda rows: apply_quality_rules(rows, rules, stop_words), F.col("kept"))

@@ -64,7 +64,7 @@ def binary_runs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def hash_words(words: list[bytes]) -> np.ndarray:
+def hash_words(words: list[bytes] | list[str]) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 

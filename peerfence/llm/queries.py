@@ -1,19 +1,25 @@
 """The corpus operators with their production settings, over the tables of a data folder.
 
-Each function takes `(spark, folder)` and returns one flat row per document. The folder holds the
+Each query takes `(spark, folder)` and returns one flat row per document. The folder holds the
 Parquet tables `documents(doc_id, text, source, ...)`, `labels(doc_id, quality, toxic)` and
 `benchmark(item_id, text)`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerfence.llm.columns import spans_as_text, text_or_empty, word_count
+from peerfence.llm.columns import in_fold, spans_as_text, text_or_empty, word_count
 from peerfence.llm.decontamination import find_contamination
+from peerfence.llm.jaccard_join import near_duplicate_classes
+from peerfence.llm.language_model import score_by_language_model
 from peerfence.llm.licenses import scan_licenses
 from peerfence.llm.mixing import MixPlan, cycling_weights, plan_mix
+from peerfence.llm.quality_classifier import fit_quality_model, with_quality_score, with_statistics
 from peerfence.llm.quality_rules import REPETITIVE, TOO_SHORT, apply_quality_rules
+from peerfence.llm.secret_scan import LEARNED, PATTERNS, fit_secret_model, with_secrets
 from peerfence.llm.sharding import assign_shards, shard_of
+from peerfence.llm.toxicity import fit_from_labels, with_toxicity
+from peerfence.staging import stage
 
 N_SHARDS = 8
 
@@ -28,6 +34,25 @@ def standard_mix(docs: DataFrame) -> MixPlan:
     return plan_mix(docs, cycling_weights(3, 1, 2), budget=1.5, max_copies=2)
 
 
+def _training_labels(spark: SparkSession, folder: str, name: str, held_out: Column) -> DataFrame:
+    labels = read_corpus_table(spark, folder, "labels")
+    return labels.where(~held_out).select("doc_id", F.col(name).alias("label"))
+
+
+def _prediction(held_out: Column, cutoff: float) -> list[Column | str]:
+    predicted = (F.col("score") >= cutoff).cast("int")
+    return ["doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")]
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, learned from three quarters of the labels."""
+    held_out = in_fold(2, 4)
+    docs = read_corpus_table(spark, folder)
+    measured = stage(with_statistics(docs).select("doc_id", "statistics"))
+    model = fit_quality_model(measured, _training_labels(spark, folder, "quality", held_out))
+    return with_quality_score(measured, model).select(_prediction(held_out, 0.7))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, whether it is too short or repetitive, and the rules' verdict."""
     return apply_quality_rules(read_corpus_table(spark, folder)).select(
@@ -43,6 +68,21 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under trigrams learned from six sevenths of them."""
+    model = score_by_language_model(read_corpus_table(spark, folder), held_out=in_fold(2, 7))
+    return model.scores.select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.size.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def license_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's canonical digest, and the known licences that it is or carries."""
     found = scan_licenses(read_corpus_table(spark, folder))
@@ -68,6 +108,24 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def secret_report(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each document's pattern matches, counted and digested, and all spans with the model's own.
+
+    The model is fitted to the reviewed `findings`, which no table of a data folder holds.
+    """
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"] == kind)
+
+    by_pattern = F.filter("secrets", lambda secret: secret["kind"] != LEARNED)
+    return with_secrets(docs, fit_secret_model(findings)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(spans_as_text(by_pattern, "kind", "start", "end"), 256).alias("base_sha256"),
+        spans_as_text(F.col("secrets"), "kind", "start", "end").alias("spans"),
+    )
+
+
 def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot by its id, and the shard that it gets if one is appended."""
     sized = read_corpus_table(spark, folder).select(
@@ -80,6 +138,11 @@ def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
     return assign_shards(sized, N_SHARDS).withColumn("grown_shard", grown_shard)
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class, where sharing 85% of four-word shingles links two documents."""
+    return near_duplicate_classes(read_corpus_table(spark, folder), width=4, threshold=0.85)
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in ten-word benchmark passages, and of which items."""
     benchmark = read_corpus_table(spark, folder, "benchmark")
@@ -92,3 +155,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         spans_as_text(F.col("spans"), "start", "end").alias("spans"),
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic and where, from four fifths of the labels."""
+    held_out = in_fold(0, 5)
+    docs = read_corpus_table(spark, folder)
+    model = fit_from_labels(docs, _training_labels(spark, folder, "toxic", held_out))
+    spans = spans_as_text(F.col("spans"), "start", "end").alias("spans")
+    return with_toxicity(docs, model).select(*_prediction(held_out, 0.5), "n_toxic_words", spans)

@@ -3,13 +3,14 @@
 Knowledge graphs have huge families of mutually similar profiles: all those with one hypernym, or
 with five types in common and a hypernym that varies. Their pairs grow with the square of the
 family. A neighbourhood is therefore written as a short weighted sum of *bundles* of profiles, and
-anything additive is computed once per bundle. There are three kinds of bundle:
+anything additive is computed once per bundle. There are four kinds of bundle:
 
 * A single profile, for a neighbour that the similarity join listed.
 * All profiles with the same hypernyms, where that alone makes neighbours.
+* A class of profiles that differ only in rare items (see `cores`), whatever their length.
 * All profiles of one size that contain a given subset of items. A profile's subsets, weighted by
   inclusion and exclusion, count each profile with a large enough overlap exactly once. The cost per
-  profile is fixed by its size, so short profiles go this way whenever the join would be larger.
+  profile is fixed by its size, so short profiles go this way where classes do not help.
 
 For example, let three shared items make neighbours of two profiles of four. The neighbours of
 `abcd` are then `[abc] + [abd] + [acd] + [bcd] - 3 [abcd]`, where `[abc]` is the bundle of all
@@ -19,13 +20,14 @@ profiles of four items that contain `abc`. `abcx` is in one of these, and `abcd`
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations, product
-from math import comb
+from math import comb, inf
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerfence.functions.columns import digest
+from peerfence.operators.cores import find_cores
 from peerfence.operators.joins import lookup, may_need_tiles, tile_edge, union_all
 from peerfence.operators.methods import Method
 from peerfence.operators.set_joins import Sets, candidate_count, with_subsets
@@ -57,35 +59,69 @@ class Bundles:
         return lookup(self.summands, per_bundle.hint("merge"), ["bundle"])
 
 
+@dataclass(frozen=True)
+class Classes:
+    """Profiles that stand in for one another, and the neighbourhoods among such classes.
+
+    Attributes:
+        members: `(class_key, profile_key, n_subjects)`.
+        neighbourhoods: Those of the classes, with a class's key as its `profile_key`.
+    """
+
+    members: DataFrame
+    neighbourhoods: "Neighbourhoods"
+
+    def _per_profile(self, per_class: DataFrame) -> DataFrame:
+        per_class = per_class.withColumnRenamed("profile_key", "class_key").drop("n_subjects")
+        return lookup(self.members, per_class.hint("merge"), ["class_key"]).drop("class_key")
+
+    def as_bundles(self) -> Bundles:
+        """The bundles of classes, as bundles of their profiles."""
+        bundles = self.neighbourhoods.as_bundles()
+        summands = self._per_profile(bundles.summands).drop("n_subjects")
+        return Bundles(self._per_profile(bundles.members), summands)
+
+    def shares(self) -> DataFrame:
+        """What the classes add to each profile's totals, summed up once per class."""
+        bundles = self.neighbourhoods.as_bundles()
+        figures = _figures(self.members, "class_key").withColumnRenamed("class_key", "profile_key")
+        per_bundle = _add_up(lookup(bundles.members, figures, ["profile_key"]), "bundle")
+        per_class = _add_up(_shares(bundles, per_bundle), "threshold", "profile_key")
+        return self._per_profile(per_class).drop("n_subjects")
+
+
 @dataclass(frozen=True)
 class Neighbourhoods:
     """Closed neighbourhoods, partly listed and partly bundled.
 
     Attributes:
         profiles: `(profile_key, profile_id, n_subjects)`.
-        listed: `(threshold, profile_key, neighbour_key, neighbour_subjects)`.
-        bundled: All the neighbours that are not listed.
+        listed: `(threshold, profile_key, neighbour_key, neighbour_subjects, weight)`.
+        bundled: Further neighbours.
+        classes: All remaining neighbours, if profiles were merged into classes.
     """
 
     profiles: DataFrame
     listed: DataFrame
     bundled: Sequence[Bundles]
+    classes: Classes | None = None
+
+    def _unlisted(self) -> list[Bundles]:
+        return [*self.bundled, *([self.classes.as_bundles()] if self.classes else [])]
 
     def as_bundles(self) -> Bundles:
         """All neighbours in one form, with each listed one as a bundle of its own."""
         singles = Bundles(
             self.profiles.selectExpr("profile_key AS bundle", "profile_key", "n_subjects"),
-            self.listed.selectExpr(
-                "threshold", "profile_key", "neighbour_key AS bundle", "1L AS weight"
-            ),
+            self.listed.selectExpr("threshold", "profile_key", "neighbour_key AS bundle", "weight"),
         )
-        kinds = [singles, *self.bundled]
+        kinds = [singles, *self._unlisted()]
         return Bundles(union_all(k.members for k in kinds), union_all(k.summands for k in kinds))
 
     def spanning_links(self) -> DataFrame:
         """Links `(a, b)` between profile keys that connect exactly what the neighbourhoods do."""
         links = [self.listed.selectExpr("profile_key AS a", "neighbour_key AS b")]
-        for bundles in self.bundled:
+        for bundles in self._unlisted():
             hubs = bundles.members.groupBy("bundle").agg(F.expr("min(profile_key) AS b"))
             reached = bundles.summands_with(hubs)
             used = reached.select("bundle", "b").distinct().hint("merge")
@@ -102,34 +138,43 @@ class Neighbourhoods:
         listed = self.listed.selectExpr(
             "threshold",
             "profile_key",
-            "1L AS n_profiles",
-            "neighbour_subjects AS n_neighbours",
+            "weight AS n_profiles",
+            "weight * neighbour_subjects AS n_neighbours",
             *(f"xxhash64({seed}, neighbour_key) AS {half}" for half, seed in _HALVES.items()),
         )
+        shares = [listed, *(_shares(b, _figures(b.members, "bundle")) for b in self.bundled)]
+        if self.classes:
+            shares.append(self.classes.shares())
         return (
-            union_all([listed, *map(_bundled_shares, self.bundled)])
-            .groupBy("threshold", "profile_key")
-            .agg(
-                F.expr("sum(n_profiles) AS n_profiles"),
-                F.expr("sum(n_neighbours) AS n_neighbours"),
-                F.expr("struct(bit_xor(high) AS high, bit_xor(low) AS low) AS fingerprint"),
-            )
+            _add_up(union_all(shares), "threshold", "profile_key")
+            .selectExpr("* EXCEPT (high, low)", "struct(high, low) AS fingerprint")
             .join(self.profiles, "profile_key")
         )
 
 
-def _bundled_shares(bundles: Bundles) -> DataFrame:
-    """What each summand adds to its profile's totals. An even weight cancels in an exclusive or."""
-    per_bundle = bundles.members.groupBy("bundle").agg(
+def _figures(members: DataFrame, key: str) -> DataFrame:
+    """Per `key`, what its profiles together add to a neighbourhood."""
+    return members.groupBy(key).agg(
         F.expr("count(*) AS n_profiles"),
-        F.expr("sum(n_subjects) AS n_subjects"),
+        F.expr("sum(n_subjects) AS n_neighbours"),
         *(F.expr(f"bit_xor(xxhash64({n}, profile_key)) AS {half}") for half, n in _HALVES.items()),
     )
+
+
+def _add_up(figures: DataFrame, *keys: str) -> DataFrame:
+    return figures.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in ("n_profiles", "n_neighbours")),
+        *(F.bit_xor(half).alias(half) for half in _HALVES),
+    )
+
+
+def _shares(bundles: Bundles, per_bundle: DataFrame) -> DataFrame:
+    """What each summand adds to its profile's totals. An even weight cancels in an exclusive or."""
     return bundles.summands_with(per_bundle).selectExpr(
         "threshold",
         "profile_key",
         "weight * n_profiles AS n_profiles",
-        "weight * n_subjects AS n_neighbours",
+        "weight * n_neighbours AS n_neighbours",
         "(weight & 1) * high AS high",
         "(weight & 1) * low AS low",
     )
@@ -141,7 +186,30 @@ def find_neighbourhoods(
     """The neighbourhoods of distinct profiles under `method`, and under `stricter` thresholds."""
     sets = profile_sets(profiles, method)
     cuts = [method, *(replace(method, threshold=threshold) for threshold in stricter)]
-    short = _longest_short_profile(method) if _too_many_pairs(sets, method) else 0
+    found = _by_overlap(sets, cuts)
+    if method.mark_suffices:
+        return replace(found, bundled=[_mark_bundles(sets.rows, cuts), *found.bundled])
+    return found
+
+
+def _by_overlap(sets: Sets, cuts: Sequence[Method]) -> Neighbourhoods:
+    """The neighbours that a shared mark alone does not make, by the first way that is cheap.
+
+    The similarity join may look at a fixed number of pairs per set. Every mark multiplies the
+    subset bundles, so listing stays the cheaper way for longer.
+    """
+    method, spark = cuts[0], sets.rows.sparkSession
+    named = sets.rows.selectExpr("profile_key", "id AS profile_id", "n_subjects")
+    allowed = tile_edge(spark) * method.n_marks * sets.count
+    n_pairs = candidate_count(sets, method) if may_need_tiles(spark, sets.count) else 0
+    short = 0
+    if n_pairs > allowed:
+        short = _longest_short_profile(method)
+        most_rare = allowed if sets.largest <= short else inf
+        if cores := find_cores(sets, method, n_pairs / 2, most_rare):
+            members = cores.sets.rows.select("class_key", "profile_key", "n_subjects")
+            classes = Classes(members, _by_overlap(cores.classes, cuts))
+            return Neighbourhoods(named, cores.corrections(cuts), [], classes)
 
     listed = (
         jaccard_neighbours(sets, method, longer_than=short)
@@ -152,25 +220,10 @@ def find_neighbourhoods(
             "profile_key1 AS profile_key",
             "profile_key2 AS neighbour_key",
             "n_subjects2 AS neighbour_subjects",
+            "1L AS weight",
         )
     )
-    bundled = []
-    if method.mark_suffices:
-        bundled.append(_mark_bundles(sets.rows, cuts))
-    if short:
-        bundled.append(_subset_bundles(sets.rows, cuts, short))
-    named = sets.rows.selectExpr("profile_key", "id AS profile_id", "n_subjects")
-    return Neighbourhoods(named, listed, bundled)
-
-
-def _too_many_pairs(sets: Sets, method: Method) -> bool:
-    """Whether the similarity join would look at more than a fixed number of pairs per profile.
-
-    Every mark multiplies the subset bundles, so listing stays the cheaper way for longer.
-    """
-    spark = sets.rows.sparkSession
-    allowed = tile_edge(spark) * method.n_marks * sets.count
-    return may_need_tiles(spark, sets.count) and candidate_count(sets, method) > allowed
+    return Neighbourhoods(named, listed, [_subset_bundles(sets.rows, cuts, short)] if short else [])
 
 
 def _each_threshold_passed(cuts: Sequence[Method], jaccard: Column) -> Column:

@@ -70,16 +70,21 @@ class DistanceBelow:
 
 @dataclass(frozen=True)
 class Sets:
-    """A staged table of `count` sets, each with its `size`, which is at most `largest`."""
+    """A staged table of `count` sets, each with its `size`, which is at most `largest`.
+
+    A size may exceed the number of items. The items that are not listed then match no others.
+    """
 
     rows: DataFrame
     count: int
     largest: int
 
+    OWN_JACCARD = "size(items) / (2 * size - size(items))"
+
     @classmethod
     def of(cls, sets: DataFrame) -> "Sets":
         """Stage and measure a table of sets."""
-        sized = sets.selectExpr("*", "size(items) AS size")
+        sized = sets if "size" in sets.columns else sets.selectExpr("*", "size(items) AS size")
         rows, measures = stage_measured(sized, "struct(count(*), coalesce(max(size), 0))")
         return cls(rows, *measures)
 
@@ -101,10 +106,10 @@ class Sets:
         no earlier item.
         """
         exploded = self.rows.selectExpr(*self.side(number), "items").selectExpr(
-            "* EXCEPT (items)", "posexplode(items) AS (position, item)"
+            "* EXCEPT (items)", "size(items) AS n_items", "posexplode(items) AS (position, item)"
         )
-        rest = f"size{number} - position AS rest{number}"
-        return exploded.selectExpr("* EXCEPT (position)", rest)
+        rest = f"n_items - position AS rest{number}"
+        return exploded.selectExpr("* EXCEPT (n_items, position)", rest)
 
     def with_overlap(self, pairs: DataFrame) -> DataFrame:
         """Add `shared` and `jaccard` to distinct pairs that have the columns of both sides."""
@@ -127,7 +132,8 @@ class Sets:
         """Add to the `counted` pairs those of `pairs` that have a bulky set, and score them all."""
         if self.largest > self.carried_items:
             bulky = stage(pairs.where(f"NOT ({_BOTH_CARRIED})").distinct())
-            counted = counted.unionByName(lookup(bulky, self._look_up_items(bulky), ["id1", "id2"]))
+            overlaps = lookup(bulky, self._look_up_items(bulky), ["id1", "id2"], "left")
+            counted = counted.unionByName(overlaps.fillna({"shared": 0}))
         return counted.selectExpr("*", "shared / (size1 + size2 - shared) AS jaccard")
 
     def _look_up_items(self, pairs: DataFrame) -> DataFrame:
@@ -147,8 +153,14 @@ class Sets:
         )
 
 
-def rarest_first(sets: DataFrame) -> Sets:
-    """Stage sets with their items in the order that the joins need. Empty sets drop out."""
+def rarest_first(sets: DataFrame, frequent_above: int | None = None) -> Sets:
+    """Stage sets with their items in the order that the joins need. Empty sets drop out.
+
+    With `frequent_above`, `n_frequent` counts the last items, which more sets than that have.
+    """
+    gathered = ["sort_array(collect_list(struct(frequency, item))).item AS items"]
+    if frequent_above is not None:
+        gathered.append(f"int(count_if(frequency > {frequent_above})) AS n_frequent")
     others = sets.drop("items").columns
     items = sets.selectExpr(*others, "explode(items) AS item")
     frequent = (
@@ -160,7 +172,7 @@ def rarest_first(sets: DataFrame) -> Sets:
     return Sets.of(
         items.join(F.broadcast(frequent), "item", "left")
         .groupBy(*others)
-        .agg(F.expr("sort_array(collect_list(struct(frequency, item))).item AS items"))
+        .agg(*map(F.expr, gathered))
     )
 
 
@@ -169,31 +181,34 @@ def best_jaccard() -> Column:
     return F.expr("least(rest1, rest2) / (size1 + size2 - least(rest1, rest2))")
 
 
-def _prefixes(sets: Sets, cut: Cut, longer_than: int = 0) -> tuple[DataFrame, DataFrame]:
+def _prefixes(sets: Sets, cut: Cut, longer_than: int, only_rare: bool) -> tuple[DataFrame, ...]:
     """The postings through which a set can meet a similar smaller set, and a similar larger one."""
-    larger = sets.postings(1).where(f"size1 > {longer_than}")
+    larger, smaller = sets.postings(1).where(f"size1 > {longer_than}"), sets.postings(2)
+    if only_rare:
+        larger, smaller = larger.where("rest1 > n_frequent1"), smaller.where("rest2 > n_frequent2")
     least_union = f"greatest(size2, {longer_than + 1}) + size2 - rest2"
     return (
         larger.where(cut.accepts(F.expr("rest1 / size1"))),
-        sets.postings(2).where(cut.accepts(F.expr(f"rest2 / ({least_union})"))),
+        smaller.where(cut.accepts(F.expr(f"rest2 / ({least_union})"))),
     )
 
 
-def candidate_count(sets: Sets, cut: Cut) -> float:
+def candidate_count(sets: Sets, cut: Cut, only_rare: bool = False) -> float:
     """How many pairs `similar_pairs` would have to look at."""
-    loads = key_loads(*_prefixes(sets, cut), "item")
+    loads = key_loads(*_prefixes(sets, cut, 0, only_rare), "item")
     return loads.selectExpr("coalesce(sum(double(n_left) * n_right), 0)").first()[0]
 
 
-def similar_pairs(sets: Sets, cut: Cut, longer_than: int = 0) -> DataFrame:
+def similar_pairs(sets: Sets, cut: Cut, longer_than: int = 0, only_rare: bool = False) -> DataFrame:
     """Every pair of different sets that passes `cut`, once, with `shared` and `jaccard`.
 
     `sets` must come from `rarest_first`. The first set of a pair is at least as large as the
-    second, and has more than `longer_than` items.
+    second, and has more than `longer_than` items. With `only_rare`, pairs that share none but their
+    `n_frequent` last items are left out.
     """
     larger_first = F.expr("size1 > size2 OR (size1 = size2 AND id1 < id2)")
     promising = larger_first & cut.accepts(best_jaccard())
-    pairs = sets.overlapping_pairs(*_prefixes(sets, cut, longer_than), promising)
+    pairs = sets.overlapping_pairs(*_prefixes(sets, cut, longer_than, only_rare), promising)
     return pairs.where(cut.accepts(F.col("jaccard")))
 
 

@@ -41,8 +41,9 @@ def jaccard_neighbours(sets: Sets, method: Method, longer_than: int = 0) -> Data
         f"inline(array({_pair('1', '2')}, {_pair('2', '1')}))", "jaccard"
     )
     selves = sets.rows.where(f"size > {longer_than}").selectExpr(
-        f"inline(array({_pair('', '')}))", "1D AS jaccard"
+        f"inline(array({_pair('', '')}))", f"{Sets.OWN_JACCARD} AS jaccard"
     )
+    selves = selves.where(method.accepts(selves["jaccard"]))
     return different.union(selves).where(method.shares_mark() != method.mark_suffices)
 
 

@@ -1,5 +1,7 @@
 """Groupings of profiles that are coarser than cohorts, and scores for given pairs of subjects."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,12 +62,13 @@ def similarity_components(detection: Detection, min_similarity: float = 0.6) ->
     ).select("profile_id", "component_id", "n_profiles", "n_subjects", "n_cohorts")
 
 
-def profile_communities(neighbourhoods: Neighbourhoods, max_passes: int = 10) -> DataFrame:
+def profile_communities(neighbourhoods: Neighbourhoods) -> DataFrame:
     """Dense communities of the similarity graph, by label propagation (Raghavan et al., 2007).
 
     Each profile starts with the label of its most populous neighbour, and then repeatedly takes the
     label that most of its closed neighbourhood has. One missing or stray edge is outvoted, whereas
-    it would split a cohort. Ties go to the label of the more populous profile.
+    it would split a cohort. A profile keeps its label on a tie, so none spreads along a thin chain;
+    other ties go to the label of the more populous profile. This goes on until no profile can move.
 
     Returns `(profile_key, profile_id, community_id, n_profiles, n_subjects)`, where the id is the
     community's least subject and the counts are the community's.
@@ -77,17 +80,9 @@ def profile_communities(neighbourhoods: Neighbourhoods, max_passes: int = 10) ->
     largest = F.expr("max(label) AS label")
     leaders = lookup(bundles.members, own, ["profile_key"]).groupBy("bundle").agg(largest)
     labels = bundles.summands_with(leaders).groupBy("profile_key").agg(largest)
+    labels = labels.join(profiles.drop("n_own"), "profile_key")
 
-    # Labels that all change at once can also swing back and forth, so any repeated state ends it.
-    seen = set()
-    while True:
-        labels, state = stage_measured(labels, "bit_xor(xxhash64(profile_key, label))")
-        if state in seen or len(seen) == max_passes:
-            break
-        seen.add(state)
-        labels = _majority_labels(bundles, labels)
-
-    members = profiles.join(labels, "profile_key")
+    members = profiles.join(_settled(bundles, labels), "profile_key")
     return with_group_totals(
         members,
         ["label"],
@@ -105,12 +100,42 @@ def community_outliers(detection: Detection) -> DataFrame:
     return outliers_within(detection.evidence, cohorts, detection.rule)
 
 
-def _majority_labels(bundles: Bundles, labels: DataFrame) -> DataFrame:
+def _settled(bundles: Bundles, labels: DataFrame) -> DataFrame:
+    """Move profiles to their majority labels until every profile has one.
+
+    A single move always adds to the neighbours that agree, but simultaneous ones may swing back and
+    forth. After a pass that sets no new high for agreement, only a hashed half therefore moves.
+    """
+    labels, highest = stage(labels), 0
+    for pass_no in count():
+        tally, (n_outvoted, agreement) = stage_measured(
+            _tally(bundles, labels), "struct(count_if(best.votes > own_votes), sum(own_votes))"
+        )
+        if not n_outvoted:
+            return tally.select("profile_key", "label")
+        moves = "best.votes > own_votes"
+        if agreement <= highest:
+            moves += f" AND md5(concat('{pass_no} ', profile_id)) < '8'"
+        highest = max(highest, agreement)
+        labels = tally.selectExpr(
+            "profile_key", "profile_id", f"IF({moves}, best.label, label) AS label"
+        )
+
+
+def _tally(bundles: Bundles, labels: DataFrame) -> DataFrame:
+    """Add to `labels` the `own_votes` for each profile's label, and the `best` label's votes."""
     ballots = lookup(bundles.members, labels, ["profile_key"]).groupBy("bundle", "label").count()
+    votes = bundles.summands_with(ballots).selectExpr("profile_key", "label", "weight * count AS n")
+    is_own = "FILTER (WHERE profile_id IS NOT NULL)"
     return (
-        bundles.summands_with(ballots)
+        votes.unionByName(labels, allowMissingColumns=True)
         .groupBy("profile_key", "label")
-        .agg(F.expr("sum(weight * count) AS votes"))
+        .agg(F.expr("sum(n) AS votes"), F.expr("max(profile_id) AS profile_id"))
         .groupBy("profile_key")
-        .agg(F.expr("max(struct(votes, label)).label AS label"))
+        .agg(
+            F.expr("max(struct(votes, label)) AS best"),
+            F.expr(f"max(votes) {is_own} AS own_votes"),
+            F.expr(f"max(label) {is_own} AS label"),
+            F.expr("max(profile_id) AS profile_id"),
+        )
     )

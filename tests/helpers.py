@@ -27,6 +27,19 @@ def with_tiny_tasks(spark):
     return session
 
 
+def count_joined_rows(monkeypatch, module):
+    """A list that gets the number of rows of each many-to-many join that `module` makes."""
+    counts, join = [], module.tiled_join
+
+    def counting(*arguments, **options):
+        joined = join(*arguments, **options)
+        counts.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(module, "tiled_join", counting)
+    return counts
+
+
 def arrow_table(schema, records):
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, record)) for record in records], fields)

@@ -4,15 +4,17 @@ from itertools import combinations
 
 import pytest
 
+from peerfence.operators import set_joins
 from peerfence.operators.graphs import connected_components
 from peerfence.operators.methods import Exact, Hashing, Vocabulary
 from peerfence.operators.neighbourhoods import find_neighbourhoods
 from peerfence.operators.similarity import profile_sets
 from peerfence.plans.detection import Detection, Evidence
 from peerfence.plans.families import profile_communities
-from peerfence.staging import DEFAULT_TASK_ROWS, task_rows
+from peerfence.staging import DEFAULT_TASK_ROWS, TASK_ROWS_SETTING, task_rows
 from tests.helpers import (
     assert_same_rows,
+    count_joined_rows,
     jaccard,
     named_profiles,
     profile_table,
@@ -28,10 +30,16 @@ def detection(spark, described, method):
     return Detection(Evidence(subjects.select("subject"), subjects), method)
 
 
+def levels(neighbourhoods):
+    """The neighbourhoods of profiles, of their classes, of the classes of those, and so on."""
+    classes = neighbourhoods.classes
+    return [neighbourhoods, *(levels(classes.neighbourhoods) if classes else [])]
+
+
 def cohorts(spark, described, method):
     """The cohorts of many profiles. A session with tiny tasks must get them from subset bundles."""
     found = detection(spark, described, method)
-    uses_subsets = len(found.neighbourhoods.bundled) > method.mark_suffices
+    uses_subsets = sum(len(n.bundled) for n in levels(found.neighbourhoods)) > method.mark_suffices
     assert uses_subsets == (task_rows(spark) < DEFAULT_TASK_ROWS)
     return rows(found.cohorts)
 
@@ -59,19 +67,60 @@ def test_exact_cohorts_equal_those_of_listed_neighbourhoods(either_spark):
     assert_same_rows(cohorts(either_spark, described, Exact()), expected)
 
 
+def listed_cohorts(spark, described, method):
+    sets = profile_sets(profile_table(spark, described), method).rows.collect()
+    encoded = {frozenset(described[row.id]): (set(row["items"]), row.marks) for row in sets}
+
+    def are_neighbours(a, b):
+        if isinstance(method, Exact):
+            return similarity(described[a], described[b]) > method.threshold
+        (first, marks), (second, others) = (encoded[frozenset(described[s])] for s in (a, b))
+        agree = any(x == y for x, y in zip(marks, others))
+        return agree and 1 - jaccard(first, second) < method.threshold
+
+    return cohorts_by_listing(described, are_neighbours, method.keeps_loners)
+
+
 @pytest.mark.parametrize("method", [Hashing(num_features=32), Vocabulary(0.55)])
 def test_minhash_cohorts_equal_those_of_listed_neighbourhoods(either_spark, method):
     described = random_token_sets(7, count=150)
-    sets = profile_sets(profile_table(either_spark, described), method).rows.collect()
-    encoded = {described[row.id]: row for row in sets}
+    expected = listed_cohorts(either_spark, described, method)
+    assert_same_rows(cohorts(either_spark, described, method), expected)
 
-    def are_neighbours(a, b):
-        first, second = encoded[described[a]], encoded[described[b]]
-        agree = any(x == y for x, y in zip(first.marks, second.marks))
-        return agree and 1 - jaccard(set(first["items"]), set(second["items"])) < method.threshold
 
-    expected = cohorts_by_listing(described, are_neighbours, keep_loners=False)
-    assert_same_rows(cohorts(either_spark, described, method), expected)
+def family(length, count):
+    """Profiles of `length` tokens: shared types, a hypernym of three, and up to five rare types."""
+    described = {}
+    for index in range(count):
+        rare = {f"R{length}-{index // (k + 1)}-{k}" for k in range(index % 6)}
+        shared = {f"T{k}" for k in range(length - 1 - len(rare))}
+        described[f"s{length}-{index}"] = {*shared, *rare, f"H{index // 3}hypernym"}
+    return described
+
+
+@pytest.mark.parametrize("method", [Exact(), Hashing(), Vocabulary()])
+def test_families_of_long_profiles_are_compared_as_classes(spark, method):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "13")
+    described = family(10, 120) | family(13, 120) | family(20, 120) | {"alone": {"Unique"}}
+    found = detection(session, described, method)
+    assert found.neighbourhoods.classes
+    assert_same_rows(rows(found.cohorts), listed_cohorts(session, described, method))
+
+
+@pytest.mark.parametrize("method", [Exact(), Hashing(num_hash_tables=8)])
+def test_doubling_a_family_about_doubles_the_rows_in_between(spark, monkeypatch, method):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "64")
+    joined = count_joined_rows(monkeypatch, set_joins)
+
+    def rows_in_between(count):
+        joined.clear()
+        found = levels(find_neighbourhoods(profile_table(session, family(20, count)), method))
+        return sum(joined) + sum(bundles.summands.count() for n in found for bundles in n.bundled)
+
+    single, double = rows_in_between(1500), rows_in_between(3000)
+    assert double < 2.2 * single and double < 20 * method.n_marks * 3000
 
 
 def test_one_pass_serves_several_thresholds(either_spark):
@@ -123,3 +172,16 @@ def test_communities_survive_a_missing_edge_and_a_stray_one(either_spark):
     found = find_neighbourhoods(profile_table(either_spark, described), Exact())
     communities = rows(profile_communities(found), "profile_id", "community_id")
     assert_same_rows(communities, [(name, name[:4] + "0") for name in described])
+
+
+def test_a_long_chain_does_not_merge_the_dense_groups_at_its_ends(spark):
+    described = {f"link{i:02}": {f"T{i + k}" for k in range(5)} for i in range(40)}
+    for name, end in (("head", "link00"), ("tail", "link39")):
+        described |= {f"{name}{i}": {*described[end], f"{name}{i}"} for i in range(8)}
+    found = find_neighbourhoods(profile_table(spark, described), Exact())
+    community = dict(rows(profile_communities(found), "profile_id", "community_id"))
+    heads, tails = ({community[f"{name}{i}"] for i in range(8)} for name in ("head", "tail"))
+    assert len(heads) == len(tails) == 1 and heads != tails
+    for name, own in described.items():
+        votes = [community[other] for other in described if jaccard(own, described[other]) > 0.6]
+        assert votes.count(community[name]) == max(map(votes.count, votes))

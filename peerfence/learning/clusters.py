@@ -2,33 +2,69 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from peerfence.operators.features import with_hashed_features
 from peerfence.operators.joins import lookup
 from peerfence.plans.detection import Evidence
 from peerfence.staging import stage, stage_measured
 
-# Hashing bounds the size of the cluster centres, which every task holds.
-_NUM_FEATURES = 2**15
+# Hashing bounds the size of the centres for the first guess, which every task holds.
+_GUESS_FEATURES = 2**15
 _SEED = 7
+# A smaller gain in squared distance may be rounding, and could move a profile back and forth.
+_LEAST_GAIN = 1e-9
 
 
 def cluster_subjects(evidence: Evidence, max_clusters: int = 20) -> DataFrame:
-    """`(subject, cluster_no)` for each eligible subject.
+    """`(subject, cluster_no)` for each eligible subject; no other cluster's mean is nearer to it.
 
     The fit runs on distinct profiles weighted by their subjects, which is the same problem as
-    clustering the subjects themselves.
+    clustering the subjects themselves. A first guess on hashed tokens is refined on the real ones
+    until no profile moves. The means are then a table, so there may be any number of tokens.
     """
-    hashed = with_hashed_features(evidence.profiles, _NUM_FEATURES)
+    clusters, n_moved = _first_guess(evidence.profiles, max_clusters), True
+    while n_moved:
+        clusters, n_moved = stage_measured(_reassign(clusters, max_clusters), "count_if(moved)")
+    clustered = lookup(evidence.eligible, clusters.drop("tokens"), ["profile_key"])
+    return clustered.select("subject", "cluster_no")
+
+
+def _first_guess(profiles: DataFrame, max_clusters: int) -> DataFrame:
+    hashed = with_hashed_features(profiles, _GUESS_FEATURES).sortWithinPartitions("profile_key")
     points, n_points = stage_measured(
-        hashed.select("profile_key", "n_subjects", "features").sortWithinPartitions("profile_key")
+        hashed.select("profile_key", "tokens", "n_subjects", "features")
     )
     if n_points < 2:
-        return evidence.eligible.selectExpr("subject", "0 AS cluster_no")
+        return points.drop("features").withColumn("cluster_no", F.lit(0))
     # The row solver, unlike the block solver, copes with fewer distinct points than clusters.
     k_means = KMeans(
         k=max_clusters, weightCol="n_subjects", predictionCol="cluster_no", seed=_SEED, solver="row"
     )
-    clusters = k_means.fit(points).transform(points).select("profile_key", "cluster_no")
-    clustered = lookup(evidence.eligible, stage(clusters), ["profile_key"])
-    return clustered.select("subject", "cluster_no")
+    return stage(k_means.fit(points).transform(points).drop("features"))
+
+
+def _reassign(clusters: DataFrame, max_clusters: int) -> DataFrame:
+    """One step of Lloyd's algorithm, which also tells whether each profile `moved`."""
+    sizes = dict(clusters.groupBy("cluster_no").sum("n_subjects").take(max_clusters)) or {0: 1}
+    postings = clusters.withColumn("token", F.explode("tokens")).drop("tokens").hint("merge")
+    shares = (f"sum(IF(cluster_no = {k}, n_subjects, 0)) / {n} AS mean{k}" for k, n in sizes.items())
+    means, norms = stage_measured(
+        postings.groupBy("token").agg(*map(F.expr, shares)),
+        f"array({', '.join(f'coalesce(sum(mean{k} * mean{k}), 0)' for k in sizes)})",
+    )
+    # A profile's own length adds the same to every distance, and is left out.
+    costs = (f"{k}, {norm!r}D - 2 * sum(mean{k})" for k, norm in zip(sizes, norms))
+    distances = (
+        lookup(postings, means, ["token"])
+        .groupBy("profile_key")
+        .agg(F.expr(f"map({', '.join(costs)}) AS costs"))
+    )
+    best = "array_min(arrays_zip(map_values(costs), map_keys(costs)))"
+    return (
+        clusters.join(distances, "profile_key")
+        .withColumn("best", F.expr(best).cast("struct<cost:double,cluster_no:int>"))
+        .withColumn("moved", F.expr(f"best.cost < costs[cluster_no] - {_LEAST_GAIN}"))
+        .withColumn("cluster_no", F.expr("IF(moved, best.cluster_no, cluster_no)"))
+        .drop("costs", "best")
+    )

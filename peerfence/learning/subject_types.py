@@ -17,7 +17,7 @@ from peerfence.staging import stage, stage_measured
 
 # A value is binned on a logarithmic scale at each of these resolutions; 0 marks its mere presence.
 _BINS_PER_E_FOLD = (0, 2, 8)
-_NUM_FEATURES = 2**14
+DEFAULT_VALUE_SLOTS = 2**14
 
 
 def type_labels(evidence: Evidence, min_percent: int = 1) -> DataFrame:
@@ -48,8 +48,12 @@ def value_words(facts: DataFrame) -> DataFrame:
     )
 
 
-def predict_types(evidence: Evidence) -> DataFrame:
-    """`(subject, label, held_out, predicted)` for every subject with a fact, by naive Bayes."""
+def predict_types(evidence: Evidence, value_slots: int = DEFAULT_VALUE_SLOTS) -> DataFrame:
+    """`(subject, label, held_out, predicted)` for every subject with a fact, by naive Bayes.
+
+    The bins of all properties are hashed into `value_slots`, which bounds the model at that many
+    numbers per type. Bins in one slot are confused, so raise it for thousands of properties.
+    """
     teaches = "label IS NOT NULL AND NOT held_out"
     subjects = value_words(evidence.facts).join(type_labels(evidence), "subject", "left")
     subjects, n_examples = stage_measured(
@@ -63,7 +67,7 @@ def predict_types(evidence: Evidence) -> DataFrame:
     classes = StringIndexer(inputCol="label", outputCol="class_no").fit(examples)
     classifier = Pipeline(
         stages=[
-            HashingTF(inputCol="words", outputCol="features", numFeatures=_NUM_FEATURES),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=value_slots),
             NaiveBayes(labelCol="class_no", smoothing=0.02),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels),
         ]
@@ -72,10 +76,13 @@ def predict_types(evidence: Evidence) -> DataFrame:
     return model.transform(subjects).select(*columns, "predicted")
 
 
-def untyped_outliers(evidence: Evidence, rule: FenceRule = DEFAULT_FENCES) -> DataFrame:
+def untyped_outliers(
+    evidence: Evidence, rule: FenceRule = DEFAULT_FENCES, value_slots: int = DEFAULT_VALUE_SLOTS
+) -> DataFrame:
     """The outliers of subjects without a profile, among the subjects of their `predicted` type."""
     evidence.share()
-    peers = predict_types(evidence).selectExpr("subject", "coalesce(label, predicted) AS cohort_id")
+    predictions = predict_types(evidence, value_slots)
+    peers = predictions.selectExpr("subject", "coalesce(label, predicted) AS cohort_id")
     outliers = outliers_within(evidence, stage(peers).where("cohort_id IS NOT NULL"), rule)
     untyped = lookup(outliers, evidence.eligible, ["subject"], "left_anti")
     return untyped.withColumnRenamed("cohort_id", "predicted")

@@ -2,15 +2,18 @@
 
 import math
 from collections import Counter, defaultdict
-from itertools import combinations
+from hashlib import md5
+from itertools import combinations, count
 
 import numpy as np
 import pytest
 
+from peerfence.learning import clusters
 from peerfence.learning.density import density_outliers
+from peerfence.plans.detection import Evidence
 from peerfence.queries import learning, outliers, similarity, sql
 from peerfence.queries.inputs import graph_detection
-from tests.helpers import arrow_rows, assert_same_rows, rows, run_sql
+from tests.helpers import arrow_rows, assert_same_rows, rows, run_sql, subject_table
 
 
 @pytest.fixture(scope="module")
@@ -22,18 +25,24 @@ def defined(awkward_folder):
 @pytest.fixture(scope="module")
 def communities(defined):
     """Each eligible subject's profile and community, by label propagation over listed pairs."""
-    profiles = {tokens: (count, name) for name, tokens, count, _ in defined("distinct_profiles")}
-    weight = {name: (count, name) for count, name in profiles.values()}
+    profiles = {tokens: (size, name) for name, tokens, size, _ in defined("distinct_profiles")}
+    weight = {name: (size, name) for size, name in profiles.values()}
     neighbours = defaultdict(list)
     for first, second, *_ in defined("similar_profiles_exact"):
         neighbours[first].append(second)
 
-    history = []
+    highest = 0
     labels = {name: max(weight[other] for other in others) for name, others in neighbours.items()}
-    while labels not in history and len(history) < 10:
-        history.append(labels)
+    for pass_no in count():
         votes = {name: Counter(map(labels.get, others)) for name, others in neighbours.items()}
-        labels = {name: max(zip(tally.values(), tally))[1] for name, tally in votes.items()}
+        outvoted = [name for name in labels if max(votes[name].values()) > votes[name][labels[name]]]
+        if not outvoted:
+            break
+        agreement = sum(votes[name][labels[name]] for name in labels)
+        for name in outvoted:
+            if agreement > highest or md5(f"{pass_no} {name}".encode()).hexdigest() < "8":
+                labels[name] = max(zip(votes[name].values(), votes[name]))[1]
+        highest = max(highest, agreement)
 
     community = {name: min(n for n in labels if labels[n] == labels[name]) for name in labels}
     profile = {subject: profiles[tokens][1] for subject, tokens in defined("eligible_profiles")}
@@ -146,3 +155,23 @@ def test_every_fact_gets_an_error_score_and_its_latest_label(spark, awkward_fold
     scored = rows(learning.learned_error_scores(spark, awkward_folder))
     assert_same_rows([row[:4] for row in scored], arrow_rows(run_sql(awkward_folder, statement)))
     assert all(0 <= row[-1] <= 1 for row in scored)
+
+
+def test_clusters_settle_on_the_real_tokens_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "_GUESS_FEATURES", 64)
+    described = {
+        f"s{n}": {*(f"K{n % 7}-{k}" for k in range(300)), *(f"own{n}-{k}" for k in range(170))}
+        for n in range(200)
+    }
+    subjects = subject_table(spark, described).selectExpr("*", "1 AS n_numbers")
+    found = dict(rows(clusters.cluster_subjects(Evidence(subjects, subjects))))
+    columns = {token: index for index, token in enumerate(set().union(*described.values()))}
+    assert len(columns) > 2**15
+    points = np.zeros((len(described), len(columns)))
+    for point, tokens in zip(points, described.values()):
+        point[[columns[token] for token in tokens]] = 1
+    numbers, own = np.unique([found[subject] for subject in described], return_inverse=True)
+    means = [points[own == index].mean(axis=0) for index in range(len(numbers))]
+    distances = np.array([((points - mean) ** 2).sum(axis=1) for mean in means])
+    assert distances[own, np.arange(len(own))] == pytest.approx(distances.min(axis=0))
+    assert distances.min(axis=0).sum() <= 0.55 * ((points - points.mean(axis=0)) ** 2).sum()

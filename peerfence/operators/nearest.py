@@ -4,7 +4,7 @@ General types make almost all profiles overlap, so comparing those that share a
 But among all profiles that contain some subset of a profile, the smallest are the most similar to
 it. Keeping a few leaders per subset therefore finds every nearest neighbour between short
 profiles. Pairs with a long profile are then looked up with each profile's best score so far as
-its own threshold.
+its own threshold, again among leaders only.
 """
 
 from dataclasses import replace
@@ -60,12 +60,25 @@ def _subset_leaders(sets: Sets, count: int) -> DataFrame:
     return proposed.selectExpr("id AS id1", "id2", "n_subjects2", score)
 
 
+def _leading_postings(sets: Sets, count: int) -> DataFrame:
+    """The postings through which a profile can be one of the nearest to another.
+
+    Where an item is the first that a pair shares, the score depends only on the items from there on
+    and on the size. Of the profiles that agree in both, only those that win ties can be chosen.
+    """
+    tail = "slice(items2, size2 - rest2 + 1, rest2)"
+    rivals = digest("size2", "item", tail, "IF(items2 IS NULL, id2, NULL)")
+    postings = sets.postings(2).withColumn("rivals", rivals)
+    leading = top_rows(postings, ["rivals"], [F.desc("n_subjects2"), "id2"], count + 1)
+    return leading.drop("rivals", "rank_no")
+
+
 def _long_pairs(sets: Sets, so_far: DataFrame, count: int) -> DataFrame:
     """The pairs with a long profile that are at least as good as the last neighbour so far."""
     bars = so_far.where(f"rank_no = {count}").selectExpr("id1 AS id", "jaccard AS bar")
     with_bars = replace(sets, rows=sets.rows.join(bars, "id", "left").fillna({"bar": 0.0}))
     asking = with_bars.postings(1).where("rest1 / size1 >= bar1")
-    offered = sets.postings(2)
+    offered = stage(_leading_postings(sets, count))
     long1, long2 = (F.expr(f"size{side} > {_LONGEST_SHORT_PROFILE}") for side in (1, 2))
     promising = F.expr("id1 != id2") & (best_jaccard() >= F.col("bar1"))
     sides = [(asking.where(long1), offered), (asking.where(~long1), offered.where(long2))]

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerfence.functions.columns import digest
 from peerfence.functions.names import local_name
 from peerfence.functions.numbers import is_number
 from peerfence.functions.sets import types_of
 from peerfence.operators import facts, features
-from peerfence.operators.joins import lookup, spread, with_group_totals
+from peerfence.operators.joins import lookup, tiled_join, with_group_totals
 from peerfence.operators.profiles import states_type
 from peerfence.settings import EXAMPLE_TERMS, SUPERTYPES, GraphTerms
 from peerfence.sources.ntriples import malformed_lines, parse_once, require_well_formed
@@ -119,30 +120,41 @@ def supertype_candidates(
 ) -> DataFrame:
     """The types that cover at least `min_percent` of the subjects of some rarer type.
 
-    `profiles` holds one row per subject. Types are paired once per distinct set of types, however
-    many subjects have that set.
+    `profiles` holds one row per subject. Types that occur in exactly the same sets of types are of
+    one *kind*. Kinds are paired once per distinct set, however many subjects have that set.
     """
-    type_sets, n_profiled = stage_measured(
-        profiles.groupBy(types_of("tokens").alias("types")).count(), "coalesce(sum(count), 0)"
+    type_sets, (n_profiled, most_types) = stage_measured(
+        profiles.groupBy(types_of("tokens").alias("types"))
+        .count()
+        .withColumn("type_set", digest("types")),
+        "struct(coalesce(sum(count), 0), coalesce(max(size(types)), 0))",
     )
-    holders = type_sets.selectExpr("explode(types) AS token", "types", "count")
-    sizes = stage(holders.groupBy("token").agg(F.expr("sum(count) AS n_subjects")))
-    together = (
-        spread(holders, "types", "token")
-        .selectExpr("token", "explode(types) AS narrower", "count")
-        .groupBy("token", "narrower")
-        .agg(F.expr("sum(count) AS n_both"))
+    holders = type_sets.selectExpr("type_set", "count", "explode(types) AS token").hint("merge")
+    types = stage(
+        holders.groupBy("token").agg(
+            F.expr("sum(count) AS n_subjects"),
+            digest(*(f"bit_xor(xxhash64({seed}, type_set))" for seed in (1, 2))).alias("kind"),
+        )
     )
-    covered = lookup(together, sizes.toDF("narrower", "n_rarer"), ["narrower"]).where(
-        f"100 * n_both >= {min_percent} * n_rarer"
+    kinds = stage(
+        lookup(holders, types, ["token"])
+        .groupBy("type_set", "count", "kind", "n_subjects")
+        .agg(F.expr("count(*) AS n_types"))
     )
-    return (
-        lookup(covered, sizes, ["token"])
+    rarer = kinds.selectExpr("type_set", "kind AS narrower", "n_subjects AS n_rarer", "n_types")
+    covering = (
+        tiled_join(kinds.drop("n_types"), rarer, "type_set", rows_per_key=most_types)
         .where("n_rarer < n_subjects")
-        .groupBy("token", "n_subjects")
-        .agg(
-            F.expr(f"n_subjects / {n_profiled} AS share"),
-            F.expr("count(*) AS n_narrower"),
-            F.col("token").isin(*supertypes).alias("listed"),
-        )
+        .groupBy("kind", "narrower", "n_rarer", "n_types")
+        .agg(F.expr("sum(count) AS n_both"))
+        .where(f"100 * n_both >= {min_percent} * n_rarer")
+        .groupBy("kind")
+        .agg(F.expr("sum(n_types) AS n_narrower"))
+    )
+    return lookup(types, covering, ["kind"]).select(
+        "token",
+        "n_subjects",
+        F.expr(f"n_subjects / {n_profiled} AS share"),
+        "n_narrower",
+        F.col("token").isin(*supertypes).alias("listed"),
     )

@@ -1,6 +1,7 @@
 """Figures for choosing a method, a threshold and the fence settings for a graph."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from itertools import product
 
@@ -14,8 +15,8 @@ from peerfence.operators.joins import lookup, union_all
 from peerfence.operators.methods import Exact, Method, MinHash
 from peerfence.operators.neighbourhoods import Neighbourhoods, find_neighbourhoods
 from peerfence.operators.quartiles import group_quartiles
-from peerfence.operators.set_joins import DistanceBelow, similar_pairs
-from peerfence.operators.similarity import neighbour_pairs, profile_sets
+from peerfence.operators.set_joins import DistanceBelow, Sets, similar_pairs
+from peerfence.operators.similarity import profile_sets
 from peerfence.plans.detection import GROUP_KEY, Detection, Evidence
 from peerfence.settings import DEFAULT_FENCES, FenceRule
 from peerfence.staging import side_by_side, stage, stage_measured
@@ -93,20 +94,15 @@ def fence_sweep(
 
 
 def estimate_pair_volume(
-    profiles: DataFrame, percents: Sequence[int] = THRESHOLD_PERCENTS, sample_size: int = 50_000
+    profiles: DataFrame, percents: Sequence[int] = THRESHOLD_PERCENTS
 ) -> DataFrame:
-    """Estimate per threshold how many ordered pairs of subjects the exact method finds similar.
+    """Per threshold, how many ordered pairs of subjects the exact method finds similar.
 
-    Profiles are sampled in proportion to their subjects and weighted back up (Horvitz and
-    Thompson, 1952). Common profiles are always in the sample, and the join on it has about
-    `sample_size` profiles at most, however large the graph. Smaller graphs are counted exactly.
+    The sizes of all neighbourhoods are added up without listing their pairs. Nothing is sampled,
+    so `est_pairs` is off only by the rounding of doubles.
     """
     profiles, n_subjects = stage_measured(profiles, "coalesce(sum(n_subjects), 0)")
-    step = n_subjects // sample_size + 1
-    sample = profiles.where(f"pmod(xxhash64(profile_key), {step}) < n_subjects").withColumn(
-        "n_subjects", F.expr(f"greatest(n_subjects, {step})")
-    )
-    totals = _exact_neighbourhoods(sample, percents).totals()
+    totals = _exact_neighbourhoods(profiles, percents).totals()
     volume = _add_up(
         _settings(profiles.sparkSession, threshold_pct=percents),
         totals.selectExpr(_PERCENT, "double(n_subjects) * n_neighbours AS est_pairs"),
@@ -128,24 +124,49 @@ def close_profile_pairs(profiles: DataFrame, max_distance: float = 0.45) -> Data
     )
 
 
+def _encoded(profiles: DataFrame, method: MinHash) -> Sets:
+    named = profiles.selectExpr("profile_id AS id", "n_subjects", "tokens")
+    return Sets.of(method.encode(named).select("id", "items", method.marks().alias("marks")))
+
+
+def _with_finding(pairs: DataFrame, name: str, method: MinHash, encoded: Sets) -> DataFrame:
+    """Replace the encodings `<name>1` and `<name>2` by `by_<name>`: whether they are neighbours."""
+    unpacked = pairs.selectExpr(
+        f"* EXCEPT ({name}1, {name}2)",
+        *(f"{name}{n}.{part}1 AS {part}{n}" for n in (1, 2) for part in ("items", "marks", "size")),
+    )
+    found = method.shares_mark() & method.accepts(F.col("jaccard"))
+    kept = pairs.drop(f"{name}1", f"{name}2").columns
+    return encoded.with_overlap(unpacked).select(*kept, found.alias(f"by_{name}"))
+
+
 def minhash_recall(profiles: DataFrame, methods: Mapping[str, MinHash]) -> DataFrame:
     """Per tenth of similarity: the truly close profile pairs, and how many each method finds.
 
-    The methods must agree in their threshold and their number of hash tables.
+    The methods must agree in their threshold and their number of hash tables. Their encodings ride
+    along on one join, so each pair is judged and counted in the task that finds it.
     """
     ((max_distance, n_tables),) = {(m.threshold, m.num_hash_tables) for m in methods.values()}
-    pairs, *findings = side_by_side(
+    sets, *encodings = side_by_side(
         profiles.sparkSession,
-        partial(close_profile_pairs, profiles, max_distance),
-        *(partial(neighbour_pairs, profiles, method) for method in methods.values()),
+        partial(profile_sets, profiles),
+        *(partial(_encoded, profiles, method) for method in methods.values()),
+    )
+    rows = sets.rows
+    for name, encoded in zip(methods, encodings):
+        packed = encoded.rows.selectExpr("id", f"struct({', '.join(encoded.side(1))}) AS {name}")
+        rows = rows.join(packed, "id")
+    pairs = similar_pairs(replace(sets, rows=stage(rows)), DistanceBelow(max_distance)).selectExpr(
+        *(f"{name}{side}" for name in ("id", *methods) for side in (1, 2)),
+        "int(10 * shared div (size1 + size2 - shared)) AS band",
+        f"1 - pow(1 - jaccard, {n_tables}) AS chance",
     )
-    for name, found in zip(methods, findings):
-        marked = found.where("id1 < id2").selectExpr("id1", "id2", f"true AS by_{name}")
-        pairs = pairs.join(marked, ["id1", "id2"], "left")
-    return pairs.groupBy(F.expr("int(10 * shared div either) AS band")).agg(
+    for (name, method), encoded in zip(methods.items(), encodings):
+        pairs = _with_finding(pairs, name, method, encoded)
+    return pairs.groupBy("band").agg(
         F.expr("count(*) AS n_true"),
-        *(F.expr(f"count(by_{name}) AS n_{name}") for name in methods),
-        F.expr(f"avg(1 - pow(1 - jaccard, {n_tables})) AS expected_recall"),
+        *(F.expr(f"count_if(by_{name}) AS n_{name}") for name in methods),
+        F.expr("avg(chance) AS expected_recall"),
     )
 
 

@@ -83,11 +83,16 @@ def test_pair_volume_of_a_small_graph_is_exact(spark, either_folder):
     assert volume[50] >= volume[60] >= volume[70] >= volume[80] >= volume[90] > 0
 
 
-def test_pair_volume_from_a_sample_is_within_ten_percent(spark):
-    described = random_token_sets(10, count=1500)
+def test_pair_volume_counts_every_pair(either_spark):
+    described = random_token_sets(10, count=600)
     sets = list(described.values())
     true_count = sum(similarity(first, second) > 0.6 for first in sets for second in sets)
-    found = estimate_pair_volume(profile_table(spark, described), [60], sample_size=1000)
-    [(_, n_subjects, estimate)] = rows(found)
-    assert n_subjects == len(described)
-    assert 0 < abs(estimate - true_count) < 0.1 * true_count
+    found = estimate_pair_volume(profile_table(either_spark, described), [60])
+    assert rows(found) == [(60, len(described), true_count)]
+
+
+@pytest.mark.parametrize("n_subjects", [49_999, 50_000])
+def test_unrelated_subjects_pair_only_with_themselves_however_many(spark, n_subjects):
+    described = {f"s{index}": {f"T{index}"} for index in range(n_subjects)}
+    found = estimate_pair_volume(profile_table(spark, described), [60])
+    assert rows(found) == [(60, n_subjects, n_subjects)]

@@ -61,7 +61,12 @@ def subject_profiles(triples: DataFrame, terms: GraphTerms = EXAMPLE_TERMS) -> D
 
 
 def eligible_profiles(triples: DataFrame, terms: GraphTerms = EXAMPLE_TERMS) -> DataFrame:
-    """The profiles of the subjects that also have a fact, found in one scan and one shuffle.
+    """The profiles of the subjects that also have a fact, with their `n_numbers`."""
+    return measured_subjects(triples, terms).where("size(tokens) > 0")
+
+
+def measured_subjects(triples: DataFrame, terms: GraphTerms = EXAMPLE_TERMS) -> DataFrame:
+    """The `tokens`, if any, of every subject that has a fact, found in one scan and one shuffle.
 
     `n_numbers` counts the triples that state a fact about the subject.
     """
@@ -75,7 +80,7 @@ def eligible_profiles(triples: DataFrame, terms: GraphTerms = EXAMPLE_TERMS) ->
         )
         .groupBy("subject")
         .agg(F.expr(_TOKEN_SET), F.expr("count_if(is_fact) AS n_numbers"))
-        .where("n_numbers > 0 AND size(tokens) > 0")
+        .where("n_numbers > 0")
     )
 
 

@@ -4,6 +4,7 @@ import math
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peerfence.operators.cohorts import profile_cohorts
 from peerfence.operators.facts import claims_number, numeric_facts
@@ -13,7 +14,7 @@ from peerfence.operators.methods import EXACT, Method, method_named
 from peerfence.operators.neighbourhoods import Neighbourhoods, find_neighbourhoods
 from peerfence.operators.profiles import (
     distinct_profiles,
-    eligible_profiles,
+    measured_subjects,
     states_token,
     with_profile_key,
 )
@@ -36,32 +37,39 @@ class Evidence:
 
     Args:
         facts: Distinct `(subject, property, lexical, value)` rows; further columns are kept.
-        eligible: `(subject, tokens, n_numbers)` of the subjects that have both tokens and facts.
-            `n_numbers` need only be about right: it tells which subjects to split in joins.
+        subjects: `(subject, tokens, n_numbers)` of the subjects that have facts. Those without
+            tokens may be left out, and `n_numbers` need only be about right: both only tell which
+            subjects to split in joins.
     """
 
-    def __init__(self, facts: DataFrame, eligible: DataFrame):
+    def __init__(self, facts: DataFrame, subjects: DataFrame):
         self.facts = facts
-        self._eligible = eligible.select("subject", "tokens", "n_numbers")
+        self._subjects = subjects.select("subject", "tokens", "n_numbers")
 
     @classmethod
     def of(cls, triples: DataFrame, terms: GraphTerms = EXAMPLE_TERMS) -> "Evidence":
         """The numbers, types and hypernyms stated in a triple table."""
-        return cls(numeric_facts(triples, terms), eligible_profiles(triples, terms))
+        return cls(numeric_facts(triples, terms), measured_subjects(triples, terms))
 
     @property
     def spark(self) -> SparkSession:
         """The session that the tables belong to."""
         return self.facts.sparkSession
 
+    @property
+    def _facts_per_salt(self) -> int:
+        return math.ceil(task_rows(self.spark) / _SALTS_PER_TASK)
+
     @cached_property
     def _staged(self) -> tuple[DataFrame, int]:
-        return stage_measured(with_profile_key(self._eligible), "coalesce(max(n_numbers), 0)")
+        subjects = with_profile_key(self._subjects).withColumn("typed", F.size("tokens") > 0)
+        needed = subjects.where(f"typed OR n_numbers > {self._facts_per_salt}")
+        return stage_measured(needed, "coalesce(max(n_numbers), 0)")
 
     @property
     def eligible(self) -> DataFrame:
         """`(subject, tokens, profile_key)` of the subjects that have both tokens and facts."""
-        return self._staged[0].drop("n_numbers")
+        return self._staged[0].where("typed").drop("n_numbers", "typed")
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -75,7 +83,7 @@ class Evidence:
     def join_by_subject(self, facts: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join facts to a table with one row per subject, salting the subjects with many facts."""
         subjects, most_numbers = self._staged
-        per_salt = math.ceil(task_rows(self.spark) / _SALTS_PER_TASK)
+        per_salt = self._facts_per_salt
         if most_numbers <= per_salt:
             return lookup(facts, table, ["subject"], how)
         hot_subjects = subjects.where(f"n_numbers > {per_salt}").selectExpr(

@@ -11,7 +11,7 @@ from peerfence.operators.peeling import peel_outliers
 from peerfence.plans import families, hierarchy, variants
 from peerfence.plans.detection import GROUP_KEY, Detection, Evidence
 from peerfence.queries.inputs import graph_detection, graph_evidence
-from peerfence.settings import GraphTerms
+from peerfence.settings import DEFAULT_FENCES, GraphTerms
 from peerfence.sources.tables import read_table, read_triples
 from peerfence.staging import save_table, work_folder
 
@@ -31,7 +31,7 @@ def cohort_properties(spark: SparkSession, folder: str) -> DataFrame:
 
 def large_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The cohorts and properties with enough facts to be tested."""
-    return graph_detection(spark, folder).fences.select(*GROUP_KEY, "n")
+    return cohort_properties(spark, folder).where(f"n > {DEFAULT_FENCES.size_limit}")
 
 
 def group_quartiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,6 @@ from peerfence.operators.methods import METHODS
 from peerfence.plans.job import JobOptions, OptionError, run_job
 from peerfence.session import build_session
 from peerfence.settings import DBPEDIA_TERMS, EXAMPLE_TERMS, GraphTerms
-from peerfence.sources.versions import Versions
 
 _KNOWN_TERMS = {"example": EXAMPLE_TERMS, "dbpedia": DBPEDIA_TERMS}
 
@@ -70,5 +69,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     started = time.monotonic()
     n_outliers = run_job(spark, options, terms).count()
-    run = Versions(spark, options.output).current()
-    print(f"{n_outliers} outliers in {time.monotonic() - started:.1f} s: {run}/report")
+    print(f"{n_outliers} outliers in {time.monotonic() - started:.1f} s: {options.output}/report")

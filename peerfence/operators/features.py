@@ -1,11 +1,12 @@
 """Numeric encodings of profiles: hash slots, or indices in a fitted vocabulary."""
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerfence.operators.joins import lookup
 from peerfence.operators.ordering import with_preceding
+from peerfence.sources.versions import Versions
 
 DEFAULT_NUM_FEATURES = 1_048_576
 DEFAULT_VOCAB_SIZE = 100_000_000
@@ -46,6 +47,17 @@ def fit_vocabulary(
     )
 
 
+def save_vocabulary(vocabulary: DataFrame, folder: str) -> None:
+    """Keep a fitted vocabulary in `folder`. Earlier ones stay, as running jobs may be using them."""
+    with Versions(vocabulary.sparkSession, folder).writing() as version:
+        vocabulary.write.parquet(version.path)
+
+
+def load_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """The vocabulary that was last saved in `folder`, by this application or another."""
+    return spark.read.parquet(Versions(spark, folder).current())
+
+
 def encode_with_vocabulary(profiles: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Replace `tokens` by the sorted `indices` of the known ones and the count `n_unknown`.
 

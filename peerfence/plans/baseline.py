@@ -1,50 +1,67 @@
 """Cohorts and fences fitted once, for checking numbers that arrive later."""
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from peerfence.operators.fences import apply_fences
 from peerfence.operators.joins import lookup
 from peerfence.plans.detection import GROUP_KEY, Detection
+from peerfence.sources.batched import BatchedTable, by_hash
 from peerfence.staging import save_table
 
 
+def _subject_table(spark: SparkSession, folder: str) -> BatchedTable:
+    schema = "subject string, cohort_id string"
+    return BatchedTable(spark, f"{folder}/cohorts", schema, partitioning=by_hash("subject"))
+
+
 @dataclass(frozen=True)
 class Baseline:
     """The stored outcome of a detection.
 
     Attributes:
-        cohorts: `(subject, cohort_id)`.
+        subjects: `(subject, cohort_id)`, partitioned by subject.
         profiles: `(profile_key, cohort_id)`, to place subjects that the graph did not have.
         fences: `(cohort_id, property, n, q1, q3, iqr, lower, upper)`.
     """
 
-    cohorts: DataFrame
+    subjects: BatchedTable
     profiles: DataFrame
     fences: DataFrame
 
     @classmethod
     def save(cls, detection: Detection, folder: str) -> "Baseline":
         """Write the baseline of a detection to a new folder."""
-        tables = {
-            "cohorts": detection.cohorts.select("subject", "cohort_id"),
-            "profiles": detection.profile_cohorts.select("profile_key", "cohort_id"),
-            "fences": detection.fences,
-        }
-        return cls(**{name: save_table(rows, f"{folder}/{name}") for name, rows in tables.items()})
+        profiles = detection.profile_cohorts.select("profile_key", "cohort_id")
+        saved = cls(
+            _subject_table(profiles.sparkSession, folder),
+            save_table(profiles, f"{folder}/profiles"),
+            save_table(detection.fences, f"{folder}/fences"),
+        )
+        saved.subjects.add(0, detection.cohorts.select("subject", "cohort_id"))
+        return saved
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Baseline":
         """Read a baseline that `save` wrote."""
-        return cls(*(spark.read.parquet(f"{folder}/{table.name}") for table in fields(cls)))
+        subjects = _subject_table(spark, folder)
+        if not subjects.has(0):
+            raise FileNotFoundError(f"no complete baseline in {folder}")
+        return cls(subjects, *(spark.read.parquet(f"{folder}/{n}") for n in ("profiles", "fences")))
+
+    @property
+    def cohorts(self) -> DataFrame:
+        """`(subject, cohort_id)` of all subjects."""
+        return self.subjects.read()
 
     def place(self, facts: DataFrame) -> DataFrame:
         """Add the `cohort_id` of each fact's subject, null for a subject that has none.
 
-        The stored cohorts are first narrowed to these subjects, so a small batch only scans them.
+        Only the partitions of these subjects are read. `facts` is read thrice, so stage it first.
         """
-        wanted = self.cohorts.join(facts.select("subject").distinct(), "subject", "left_semi")
+        stored = self.subjects.read(near=facts)
+        wanted = stored.join(facts.select("subject").distinct(), "subject", "left_semi")
         return lookup(facts, wanted, ["subject"], "left")
 
     def check(self, facts: DataFrame) -> DataFrame:

@@ -1,14 +1,14 @@
 """The whole job, from N-Triples files to a report.
 
-Every run writes a new version inside the output folder:
+A run publishes these subfolders of the output folder, and then `_SUCCESS` beside them:
 
     report/            one text line per outlier
     outliers/          the outliers with their cohorts and fences, as Parquet
     malformed_lines/   the lines that are not N-Triples
     rejected_numbers/  the literals that claim to be numbers but are not
 
-A finished run takes the place of all earlier ones, and an unfinished one is never read. A stopped
-job can therefore simply be started again.
+A finished run takes the place of the one before, and an unfinished one is never marked as complete.
+A stopped job can therefore simply be started again.
 """
 
 import logging
@@ -21,10 +21,10 @@ from peerfence.operators.facts import rejected_numbers
 from peerfence.operators.methods import Method, method_named
 from peerfence.plans.detection import Detection, is_evidence
 from peerfence.settings import DEFAULT_FENCES, EXAMPLE_TERMS, FenceRule, GraphTerms
-from peerfence.sources.ntriples import read_ntriples
+from peerfence.sources.ntriples import malformed_lines, parse_files, statements
+from peerfence.sources.publishing import published, publishing
 from peerfence.sources.reports import write_report
-from peerfence.sources.versions import Versions
-from peerfence.staging import save_table, staging_scope
+from peerfence.staging import staging_scope
 
 _log = logging.getLogger(__name__)
 
@@ -90,20 +90,20 @@ def report_outliers(
 ) -> DataFrame:
     """Check the N-Triples files at `source`, publish a run in `output` and return its outliers.
 
-    `after_step` is told the name of each subfolder once it is written.
+    `after_step` is told the name of each subfolder once its draft is written.
     """
-    with Versions(spark, output).writing() as run, staging_scope(spark):
-        quarantine = f"{run}/malformed_lines"
-        triples = read_ntriples(spark, source, quarantine, is_evidence(terms), partitions)
+    with staging_scope(spark), publishing(spark, output) as draft:
+        parsed = parse_files(spark, source, is_evidence(terms), partitions)
+        draft.write("malformed_lines", malformed_lines(parsed))
         after_step("malformed_lines")
-        rejected_numbers(triples, terms).write.parquet(f"{run}/rejected_numbers")
+        triples = statements(parsed)
+        draft.write("rejected_numbers", rejected_numbers(triples, terms))
         after_step("rejected_numbers")
-        detection = Detection.of(triples, method, rule, terms)
-        outliers = save_table(detection.outliers, f"{run}/outliers")
+        outliers = draft.write("outliers", Detection.of(triples, method, rule, terms).outliers)
         after_step("outliers")
-        write_report(outliers, run)
+        write_report(outliers, draft)
         after_step("report")
-    return outliers
+    return spark.read.schema(outliers.schema).parquet(published(spark, output, "outliers"))
 
 
 def run_job(

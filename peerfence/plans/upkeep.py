@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerfence.functions.names import term_name
 from peerfence.operators.changes import (
     about,
     apply_changes,
@@ -12,17 +13,25 @@ from peerfence.operators.changes import (
     subject_names,
     with_triple,
 )
-from peerfence.operators.facts import FACT_KEY, numeric_facts, stated_facts
+from peerfence.operators.facts import FACT_KEY, numeric_facts
+from peerfence.operators.fences import group_fences, outside_fences
 from peerfence.operators.joins import lookup
 from peerfence.operators.methods import EXACT, Method
 from peerfence.operators.ordering import with_preceding
 from peerfence.operators.profiles import eligible_profiles
 from peerfence.plans.baseline import Baseline
-from peerfence.plans.detection import Detection, Evidence, is_evidence
+from peerfence.plans.detection import GROUP_KEY, Detection, Evidence, is_evidence
 from peerfence.settings import DEFAULT_FENCES, EXAMPLE_TERMS, FenceRule, GraphTerms
-from peerfence.sources.batched import BatchedTable, KeyedTable
+from peerfence.sources.batched import BatchedTable, KeyedTable, by_hash
 from peerfence.sources.tables import SCHEMAS, TRIPLE_COLUMNS, TRIPLE_SCHEMA
-from peerfence.staging import side_by_side, stage, staging_scope
+from peerfence.staging import side_by_side, stage, stage_measured, staging_scope
+
+_OUTLIER_COLUMNS = [*FACT_KEY, "cohort_id", "lower", "upper"]
+
+
+def _update(table: KeyedTable, version: int, groups: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Put `new` in the place of some stored `groups`, or of all, and return the differences."""
+    return table.replace(version, table.read(version, groups), new)
 
 
 class StoredGraph:
@@ -35,16 +44,25 @@ class StoredGraph:
         spark: The session to read with.
         folder: Where the graph lives.
         wanted: Keep only the triples that meet this condition.
+        terms: How subjects are named. The graph is partitioned by a hash of these names.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, wanted: Column | None = None):
-        self._wanted = F.lit(True) if wanted is None else wanted
-        self._release = BatchedTable(spark, f"{folder}/release", TRIPLE_SCHEMA)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        wanted: Column | None = None,
+        terms: GraphTerms = EXAMPLE_TERMS,
+    ):
+        self._wanted, self._terms = F.lit(True) if wanted is None else wanted, terms
+        by_name = by_hash(term_name("subject", terms))
+        self._release = BatchedTable(spark, f"{folder}/release", TRIPLE_SCHEMA, partitioning=by_name)
         self._edits = BatchedTable(
             spark,
             f"{folder}/edits",
             f"{TRIPLE_SCHEMA}, changed_at timestamp, change_id long, op string",
             fold=last_changes,
+            partitioning=by_name,
         )
         self.invalid_changes = BatchedTable(
             spark, f"{folder}/invalid_changes", SCHEMAS["triple_changes"]
@@ -54,9 +72,12 @@ class StoredGraph:
         """Store the release that the changes apply to, unless one is stored already."""
         self._release.add(0, triples.where(self._wanted).select(*TRIPLE_COLUMNS).distinct())
 
-    def release(self) -> DataFrame:
-        """The distinct triples before any change."""
-        return self._release.read()
+    def _read(self, table: BatchedTable, names: DataFrame | None) -> DataFrame:
+        return table.read() if names is None else about(table.read(near=names), names, self._terms)
+
+    def release(self, names: DataFrame | None = None) -> DataFrame:
+        """The distinct triples before any change; with `subject_names`, only theirs."""
+        return self._read(self._release, names)
 
     def merge(self, batch_no: int, changes: DataFrame) -> DataFrame:
         """Apply a batch, set its invalid rows aside, and return the triples that it touches."""
@@ -64,21 +85,18 @@ class StoredGraph:
         valid = changes.where(is_valid_change() & self._wanted)
         return self._edits.add(batch_no, last_changes(valid))
 
-    def last_changes(self) -> DataFrame:
-        """The last change of each triple that was edited."""
-        return self._edits.read()
-
-    def triples(self) -> DataFrame:
-        """The current triples, with the `last_change_id` that added each, null if untouched."""
-        return apply_changes(self.release(), self.last_changes())
+    def triples(self, names: DataFrame | None = None) -> DataFrame:
+        """Like `release` for now, with the `last_change_id` that added each, null if untouched."""
+        return apply_changes(self.release(names), self._read(self._edits, names))
 
 
 class StoredOutliers:
     """An outlier table that always equals a full run on the edited graph.
 
-    Facts and profiles are rebuilt only for edited subjects. Cohorts and fences are refitted as a
-    whole, since one changed type can regroup subjects that nobody edited. Only the outliers that
-    differ are written.
+    Every step is stored, and hands only its differences to the next. A batch rebuilds the facts and
+    profiles of its own subjects. If a profile changed, cohorts are found anew from the distinct
+    profiles, since one type can regroup subjects that nobody edited. Fences are refitted only for
+    the groups that gained or lost a fact.
     """
 
     def __init__(
@@ -91,56 +109,78 @@ class StoredOutliers:
     ):
         self._spark = spark
         self._method, self._rule, self._terms = method, rule, terms
-        self._graph = StoredGraph(spark, f"{folder}/graph", is_evidence(terms))
+        self._graph = StoredGraph(spark, f"{folder}/graph", is_evidence(terms), terms)
+
+        def by_subject(name: str, columns: str, key: list[str]) -> KeyedTable:
+            return KeyedTable(spark, f"{folder}/{name}", columns, key, ["subject"])
+
+        def by_group(name: str, columns: str) -> KeyedTable:
+            return KeyedTable(spark, f"{folder}/{name}", columns, [*FACT_KEY, "cohort_id"], GROUP_KEY)
+
         fact = "subject string, property string, lexical string"
-        self._facts = BatchedTable(spark, f"{folder}/facts", f"{fact}, value double")
-        self._eligible = BatchedTable(
-            spark, f"{folder}/eligible", "subject string, tokens array<string>, n_numbers long"
-        )
-        self._outliers = KeyedTable(
-            spark,
-            f"{folder}/outliers",
-            f"{fact}, cohort_id string, lower double, upper double",
-            FACT_KEY,
-        )
+        self._facts = by_subject("facts", f"{fact}, value double", FACT_KEY)
+        self._profiles = by_subject("profiles", "subject string, tokens array<string>", ["subject"])
+        self._cohorts = by_subject("cohorts", "subject string, cohort_id string", ["subject"])
+        self._groups = by_group("groups", f"{fact}, value double, cohort_id string")
+        self._outliers = by_group("outliers", f"{fact}, cohort_id string, lower double, upper double")
 
     def initialise(self, triples: DataFrame) -> None:
         """Store a release and its outliers, unless that has been done."""
-        side_by_side(
-            self._spark,
-            lambda: self._graph.initialise(triples),
-            lambda: self._facts.add(0, numeric_facts(triples, self._terms)),
-            lambda: self._eligible.add(0, eligible_profiles(triples, self._terms)),
-        )
-        if not self._outliers.has(0):
-            with staging_scope(self._spark):
-                self._refit(0, Evidence(self._facts.read(), self._eligible.read()))
+        if self._outliers.has(0):
+            return
+        with staging_scope(self._spark):
+            detection = Detection.of(triples, self._method, self._rule, self._terms)
+            outliers = detection.outliers.select(*_OUTLIER_COLUMNS)
+            side_by_side(
+                self._spark,
+                lambda: self._graph.initialise(triples),
+                lambda: self._facts.upsert(0, detection.placed_facts.drop("cohort_id")),
+                lambda: self._profiles.upsert(0, detection.evidence.eligible.drop("profile_key")),
+                lambda: self._cohorts.upsert(0, detection.cohorts.select("subject", "cohort_id")),
+                lambda: self._groups.upsert(0, detection.cohort_facts),
+            )
+            self._outliers.upsert(0, outliers)
 
     def merge(self, batch_no: int, changes: DataFrame) -> None:
         """Merge a batch, numbered from 0, and update the outliers. A replay does nothing."""
-        self._graph.merge(batch_no, changes)
-        if not self._outliers.has(batch_no + 1):
-            with staging_scope(self._spark):
-                self._refit(batch_no + 1, self._current_evidence())
-
-    def _current_evidence(self) -> Evidence:
-        """The release's evidence, with that of every edited subject replaced."""
-        edits = self._graph.last_changes()
-        edited = subject_names(edits, self._terms)
-        theirs = stage(apply_changes(about(self._graph.release(), edited, self._terms), edits))
-        facts, eligible = (
-            lookup(stored.read(), edited, ["subject"], "left_anti")
-            for stored in (self._facts, self._eligible)
-        )
-        return Evidence(
-            facts.unionByName(numeric_facts(theirs, self._terms)),
-            eligible.unionByName(eligible_profiles(theirs, self._terms)),
-        )
-
-    def _refit(self, version: int, evidence: Evidence) -> None:
-        stored = self.read()
-        found = Detection(evidence, self._method, self._rule).outliers
-        self._outliers.replace(version, stored, found.select(*stored.columns))
+        edits, version = self._graph.merge(batch_no, changes), batch_no + 1
+        if self._outliers.has(version):
+            return
+        with staging_scope(self._spark):
+            touched = stage(subject_names(edits, self._terms))
+            theirs = stage(self._graph.triples(touched))
+            facts = numeric_facts(theirs, self._terms)
+            restated, moved = side_by_side(
+                self._spark,
+                lambda: _update(self._facts, version, touched, facts),
+                lambda: self._regroup(version, touched, eligible_profiles(theirs, self._terms)),
+            )
+            affected = restated.select("subject").union(moved.select("subject"))
+            self._refit(version, stage(affected.distinct()))
+
+    def _regroup(self, version: int, touched: DataFrame, profiles: DataFrame) -> DataFrame:
+        """Store the `touched` subjects' profiles, and return the subjects whose cohort changes."""
+        changed = _update(self._profiles, version, touched, profiles.drop("n_numbers"))
+        if changed.isEmpty():
+            return changed
+        subjects = self._profiles.read().withColumn("n_numbers", F.lit(0))
+        evidence = Evidence(self._facts.read(), subjects)
+        cohorts = Detection(evidence, self._method).cohorts.select("subject", "cohort_id")
+        return _update(self._cohorts, version, None, cohorts)
+
+    def _refit(self, version: int, subjects: DataFrame) -> None:
+        """Move the facts of `subjects` between groups, and check the groups that this changes."""
+
+        def placed(before: int) -> DataFrame:
+            facts, cohorts = (table.read(before, subjects) for table in (self._facts, self._cohorts))
+            return lookup(facts, cohorts, ["subject"])
+
+        moved = self._groups.replace(version, placed(version), placed(version + 1))
+        changed = stage(moved.select(*GROUP_KEY).distinct())
+        facts, n_facts = stage_measured(self._groups.read(groups=changed))
+        fences = stage(group_fences(facts, GROUP_KEY, self._rule, n_facts))
+        found = outside_fences(facts, fences, GROUP_KEY).select(*_OUTLIER_COLUMNS)
+        _update(self._outliers, version, changed, found)
 
     def read(self) -> DataFrame:
         """The current outliers with their cohort and fences."""
@@ -148,9 +188,8 @@ class StoredOutliers:
 
     def changes_since_release(self) -> DataFrame:
         """The outliers of the release and of now, each 'kept', 'new', 'cleared' or 'deleted'."""
-        first = self._outliers.read(before=1).selectExpr(*FACT_KEY, "true AS was_outlier")
-        stated = stated_facts(self._graph.triples(), self._terms)
-        surviving = lookup(stated, first, FACT_KEY, "left_semi").distinct()
+        first = stage(self._outliers.read(before=1).selectExpr(*FACT_KEY, "true AS was_outlier"))
+        surviving = self._facts.read(groups=first.select("subject").distinct()).drop("value")
         status = """CASE WHEN was_outlier IS NULL THEN 'new' WHEN cohort_id IS NOT NULL THEN 'kept'
                          WHEN is_fact THEN 'cleared' ELSE 'deleted' END AS status"""
         return (
@@ -166,7 +205,7 @@ def outlier_lifetimes(
     """For each add outside the baseline's fences: the first later delete of its triple, if any."""
     edit = ["triple", "changed_at", "change_id", "editor_id"]
     feed = with_triple(changes)
-    checked = baseline.check(numeric_adds(feed, terms, keep=["triple"]))
+    checked = baseline.check(stage(numeric_adds(feed, terms, keep=["triple"])))
     alerts = stage(checked.where("side IS NOT NULL").selectExpr(*edit, "false AS is_delete"))
     deletes = feed.where(is_valid_change() & F.expr("op = 'delete'"))
     deletes = deletes.selectExpr(*edit, "true AS is_delete")

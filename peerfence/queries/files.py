@@ -1,38 +1,22 @@
 """Jobs that read or write N-Triples files and reports."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from peerfence.operators.facts import FACT_KEY
-from peerfence.operators.joins import union_all
 from peerfence.operators.methods import Exact, Hashing, Method, Vocabulary
 from peerfence.plans import audits, cleaning, job
 from peerfence.queries.inputs import dump_files, graph_detection
-from peerfence.sources.ntriples import read_lines, read_ntriples
+from peerfence.sources.ntriples import ingest_ntriples, read_lines
+from peerfence.sources.publishing import publishing
 from peerfence.sources.reports import read_report, report_line, write_report
 from peerfence.sources.tables import read_table, read_triples
-from peerfence.sources.versions import Versions
-from peerfence.staging import save_table, side_by_side, work_folder
-
-# Calls of the entry point as (method, threshold, size limit); the last two must be refused.
-TRIAL_RUNS = {
-    "tight": ("exact", 0.8, 5),
-    "near": ("hashing", 0.3, 20),
-    "wide": ("vocabulary", 0.55, 10),
-    "nothing_large": ("exact", 0.6, 2_000_000_000),
-    "bad_method": ("other", 0.6, 10),
-    "no_threshold": ("exact", None, 10),
-}
+from peerfence.staging import work_folder
 
 
 def ntriples_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load the dump's files into a triple table, setting malformed lines aside."""
-    output = work_folder(spark, "ingest")
     with dump_files(spark, folder) as source:
-        triples = read_ntriples(spark, source, f"{output}/malformed_lines")
-    return save_table(triples, f"{output}/triples")
+        return ingest_ntriples(spark, source, work_folder(spark, "ingest"))
 
 
 def dump_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,35 +48,11 @@ def outlier_job_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return _outlier_job(spark, folder, Vocabulary())
 
 
-def _trial_run(spark: SparkSession, source: str, name: str) -> DataFrame:
-    output, partitions = work_folder(spark, name), spark.sparkContext.defaultParallelism
-    run_name = F.lit(name).alias("run_name")
-    try:
-        options = job.JobOptions(source, output, *TRIAL_RUNS[name], partitions)
-    except job.OptionError:
-        outcome = "'refused' AS status, bigint(NULL) AS n_lines, bigint(NULL) AS n_subjects"
-        return spark.sql(f"SELECT {outcome}").select(run_name, "*")
-    subjects = job.run_job(spark, options).select("subject").distinct()
-    return subjects.unionByName(read_report(spark, output), allowMissingColumns=True).agg(
-        run_name,
-        F.lit("done").alias("status"),
-        F.count("report_line").alias("n_lines"),
-        F.count("subject").alias("n_subjects"),
-    )
-
-
-def outlier_job_entry_point(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the job with each set of options in `TRIAL_RUNS`, and tell how large its report is."""
-    with dump_files(spark, folder) as source:
-        runs = (partial(_trial_run, spark, source, name) for name in TRIAL_RUNS)
-        return union_all(side_by_side(spark, *runs))
-
-
 def write_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Write the graph's outliers as a text report, and read its lines back."""
     output = work_folder(spark, "output")
-    with Versions(spark, output).writing() as run:
-        write_report(graph_detection(spark, folder).outliers, run)
+    with publishing(spark, output) as draft:
+        write_report(graph_detection(spark, folder).outliers, draft)
     return read_report(spark, output)
 
 

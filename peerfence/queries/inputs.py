@@ -1,16 +1,21 @@
 """The starting points that the queries share."""
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peerfence.operators.changes import publication_batches
 from peerfence.operators.methods import EXACT, Method
 from peerfence.plans.baseline import Baseline
 from peerfence.plans.detection import Detection, Evidence, is_evidence
+from peerfence.plans.upkeep import StoredGraph, StoredOutliers
 from peerfence.sources.ntriples import parse_once, statements, write_lines
 from peerfence.sources.tables import read_table, read_triples
-from peerfence.staging import temporary_folder, work_folder
+from peerfence.staging import shared_folder, temporary_folder, work_folder
+
+MODELS_SETTING = "spark.peerfence.modelDir"
 
 
 def graph_evidence(spark: SparkSession, folder: str) -> Evidence:
@@ -28,6 +33,39 @@ def graph_baseline(spark: SparkSession, folder: str) -> Baseline:
     return Baseline.save(graph_detection(spark, folder), work_folder(spark, "baseline"))
 
 
+def feed_batches(spark: SparkSession, folder: str, count: int) -> list[tuple[int, DataFrame]]:
+    """The table `triple_changes` as `count` numbered batches."""
+    return list(enumerate(publication_batches(read_table(spark, folder, "triple_changes"), count)))
+
+
+def merged_graph(
+    spark: SparkSession, folder: str, batches: Iterable[tuple[int, DataFrame]]
+) -> StoredGraph:
+    """The table `triples`, stored, with numbered batches of changes merged into it."""
+    graph = StoredGraph(spark, work_folder(spark, "graph"))
+    graph.initialise(read_triples(spark, folder))
+    for batch_no, batch in batches:
+        graph.merge(batch_no, batch)
+    return graph
+
+
+def refreshed_outliers(
+    spark: SparkSession, folder: str, batches: Iterable[tuple[int, DataFrame]]
+) -> StoredOutliers:
+    """The outliers of the table `triples`, stored and kept current under batches of changes."""
+    outliers = StoredOutliers(spark, work_folder(spark, "outliers"))
+    outliers.initialise(read_triples(spark, folder))
+    for batch_no, batch in batches:
+        outliers.merge(batch_no, batch)
+    return outliers
+
+
+def vocabulary_folder(spark: SparkSession, folder: str) -> str:
+    """Where the vocabulary of a data folder is kept. Unlike scratch tables, it outlives the run."""
+    models = spark.conf.get(MODELS_SETTING, None) or f"{shared_folder(spark)}/peerfence-models"
+    return f"{models}/vocabulary-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def parsed_dump(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of `dump_lines` that can matter to a detection, parsed."""
     return parse_once(read_table(spark, folder, "dump_lines"), is_evidence())

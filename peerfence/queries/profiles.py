@@ -7,9 +7,8 @@ from peerfence.functions.minhash import minhashes
 from peerfence.functions.sets import spelled_out, types_of
 from peerfence.operators import features, profiles
 from peerfence.plans import audits, hierarchy
-from peerfence.queries.inputs import dump_evidence, graph_evidence
+from peerfence.queries.inputs import dump_evidence, graph_evidence, vocabulary_folder
 from peerfence.sources.tables import read_table, read_triples
-from peerfence.staging import save_table, work_folder
 
 
 def _readable(rows: DataFrame) -> DataFrame:
@@ -108,7 +107,8 @@ def hash_slot_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def token_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save a vocabulary that gives each token its own index, and read it back."""
     vocabulary = features.fit_vocabulary(graph_evidence(spark, folder).profiles)
-    return save_table(vocabulary, work_folder(spark, "vocabulary"))
+    features.save_vocabulary(vocabulary, vocabulary_folder(spark, folder))
+    return features.load_vocabulary(spark, vocabulary_folder(spark, folder))
 
 
 def vocabulary_features(spark: SparkSession, folder: str) -> DataFrame:

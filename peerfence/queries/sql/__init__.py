@@ -19,5 +19,9 @@ def defined_queries() -> list[str]:
 
 def definition(name: str) -> str:
     """The complete SQL statement for a query."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8").strip()
-    return re.sub(r"\$\{(\w+)\}", lambda part: definition(f"parts/{part[1]}"), text)
+    return expand((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
+    """SQL with each `${name}` replaced by that part."""
+    return re.sub(r"\$\{(\w+)\}", lambda part: definition(f"parts/{part[1]}"), text.strip())

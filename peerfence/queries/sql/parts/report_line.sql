@@ -1 +1 @@
-'(' || subject || ',' || property || ',' || lexical || ')'
+translate('(' || subject || ',' || property || ',' || lexical || ')', chr(13) || chr(10), '  ')

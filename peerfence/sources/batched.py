@@ -1,17 +1,39 @@
 """Parquet tables that numbered batches keep current, each batch exactly once.
 
-A batch only ever adds a folder, so its cost does not depend on the size of the table, and a batch
-that is replayed after a stop changes nothing. Reading folds together the latest snapshot and the
-batches after it. Older folders are only needed to look back, and are left to a retention policy.
+A batch only ever adds a folder, so a batch that is replayed after a stop changes nothing. Reading
+folds the live folders together. To keep them few, every eight batches are merged into one folder,
+every eight of those again, and so on. Over n batches, a row is thus rewritten log8(n) times, and
+older folders are left alone meanwhile. Merged folders are only needed to look back, and are left to
+a retention policy.
+
+A partitioned table can be read for just the partitions that some other rows fall into.
 """
 
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerfence.sources.versions import Versions
+from peerfence.functions.columns import ColumnOrName
+from peerfence.operators.joins import lookup
+from peerfence.sources.versions import Version, Versions
+from peerfence.staging import hadoop_path
+
+BUCKETS_SETTING = "spark.peerfence.stateBuckets"
+
+# A row's partition, given the number of hash buckets that its table was created with.
+Partitioning = Callable[[int], Column]
+
+
+def by_hash(*key: ColumnOrName) -> Partitioning:
+    """Partitions by a hash of `key`."""
+    return lambda n_buckets: F.pmod(F.xxhash64(*key), F.lit(n_buckets))
+
+
+def by_day(instant: str) -> Partitioning:
+    """A partition for each UTC day of the timestamp `instant`, which must not be null."""
+    return lambda _: F.expr(f"unix_seconds({instant}) div 86400")
 
 
 class BatchedTable:
@@ -22,8 +44,10 @@ class BatchedTable:
         folder: Where the table lives.
         schema: The columns, as DDL.
         fold: Merges rows of several batches, for example by summing counts per key. It must give
-            the same result on rows that it has merged before. By default rows just accumulate.
-        snapshot_every: After this many batches the fold is stored, to keep reading cheap.
+            the same result on rows that it has merged before, and must not merge rows of different
+            partitions. By default rows just accumulate.
+        partitioning: How rows are laid out, if at all.
+        merge_every: This many folders that hold equally many batches are merged into one.
     """
 
     def __init__(
@@ -32,53 +56,105 @@ class BatchedTable:
         folder: str,
         schema: str,
         fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        snapshot_every: int = 32,
+        partitioning: Partitioning | None = None,
+        merge_every: int = 8,
     ):
-        self._spark = spark
-        self._schema = schema
-        self._fold = fold
-        self._snapshot_every = snapshot_every
-        self._batches = Versions(spark, f"{folder}/batches")
-        self._snapshots = Versions(spark, f"{folder}/snapshots")
+        self._spark, self._folder, self._schema = spark, folder, schema
+        self._fold, self._partitioning, self._merge_every = fold, partitioning, merge_every
+        self._batches = Versions(spark, folder)
+
+    def _stored(self, batch_no: int) -> Version | None:
+        found = self._batches.latest(before=batch_no + 1)
+        return found if found and found.number == batch_no else None
 
     def has(self, batch_no: int) -> bool:
         """Whether this batch has been added."""
-        return batch_no in self._batches.finished()
+        return self._stored(batch_no) is not None
 
     def add(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is there already, and return its stored rows."""
-        stored = self._batches.finished()
-        if batch_no in stored:
-            return self._load([stored[batch_no]])
-        if batch_no < max(stored, default=0):
-            raise ValueError(f"batch {batch_no} is out of order")
-        with self._batches.writing(batch_no) as path:
+        last = self._batches.latest()
+        if last and batch_no <= last.number:
+            if not (stored := self._stored(batch_no)):
+                raise ValueError(f"batch {batch_no} is out of order")
+            return self._load([f"{stored.path}/rows"])
+
+        conf = self._spark.conf
+        n_buckets = int(conf.get(BUCKETS_SETTING, conf.get("spark.sql.shuffle.partitions")))
+        # `levels[k]` lists the live folders that have been merged k times.
+        notes = last.notes if last else {"n_buckets": n_buckets, "levels": []}
+        with self._batches.writing(batch_no) as batch:
+            newest = f"{batch.path}/rows"
+            self._save(rows, newest, notes["n_buckets"])
+            levels = [*notes["levels"], []]
+            level = next(k for k, held in enumerate(levels) if len(held) + 1 < self._merge_every)
+            if level:
+                merged = self._fold(self._load([newest, *self._paths(levels[:level])]))
+                newest = f"{batch.path}/merged"
+                self._save(merged, newest, notes["n_buckets"])
+            joined = [*levels[level], newest.removeprefix(self._folder)]
+            batch.notes.update(notes, levels=[[]] * level + [joined] + levels[level + 1 : -1])
+        return self._load([f"{batch.path}/rows"])
+
+    def read(self, before: float = math.inf, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was when batch `before` began.
+
+        With `near`, only the partitions that its rows would fall into are read.
+        """
+        return self._fold(self.unfolded(before, near))
+
+    def unfolded(self, before: float = math.inf, near: DataFrame | None = None) -> DataFrame:
+        """The rows that `read` folds."""
+        batch = self._batches.latest(before)
+        paths = self._paths(batch.notes["levels"]) if batch else []
+        if paths and near is not None and self._partitioning:
+            touched = near.select(self._partitioning(batch.notes["n_buckets"])).distinct().collect()
+            wanted = [f"/part={part}" for (part,) in touched]
+            paths = [f"{path}{part}" for path in paths for part in self._present(path, wanted)]
+        return self._load(paths)
+
+    def _present(self, path: str, parts: Sequence[str]) -> list[str]:
+        file_system, folder = hadoop_path(self._spark, path)
+        return [part for part in parts if file_system.exists(folder.suffix(part))]
+
+    def _paths(self, levels: Sequence[Sequence[str]]) -> list[str]:
+        return [self._folder + path for level in levels for path in level]
+
+    def _save(self, rows: DataFrame, path: str, n_buckets: int) -> None:
+        if not self._partitioning:
             rows.write.parquet(path)
-        if (len(stored) + 1) % self._snapshot_every == 0:
-            with self._snapshots.writing(batch_no) as snapshot:
-                self.read().write.parquet(snapshot)
-        return self._load([path])
-
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table as it is now, or as it was when batch `before` began."""
-        snapshots = {n: path for n, path in self._snapshots.finished().items() if n < before}
-        start = max(snapshots, default=-1)
-        later = [path for n, path in self._batches.finished().items() if start < n < before]
-        return self._fold(self._load([snapshots[start], *later] if snapshots else later))
+            return
+        # Rebalancing gathers each partition's rows, but splits a partition that is too large.
+        placed = rows.withColumn("part", self._partitioning(n_buckets)).hint("rebalance", "part")
+        placed.write.partitionBy("part").parquet(path)
 
     def _load(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
 
 class KeyedTable:
-    """A table with one row per `key`, never null, which batches insert, update and remove."""
+    """A table with one row per `key`, never null, which batches insert, update and remove.
+
+    It is partitioned by a hash of `group`, the part of the key that rows are looked up by.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
-        self._key = list(key)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str],
+        group: Sequence[str] = (),
+    ):
+        self._key, self._group = list(key), list(group)
         self._edits = BatchedTable(
-            spark, folder, f"batch_no long, removed boolean, {schema}", self._latest_edits
+            spark,
+            folder,
+            f"batch_no long, removed boolean, {schema}",
+            self._latest_edits,
+            by_hash(*group) if group else None,
         )
 
     def _latest_edits(self, edits: DataFrame) -> DataFrame:
@@ -90,17 +166,23 @@ class KeyedTable:
         """Whether this batch has been applied."""
         return self._edits.has(batch_no)
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table as it is now, or as it was when batch `before` began."""
-        return self._edits.read(before).drop("batch_no", "removed")
+    def read(self, before: float = math.inf, groups: DataFrame | None = None) -> DataFrame:
+        """The table as it is now or was when batch `before` began; with `groups`, only those."""
+        edits = self._edits.unfolded(before, groups)
+        if groups is not None:
+            edits = lookup(edits, groups, self._group, "left_semi").select(*edits.columns)
+        return self._latest_edits(edits).drop("batch_no", "removed")
 
     def upsert(self, batch_no: int, rows: DataFrame) -> None:
         """Insert `rows`, each in the place of any stored row with its key."""
         edits = rows.selectExpr(f"{batch_no}L AS batch_no", "false AS removed", "*")
         self._edits.add(batch_no, edits)
 
-    def replace(self, batch_no: int, old: DataFrame, new: DataFrame) -> None:
-        """Put the rows `new` in the place of the stored rows `old`, writing only what differs."""
+    def replace(self, batch_no: int, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Put the rows `new` in the place of the stored rows `old`.
+
+        Only the rows that are inserted, updated or removed are written, and they are returned.
+        """
         was, now = (
             rows.select(*self._key, F.struct(*new.columns).alias(name))
             for rows, name in ((old, "was"), (new, "now"))
@@ -111,4 +193,4 @@ class KeyedTable:
             .selectExpr("coalesce(now, was) AS row", "now IS NULL AS removed")
             .selectExpr(f"{batch_no}L AS batch_no", "removed", "row.*")
         )
-        self._edits.add(batch_no, edits)
+        return self._edits.add(batch_no, edits)

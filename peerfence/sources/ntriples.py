@@ -90,6 +90,16 @@ def parse_once(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
     return stage(parsed.withColumn("line_text", F.when(is_malformed, F.col("line_text"))))
 
 
+def parse_files(
+    spark: SparkSession, path: str | list[str], wanted: Column | None, min_partitions: int
+) -> DataFrame:
+    """`parse_once` of the lines of some files; see `read_ntriples` for the arguments."""
+    lines = read_lines(spark, path)
+    if min_partitions > 1 and lines.rdd.getNumPartitions() < min_partitions:
+        lines = lines.repartition(min_partitions)
+    return parse_once(lines, wanted)
+
+
 def require_well_formed(parsed: DataFrame) -> None:
     """Raise `MalformedLineError`, quoting one malformed line, if there is any."""
     for line in malformed_lines(parsed).take(1):
@@ -113,10 +123,7 @@ def read_ntriples(
         min_partitions: Lines are shuffled if the files split into fewer parts than this, as
             compressed ones may.
     """
-    lines = read_lines(spark, path)
-    if min_partitions > 1 and lines.rdd.getNumPartitions() < min_partitions:
-        lines = lines.repartition(min_partitions)
-    parsed = parse_once(lines, wanted)
+    parsed = parse_files(spark, path, wanted, min_partitions)
     if quarantine is None:
         require_well_formed(parsed)
     else:
@@ -124,6 +131,18 @@ def read_ntriples(
     return statements(parsed)
 
 
+def ingest_ntriples(spark: SparkSession, path: str | list[str], folder: str) -> DataFrame:
+    """Parse N-Triples files into a new Parquet table in one pass, and return its triples.
+
+    The table is partitioned by `line_kind`, so the malformed lines lie in a folder of their own.
+    """
+    parsed = parse_lines(read_lines(spark, path)).where("line_kind IN ('statement', 'malformed')")
+    parsed = parsed.withColumn("line_text", F.expr("IF(line_kind = 'malformed', line_text, NULL)"))
+    parsed.write.partitionBy("line_kind").parquet(folder)
+    stored = spark.read.schema(parsed.schema).parquet(folder)
+    return statements(stored.where("line_kind = 'statement'"))
+
+
 def write_ntriples(triples: DataFrame, folder: str) -> None:
     """Write the distinct statements of a triple table to a new folder of N-Triples files."""
     triples.select(format_statement()).distinct().write.text(folder)

@@ -3,20 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerfence.sources.versions import Versions
+from peerfence.sources.publishing import Draft, published
 
 
 def report_line() -> Column:
-    """A fact as `(subject,property,lexical)`. Nothing is escaped, so this is for people to read."""
-    return F.expr("concat('(', subject, ',', property, ',', lexical, ')')")
+    """A fact on one line. Line breaks become spaces and nothing is escaped, so it is for people."""
+    line = F.expr("concat('(', subject, ',', property, ',', lexical, ')')")
+    return F.translate(line, "\r\n", "  ")
 
 
-def write_report(outliers: DataFrame, run_folder: str) -> None:
-    """Write the report of one run, which has an empty file if there are no outliers."""
-    outliers.select(report_line()).write.text(f"{run_folder}/report")
+def write_report(outliers: DataFrame, draft: Draft) -> None:
+    """Add the report to a draft. It has an empty file if there are no outliers."""
+    draft.write("report", outliers.select(report_line().alias("value")), "text")
 
 
 def read_report(spark: SparkSession, output: str) -> DataFrame:
-    """The `report_line`s of the latest finished run in a job's `output` folder."""
-    current = Versions(spark, output).current()
-    return spark.read.text(f"{current}/report", lineSep="\n").toDF("report_line")
+    """The `report_line`s in `<output>/report`, which must be complete."""
+    return spark.read.text(published(spark, output, "report"), lineSep="\n").toDF("report_line")

@@ -1,17 +1,30 @@
 """Output folders that can be written again after a stop, without deleting anything."""
 
+import json
+import math
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 from peerfence.staging import hadoop_path
 
-_ATTEMPT_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
-_MARKER = "_SUCCESS"
+_MARKER = "_FINISHED"
+# Versions lie on shelves of this many numbers, so that finding one never lists them all.
+_SHELF = 32
+
+
+@dataclass(frozen=True)
+class Version:
+    """A version's `number` and `path`, and the small `notes` that are stored in its marker."""
+
+    number: int
+    path: str
+    notes: dict[str, Any] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -25,35 +38,60 @@ class Versions:
     spark: SparkSession
     folder: str
 
-    def finished(self) -> dict[int, str]:
-        """The path of each finished version, by ascending number."""
-        file_system, root = hadoop_path(self.spark, self.folder)
-        if not file_system.exists(root):
-            return {}
-        found = {}
-        for status in file_system.listStatus(root):
-            attempt = status.getPath()
-            name = _ATTEMPT_NAME.fullmatch(attempt.getName())
-            if name and file_system.exists(attempt.suffix(f"/{_MARKER}")):
-                found[int(name[1])] = f"{self.folder}/{name[0]}"
-        return dict(sorted(found.items()))
+    def _descending(self, folder: str, pattern: str) -> list[tuple[int, str]]:
+        file_system, path = hadoop_path(self.spark, folder)
+        listed = file_system.listStatus(path) if file_system.exists(path) else []
+        names = (re.fullmatch(pattern, status.getPath().getName()) for status in listed)
+        return sorted(((int(name[1]), f"{folder}/{name[0]}") for name in names if name), reverse=True)
+
+    def _shelf(self, number: int) -> str:
+        return f"{self.folder}/from-{number - number % _SHELF}"
+
+    def _shelves(self, before: float) -> Iterator[str]:
+        likeliest = None if before == math.inf else self._shelf(before - 1)
+        if likeliest:
+            yield likeliest
+        for first, shelf in self._descending(self.folder, r"from-(\d+)"):
+            if first < before and shelf != likeliest:
+                yield shelf
+
+    def latest(self, before: float = math.inf) -> Version | None:
+        """The finished version with the highest number below `before`, if there is one."""
+        for shelf in self._shelves(before):
+            for number, path in self._descending(shelf, r"v(\d+)-[0-9a-f]+"):
+                if number < before and (notes := self._notes(path)) is not None:
+                    return Version(number, path, notes)
+        return None
+
+    def _notes(self, path: str) -> dict[str, Any] | None:
+        file_system, marker = hadoop_path(self.spark, f"{path}/{_MARKER}")
+        if not file_system.exists(marker):
+            return None
+        stream = file_system.open(marker)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
 
     def current(self) -> str:
         """The path of the latest finished version."""
-        finished = self.finished()
-        if not finished:
+        if not (version := self.latest()):
             raise FileNotFoundError(f"no finished version in {self.folder}")
-        return finished[max(finished)]
+        return version.path
 
     @contextmanager
-    def writing(self, number: int | None = None) -> Iterator[str]:
-        """A new path to write version `number` to, by default the next one.
+    def writing(self, number: int | None = None) -> Iterator[Version]:
+        """A new version with this `number`, by default the next one.
 
-        The version counts as finished once the block ends without an error.
+        The version counts as finished, with its notes, once the block ends without an error.
         """
         if number is None:
-            number = max(self.finished(), default=0) + 1
-        path = f"{self.folder}/v{number:06d}-{uuid.uuid4().hex[:12]}"
-        yield path
-        file_system, marker = hadoop_path(self.spark, f"{path}/{_MARKER}")
-        file_system.createNewFile(marker)
+            number = latest.number + 1 if (latest := self.latest()) else 1
+        version = Version(number, f"{self._shelf(number)}/v{number:06d}-{uuid.uuid4().hex[:12]}")
+        yield version
+        file_system, marker = hadoop_path(self.spark, f"{version.path}/{_MARKER}")
+        stream = file_system.create(marker.suffix(".part"))
+        stream.write(json.dumps(version.notes).encode())
+        stream.close()
+        if not file_system.rename(marker.suffix(".part"), marker):
+            raise OSError(f"cannot mark {version.path} as finished")

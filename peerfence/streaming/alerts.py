@@ -10,7 +10,7 @@ from peerfence.operators.joins import lookup
 from peerfence.operators.sessions import with_session_no
 from peerfence.plans.baseline import Baseline
 from peerfence.settings import EXAMPLE_TERMS, GraphTerms
-from peerfence.sources.batched import BatchedTable, KeyedTable
+from peerfence.sources.batched import BatchedTable, KeyedTable, by_day
 from peerfence.sources.tables import SCHEMAS
 from peerfence.staging import stage
 from peerfence.streaming.runner import StreamingJob, record_unseen
@@ -36,6 +36,7 @@ class ChangeAlerts(StreamingJob):
             f"{folder}/alerts",
             "change_id long, changed_at timestamp, editor_id long, subject string, property string,"
             " lexical string, value double, cohort_id string, lower double, upper double",
+            partitioning=by_day("changed_at"),
         )
         self.invalid_changes = BatchedTable(
             spark, f"{folder}/invalid_changes", SCHEMAS["triple_changes"]
@@ -52,6 +53,10 @@ class ChangeAlerts(StreamingJob):
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         self.raise_alerts(batch, batch_no)
 
+    def on_days_of(self, instants: DataFrame) -> DataFrame:
+        """The alerts of every day that one of the `changed_at` of `instants` falls on."""
+        return self._alerts.read(near=instants)
+
     def result(self) -> DataFrame:
         """Each alert so far: the change, its fact, and the cohort and fences that it breaks."""
         return self._alerts.read()
@@ -78,6 +83,7 @@ class HourlyOutlierRate(StreamingJob):
             spark,
             f"{folder}/adds",
             "change_id long, changed_at timestamp, subject string, property string, value double",
+            partitioning=by_day("changed_at"),
         )
         self._hours = BatchedTable(
             spark,
@@ -126,13 +132,14 @@ class EditorBursts(StreamingJob):
             f"{folder}/bursts",
             "editor_id long, first_at timestamp, last_at timestamp, n_alerts long, n_subjects long",
             ["editor_id", "first_at"],
+            group=["editor_id"],
         )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         fresh = self._alerts.raise_alerts(batch, batch_no).where("editor_id IS NOT NULL")
         earliest = fresh.groupBy("editor_id").agg(F.expr("min(changed_at) AS since"))
         reopened = stage(
-            lookup(self._bursts.read(before=batch_no), earliest, ["editor_id"]).where(
+            lookup(self._bursts.read(batch_no, earliest), earliest, ["editor_id"]).where(
                 F.col("last_at") + F.lit(self._gap) >= F.col("since")
             )
         )
@@ -141,7 +148,9 @@ class EditorBursts(StreamingJob):
             .groupBy("editor_id")
             .agg(F.expr("min(since) AS since"))
         )
-        alerts = lookup(self._alerts.result(), starts, ["editor_id"])
+        spanned = "explode(array_append(sequence(first_at, last_at, INTERVAL 12 HOURS), last_at))"
+        instants = fresh.select("changed_at").union(reopened.selectExpr(spanned))
+        alerts = lookup(self._alerts.on_days_of(instants), starts, ["editor_id"])
         alerts = stage(alerts.where("changed_at >= since"))
         bursts = (
             with_session_no(alerts, "editor_id", "changed_at", self._gap)

@@ -7,7 +7,7 @@ from peerfence.operators.changes import numeric_adds
 from peerfence.operators.joins import lookup
 from peerfence.operators.ordering import with_preceding
 from peerfence.settings import EXAMPLE_TERMS, GraphTerms
-from peerfence.sources.batched import BatchedTable, KeyedTable
+from peerfence.sources.batched import BatchedTable, KeyedTable, by_hash
 from peerfence.staging import stage
 from peerfence.streaming.runner import StreamingJob, record_unseen
 
@@ -28,13 +28,11 @@ class ValueJumps(StreamingJob):
         super().__init__(spark, folder)
         self._factor, self._terms = factor, terms
         edit = "change_id long, changed_at timestamp, subject string, property string"
-        self._starts = BatchedTable(
-            spark, f"{folder}/starts", "subject string, property string, value double"
-        )
-        self._adds = BatchedTable(spark, f"{folder}/adds", f"{edit}, value double")
-        self._jumps = KeyedTable(
-            spark, f"{folder}/jumps", f"{edit}, previous_value double, value double", ["change_id"]
-        )
+        start, by_series = "subject string, property string, value double", by_hash(*_SERIES)
+        add, jump = f"{edit}, value double", f"{edit}, previous_value double, value double"
+        self._starts = BatchedTable(spark, f"{folder}/starts", start, partitioning=by_series)
+        self._adds = BatchedTable(spark, f"{folder}/adds", add, partitioning=by_series)
+        self._jumps = KeyedTable(spark, f"{folder}/jumps", jump, ["change_id", *_SERIES], _SERIES)
 
     def initialise(self, facts: DataFrame) -> None:
         """Store the value before all edits, for each subject and property that has just one."""
@@ -46,14 +44,15 @@ class ValueJumps(StreamingJob):
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         fresh = record_unseen(self._adds, batch_no, stage(numeric_adds(batch, self._terms)))
         touched = fresh.groupBy(*_SERIES).agg(F.expr("min(changed_at) AS since"))
-        stale = lookup(self._jumps.read(before=batch_no), touched, _SERIES)
+        stale = lookup(self._jumps.read(batch_no, touched), touched, _SERIES)
         self._jumps.replace(batch_no, stale.where("changed_at >= since"), self._find(touched))
 
     def _find(self, touched: DataFrame) -> DataFrame:
         """The jumps of each touched series from its time `since` on."""
         # A starting value has no time, and so comes before every edit. All values before `since`
         # have no `open_id`, and collapse into the last of them.
-        values = self._adds.read().unionByName(self._starts.read(), allowMissingColumns=True)
+        adds, starts = self._adds.read(near=touched), self._starts.read(near=touched)
+        values = adds.unionByName(starts, allowMissingColumns=True)
         open_id = F.expr("IF(changed_at >= since, change_id, NULL) AS open_id")
         tails = (
             lookup(values, touched, _SERIES)

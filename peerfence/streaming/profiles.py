@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerfence.functions.sets import spelled_out
-from peerfence.operators.changes import about, apply_changes, subject_names
+from peerfence.operators.changes import subject_names
 from peerfence.operators.joins import union_all
 from peerfence.operators.profiles import states_token, subject_tokens
 from peerfence.plans.upkeep import StoredGraph
@@ -23,7 +23,7 @@ class ProfileUpkeep(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, terms: GraphTerms = EXAMPLE_TERMS):
         super().__init__(spark, folder)
         self._terms = terms
-        self._graph = StoredGraph(spark, f"{folder}/graph", states_token(terms))
+        self._graph = StoredGraph(spark, f"{folder}/graph", states_token(terms), terms)
         self._profiles = KeyedTable(
             spark,
             f"{folder}/profiles",
@@ -37,10 +37,8 @@ class ProfileUpkeep(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         touched = subject_names(self._graph.merge(batch_no, batch), self._terms)
-        release = about(self._graph.release(), touched, self._terms)
-        edits = about(self._graph.last_changes(), touched, self._terms)
-        old = subject_tokens(release, self._terms)
-        new = subject_tokens(apply_changes(release, edits), self._terms)
+        old = subject_tokens(self._graph.release(touched), self._terms)
+        new = subject_tokens(self._graph.triples(touched), self._terms)
         tokens = union_all(
             [
                 touched.selectExpr("subject", "NULL AS old", "NULL AS new"),

@@ -3,6 +3,7 @@
 An edit counts however late it comes, so no watermark could ever release Spark's own state. The
 jobs keep what they must remember in Parquet tables instead, which grow on storage and not in the
 executors. Each table takes a batch number once, so a batch that Spark repeats does no harm.
+The tables are partitioned by day or by a hash of their key, and a batch reads only what it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -71,8 +72,8 @@ class StreamingJob(ABC):
 def record_unseen(ledger: BatchedTable, batch_no: int, rows: DataFrame) -> DataFrame:
     """Add to `ledger` the rows whose `change_id` no earlier batch brought, and return them.
 
-    The ledger is narrowed to the ids at hand first, so that a small batch only scans one column.
+    A repeat is an exact copy, so only the partitions that `rows` fall into are searched for it.
     """
-    ids = ledger.read(before=batch_no).select("change_id")
+    ids = ledger.read(before=batch_no, near=rows).select("change_id")
     repeated = ids.join(rows.select("change_id"), "change_id", "left_semi")
     return ledger.add(batch_no, rows.join(repeated, "change_id", "left_anti"))

@@ -1,5 +1,9 @@
 """Hash slots, vocabularies and MinHash."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 from pyspark.ml.feature import MinHashLSH
 
@@ -7,7 +11,16 @@ from peerfence.functions.minhash import DEFAULT_SEED, minhashes
 from peerfence.operators import features
 from peerfence.operators.methods import Hashing
 from peerfence.operators.similarity import neighbour_pairs
-from tests.helpers import assert_same_rows, profile_table, random_token_sets, rows, subject_table
+from peerfence.queries.inputs import MODELS_SETTING, vocabulary_folder
+from tests.helpers import (
+    assert_same_rows,
+    graph,
+    profile_table,
+    random_token_sets,
+    rows,
+    subject_table,
+    towns,
+)
 
 
 def test_tokens_fall_into_their_murmur3_slots(spark):
@@ -49,3 +62,22 @@ def test_the_vocabulary_is_ordered_by_subjects_and_then_by_code_point(either_spa
     assert tokens() == ["z", "b", "a", tilde, tree]
     assert tokens(vocab_size=3) == ["z", "b", "a"]
     assert tokens(min_df=2) == ["z", "b"]
+
+
+def test_a_vocabulary_outlives_the_application_that_fitted_it(spark, tmp_path):
+    graph(spark, [*towns([1, 2]), *towns([3], "Peak")]).write.parquet(f"{tmp_path}/triples.parquet")
+    settings = {MODELS_SETTING: f"{tmp_path}/models", "spark.sql.shuffle.partitions": "1"}
+    fitting = (
+        "from peerfence.queries.profiles import token_vocabulary;"
+        "from peerfence.session import build_session;"
+        f"spark = build_session('local[1]', {settings});"
+        f"token_vocabulary(spark, {str(tmp_path)!r}); spark.stop()"
+    )
+    subprocess.run([sys.executable, "-c", fitting], cwd=Path(__file__).parents[1], check=True)
+
+    later = spark.newSession()
+    later.conf.set(MODELS_SETTING, settings[MODELS_SETTING])
+    vocabulary = features.load_vocabulary(later, vocabulary_folder(later, str(tmp_path)))
+    encoded = features.encode_with_vocabulary(subject_table(later, {"s": {"Peak", "X"}}), vocabulary)
+    assert rows(encoded) == [("s", [1], 1)]
+    assert not any("triples" in name for name in encoded.inputFiles())

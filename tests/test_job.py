@@ -6,8 +6,8 @@ from peerfence.cli import main
 from peerfence.plans.job import JobOptions, OptionError, run_job
 from peerfence.queries import catalogue
 from peerfence.sources.ntriples import write_ntriples
+from peerfence.sources.publishing import Draft, publishing
 from peerfence.sources.reports import read_report, write_report
-from peerfence.sources.versions import Versions
 from tests.helpers import graph, number, rows, table, towns
 
 REPORT = [("(Town_11,elevation,19)",)]
@@ -33,9 +33,9 @@ def test_the_job_reports_outliers_and_sets_the_rest_aside(spark, dump, tmp_path,
     output = str(tmp_path / "output")
     run_job(spark, JobOptions(dump, output, method, threshold, 10, 2))
     assert rows(read_report(spark, output)) == REPORT
-    run = Versions(spark, output).current()
-    assert rows(spark.read.parquet(f"{run}/malformed_lines"), "line_text") == [("<http://kg.exa",)]
-    assert rows(spark.read.parquet(f"{run}/rejected_numbers"), "object") == [("1,000",)]
+    malformed, rejected = (f"{output}/{name}" for name in ("malformed_lines", "rejected_numbers"))
+    assert rows(spark.read.parquet(malformed), "line_text") == [("<http://kg.exa",)]
+    assert rows(spark.read.parquet(rejected), "object") == [("1,000",)]
 
 
 def test_without_a_large_group_the_report_is_empty(spark, dump, tmp_path):
@@ -47,8 +47,8 @@ def test_a_stopped_job_leaves_the_earlier_report_until_a_restart_finishes(spark,
     options = JobOptions(dump, str(tmp_path), **OPTIONS)
     (tmp_path / "notes.txt").write_text("not the job's")
     earlier = table(spark, "subject string, property string, lexical string", [("old", "old", "0")])
-    with Versions(spark, options.output).writing() as run:
-        write_report(earlier, run)
+    with publishing(spark, options.output) as draft:
+        write_report(earlier, draft)
 
     for last_step in ("malformed_lines", "report"):
 
@@ -65,6 +65,41 @@ def test_a_stopped_job_leaves_the_earlier_report_until_a_restart_finishes(spark,
     assert (tmp_path / "notes.txt").read_text() == "not the job's"
 
 
+def test_a_stop_while_publishing_leaves_one_report_after_a_restart(spark, dump, tmp_path):
+    options = JobOptions(dump, str(tmp_path), **OPTIONS)
+    stale = spark.range(0, 12, 1, 12).selectExpr("'stale' subject", "'stale' property", "id lexical")
+    with publishing(spark, options.output) as draft:
+        write_report(stale, draft)
+        draft.write("outliers", stale)
+    put_in_place = Draft._put_in_place
+
+    def stopping(draft, name, target):
+        put_in_place(draft, name, target)
+        if name == "report":
+            raise Stop
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Draft, "_put_in_place", stopping)
+        run_job(spark, options)
+    assert not list(tmp_path.rglob("_SUCCESS"))
+    with pytest.raises(FileNotFoundError):
+        read_report(spark, options.output)
+
+    run_job(spark, options)
+    texts = [path.read_text() for path in (tmp_path / "report").glob("part-*")]
+    assert "".join(texts) == REPORT[0][0] + "\n"
+    assert not any(b"stale" in path.read_bytes() for path in tmp_path.rglob("*") if path.is_file())
+    assert list(tmp_path.rglob("_*")) == [tmp_path / "_SUCCESS"]
+    assert rows(spark.read.parquet(f"{tmp_path}/outliers"), "subject") == [("Town_11",)]
+
+
+def test_a_number_with_a_line_break_takes_one_line(spark, tmp_path):
+    fact = table(spark, "subject string, property string, lexical string", [("a", "b", "19\r\n")])
+    with publishing(spark, str(tmp_path)) as draft:
+        write_report(fact, draft)
+    assert rows(read_report(spark, str(tmp_path))) == [("(a,b,19  )",)]
+
+
 @pytest.mark.parametrize(
     "change",
     [

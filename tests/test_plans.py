@@ -3,13 +3,20 @@
 import pytest
 from pyspark.sql import functions as F
 
-from peerfence import find_outliers, staging
+from peerfence import Evidence, Hashing, Vocabulary, find_outliers, staging
+from peerfence.operators import set_joins
 from peerfence.operators.facts import numeric_facts
 from peerfence.operators.joins import lookup
+from peerfence.operators.nearest import nearest_profiles
 from peerfence.operators.ordering import top_rows
 from peerfence.operators.profiles import subject_profiles
+from peerfence.plans import audits, detection
+from peerfence.plans.tuning import minhash_recall
+from peerfence.queries.outliers import large_groups
+from peerfence.sources import ntriples
 from peerfence.sources.ntriples import parse_lines
 from peerfence.sources.tables import read_table, read_triples
+from tests.helpers import count_joined_rows, graph, number, profile_table, rows, subject_table, towns
 
 
 def physical_plan(frame):
@@ -20,9 +27,9 @@ def physical_plan(frame):
 def test_detection_needs_no_cross_join_and_no_python(spark, sample_folder, monkeypatch, method):
     plans, save_table = [], staging.save_table
 
-    def recording(rows, path):
-        plans.append(physical_plan(rows))
-        return save_table(rows, path)
+    def recording(frame, path):
+        plans.append(physical_plan(frame))
+        return save_table(frame, path)
 
     monkeypatch.setattr(staging, "save_table", recording)
     plans.append(physical_plan(find_outliers(read_triples(spark, sample_folder), method)))
@@ -61,3 +68,56 @@ def test_a_lookup_splits_a_hot_key_between_aggregations_on_that_key(spark):
     totals = lookup(facts, sizes, ["key"]).groupBy("key").agg(F.sum(F.expr("value / count")))
     assert len(totals.collect()) == 5000
     assert "skew=true" in physical_plan(totals)
+
+
+def tied_family(count):
+    return {f"s{index:04}": {*"abcdefghi", f"H{index}hypernym"} for index in range(count)}
+
+
+def test_nearest_profiles_meet_only_the_leaders_of_a_tied_family(spark, monkeypatch):
+    joined = count_joined_rows(monkeypatch, set_joins)
+    nearest = nearest_profiles(profile_table(spark, tied_family(1000)))
+    assert sum(joined) < 20 * 1000
+    assert rows(nearest.where("profile_id = 's0002'"), "rank_no", "other_id", "jaccard") == [
+        (rank, f"s000{other}", 9 / 11) for rank, other in enumerate([0, 1, 3, 4, 5], start=1)
+    ]
+
+
+def test_minhash_recall_counts_pairs_where_its_only_join_finds_them(spark):
+    methods = {"hashing": Hashing(), "vocabulary": Vocabulary()}
+    recall = minhash_recall(profile_table(spark, tied_family(100)), methods)
+    plan = physical_plan(recall)
+    assert plan.count("Join") == 1 and plan.count("Exchange") == 3
+    assert rows(recall, "band", "n_true") == [(8, 4950)]
+
+
+def test_the_many_types_of_one_subject_are_paired_as_one_kind(spark, monkeypatch):
+    joined = count_joined_rows(monkeypatch, audits)
+    described = {"busy": {"Agent", *(f"T{index}" for index in range(4000))}, "plain": {"Agent"}}
+    candidates = audits.supertype_candidates(subject_table(spark, described))
+    assert rows(candidates) == [("Agent", 2, 1.0, 4000, True)] and joined == [5]
+
+
+def test_large_groups_are_counted_without_fitting_fences(spark, sample_folder, monkeypatch):
+    monkeypatch.delattr(detection, "group_fences")
+    assert "partial_count" in physical_plan(large_groups(spark, sample_folder))
+
+
+def test_a_busy_subject_without_types_is_salted(spark):
+    session = spark.newSession()
+    session.conf.set(staging.TASK_ROWS_SETTING, "100")
+    busy = [number("Register", "entry", value) for value in range(200)]
+    evidence = Evidence.of(graph(session, [*towns([1, 2]), *busy]))
+    placed = evidence.join_by_subject(evidence.facts, evidence.eligible, "left")
+    assert "salt" in physical_plan(placed) and placed.count() == 202
+    assert evidence.eligible.count() == 2
+
+
+def test_an_ingest_writes_the_parsed_lines_once(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(ntriples, "stage")
+    # The last line is cut off on purpose.
+    (tmp_path / "a.nt").write_text("<a:s> <a:p> <a:o> .\n# comment\n<a:s> <a\n")
+    triples = ntriples.ingest_ntriples(spark, f"{tmp_path}/a.nt", f"{tmp_path}/table")
+    assert rows(triples) == [("a:s", "a:p", "a:o", "iri", None, None)]
+    malformed = spark.read.parquet(f"{tmp_path}/table/line_kind=malformed")
+    assert rows(malformed, "line_text") == [("<a:s> <a",)]

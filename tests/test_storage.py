@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from peerfence.sources.batched import BatchedTable, KeyedTable
+from peerfence.sources.batched import BUCKETS_SETTING, BatchedTable, KeyedTable, by_hash
 from peerfence.sources.versions import Versions
 from peerfence.staging import shared_folder, stage, stage_measured, staging_scope
 from tests.helpers import rows, table
@@ -43,8 +43,8 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 def test_an_unfinished_version_is_never_current(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
-    with pytest.raises(InterruptedError), versions.writing() as path:
-        spark.range(1).write.parquet(f"{path}/part")
+    with pytest.raises(InterruptedError), versions.writing() as version:
+        spark.range(1).write.parquet(version.path)
         raise InterruptedError
     with pytest.raises(FileNotFoundError):
         versions.current()
@@ -54,7 +54,7 @@ def test_batches_count_once_also_across_snapshots(spark, tmp_path):
     def add_up(counts):
         return counts.groupBy("key").agg(F.sum("n").alias("n"))
 
-    counts = BatchedTable(spark, str(tmp_path), SCHEMA, add_up, snapshot_every=2)
+    counts = BatchedTable(spark, str(tmp_path), SCHEMA, add_up, merge_every=2)
     assert rows(counts.read()) == []
     for batch_no in (0, 1, 1, 2, 0, 4, 5):
         counts.add(batch_no, table(spark, SCHEMA, [("a", 10**batch_no)]))
@@ -73,3 +73,21 @@ def test_keyed_rows_are_inserted_updated_and_removed(spark, tmp_path):
     assert dict(rows(stored.read())) == {"kept": 1, "changed": None, "added": 2, "apart": 1}
     stored.upsert(2, table(spark, SCHEMA, [("gone", 3)]))
     assert dict(rows(stored.read()))["gone"] == 3
+
+
+def test_after_forty_batches_a_lookup_reads_few_folders_and_only_its_partition(spark, tmp_path):
+    def opened(n_buckets):
+        session = spark.newSession()
+        session.conf.set(BUCKETS_SETTING, n_buckets)
+        return BatchedTable(session, str(tmp_path), SCHEMA, partitioning=by_hash("key"))
+
+    stored = opened(1000)
+    for batch_no in range(41):
+        stored.add(batch_no, table(spark, SCHEMA, [(f"key{batch_no % 5}", batch_no)]))
+    near = table(spark, "key string", [("key0",)])
+    found = opened(7).read(near=near)
+    assert rows(found) == rows(table(spark, SCHEMA, [("key0", n) for n in range(0, 41, 5)]))
+    assert len(files_of(found)) == 6 and len({path.parent.name for path in files_of(found)}) == 1
+    assert stored.read(before=33, near=near).count() == 7
+    merged = [str(path) for path in tmp_path.glob("*/*/merged")]
+    assert spark.read.parquet(*merged, recursiveFileLookup=True).count() == 40

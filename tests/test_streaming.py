@@ -1,14 +1,17 @@
 """The streaming jobs under late deliveries, repeated deliveries and crashes."""
 
+from contextlib import suppress
 from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from peerfence.operators.facts import numeric_facts
+from peerfence.plans import upkeep
 from peerfence.plans.baseline import Baseline
 from peerfence.plans.detection import Detection
 from peerfence.plans.upkeep import StoredGraph, StoredOutliers
+from peerfence.sources.batched import BatchedTable
 from peerfence.sources.tables import SCHEMAS
 from peerfence.streaming.alerts import ChangeAlerts, EditorBursts, HourlyOutlierRate
 from peerfence.streaming.dump_facts import DumpFacts
@@ -130,3 +133,102 @@ def test_a_fact_in_a_later_file_adds_to_its_count(spark, folder, inbox):
     job = DumpFacts(spark, folder)
     assert rows(job.backfill(files, inbox)) == [("a", "height", "2", 2.0, 3)]
     assert rows(job.malformed_lines.read(), "line_text") == [(line[:9],)]
+
+
+def test_stored_outliers_equal_a_full_run_and_refit_only_changed_groups(spark, folder, monkeypatch):
+    refitted, group_fences = [], upkeep.group_fences
+
+    def recording(facts, *arguments):
+        refitted.append(set(rows(facts, "cohort_id", "property")))
+        return group_fences(facts, *arguments)
+
+    monkeypatch.setattr(upkeep, "group_fences", recording)
+    triples = {*towns([*range(1, 24), 90]), *towns([*range(1, 12), 70], "Peak")}
+    triples.add(number("Town_2", "area", 5))
+    stored = StoredOutliers(spark, folder)
+    stored.initialise(graph(spark, list(triples)))
+    value_edit = [number("Town_3", "elevation", 3), number("Town_3", "elevation", -80)]
+    split = [typed(f"Town_{index}", "Port") for index in range(13, 25)]
+    rename = [typed("Town_1", "Town")]
+    for batch_no, toggled in enumerate([value_edit, split, rename]):
+        edits = [
+            change(100 * batch_no + index, batch_no, triple, "delete" if triple in triples else "add")
+            for index, triple in enumerate(toggled)
+        ]
+        stored.merge(batch_no, feed(spark, *edits))
+        triples ^= set(toggled)
+        full_run = Detection.of(graph(spark, list(triples))).outliers
+        assert rows(stored.read()) == rows(full_run, *stored.read().columns)
+    assert refitted == [
+        {("Town_1", "elevation")},
+        {("Town_1", "elevation"), ("Town_13", "elevation")},
+        {(cohort, prop) for cohort in ("Town_1", "Town_10") for prop in ("elevation", "area")},
+    ]
+
+
+def stopping_after_every_write(apply, *arguments):
+    """Call `apply` again and again, stopping it whenever a table has taken its batch."""
+    add = BatchedTable.add
+
+    def add_and_stop(stored, batch_no, added):
+        is_new = not stored.has(batch_no)
+        result = add(stored, batch_no, added)
+        if is_new:
+            raise InterruptedError
+        return result
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(BatchedTable, "add", add_and_stop)
+        while True:
+            with suppress(InterruptedError):
+                return apply(*arguments)
+
+
+@pytest.mark.parametrize(
+    ("kind", "columns", "expected"),
+    [
+        (ChangeAlerts, ["change_id"], [(1,), (2,)]),
+        (HourlyOutlierRate, ["n_adds", "n_alerts"], [(3, 2)]),
+        (EditorBursts, ["n_alerts"], [(2,)]),
+        (ValueJumps, ["change_id"], [(3,)]),
+        (ProfileUpkeep, ["new_tokens"], [("Port Town",)]),
+    ],
+)
+def test_a_job_survives_stops_between_its_writes(spark, baseline, folder, kind, columns, expected):
+    job = kind(spark, folder) if kind in (ValueJumps, ProfileUpkeep) else kind(spark, folder, baseline)
+    job.apply(feed(spark, elevation(1, 0, 900), change(8, 0, typed("a", "Town"))), 0)
+    later = [elevation(1, 0, 900), elevation(2, 5, 800), elevation(3, 9, 5)]
+    stopping_after_every_write(job.apply, feed(spark, *later, change(9, 0, typed("a", "Port"))), 1)
+    assert rows(job.result(), *columns) == expected
+
+
+def test_dump_facts_survive_stops_between_their_writes(spark, folder):
+    line = f'<{RESOURCE}a> <{ONTOLOGY}height> "2"^^<{XSD}double> .'
+    # The second line is cut off on purpose.
+    lines = table(spark, "file_name string, line_text string", [("a", line), ("a", line[:9])])
+    job = DumpFacts(spark, folder)
+    stopping_after_every_write(job.apply, lines, 0)
+    assert rows(job.result(), "n_lines") == [(1,)] and job.malformed_lines.read().count() == 1
+
+
+def test_stored_outliers_survive_stops_between_their_writes(spark, folder):
+    stored = StoredOutliers(spark, folder)
+    stored.initialise(graph(spark, towns(range(1, 12))))
+    batch = feed(spark, change(1, 0, typed("Alt", "Town")), elevation(2, 0, 900, "Alt"))
+    stopping_after_every_write(stored.merge, 0, batch)
+    assert rows(stored.read(), "subject", "cohort_id") == [("Alt", "Alt")]
+
+
+def test_a_batch_reads_only_the_ledger_days_that_it_touches(spark, baseline, folder, monkeypatch):
+    job = ChangeAlerts(spark, folder, baseline)
+    job.apply(feed(spark, *(elevation(day, 24 * 60 * day, 900) for day in range(40))), 0)
+    read, load = [], BatchedTable._load
+
+    def recording(stored, paths):
+        read.extend(path for path in paths if "/v000000-" in path)
+        return load(stored, paths)
+
+    monkeypatch.setattr(BatchedTable, "_load", recording)
+    fresh = job.raise_alerts(feed(spark, elevation(0, 0, 900), elevation(50, 1, 900)), 1)
+    assert rows(fresh, "change_id") == [(50,)]
+    assert len(read) == 2 and all("/part=" in path for path in read)

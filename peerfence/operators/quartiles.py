@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerfence.operators.joins import lookup, spread
+from peerfence.operators.joins import lookup, spread, with_group_totals
 from peerfence.operators.ordering import with_preceding
 from peerfence.staging import stage, stage_measured, task_rows
 
@@ -50,6 +50,18 @@ def group_quartiles(
     return _interpolate(ranked.where(f"n > {size_limit}"), keys)
 
 
+def group_medians(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`(*keys, median)` of column `value`, exactly. A group's distinct values may span tasks."""
+    counts = stage(rows.groupBy(*keys, "value").agg(F.expr("count(*) AS size")))
+    sized = with_group_totals(counts, keys, "sum(size) AS n")
+    below, above = (f"max(value) FILTER (WHERE {_holds(f'(n + {k}) div 2')})" for k in (1, 2))
+    return (
+        with_preceding(sized, "before", "sum", "size", keys, ["value"])
+        .groupBy(*keys)
+        .agg(F.expr(f"{below} + 0.5D * ({above} - {below}) AS median"))
+    )
+
+
 def estimated_quartiles(
     rows: DataFrame, keys: Sequence[str], size_limit: int = 0, rank_error: float = 0.002
 ) -> DataFrame:

@@ -2,40 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerfence.operators.changes import publication_batches
-from peerfence.plans import releases, upkeep
+from peerfence.plans import releases, rollback, upkeep
 from peerfence.plans.baseline import Baseline
 from peerfence.plans.detection import Detection
-from peerfence.queries.inputs import dump_evidence, graph_baseline, graph_detection, graph_evidence
-from peerfence.sources.tables import read_table, read_triples
-from peerfence.staging import side_by_side, work_folder
-
-
-def _batches_with_replay(
-    spark: SparkSession, folder: str, count: int
-) -> list[tuple[int, DataFrame]]:
-    """The feed's numbered batches, with the last one sent again as after a lost acknowledgement."""
-    feed = read_table(spark, folder, "triple_changes")
-    batches = list(enumerate(publication_batches(feed, count)))
-    return batches + batches[-1:]
+from peerfence.queries.inputs import (
+    dump_evidence,
+    feed_batches,
+    graph_baseline,
+    graph_detection,
+    graph_evidence,
+    merged_graph,
+    refreshed_outliers,
+)
+from peerfence.sources.tables import read_table
+from peerfence.staging import save_table, side_by_side, work_folder
 
 
 def merge_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Store the graph, merge the feed into it batch by batch, and read it back."""
-    graph = upkeep.StoredGraph(spark, work_folder(spark, "graph"))
-    graph.initialise(read_triples(spark, folder))
-    for batch_no, batch in _batches_with_replay(spark, folder, 3):
-        graph.merge(batch_no, batch)
-    return graph.triples()
+    return merged_graph(spark, folder, feed_batches(spark, folder, 3)).triples()
 
 
 def refresh_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the stored outliers current under the feed, and tell what became of each."""
-    outliers = upkeep.StoredOutliers(spark, work_folder(spark, "outliers"))
-    outliers.initialise(read_triples(spark, folder))
-    for batch_no, batch in _batches_with_replay(spark, folder, 2):
-        outliers.merge(batch_no, batch)
-    return outliers.changes_since_release()
+    return refreshed_outliers(spark, folder, feed_batches(spark, folder, 2)).changes_since_release()
+
+
+def edit_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a patch that undoes the out-of-line edits that still stand, and read it back."""
+    feed = read_table(spark, folder, "triple_changes")
+    patch = rollback.rollback_patch(feed, graph_baseline(spark, folder))
+    return save_table(patch, work_folder(spark, "patch"))
 
 
 def outlier_lifetimes(spark: SparkSession, folder: str) -> DataFrame:

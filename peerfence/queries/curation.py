@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerfence.plans import curation, linked
+from peerfence.plans import curation, gaps, linked
 from peerfence.plans.detection import Detection
 from peerfence.queries.inputs import graph_detection, parsed_dump
 from peerfence.sources.ntriples import statements
@@ -30,6 +30,11 @@ def repair_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return curation.suggest_repairs(graph_detection(spark, folder).outliers)
 
 
+def missing_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbers that a subject lacks though most of its cohort has them, with the median."""
+    return gaps.missing_values(graph_detection(spark, folder), read_triples(spark, folder))
+
+
 def review_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable, stratified sample of outliers for people to check."""
     return curation.review_sample(graph_detection(spark, folder).outliers)

@@ -17,11 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerfence.functions.columns import computed_once
 from peerfence.llm.columns import rows_where, spare_name, text_or_empty
 from peerfence.llm.words import ALPHANUMERIC, Words, offsets_of, ranges, with_text_results
 from peerfence.operators.joins import lookup, union_all
 from peerfence.staging import stage
 
+_WORD = r"[0-9A-Za-z[^\x00-\x7F]]+"
+_PASSAGE_WINDOWS = 500
 _SPANS = "array<struct<start:long,end:long>>"
 _RESULT = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}"
 
@@ -110,6 +113,19 @@ def _scan(docs: DataFrame, items: DataFrame, window: int, *earlier: str) -> Data
     return with_text_results(docs, _RESULT, analyse, *map(F.col, earlier))
 
 
+def _passages(benchmark: DataFrame, fields: Sequence[str], window: int) -> DataFrame:
+    """Distinct `(item, text)` rows, with long fields cut so that every window lies in one row."""
+    texts = F.explode(F.array(*(F.col(field).cast("string") for field in fields)))
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), texts.alias("text"))
+    items = items.withColumn("words", computed_once(F.regexp_extract_all("text", F.lit(_WORD), 0)))
+    last_start = F.greatest(F.size("words") - window + 1, F.lit(1))
+    passages = F.transform(
+        F.sequence(F.lit(1), last_start, F.lit(_PASSAGE_WINDOWS)),
+        lambda start: F.concat_ws(" ", F.slice("words", start, _PASSAGE_WINDOWS + window - 1)),
+    )
+    return items.select("item", F.explode(passages).alias("text")).distinct()
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -126,7 +142,7 @@ def find_contamination(
 
     An automaton is built and broadcast for about `automaton_bytes` of benchmark text, and takes up
     to 600 times that in every worker. Within this size the job is one scan without a shuffle. A
-    larger benchmark is split by item into parts, with a scan for each and the same result.
+    larger benchmark is split into such parts, with a scan for each and the same result.
 
     A null or empty text has no words, in either table, and long ones are read whole. A repeated
     item id is listed once; a null one is not listed, but its windows hit. Each row is judged alone,
@@ -135,9 +151,7 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
-    texts = F.explode(F.array(*(F.col(field).cast("string") for field in fields)))
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), texts.alias("text"))
-    items = items.where("text IS NOT NULL").distinct()
+    items = _passages(benchmark, fields, window)
     n_bytes = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     n_parts = math.ceil(n_bytes / automaton_bytes)
     if n_parts == 1:

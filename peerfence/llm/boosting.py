@@ -48,7 +48,8 @@ def _bin_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
     if len(values):
         ordered = np.append(np.sort(values), np.inf)
         quantiles = np.unique(ordered[np.arange(1, n_bins) * len(values) // n_bins])
-        edges[: len(quantiles)] = (quantiles + ordered[ordered.searchsorted(quantiles, "right")]) / 2
+        following = ordered[ordered.searchsorted(quantiles, "right")]
+        edges[: len(quantiles)] = (quantiles + following) / 2
     return edges
 
 
@@ -62,7 +63,8 @@ def _best_splits(
     left = np.reshape(histograms, (2, len(bins), n_nodes, n_bins)).cumsum(axis=-1)
     whole = left[..., -1:]
     fit_left, fit_right, fit_whole = (
-        gradient**2 / (hessian + settings.ridge) for gradient, hessian in (left, whole - left, whole)
+        gradient**2 / (hessian + settings.ridge)
+        for gradient, hessian in (left, whole - left, whole)
     )
     gains = (fit_left + fit_right - fit_whole).transpose(1, 0, 2).reshape(n_nodes, -1)
     feature, last_bin = np.divmod(gains.argmax(axis=1), n_bins)

@@ -64,9 +64,8 @@ def gradients(network: Network, rows: np.ndarray, labels: np.ndarray) -> Network
     delta[np.arange(len(rows))[:, None], maps.argmax(axis=1), np.arange(_FILTERS)] += by_maximum
     delta = back("convolution", windows, (delta * (maps > 0)).reshape(-1, _FILTERS))
     symbols = sliding_window_view(rows, _KERNEL, axis=1).ravel().astype(np.intp)
-    found["embedding"] = np.column_stack(
-        [np.bincount(symbols, d, len(network["embedding"])) for d in delta.reshape(-1, _EMBEDDING).T]
-    )
+    n_symbols, columns = len(network["embedding"]), delta.reshape(-1, _EMBEDDING).T
+    found["embedding"] = np.column_stack([np.bincount(symbols, d, n_symbols) for d in columns])
     return found
 
 

@@ -168,7 +168,8 @@ def find_contamination(
     # Copies of a text have equal results, so each set holds at most one array per part.
     merged = [F.flatten(F.collect_set(name)).alias(name) for name in ("item_ids", "spans")]
     known = hits.groupBy(digest).agg(F.struct(*merged).alias(earlier))
-    return _scan(lookup(keyed, known, [digest], "left"), last, window, earlier).drop(digest, earlier)
+    keyed = lookup(keyed, known, [digest], "left")
+    return _scan(keyed, last, window, earlier).drop(digest, earlier)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: Any) -> DataFrame:

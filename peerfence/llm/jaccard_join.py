@@ -49,7 +49,7 @@ _NODES_PER_CELL = 256
 
 
 def _shingles(width: int, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The block's sorted distinct shingles, and each document's set as a run of indices into them."""
+    """The block's sorted distinct shingles, and each document's set as a run of their indices."""
     lengths = np.diff(block.offsets)
     counts = np.maximum(lengths - width + 1, lengths > 0)
     keys = gram_keys(block.words, block.offsets, width)[ranges(block.offsets[1:] - counts, counts)]
@@ -65,7 +65,7 @@ def _document_counts(width: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ordered_sets(width: int, filters: PrefixFilters, block: Block, totals: np.ndarray) -> dict:
-    """Each document's set. Only one that may have a link keeps its shared shingles, rarest first."""
+    """Each document's set. Only one that may link keeps its shared shingles, rarest first."""
     keys, index, offsets = _shingles(width, block)
     keys, frequency, sizes = keys[index], totals[index], np.diff(offsets)
     n_shared = run_sums(frequency > 1, offsets)
@@ -205,13 +205,12 @@ class _Join:
         )
         seats = lookup(self._tiles(members, groups), placed, ["group", "cell"])
         filters = self.filters
-        links = (
-            spread(lookup(seats, self.contents, ["node"]), "tile")
-            .groupBy("tile")
-            .applyInArrow(
-                lambda tile: _tile_links(filters, spanning, tile), "a long, b long, similarity double"
-            )
-        )
+
+        def compare(tile: pa.Table) -> pa.Table:
+            return _tile_links(filters, spanning, tile)
+
+        tiles = spread(lookup(seats, self.contents, ["node"]), "tile").groupBy("tile")
+        links = tiles.applyInArrow(compare, "a long, b long, similarity double")
         if not spanning:
             return links
         return links.select("a", "b").union(members.where("node != class").select("node", "class"))
@@ -315,7 +314,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """
     name = spare_name(docs, "identity")
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", row_hash(docs).alias("hash"))
-    classes = near_duplicate_classes(docs.select(identity.alias("doc_id"), "text"), width, threshold)
+    texts = docs.select(identity.alias("doc_id"), "text")
+    classes = near_duplicate_classes(texts, width, threshold)
     # Only rows with a rival need a decision, so the table is often small enough to be broadcast.
     contested = stage(
         classes.groupBy(F.col("doc_id").alias(name))

@@ -54,7 +54,8 @@ class _Tokens:
         full, deleted = [], []
         for n, total in enumerate(totals, start=1):
             index = self.grams(n)[1]
-            _, pair, own = np.unique(document << 32 | index, return_inverse=True, return_counts=True)
+            pairs = document << 32 | index
+            _, pair, own = np.unique(pairs, return_inverse=True, return_counts=True)
             full.append(total[index])
             deleted.append(full[-1] - own[pair] * self.trains)
         return full, deleted

@@ -5,8 +5,9 @@ differ between two copies of a licence follows the SPDX matching guidelines. A l
 changed word does not match, since that word may change its terms.
 """
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerfence.llm.columns import text_or_empty
@@ -72,6 +73,14 @@ def license_digests(catalogue: DataFrame) -> DataFrame:
     )
 
 
+def starter_table(spark: SparkSession) -> DataFrame:
+    """The starter catalogue as `(license_id, text)`, to which further wordings can be added."""
+    wordings = [{"license_id": name, "text": text} for name, text in starter_catalogue()]
+    schema = "array<struct<license_id:string,text:string>>"
+    parsed = F.from_json(F.lit(json.dumps(wordings)), schema)
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def _passage_digests(docs: DataFrame) -> DataFrame:
     """The `digest` of each entire text, as `passage` 0, and of each of its paragraphs and lines."""
     text = text_or_empty()
@@ -98,8 +107,7 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     (null included) and text are reported once; no rows give no rows. Other columns are ignored.
     """
     if catalogue is None:
-        ids, texts = zip(*starter_catalogue())
-        catalogue = docs.sparkSession.createDataFrame(pa.table({"license_id": ids, "text": texts}))
+        catalogue = starter_table(docs.sparkSession)
     known, n_known = stage_measured(license_digests(catalogue))
     if n_known <= BROADCAST_DIGESTS:
         known = F.broadcast(known)

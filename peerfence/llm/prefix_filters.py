@@ -51,7 +51,7 @@ class PrefixFilters:
         return overlap * self.threshold.denominator >= union * self.threshold.numerator
 
     def candidates(self, sizes: np.ndarray, shared: Sequence[np.ndarray]) -> np.ndarray:
-        """For every two sets, whether their lengths and their prefixes in all orders allow a link."""
+        """For every two sets, whether their lengths and prefixes in all orders allow a link."""
         n_shared = np.array([len(tokens) for tokens in shared])
         passed = self.reached(np.minimum.outer(n_shared, n_shared), sizes[:, None], sizes)
         lengths = self.prefix_lengths(sizes, n_shared)

@@ -6,6 +6,7 @@ The job is one scan, without a shuffle or a Python worker. The kinds of measure
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -174,4 +175,5 @@ def drop_low_quality(
     docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
     """The rows that `apply_quality_rules` keeps, with exactly their own columns."""
-    return rows_where(docs, lambda rows: apply_quality_rules(rows, rules, stop_words), F.col("kept"))
+    judge = partial(apply_quality_rules, rules=rules, stop_words=stop_words)
+    return rows_where(docs, judge, F.col("kept"))

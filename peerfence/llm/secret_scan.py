@@ -35,6 +35,7 @@ KINDS = (*PATTERNS, LEARNED)
 
 _KEY_BYTES = bytes(bytes([byte]).isalnum() or byte in b"+/_.-" for byte in range(256))
 _SHORTEST_CANDIDATE = 8
+_CANDIDATES_AT_ONCE = 256
 # Shorter candidates are mostly passwords and harder to tell, so each side has its own threshold.
 _LONG_CANDIDATE = 20
 # A window starts this many bytes before its part of a candidate, and has this width.
@@ -102,7 +103,11 @@ class SecretModel:
     def findings(self, runs: Words) -> list[tuple[int, int, float]]:
         """The byte range and the probability of each candidate that reaches its threshold."""
         starts, ends = _candidates(runs)
-        chances = self.calibration(_raw_scores(self.network, *_windows(runs, starts, ends)))
+        chances = np.zeros(len(starts))
+        for first in range(0, len(starts), _CANDIDATES_AT_ONCE):
+            some = slice(first, first + _CANDIDATES_AT_ONCE)
+            windows = _windows(runs, starts[some], ends[some])
+            chances[some] = self.calibration(_raw_scores(self.network, *windows))
         short, long = self.thresholds
         reported = chances >= np.where(ends - starts < _LONG_CANDIDATE, short, long)
         return list(zip(*(values[reported].tolist() for values in (starts, ends, chances))))
@@ -155,7 +160,7 @@ def fit_secret_model(
 
 
 def _pattern_matches(texts: pa.Array, runs: Words) -> list[tuple[int, int, int, None]]:
-    """`(start, kind, end, None)` in bytes. A fast engine first picks the texts that match at all."""
+    """`(start, kind, end, None)` in bytes. Arrow first picks the texts that match at all."""
     matches, contents = [], texts.cast(pa.large_binary())
     for kind, (pattern, group, shortest) in enumerate(PATTERNS.values()):
         compiled = re.compile(pattern.encode())

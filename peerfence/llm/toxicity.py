@@ -85,7 +85,7 @@ def _originality(batches: Sequence[_Batch], n_rows: int) -> np.ndarray:
 
 
 def _telling(pairs: np.ndarray, labels: np.ndarray, votes: np.ndarray) -> np.ndarray:
-    """Of distinct `row << 32 | cue` pairs, the cues that mark toxic rows strongly and beyond chance.
+    """Of distinct `row << 32 | cue` pairs, the cues that mark toxic rows beyond chance.
 
     A cue must be rare in clean rows, and its likelihood ratio against the usual share of toxic rows
     must exceed the number of cues tried.

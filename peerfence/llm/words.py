@@ -122,7 +122,7 @@ class Words:
         """Positions in the buffer as offsets in code points from the start of their texts."""
         continuations = np.flatnonzero((self.data & 0xC0) == 0x80)
         origins = self.text_offsets[self.text_at(positions)]
-        skipped = np.searchsorted(continuations, positions) - np.searchsorted(continuations, origins)
+        skipped = continuations.searchsorted(positions) - continuations.searchsorted(origins)
         return positions - origins - skipped
 
     def span_lists(self, starts: np.ndarray, ends: np.ndarray, **details: Any) -> pa.Array:

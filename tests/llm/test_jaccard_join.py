@@ -44,7 +44,8 @@ def tangled_records(seed):
             texts += [drifting, edited(generator, base, generator.randint(0, 4))]
     texts += [f"{prose('passage', 100)} {prose(n, n)}" for n in range(1, 25)]
     numbers = [str(n) for n in range(23)]
-    texts += [" ".join(numbers), " ".join(numbers[:20]), " ".join(numbers[4:]), prose("unnamed", 90)]
+    texts += [" ".join(numbers), " ".join(numbers[:20]), " ".join(numbers[4:])]
+    texts.append(prose("unnamed", 90))
     generator.shuffle(texts)
     return list(enumerate(texts)) + odd_records()
 
@@ -66,7 +67,9 @@ def session_with(spark, task_rows):
     return session
 
 
-@pytest.mark.parametrize(("task_rows", "width", "threshold"), [(250_000, 5, "0.8"), (400, 4, "0.85")])
+@pytest.mark.parametrize(
+    ("task_rows", "width", "threshold"), [(250_000, 5, "0.8"), (400, 4, "0.85")]
+)
 def test_classes_match_all_pairs(spark, task_rows, width, threshold):
     records = tangled_records(task_rows)
     docs = documents(session_with(spark, task_rows), records, "node", "digest", "component_id")
@@ -107,7 +110,7 @@ def test_large_groups_of_near_copies_and_of_one_passage_need_no_tiles(spark, mon
 
 def test_further_orders_remove_candidates_but_no_links():
     generator = np.random.default_rng(0)
-    shared = [np.sort(generator.choice(np.arange(900, dtype=np.uint64), 40, False)) for _ in range(80)]
+    shared = [np.sort(generator.choice(900, 40, False)).astype(np.uint64) for _ in range(80)]
     shared += [tokens[2:] for tokens in shared[:10]]
     sizes = np.array([len(tokens) for tokens in shared])
     one, three = (PrefixFilters(Fraction(4, 5), n).candidates(sizes, shared) for n in (1, 3))

@@ -42,7 +42,8 @@ def chain_text(seed):
     """Words of which each follows from the two before it four times out of five."""
     generator, numbers = random.Random(seed), [0, 1]
     for _ in range(60):
-        numbers.append(sum(numbers[-2:]) % 13 if generator.random() < 0.8 else generator.randrange(13))
+        follows = generator.random() < 0.8
+        numbers.append(sum(numbers[-2:]) % 13 if follows else generator.randrange(13))
     return " ".join(f"w{number}" for number in numbers)
 
 

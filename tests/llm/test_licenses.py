@@ -23,7 +23,7 @@ def test_entire_texts_match_despite_layout_copyright_and_spelling(spark):
     # The copyright holders are made up for the test.
     variants = {
         MIT.upper(): "MIT",
-        "The MIT Licence\r\n\r\nCopyright (c) 2031 Example Org\r\n" + MIT.replace("\n", "\r\n"): "MIT",
+        "The MIT Licence\r\n\r\nCopyright (c) 2031 An Org\r\n" + MIT.replace("\n", "\r\n"): "MIT",
         "© Somebody\n" + MIT.replace('"', "”").replace("sublicense", "sub-licence"): "MIT",
         textwrap.indent(textwrap.fill(MIT, 17), "// "): "MIT",
         "Copyright 1999-2004 A & B.\nAll rights reserved.\n" + BSD: "BSD-3-Clause",
@@ -46,7 +46,8 @@ def test_notices_are_found_as_lines_and_paragraphs_of_long_texts(spark):
 
 def test_an_odd_catalogue_too_large_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(licenses, "BROADCAST_DIGESTS", 0)
-    wordings = [("B", "Use it."), ("A", "use IT"), ("A", "use it"), ("C", ""), ("D", None), (None, "x")]
+    wordings = [("B", "Use it."), ("A", "use IT"), ("A", "use it")]
+    wordings += [("C", ""), ("D", None), (None, "x")]
     catalogue = table(spark, "license_id string, text string", wordings)
     nothing = (None, [])
     assert found_in(spark, ["Use it!", "", "x"], catalogue) == [("A", ["A", "B"]), nothing, nothing]

@@ -14,7 +14,8 @@ from tests.llm.corpora import odd_records, same_bag, words
 
 
 def test_the_excess_over_a_cap_is_shared_again_until_none_is_left():
-    targets = capped_targets(600, {"a": 3, "b": 1, None: 2}, {"a": 100, "b": 900, None: 300, "x": 5})
+    caps = {"a": 100, "b": 900, None: 300, "x": 5}
+    targets = capped_targets(600, {"a": 3, "b": 1, None: 2}, caps)
     assert targets == pytest.approx({"a": 100, None: 300, "b": 200, "x": 0})
     assert capped_targets(50, {"a": 1, "b": 1}, {"a": 0, "b": 20}) == {"a": 0, "b": 20}
 
@@ -32,7 +33,7 @@ def test_no_flow_is_larger_or_cheaper(seed):
         for (pattern, source), amount in zip(arcs, amounts):
             given[pattern] += amount
             got[source] += amount
-        fits = all(given[p] <= 2 * sizes[p] for p in sizes) and all(got[s] <= quotas[s] for s in got)
+        fits = all(given[p] <= 2 * sizes[p] for p in sizes) and got <= Counter(quotas)
         return fits, sum(amounts), -sum(n + max(0, n - sizes[p]) for p, n in given.items())
 
     flow = cheapest_flow(sizes, quotas, max_copies=2, steps=1)
@@ -73,7 +74,7 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, crowded_s
     assert plan.targets["B"] == 2 * plan.source_sizes["B"]
     assert sum(plan.targets.values()) == pytest.approx(1.5 * sum(plan.source_sizes.values()))
     for name, target in plan.targets.items():
-        taken = sum(n * len(words(text)) for (_, text, source), n in copies.items() if source == name)
+        taken = sum(n * len(words(text)) for (_, text, own), n in copies.items() if own == name)
         assert abs(taken - target) <= 20.5
     assert set(copies.values()) == {1, 2}
     assert mixed(crowded_spark, records[::-1])[1] == copies != mixed(spark, records, seed=1)[1]

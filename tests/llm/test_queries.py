@@ -64,7 +64,8 @@ def test_held_out_labels_are_predicted_and_never_learned(
 
     labels.loc[remainders(labels.doc_id, n_folds) == fold, label] ^= 1
     labels.to_parquet(tmp_path / "labels.parquet")
-    sample_table(sample_folder).assign(lang="", source="").to_parquet(tmp_path / "documents.parquet")
+    blanked = sample_table(sample_folder).assign(lang="", source="")
+    blanked.to_parquet(tmp_path / "documents.parquet")
     assert list(result(query, spark, str(tmp_path)).score) == pytest.approx(list(scored.score))
 
 
@@ -86,7 +87,10 @@ def test_the_mix_meets_every_target(spark, sample_folder):
     mix = result(queries.source_mix, spark, sample_folder)
     assert (mix["size"] == mix.text.map(words).map(len)).all() and mix.copies.between(0, 2).all()
     sources = mix.groupby("source").agg(
-        size=("size", "sum"), longest=("size", "max"), taken=("taken", "sum"), target=("target", "max")
+        size=("size", "sum"),
+        longest=("size", "max"),
+        taken=("taken", "sum"),
+        target=("target", "max"),
     )
     assert sources.target.sum() == pytest.approx(1.5 * mix["size"].sum())
     assert ((sources.taken - sources.target).abs() <= sources.longest / 2 + 1).all()

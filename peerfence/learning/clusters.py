@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from peerfence.operators.features import with_hashed_features
 from peerfence.operators.joins import lookup
 from peerfence.plans.detection import Evidence
-from peerfence.staging import stage, stage_measured
+from peerfence.staging import LoopStages, stage, stage_measured
 
 # Hashing bounds the size of the centres for the first guess, which every task holds.
 _GUESS_FEATURES = 2**15
@@ -24,8 +24,10 @@ def cluster_subjects(evidence: Evidence, max_clusters: int = 20) -> DataFrame:
     until no profile moves. The means are then a table, so there may be any number of tokens.
     """
     clusters, n_moved = _first_guess(evidence.profiles, max_clusters), True
+    states = LoopStages()
     while n_moved:
-        clusters, n_moved = stage_measured(_reassign(clusters, max_clusters), "count_if(moved)")
+        reassigned = _reassign(clusters, max_clusters)
+        clusters, n_moved = states.stage_measured(reassigned, "count_if(moved)")
     clustered = lookup(evidence.eligible, clusters.drop("tokens"), ["profile_key"])
     return clustered.select("subject", "cluster_no")
 
@@ -48,7 +50,7 @@ def _reassign(clusters: DataFrame, max_clusters: int) -> DataFrame:
     """One step of Lloyd's algorithm, which also tells whether each profile `moved`."""
     sizes = dict(clusters.groupBy("cluster_no").sum("n_subjects").take(max_clusters)) or {0: 1}
     postings = clusters.withColumn("token", F.explode("tokens")).drop("tokens").hint("merge")
-    shares = (f"sum(IF(cluster_no = {k}, n_subjects, 0)) / {n} AS mean{k}" for k, n in sizes.items())
+    shares = (f"sum(n_subjects * int(cluster_no = {k})) / {sizes[k]} AS mean{k}" for k in sizes)
     means, norms = stage_measured(
         postings.groupBy("token").agg(*map(F.expr, shares)),
         f"array({', '.join(f'coalesce(sum(mean{k} * mean{k}), 0)' for k in sizes)})",

@@ -41,7 +41,8 @@ class Cores:
 
         def verdicts() -> Column:
             marks_allow = cuts[0].shares_mark() != cuts[0].mark_suffices
-            return F.array(*((c.accepts(F.col("jaccard")) & marks_allow).cast("long") for c in cuts))
+            passed = (cut.accepts(F.col("jaccard")) & marks_allow for cut in cuts)
+            return F.array(*passed).cast("array<long>")
 
         selves = self.sets.rows.where("n_frequent < size(items)").selectExpr(
             *self.sets.side(1), *self.sets.side(2), f"{Sets.OWN_JACCARD} AS jaccard"
@@ -55,7 +56,7 @@ class Cores:
         cores = replace(self.sets, rows=self.sets.rows.withColumn("items", _core()))
         errors = F.arrays_zip(
             F.lit([float(cut.threshold) for cut in cuts]).alias("threshold"),
-            F.zip_with("actual", verdicts(), lambda actual, assumed: actual - assumed).alias("weight"),
+            F.zip_with("actual", verdicts(), lambda true, assumed: true - assumed).alias("weight"),
         )
         return (
             cores.with_overlap(pairs)

@@ -48,7 +48,7 @@ def fit_vocabulary(
 
 
 def save_vocabulary(vocabulary: DataFrame, folder: str) -> None:
-    """Keep a fitted vocabulary in `folder`. Earlier ones stay, as running jobs may be using them."""
+    """Keep a fitted vocabulary in `folder`. Earlier ones stay, as running jobs may use them."""
     with Versions(vocabulary.sparkSession, folder).writing() as version:
         vocabulary.write.parquet(version.path)
 

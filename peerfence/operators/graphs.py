@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerfence.operators.joins import lookup
-from peerfence.staging import stage, stage_measured
+from peerfence.staging import LoopStages, stage, stage_measured
 
 
 def _undirected(links: DataFrame) -> DataFrame:
@@ -103,9 +103,10 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     # A node's importance is what it `received` over links plus a `floor` that is the same for all:
     # the equal share of whatever was not passed on over links.
     received, floor = nodes.selectExpr("id", "0D AS received").limit(0), 1.0
+    states = LoopStages()
     for _ in range(iterations):
         passed_on = f"{damping}D * sum(({floor!r}D + coalesce(received, 0)) / degree) AS received"
-        received, total = stage_measured(
+        received, total = states.stage_measured(
             lookup(edges, received, ["id"], "left")
             .groupBy(F.expr("target_id AS id"))
             .agg(F.expr(passed_on)),

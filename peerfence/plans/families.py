@@ -15,7 +15,7 @@ from peerfence.operators.set_joins import Sets
 from peerfence.plans.detection import Detection
 from peerfence.plans.variants import outliers_within
 from peerfence.settings import EXAMPLE_TERMS, GraphTerms
-from peerfence.staging import side_by_side, stage, stage_measured
+from peerfence.staging import LoopStages, side_by_side, stage
 
 
 def score_pairs(
@@ -106,9 +106,9 @@ def _settled(bundles: Bundles, labels: DataFrame) -> DataFrame:
     A single move always adds to the neighbours that agree, but simultaneous ones may swing back and
     forth. After a pass that sets no new high for agreement, only a hashed half therefore moves.
     """
-    labels, highest = stage(labels), 0
+    labels, highest, states = stage(labels), 0, LoopStages()
     for pass_no in count():
-        tally, (n_outvoted, agreement) = stage_measured(
+        tally, (n_outvoted, agreement) = states.stage_measured(
             _tally(bundles, labels), "struct(count_if(best.votes > own_votes), sum(own_votes))"
         )
         if not n_outvoted:

@@ -56,7 +56,9 @@ class StoredGraph:
     ):
         self._wanted, self._terms = F.lit(True) if wanted is None else wanted, terms
         by_name = by_hash(term_name("subject", terms))
-        self._release = BatchedTable(spark, f"{folder}/release", TRIPLE_SCHEMA, partitioning=by_name)
+        self._release = BatchedTable(
+            spark, f"{folder}/release", TRIPLE_SCHEMA, partitioning=by_name
+        )
         self._edits = BatchedTable(
             spark,
             f"{folder}/edits",
@@ -115,14 +117,17 @@ class StoredOutliers:
             return KeyedTable(spark, f"{folder}/{name}", columns, key, ["subject"])
 
         def by_group(name: str, columns: str) -> KeyedTable:
-            return KeyedTable(spark, f"{folder}/{name}", columns, [*FACT_KEY, "cohort_id"], GROUP_KEY)
+            key = [*FACT_KEY, "cohort_id"]
+            return KeyedTable(spark, f"{folder}/{name}", columns, key, GROUP_KEY)
 
         fact = "subject string, property string, lexical string"
         self._facts = by_subject("facts", f"{fact}, value double", FACT_KEY)
         self._profiles = by_subject("profiles", "subject string, tokens array<string>", ["subject"])
         self._cohorts = by_subject("cohorts", "subject string, cohort_id string", ["subject"])
         self._groups = by_group("groups", f"{fact}, value double, cohort_id string")
-        self._outliers = by_group("outliers", f"{fact}, cohort_id string, lower double, upper double")
+        self._outliers = by_group(
+            "outliers", f"{fact}, cohort_id string, lower double, upper double"
+        )
 
     def initialise(self, triples: DataFrame) -> None:
         """Store a release and its outliers, unless that has been done."""
@@ -172,8 +177,8 @@ class StoredOutliers:
         """Move the facts of `subjects` between groups, and check the groups that this changes."""
 
         def placed(before: int) -> DataFrame:
-            facts, cohorts = (table.read(before, subjects) for table in (self._facts, self._cohorts))
-            return lookup(facts, cohorts, ["subject"])
+            facts = self._facts.read(before, subjects)
+            return lookup(facts, self._cohorts.read(before, subjects), ["subject"])
 
         moved = self._groups.replace(version, placed(version), placed(version + 1))
         changed = stage(moved.select(*GROUP_KEY).distinct())

@@ -42,7 +42,8 @@ class Versions:
         file_system, path = hadoop_path(self.spark, folder)
         listed = file_system.listStatus(path) if file_system.exists(path) else []
         names = (re.fullmatch(pattern, status.getPath().getName()) for status in listed)
-        return sorted(((int(name[1]), f"{folder}/{name[0]}") for name in names if name), reverse=True)
+        numbered = ((int(name[1]), f"{folder}/{name[0]}") for name in names if name)
+        return sorted(numbered, reverse=True)
 
     def _shelf(self, number: int) -> str:
         return f"{self.folder}/from-{number - number % _SHELF}"

@@ -58,6 +58,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folders[owner]}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = hadoop_path(spark, own_folder)
+    file_system.delete(path, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new `work_folder` that is removed as soon as the block ends."""
@@ -65,8 +70,7 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, path = hadoop_path(spark, folder)
-        file_system.delete(path, True)
+        _remove(spark, folder)
 
 
 @contextmanager
@@ -86,18 +90,41 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _stage_path(spark: SparkSession) -> str:
+    scope = _scope_folder.get()
+    return f"{scope}/{uuid.uuid4().hex}" if scope else work_folder(spark, "stage")
+
+
+def _save_measured(rows: DataFrame, path: str, aggregate: str) -> tuple[DataFrame, Any]:
+    observation = Observation()
+    saved = save_table(rows.observe(observation, F.expr(f"{aggregate} AS measure")), path)
+    return saved, observation.get["measure"]
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, once, and return them as a scratch table."""
-    scope = _scope_folder.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else work_folder(rows.sparkSession, "stage")
-    return save_table(rows, path)
+    return save_table(rows, _stage_path(rows.sparkSession))
 
 
 def stage_measured(rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFrame, Any]:
     """Stage `rows` and evaluate one SQL aggregate over them during the same pass."""
-    observation = Observation()
-    staged = stage(rows.observe(observation, F.expr(f"{aggregate} AS measure")))
-    return staged, observation.get["measure"]
+    return _save_measured(rows, _stage_path(rows.sparkSession), aggregate)
+
+
+class LoopStages:
+    """The successive states of a loop, each of which is dropped once the next one is staged."""
+
+    def __init__(self) -> None:
+        self._latest: str | None = None
+
+    def stage_measured(self, rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+        """Like the function of this name, but the table from the last call is gone after it."""
+        path = _stage_path(rows.sparkSession)
+        result = _save_measured(rows, path, aggregate)
+        if self._latest:
+            _remove(rows.sparkSession, self._latest)
+        self._latest = path
+        return result
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:

@@ -3,6 +3,8 @@
 import math
 import random
 
+import pytest
+
 from peerfence.operators.quartiles import estimated_quartiles
 from peerfence.plans.audits import predicate_statistics
 from peerfence.plans.tuning import estimate_pair_volume

@@ -78,6 +78,7 @@ def test_a_vocabulary_outlives_the_application_that_fitted_it(spark, tmp_path):
     later = spark.newSession()
     later.conf.set(MODELS_SETTING, settings[MODELS_SETTING])
     vocabulary = features.load_vocabulary(later, vocabulary_folder(later, str(tmp_path)))
-    encoded = features.encode_with_vocabulary(subject_table(later, {"s": {"Peak", "X"}}), vocabulary)
+    described = subject_table(later, {"s": {"Peak", "Unknown"}})
+    encoded = features.encode_with_vocabulary(described, vocabulary)
     assert rows(encoded) == [("s", [1], 1)]
     assert not any("triples" in name for name in encoded.inputFiles())

@@ -67,7 +67,7 @@ def test_a_stopped_job_leaves_the_earlier_report_until_a_restart_finishes(spark,
 
 def test_a_stop_while_publishing_leaves_one_report_after_a_restart(spark, dump, tmp_path):
     options = JobOptions(dump, str(tmp_path), **OPTIONS)
-    stale = spark.range(0, 12, 1, 12).selectExpr("'stale' subject", "'stale' property", "id lexical")
+    stale = spark.range(0, 12, 1, 12).selectExpr("'stale' subject", "'p' property", "id lexical")
     with publishing(spark, options.output) as draft:
         write_report(stale, draft)
         draft.write("outliers", stale)

@@ -35,7 +35,7 @@ def communities(defined):
     labels = {name: max(weight[other] for other in others) for name, others in neighbours.items()}
     for pass_no in count():
         votes = {name: Counter(map(labels.get, others)) for name, others in neighbours.items()}
-        outvoted = [name for name in labels if max(votes[name].values()) > votes[name][labels[name]]]
+        outvoted = [name for name, cast in votes.items() if max(cast.values()) > cast[labels[name]]]
         if not outvoted:
             break
         agreement = sum(votes[name][labels[name]] for name in labels)

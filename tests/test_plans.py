@@ -16,7 +16,15 @@ from peerfence.queries.outliers import large_groups
 from peerfence.sources import ntriples
 from peerfence.sources.ntriples import parse_lines
 from peerfence.sources.tables import read_table, read_triples
-from tests.helpers import count_joined_rows, graph, number, profile_table, rows, subject_table, towns
+from tests.helpers import (
+    count_joined_rows,
+    graph,
+    number,
+    profile_table,
+    rows,
+    subject_table,
+    towns,
+)
 
 
 def physical_plan(frame):

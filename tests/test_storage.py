@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from peerfence.sources.batched import BUCKETS_SETTING, BatchedTable, KeyedTable, by_hash
 from peerfence.sources.versions import Versions
-from peerfence.staging import shared_folder, stage, stage_measured, staging_scope
+from peerfence.staging import LoopStages, shared_folder, stage, stage_measured, staging_scope
 from tests.helpers import rows, table
 
 SCHEMA = "key string, n long"
@@ -34,6 +34,14 @@ def test_a_scope_drops_only_what_was_staged_inside_it(spark):
     assert outside.count() == 3
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    states = LoopStages()
+    first, _ = states.stage_measured(spark.range(3), "sum(id)")
+    earlier = files_of(first)
+    second, total = states.stage_measured(first.selectExpr("2 * id AS id"), "sum(id)")
+    assert (total, second.count()) == (6, 3) and not any(path.exists() for path in earlier)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

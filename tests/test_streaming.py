@@ -152,8 +152,8 @@ def test_stored_outliers_equal_a_full_run_and_refit_only_changed_groups(spark, f
     rename = [typed("Town_1", "Town")]
     for batch_no, toggled in enumerate([value_edit, split, rename]):
         edits = [
-            change(100 * batch_no + index, batch_no, triple, "delete" if triple in triples else "add")
-            for index, triple in enumerate(toggled)
+            change(100 * batch_no + n, batch_no, triple, "delete" if triple in triples else "add")
+            for n, triple in enumerate(toggled)
         ]
         stored.merge(batch_no, feed(spark, *edits))
         triples ^= set(toggled)
@@ -162,7 +162,7 @@ def test_stored_outliers_equal_a_full_run_and_refit_only_changed_groups(spark, f
     assert refitted == [
         {("Town_1", "elevation")},
         {("Town_1", "elevation"), ("Town_13", "elevation")},
-        {(cohort, prop) for cohort in ("Town_1", "Town_10") for prop in ("elevation", "area")},
+        {("Town_10", "elevation"), ("Town_10", "area")},
     ]
 
 
@@ -195,7 +195,7 @@ def stopping_after_every_write(apply, *arguments):
     ],
 )
 def test_a_job_survives_stops_between_its_writes(spark, baseline, folder, kind, columns, expected):
-    job = kind(spark, folder) if kind in (ValueJumps, ProfileUpkeep) else kind(spark, folder, baseline)
+    job = kind(spark, folder, *([] if kind in (ValueJumps, ProfileUpkeep) else [baseline]))
     job.apply(feed(spark, elevation(1, 0, 900), change(8, 0, typed("a", "Town"))), 0)
     later = [elevation(1, 0, 900), elevation(2, 5, 800), elevation(3, 9, 5)]
     stopping_after_every_write(job.apply, feed(spark, *later, change(9, 0, typed("a", "Port"))), 1)

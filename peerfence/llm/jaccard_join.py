@@ -46,6 +46,7 @@ from peerfence.staging import (
 # A node's standing. Two sparse nodes have too many shingles of their own to link with each other.
 _SPARSE, _DENSE, _LINKED_TO_PIVOT = range(3)
 _NODES_PER_CELL = 256
+_NODE = ["node", "n_shingles", "largest_partner"]
 
 
 def _shingles(width: int, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,7 +81,7 @@ def _ordered_sets(width: int, filters: PrefixFilters, block: Block, totals: np.n
         "n_shingles": sizes,
         "digest": binary_runs(digests.ravel(), 2 * np.arange(len(offsets))),
         "may_link": n_prefix > 0,
-        "dense": filters.reached(n_shared, sizes, sizes),
+        "largest_partner": filters.largest_partners(sizes, n_shared),
         "typicality": run_sums(np.log(frequency), offsets) / np.maximum(sizes, 1),
         "prefix": pa.ListArray.from_arrays(offsets_of(n_prefix).astype(np.int32), prefixes),
         "shared": binary_runs(shared, shared_offsets),
@@ -129,7 +130,7 @@ class _Join:
             )
         )
         postings = linkable.join(self.nodes, "node", "left_semi").select(
-            "node", "n_shingles", "dense", "typicality", F.explode("prefix").alias("token")
+            *_NODE, "typicality", F.explode("prefix").alias("token")
         )
         tokens, self.most_nodes_per_token = stage_measured(
             postings.groupBy("token")
@@ -142,21 +143,18 @@ class _Join:
 
     def _members(self, spanning: bool) -> DataFrame:
         """Each node that shares a prefix token, with its `group` and the `class` known so far."""
-        members = self.postings.groupBy("node", "n_shingles", "dense").agg(
-            F.expr("max(best).node AS pivot")
-        )
+        members = self.postings.groupBy(*_NODE).agg(F.expr("max(best).node AS pivot"))
         linked = F.lit(False)
         if spanning:
             pivots = self.contents.toDF("pivot", "pivot_shingles", "pivot_shared")
             members = members.join(self.contents.drop("n_shingles"), "node")
             members = lookup(members, pivots, ["pivot"])
             linked = _linked_to_pivot(self.filters)
-        standing = f"IF(linked, {_LINKED_TO_PIVOT}, IF(dense, {_DENSE}, {_SPARSE}))"
+        unlinked = f"IF(largest_partner < n_shingles, {_SPARSE}, {_DENSE})"
         return stage(
             members.withColumn("linked", linked).selectExpr(
-                "node",
-                "n_shingles",
-                f"3 * pivot + {standing} AS group",
+                *_NODE,
+                f"3 * pivot + IF(linked, {_LINKED_TO_PIVOT}, {unlinked}) AS group",
                 "IF(linked, pivot, node) AS class",
             )
         )
@@ -170,12 +168,16 @@ class _Join:
             groups,
             ["group"],
         )
-        reach = stage(reach.select("token", "group", "n_cells"))
-        others = reach.toDF("token", "other", "other_cells")
-        between = tiled_join(reach, others, "token", self.most_nodes_per_token).drop("token")
+        reach = stage(reach.select("token", "group", "n_cells", "smallest", "largest_partner"))
+        others = reach.toDF("token", "other", "other_cells", "other_smallest", "other_partner")
+        between = (
+            tiled_join(reach, others, "token", self.most_nodes_per_token)
+            .where(f"group < other AND (group % 3 != {_SPARSE} OR other % 3 != {_SPARSE})")
+            .where("smallest <= other_partner AND other_smallest <= largest_partner")
+        )
         within = groups.where(f"n_nodes > 1 AND group % 3 = {_DENSE}")
         return (
-            between.where(f"group < other AND (group % 3 != {_SPARSE} OR other % 3 != {_SPARSE})")
+            between.select("group", "n_cells", "other", "other_cells")
             .distinct()
             .union(within.select("group", "n_cells", "group", "n_cells"))
             .withColumn("cell", F.expr("explode(sequence(0, n_cells - 1))"))
@@ -198,6 +200,8 @@ class _Join:
             members.groupBy("group").agg(
                 F.expr("count(*) AS n_nodes"),
                 F.expr(f"least(count(*), ceil(sum({share_of_cell}))) AS n_cells"),
+                F.expr("min(n_shingles) AS smallest"),
+                F.expr("max(largest_partner) AS largest_partner"),
             )
         )
         placed = lookup(members, groups, ["group"]).selectExpr(
@@ -228,7 +232,7 @@ def _prepared(docs: DataFrame, width: int, threshold: float, n_orders: int) -> I
             sets = corpus.with_totals(
                 [corpus.totals(partial(_document_counts, width))],
                 partial(_ordered_sets, width, filters),
-                "n_shingles long, digest binary, may_link boolean, dense boolean, "
+                "n_shingles long, digest binary, may_link boolean, largest_partner long, "
                 "typicality double, prefix array<long>, shared binary",
                 carry=True,
             )

@@ -45,6 +45,10 @@ class PrefixFilters:
         needed = -(-sizes * self.threshold.numerator // self.threshold.denominator)
         return np.clip(n_shared - needed + 1, 0, n_shared)
 
+    def largest_partners(self, sizes: np.ndarray, n_shared: np.ndarray) -> np.ndarray:
+        """The greatest size of a set that each could link with, were all shared tokens in it."""
+        return n_shared * self.threshold.denominator // self.threshold.numerator + n_shared - sizes
+
     def reached(self, overlap: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
         """Whether sets of these sizes with this overlap are linked."""
         union = size + other_size - overlap

@@ -102,7 +102,9 @@ def test_large_groups_of_near_copies_and_of_one_passage_need_no_tiles(spark, mon
     monkeypatch.setattr(jaccard_join._Join, "_tiles", counted)
     near, passage = prose("near", 100), prose("passage", 100)
     records = [(n, f"{near} {n}") for n in range(2000)]
-    records += [(n, passage + "".join(f" {n}-{k}" for k in range(15))) for n in range(2000, 4000)]
+    records += [(n, passage + "".join(f" {n}-{k}" for k in range(15))) for n in range(2000, 3000)]
+    start = " ".join(words(near)[:86])
+    records += [(n, start + "".join(f" {n}-{k}" for k in range(15))) for n in range(3000, 4000)]
     found = near_duplicate_classes(documents(spark, records)).select("doc_id", "component_id")
     same_bag(found.collect(), [(n, n * (n >= 2000)) for n in range(4000)])
     assert n_tiles == [0]

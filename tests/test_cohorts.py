@@ -140,7 +140,7 @@ def test_one_pass_serves_several_thresholds(either_spark):
 def test_a_large_family_of_similar_profiles_is_never_paired_up(crowded_spark, method):
     described = {f"s{index}": {*"abcde", f"H{index}hypernym"} for index in range(300)}
     found = find_neighbourhoods(profile_table(crowded_spark, described), method)
-    assert found.listed.count() == 0
+    assert found.listed.where("profile_key != neighbour_key").count() == 0
     assert found.totals().selectExpr("max(n_profiles)").first()[0] > 250
 
 

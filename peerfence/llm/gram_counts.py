@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,13 +28,14 @@ from peerfence.llm.words import (
     pieces,
     scramble,
 )
-from peerfence.operators.joins import spread, union_all
+from peerfence.operators.joins import union_all
 from peerfence.staging import stage_measured, staging_scope, task_rows
 
 _START = np.uint64(0x9E3779B97F4A7C15)
 _OVERFLOW = 255
 # In units of the session's rows per task: by default blocks of 4 MB and buckets of a million keys.
 _BLOCK_BYTES, _BUCKET_KEYS = 16, 4
+_BLOCKS_PER_TASK, _MOST_TASKS = 4, 2**18
 _SCRATCH_SETTINGS = {
     # Once a step is staged, nothing needs its shuffle files, not even to replace a lost executor.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -147,6 +148,16 @@ def _answer(requests: pa.Table) -> pa.Table:
     )
 
 
+def _shuffle_width(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _deal(rows: DataFrame, number: str, n_tasks: float) -> GroupedData:
+    """Group by a dense `number`, dealt out in rotation; hashing would load tasks unevenly."""
+    width = max(min(math.ceil(n_tasks), _MOST_TASKS), _shuffle_width(rows.sparkSession))
+    return rows.repartitionById(width, number).groupBy(number)
+
+
 @dataclass(frozen=True)
 class Totals:
     """The staged answers to all blocks, and how many distinct keys have a total above 0."""
@@ -157,9 +168,10 @@ class Totals:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Staged blocks, with their number of words plus documents and the columns that they carry."""
+    """Staged blocks, numbered below `n_blocks`, with `n_tokens` words plus documents in all."""
 
     blocks: DataFrame
+    n_blocks: int
     n_tokens: int
     carried: StructType
 
@@ -175,9 +187,15 @@ class Corpus:
         packed = docs.select(*carried, text_or_empty().alias("text")).mapInArrow(
             pack, "n_tokens long, carried binary, indices binary, vocabulary binary"
         )
-        numbered = packed.withColumn("block", F.monotonically_increasing_id())
-        blocks, n_tokens = stage_measured(numbered, "coalesce(sum(n_tokens), 0)")
-        return Corpus(blocks, n_tokens, docs.select(*carried).schema.toNullable())
+        numbered = packed.withColumn("id", F.monotonically_increasing_id())
+        task, position = "shiftright(id, 33)", f"(id & {2**33 - 1})"
+        blocks, measures = stage_measured(
+            numbered, f"array(sum(n_tokens), max({task}) + 1, max({position}) + 1)"
+        )
+        n_tokens, n_tasks, per_task = (measure or 0 for measure in measures)
+        blocks = blocks.withColumn("block", F.expr(f"int({task} * {per_task} + {position})"))
+        schema = docs.select(*carried).schema.toNullable()
+        return Corpus(blocks, n_tasks * per_task, n_tokens, schema)
 
     def map(self, use: Callable[[Block], dict], columns: str) -> DataFrame:
         """The `columns` (DDL) that `use` makes of each block."""
@@ -192,10 +210,8 @@ class Corpus:
     def totals(self, count: Callable[[Block], tuple[np.ndarray, np.ndarray]]) -> Totals:
         """Add up over all blocks what `count` gives: sorted distinct keys, and a count for each."""
         spark = self.blocks.sparkSession
-        n_buckets = max(
-            int(spark.conf.get("spark.sql.shuffle.partitions")),
-            math.ceil(self.n_tokens / (_BUCKET_KEYS * task_rows(spark))),
-        )
+        needed = math.ceil(self.n_tokens / (_BUCKET_KEYS * task_rows(spark)))
+        n_buckets = max(needed, _shuffle_width(spark))
 
         def ask(block: Block) -> dict:
             keys, counts = count(block)
@@ -203,16 +219,16 @@ class Corpus:
             firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
             offsets = np.append(firsts, len(keys))
             return {
-                "block": np.full(len(firsts), block.number),
-                "bucket": buckets[firsts],
+                "block": np.full(len(firsts), block.number, np.int32),
+                "bucket": buckets[firsts].astype(np.int32),
                 "n_keys": np.diff(offsets),
                 **_pack_counts(counts, offsets),
                 "keys": binary_runs(keys, offsets),
             }
 
-        message = "block long, bucket long, n_keys long, counts binary, overflow binary"
+        message = "block int, bucket int, n_keys long, counts binary, overflow binary"
         requests = self.map(ask, f"{message}, keys binary")
-        answers = requests.groupBy("bucket").applyInArrow(_answer, message)
+        answers = _deal(requests, "bucket", n_buckets).applyInArrow(_answer, message)
         return Totals(*stage_measured(answers, "coalesce(sum(n_keys), 0)"))
 
     def with_totals(
@@ -235,7 +251,6 @@ class Corpus:
         answers = union_all(
             total.answers.withColumn("kind", F.lit(kind)) for kind, total in enumerate(totals)
         )
-        by_block = spread(self.blocks, "block").groupBy("block")
-        return by_block.cogroup(spread(answers, "block").groupBy("block")).applyInArrow(
-            apply, schema
-        )
+        n_tasks = self.n_blocks / _BLOCKS_PER_TASK
+        blocks, answers = (_deal(rows, "block", n_tasks) for rows in (self.blocks, answers))
+        return blocks.cogroup(answers).applyInArrow(apply, schema)

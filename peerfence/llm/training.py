@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerfence.operators.ordering import top_rows
+from peerfence.operators.joins import union_all
 from peerfence.staging import stage, stage_measured, staging_scope
 
 _DRAWS = 2**62
@@ -52,7 +52,8 @@ def labelled_sample(
         # Thinning first spares every task from sending its own first rows to the final choice.
         shares = F.array(*(F.lit((2 * half + 100) / max(total, 1)) for total in totals))
         thinned = agreed.where(F.col("draw") / _DRAWS < shares[F.col("label")])
-        chosen = F.broadcast(top_rows(thinned, ["label"], ["draw"], half))
+        firsts = (thinned.where(f"label = {k}").orderBy("draw").limit(half) for k in (0, 1))
+        chosen = F.broadcast(union_all(firsts))
         rows = stage(
             docs.select("doc_id", value.alias("value"))
             .join(chosen, "doc_id")

@@ -6,11 +6,13 @@ every eight of those again, and so on. Over n batches, a row is thus rewritten l
 older folders are left alone meanwhile. Merged folders are only needed to look back, and are left to
 a retention policy.
 
-A partitioned table can be read for just the partitions that some other rows fall into.
+A folder with more rows than one task should hold is partitioned, the finer the larger it is. A
+lookup then reads just the partitions that its own rows fall into.
 """
 
 import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +20,11 @@ from pyspark.sql import functions as F
 from peerfence.functions.columns import ColumnOrName
 from peerfence.operators.joins import lookup
 from peerfence.sources.versions import Version, Versions
-from peerfence.staging import hadoop_path
+from peerfence.staging import hadoop_path, save_measured, task_rows
 
-BUCKETS_SETTING = "spark.peerfence.stateBuckets"
+_MOST_BUCKETS = 2**14
 
-# A row's partition, given the number of hash buckets that its table was created with.
+# A row's partition, given the number of hash buckets in its folder.
 Partitioning = Callable[[int], Column]
 
 
@@ -36,6 +38,18 @@ def by_day(instant: str) -> Partitioning:
     return lambda _: F.expr(f"unix_seconds({instant}) div 86400")
 
 
+class _Folder(NamedTuple):
+    """A path below a table, a bound on its rows, and its buckets: 1 if it is not partitioned."""
+
+    path: str
+    n_rows: int
+    n_buckets: int
+
+
+def _folders(levels: Sequence[Sequence[Sequence]]) -> list[_Folder]:
+    return [_Folder(*folder) for level in levels for folder in level]
+
+
 class BatchedTable:
     """A table that is the fold of all batches added so far.
 
@@ -43,9 +57,9 @@ class BatchedTable:
         spark: The session to read with.
         folder: Where the table lives.
         schema: The columns, as DDL.
-        fold: Merges rows of several batches, for example by summing counts per key. It must give
-            the same result on rows that it has merged before, and must not merge rows of different
-            partitions. By default rows just accumulate.
+        fold: Merges rows of several batches, for example by summing counts per key. Its result
+            must not change if some of the batches were merged before, and it must not merge rows of
+            different partitions. By default rows just accumulate.
         partitioning: How rows are laid out, if at all.
         merge_every: This many folders that hold equally many batches are merged into one.
     """
@@ -79,54 +93,59 @@ class BatchedTable:
                 raise ValueError(f"batch {batch_no} is out of order")
             return self._load([f"{stored.path}/rows"])
 
-        conf = self._spark.conf
-        n_buckets = int(conf.get(BUCKETS_SETTING, conf.get("spark.sql.shuffle.partitions")))
         # `levels[k]` lists the live folders that have been merged k times.
-        notes = last.notes if last else {"n_buckets": n_buckets, "levels": []}
+        levels = [*(last.notes["levels"] if last else []), []]
+        level = next(k for k, held in enumerate(levels) if len(held) + 1 < self._merge_every)
         with self._batches.writing(batch_no) as batch:
-            newest = f"{batch.path}/rows"
-            self._save(rows, newest, notes["n_buckets"])
-            levels = [*notes["levels"], []]
-            level = next(k for k, held in enumerate(levels) if len(held) + 1 < self._merge_every)
-            if level:
-                merged = self._fold(self._load([newest, *self._paths(levels[:level])]))
-                newest = f"{batch.path}/merged"
-                self._save(merged, newest, notes["n_buckets"])
-            joined = [*levels[level], newest.removeprefix(self._folder)]
-            batch.notes.update(notes, levels=[[]] * level + [joined] + levels[level + 1 : -1])
+            _, n_rows = save_measured(rows, f"{batch.path}/rows", "count(*)")
+            own = batch.path.removeprefix(self._folder)
+            merged = [_Folder(f"{own}/rows", n_rows, 1), *_folders(levels[:level])]
+            joined = [*levels[level], self._arranged(merged, f"{own}/merged")]
+            batch.notes["levels"] = [[]] * level + [joined] + levels[level + 1 : -1]
         return self._load([f"{batch.path}/rows"])
 
+    def _arranged(self, folders: Sequence[_Folder], path: str) -> _Folder:
+        """One folder with the rows of all `folders`. Unless one serves, it is written to `path`."""
+        n_rows = sum(folder.n_rows for folder in folders)
+        n_tasks = math.ceil(n_rows / task_rows(self._spark)) if self._partitioning else 1
+        n_buckets = min(2 ** (max(n_tasks, 1) - 1).bit_length(), _MOST_BUCKETS)
+        if n_buckets == 1 and len(folders) == 1:
+            return folders[0]
+        rows = self._fold(self._load([self._folder + folder.path for folder in folders]))
+        if n_buckets == 1:
+            rows.write.parquet(self._folder + path)
+        else:
+            # Rebalancing gathers each partition's rows, but splits a partition that is too large.
+            rows = rows.withColumn("part", self._partitioning(n_buckets)).hint("rebalance", "part")
+            rows.write.partitionBy("part").parquet(self._folder + path)
+        return _Folder(path, n_rows, n_buckets)
+
     def read(self, before: float = math.inf, near: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or as it was when batch `before` began.
 
-        With `near`, only the partitions that its rows would fall into are read.
+        With `near`, the partitions that none of its rows would fall into are skipped.
         """
         return self._fold(self.unfolded(before, near))
 
     def unfolded(self, before: float = math.inf, near: DataFrame | None = None) -> DataFrame:
         """The rows that `read` folds."""
         batch = self._batches.latest(before)
-        paths = self._paths(batch.notes["levels"]) if batch else []
-        if paths and near is not None and self._partitioning:
-            touched = near.select(self._partitioning(batch.notes["n_buckets"])).distinct().collect()
-            wanted = [f"/part={part}" for (part,) in touched]
-            paths = [f"{path}{part}" for path in paths for part in self._present(path, wanted)]
-        return self._load(paths)
-
-    def _present(self, path: str, parts: Sequence[str]) -> list[str]:
-        file_system, folder = hadoop_path(self._spark, path)
-        return [part for part in parts if file_system.exists(folder.suffix(part))]
-
-    def _paths(self, levels: Sequence[Sequence[str]]) -> list[str]:
-        return [self._folder + path for level in levels for path in level]
-
-    def _save(self, rows: DataFrame, path: str, n_buckets: int) -> None:
-        if not self._partitioning:
-            rows.write.parquet(path)
-            return
-        # Rebalancing gathers each partition's rows, but splits a partition that is too large.
-        placed = rows.withColumn("part", self._partitioning(n_buckets)).hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(path)
+        folders = _folders(batch.notes["levels"]) if batch else []
+        bucket_counts = {folder.n_buckets for folder in folders} - {1}
+        if near is None or not bucket_counts:
+            return self._load([self._folder + folder.path for folder in folders])
+        parts = (F.collect_set(self._partitioning(n_buckets)) for n_buckets in bucket_counts)
+        touched = dict(zip(bucket_counts, near.agg(*parts).first()))
+        return self._load([path for folder in folders for path in self._paths(folder, touched)])
+
+    def _paths(self, folder: _Folder, touched: dict[int, list[int]]) -> list[str]:
+        """Those partitions of a folder that exist and are `touched` for its number of buckets."""
+        path = self._folder + folder.path
+        if folder.n_buckets == 1:
+            return [path]
+        file_system, located = hadoop_path(self._spark, path)
+        parts = (f"/part={part}" for part in touched[folder.n_buckets])
+        return [path + part for part in parts if file_system.exists(located.suffix(part))]
 
     def _load(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
@@ -158,9 +177,10 @@ class KeyedTable:
         )
 
     def _latest_edits(self, edits: DataFrame) -> DataFrame:
+        """Removals are kept, since a folder that is not merged yet may still hold their rows."""
         edit = F.struct(*edits.drop(*self._key).columns)
         latest = edits.groupBy(*self._key).agg(F.max_by(edit, "batch_no").alias("edit"))
-        return latest.select(*self._key, "edit.*").select(*edits.columns).where("NOT removed")
+        return latest.select(*self._key, "edit.*").select(*edits.columns)
 
     def has(self, batch_no: int) -> bool:
         """Whether this batch has been applied."""
@@ -171,7 +191,7 @@ class KeyedTable:
         edits = self._edits.unfolded(before, groups)
         if groups is not None:
             edits = lookup(edits, groups, self._group, "left_semi").select(*edits.columns)
-        return self._latest_edits(edits).drop("batch_no", "removed")
+        return self._latest_edits(edits).where("NOT removed").drop("batch_no", "removed")
 
     def upsert(self, batch_no: int, rows: DataFrame) -> None:
         """Insert `rows`, each in the place of any stored row with its key."""

@@ -95,7 +95,8 @@ def _stage_path(spark: SparkSession) -> str:
     return f"{scope}/{uuid.uuid4().hex}" if scope else work_folder(spark, "stage")
 
 
-def _save_measured(rows: DataFrame, path: str, aggregate: str) -> tuple[DataFrame, Any]:
+def save_measured(rows: DataFrame, path: str, aggregate: str) -> tuple[DataFrame, Any]:
+    """Like `save_table`, and evaluate one SQL aggregate over the rows during the same pass."""
     observation = Observation()
     saved = save_table(rows.observe(observation, F.expr(f"{aggregate} AS measure")), path)
     return saved, observation.get["measure"]
@@ -108,7 +109,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
 def stage_measured(rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFrame, Any]:
     """Stage `rows` and evaluate one SQL aggregate over them during the same pass."""
-    return _save_measured(rows, _stage_path(rows.sparkSession), aggregate)
+    return save_measured(rows, _stage_path(rows.sparkSession), aggregate)
 
 
 class LoopStages:
@@ -120,7 +121,7 @@ class LoopStages:
     def stage_measured(self, rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
         """Like the function of this name, but the table from the last call is gone after it."""
         path = _stage_path(rows.sparkSession)
-        result = _save_measured(rows, path, aggregate)
+        result = save_measured(rows, path, aggregate)
         if self._latest:
             _remove(rows.sparkSession, self._latest)
         self._latest = path

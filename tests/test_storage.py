@@ -7,9 +7,16 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from peerfence.sources.batched import BUCKETS_SETTING, BatchedTable, KeyedTable, by_hash
+from peerfence.sources.batched import BatchedTable, KeyedTable, by_hash
 from peerfence.sources.versions import Versions
-from peerfence.staging import LoopStages, shared_folder, stage, stage_measured, staging_scope
+from peerfence.staging import (
+    TASK_ROWS_SETTING,
+    LoopStages,
+    shared_folder,
+    stage,
+    stage_measured,
+    staging_scope,
+)
 from tests.helpers import rows, table
 
 SCHEMA = "key string, n long"
@@ -84,18 +91,27 @@ def test_keyed_rows_are_inserted_updated_and_removed(spark, tmp_path):
 
 
 def test_after_forty_batches_a_lookup_reads_few_folders_and_only_its_partition(spark, tmp_path):
-    def opened(n_buckets):
-        session = spark.newSession()
-        session.conf.set(BUCKETS_SETTING, n_buckets)
-        return BatchedTable(session, str(tmp_path), SCHEMA, partitioning=by_hash("key"))
-
-    stored = opened(1000)
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "1")
+    stored = BatchedTable(session, str(tmp_path), SCHEMA, partitioning=by_hash("key"))
     for batch_no in range(41):
-        stored.add(batch_no, table(spark, SCHEMA, [(f"key{batch_no % 5}", batch_no)]))
+        stored.add(batch_no, table(session, SCHEMA, [(f"key{batch_no % 5}", batch_no)]))
     near = table(spark, "key string", [("key0",)])
-    found = opened(7).read(near=near)
-    assert rows(found) == rows(table(spark, SCHEMA, [("key0", n) for n in range(0, 41, 5)]))
-    assert len(files_of(found)) == 6 and len({path.parent.name for path in files_of(found)}) == 1
-    assert stored.read(before=33, near=near).count() == 7
+    found = BatchedTable(spark, str(tmp_path), SCHEMA, partitioning=by_hash("key")).read(near=near)
+    assert sorted(rows(found.where("key = 'key0'"))) == [("key0", n) for n in range(0, 41, 5)]
+    assert len(files_of(found)) == 6 and len({path.parent.name for path in files_of(found)}) == 2
+    assert len(files_of(stored.read())) > 15
+    assert stored.read(before=33, near=near).where("key = 'key0'").count() == 7
     merged = [str(path) for path in tmp_path.glob("*/*/merged")]
     assert spark.read.parquet(*merged, recursiveFileLookup=True).count() == 40
+
+
+def test_a_removal_outlasts_a_merge_without_the_row_that_it_removes(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    early, late = (table(spark, SCHEMA, [(key, 1)]) for key in ("early", "late"))
+    for batch_no in range(16):
+        if batch_no == 8:
+            stored.replace(batch_no, early, late)
+        else:
+            stored.upsert(batch_no, early if batch_no < 8 else late)
+    assert rows(stored.read()) == [("late", 1)]

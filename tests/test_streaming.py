@@ -13,6 +13,7 @@ from peerfence.plans.detection import Detection
 from peerfence.plans.upkeep import StoredGraph, StoredOutliers
 from peerfence.sources.batched import BatchedTable
 from peerfence.sources.tables import SCHEMAS
+from peerfence.staging import TASK_ROWS_SETTING
 from peerfence.streaming.alerts import ChangeAlerts, EditorBursts, HourlyOutlierRate
 from peerfence.streaming.dump_facts import DumpFacts
 from peerfence.streaming.jumps import ValueJumps
@@ -35,9 +36,17 @@ def feed(spark, *changes):
 
 
 @pytest.fixture(scope="module")
-def baseline(spark, tmp_path_factory):
+def partitioning_spark(spark):
+    """A session in which a stored folder of two rows is large enough to be partitioned."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "1")
+    return session
+
+
+@pytest.fixture(scope="module")
+def baseline(spark, crowded_spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("baseline"))
-    Baseline.save(Detection.of(graph(spark, towns(range(1, 12)))), folder)
+    Baseline.save(Detection.of(graph(crowded_spark, towns(range(1, 12)))), folder)
     return Baseline.load(spark, folder)
 
 
@@ -62,8 +71,8 @@ def test_a_late_older_add_does_not_bring_a_triple_back(spark, folder):
     assert rows(stored.invalid_changes.read(), "change_id") == [(2,)]
 
 
-def test_stored_outliers_follow_edits_to_their_peers(spark, folder):
-    stored = StoredOutliers(spark, folder)
+def test_stored_outliers_follow_edits_to_their_peers(spark, crowded_spark, folder):
+    stored = StoredOutliers(crowded_spark, folder)
     stored.initialise(graph(spark, towns([*range(1, 12), 25, -900])))
     removal = change(9, 0, number("Town_13", "elevation", -900), "delete")
     batch = feed(spark, removal, *(elevation(n, 0, v) for n, v in enumerate([20, 21, 22, 23, 900])))
@@ -99,16 +108,16 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, baseline, fol
     assert rows(counts) == [(0, 2, 2, 1, 0.5), (1, 1, 0, 0, None)]
 
 
-def test_a_late_alert_joins_two_bursts(spark, baseline, folder, inbox):
-    job = EditorBursts(spark, folder, baseline)
+def test_a_late_alert_joins_two_bursts(spark, partitioning_spark, baseline, folder, inbox):
+    job = EditorBursts(partitioning_spark, folder, baseline)
     apart = feed(spark, elevation(1, -500, 900), elevation(2, 0, 900), elevation(3, 120, 900))
     assert rows(job.backfill([apart], inbox), "n_alerts") == [(1,), (1,), (1,)]
     between = feed(spark, elevation(4, 60, 900, "Town_2"))
     assert rows(job.backfill([between], inbox), "n_alerts", "n_subjects") == [(1, 1), (3, 2)]
 
 
-def test_a_late_add_corrects_the_jump_after_it(spark, folder, inbox):
-    job = ValueJumps(spark, folder)
+def test_a_late_add_corrects_the_jump_after_it(spark, partitioning_spark, folder, inbox):
+    job = ValueJumps(partitioning_spark, folder)
     job.initialise(numeric_facts(graph(spark, towns([10]))))
     jumps = job.backfill([feed(spark, elevation(1, 20, 100), elevation(2, 30, -100))], inbox)
     assert rows(jumps, "change_id", "previous_value") == [(1, 10.0), (2, 100.0)]
@@ -116,9 +125,9 @@ def test_a_late_add_corrects_the_jump_after_it(spark, folder, inbox):
     assert rows(jumps, "change_id", "previous_value") == [(2, 90.0)]
 
 
-def test_a_token_stays_while_any_triple_gives_it(spark, folder, inbox):
+def test_a_token_stays_while_any_triple_gives_it(spark, partitioning_spark, folder, inbox):
     own, twin = typed("a", "Town"), typed("elsewhere/a", "Town")
-    job = ProfileUpkeep(spark, folder)
+    job = ProfileUpkeep(partitioning_spark, folder)
     job.initialise(graph(spark, [own, twin]))
     profiles = job.backfill([feed(spark, change(1, 0, own, "delete"))], inbox)
     assert rows(profiles) == [("a", "Town", "Town", False)]
@@ -219,8 +228,10 @@ def test_stored_outliers_survive_stops_between_their_writes(spark, folder):
     assert rows(stored.read(), "subject", "cohort_id") == [("Alt", "Alt")]
 
 
-def test_a_batch_reads_only_the_ledger_days_that_it_touches(spark, baseline, folder, monkeypatch):
-    job = ChangeAlerts(spark, folder, baseline)
+def test_a_batch_reads_only_the_ledger_days_that_it_touches(
+    spark, partitioning_spark, baseline, folder, monkeypatch
+):
+    job = ChangeAlerts(partitioning_spark, folder, baseline)
     job.apply(feed(spark, *(elevation(day, 24 * 60 * day, 900) for day in range(40))), 0)
     read, load = [], BatchedTable._load
 

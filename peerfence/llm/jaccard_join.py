@@ -43,6 +43,8 @@ from peerfence.staging import (
     work_folder,
 )
 
+BROADCAST_BYTES = 32 * 2**20
+
 # A node's standing. Two sparse nodes have too many shingles of their own to link with each other.
 _SPARSE, _DENSE, _LINKED_TO_PIVOT = range(3)
 _NODES_PER_CELL = 256
@@ -314,22 +316,26 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """One row of each class of `near_duplicate_classes`, with all its columns.
 
     The row with the least id stays. Null ids come last, a hash of the row decides between equal
-    ids, and rows that are equal in every column stay once.
+    ids, and rows that are equal in every column stay once. The decisions are broadcast up to
+    `BROADCAST_BYTES`, and joined by a shuffle beyond.
     """
     name = spare_name(docs, "identity")
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", row_hash(docs).alias("hash"))
     texts = docs.select(identity.alias("doc_id"), "text")
     classes = near_duplicate_classes(texts, width, threshold)
-    # Only rows with a rival need a decision, so the table is often small enough to be broadcast.
-    contested = stage(
+    # Only rows with a rival need a decision. While those are few, no text has to be shuffled.
+    contested, (n_bytes, n_repeated) = stage_measured(
         classes.groupBy(F.col("doc_id").alias(name))
         .agg(F.count("*").alias("n_rows"), F.min("component_id").alias("winner"))
         .where(f"n_rows > 1 OR winner != {name}")
+        .selectExpr(name, f"winner = {name} AS wins"),
+        f"struct(coalesce(sum(64 + octet_length(string({name}))), 0), count_if(wins))",
     )
+    if n_bytes <= BROADCAST_BYTES:
+        contested = F.broadcast(contested)
     identified = docs.withColumn(name, identity)
     kept = lookup(identified, contested, [name], "left_anti")
-    repeated_winners = contested.where(f"winner = {name}")
-    if not repeated_winners.isEmpty():
-        repeats = lookup(identified, repeated_winners, [name], "left_semi")
+    if n_repeated:
+        repeats = lookup(identified, contested.where("wins"), [name], "left_semi")
         kept = kept.union(repeats.dropDuplicates([name]))
     return kept.drop(name)

@@ -120,11 +120,15 @@ def test_further_orders_remove_candidates_but_no_links():
     assert (three <= one).all() and three.sum() < one.sum() / 3
 
 
-def test_one_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("broadcast_bytes", [jaccard_join.BROADCAST_BYTES, -1])
+def test_one_row_of_each_class_stays(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(jaccard_join, "BROADCAST_BYTES", broadcast_bytes)
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     first, second, third = (prose(seed, 100) for seed in range(3))
     stay = [(2, first + " more"), (4, second), (4, third), (8, None), (9, None), (None, "alone")]
     go = [(3, first), (None, first), (4, second), (5, second), (5, second), (8, None)]
-    docs = documents(spark, stay + go, "identity", "winner", "n_rows")
+    docs = documents(spark, stay + go, "identity", "wins", "n_rows")
     same_bag(drop_near_duplicates(docs).collect(), [(*row, "own", "own", "own") for row in stay])
 
 

@@ -8,8 +8,9 @@ One writer at a time.
 
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from itertools import chain, count
+from itertools import chain, count, repeat
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from peerfence.staging import hadoop_path, work_folder
 
 _COMPLETE, _INCOMPLETE = "_SUCCESS", "_INCOMPLETE"
 _EXTENSIONS = {"text": "txt", "parquet": "parquet"}
+_RENAMES_AT_ONCE = 16
 
 
 class Draft:
@@ -52,8 +54,9 @@ class Draft:
         overwrite = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         overwrite[0] = hadoop.Options.Rename.OVERWRITE
         files = hadoop.FileContext.getFileContext(file_system.getUri(), settings)
-        for part, place in zip(parts, places):
-            files.rename(part, folder.suffix(f"/{place}"), overwrite)
+        targets = (folder.suffix(f"/{place}") for place in places)
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(files.rename, parts, targets, repeat(overwrite)))
         if spare := list(taken)[len(parts) :]:
             rows.limit(0).write.save(f"{self._folder}/empty-{name}", file_format)
             [empty] = self._parts(f"{self._folder}/empty-{name}")

@@ -6,18 +6,16 @@ and reads each document once. Matches are mapped back to offsets in the original
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
 from typing import Any
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerfence.functions.columns import computed_once
+from peerfence.llm.automaton import Automaton
 from peerfence.llm.columns import rows_where, spare_name, text_or_empty
 from peerfence.llm.words import ALPHANUMERIC, Words, offsets_of, ranges, with_text_results
 from peerfence.operators.joins import lookup, union_all
@@ -28,55 +26,21 @@ _PASSAGE_WINDOWS = 500
 _SPANS = "array<struct<start:long,end:long>>"
 _RESULT = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}"
 
+# The index of a text, the indices of the words hit in it, and the items that hit them.
+_Match = tuple[int, np.ndarray, set[str]]
 
-def _normalised(words: Words) -> tuple[str, np.ndarray]:
-    """All words between single spaces, one character per byte, and the position of each space."""
-    spaced = np.where(words.in_word, words.data, ord(" "))
-    kept = words.in_word.copy()
-    kept[words.ends] = True
-    return " " + spaced[kept].tobytes().decode("latin-1"), offsets_of(words.ends - words.starts + 1)
-
-
-@dataclass(frozen=True)
-class _Matcher:
-    """An automaton whose values number the windows, with each window's length and items."""
-
-    automaton: ahocorasick.Automaton
-    window_words: np.ndarray
-    window_items: list[set[str]]
-
-    @staticmethod
-    def of(items: pa.Table, window: int) -> "_Matcher":
-        words = Words.split(items["text"].combine_chunks(), ALPHANUMERIC, lower=True)
-        text, spaces = _normalised(words)
-        owners = defaultdict(set)
-        for item, first, count in zip(items["item"].to_pylist(), words.word_offsets, words.counts):
-            length = min(window, count)
-            for start in range(first, first + count - length + 1) if count else ():
-                owners[text[spaces[start] : spaces[start + length] + 1]].add(item)
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, pattern in enumerate(owners):
-            automaton.add_word(pattern, number)
-        automaton.make_automaton()
-        lengths = np.array([pattern.count(" ") - 1 for pattern in owners], np.int64)
-        return _Matcher(automaton, lengths, [ids - {None} for ids in owners.values()])
-
-    def matches(self, words: Words) -> Iterator[tuple[int, np.ndarray, set[str]]]:
-        """For each text with a match: its index, the indices of the words hit, and the items."""
-        if not self.window_items:
-            return
-        text, spaces = _normalised(words)
-        bounds = spaces[words.word_offsets].tolist()
-        for index, (start, end) in enumerate(zip(bounds, bounds[1:])):
-            if found := list(self.automaton.iter(text[start : end + 1])):
-                ends, windows = np.array(found).T
-                lengths = self.window_words[windows]
-                hit = ranges(np.searchsorted(spaces, start + ends) - lengths, lengths)
-                yield index, hit, set().union(*(self.window_items[w] for w in np.unique(windows)))
-
-
-def _earlier_matches(words: Words, earlier: pa.Array) -> Iterator[tuple[int, np.ndarray, set[str]]]:
-    """The results of other automata for the same texts, in the form of `_Matcher.matches`."""
+
+def _automaton(texts: pa.Array, window: int) -> Automaton:
+    """Every `window` consecutive words of a text, or all of a shorter one, labelled by its row."""
+    words = Words.split(texts, ALPHANUMERIC, lower=True)
+    lengths = np.minimum(words.counts, window)
+    n_windows = (words.counts - lengths + 1) * (lengths > 0)
+    rows = np.repeat(np.arange(len(texts)), n_windows)
+    return Automaton.of(words, ranges(words.word_offsets[:-1], n_windows), lengths[rows], rows)
+
+
+def _earlier_matches(words: Words, earlier: pa.Array) -> Iterator[_Match]:
+    """What other automata found in the same texts."""
     word_starts = words.code_points(words.starts)
     for index, found in enumerate(earlier.to_pylist()):
         if found and found["spans"]:
@@ -86,7 +50,7 @@ def _earlier_matches(words: Words, earlier: pa.Array) -> Iterator[tuple[int, np.
             yield index, ranges(first + starts, ends - starts), set(found["item_ids"])
 
 
-def _summary(words: Words, matches: Iterable[tuple[int, np.ndarray, set[str]]]) -> dict:
+def _summary(words: Words, matches: Iterable[_Match]) -> dict:
     is_hit = np.zeros(len(words.starts), bool)
     item_ids = [set() for _ in words.counts]
     for index, hit, items in matches:
@@ -102,13 +66,18 @@ def _summary(words: Words, matches: Iterable[tuple[int, np.ndarray, set[str]]])
 
 def _scan(docs: DataFrame, items: DataFrame, window: int, *earlier: str) -> DataFrame:
     """Scan with one automaton over `items`, and merge in the results in the `earlier` columns."""
+    passages = items.toArrow()
+    automaton = _automaton(passages["text"].combine_chunks(), window)
     # Broadcasts pickle classes by name, which executors may not know, so only the fields travel.
-    fields = docs.sparkSession.sparkContext.broadcast(vars(_Matcher.of(items.toArrow(), window)))
+    fields = docs.sparkSession.sparkContext.broadcast(vars(automaton))
+    item_ids = docs.sparkSession.sparkContext.broadcast(passages["item"].to_pylist())
 
     def analyse(texts: pa.Array, *known: pa.Array) -> dict:
         words = Words.split(texts, ALPHANUMERIC, lower=True)
         matches = [match for found in known for match in _earlier_matches(words, found)]
-        return _summary(words, [*matches, *_Matcher(**fields.value).matches(words)])
+        for index, hit, rows in Automaton(**fields.value).matches(words):
+            matches.append((index, hit, {item_ids.value[row] for row in rows} - {None}))
+        return _summary(words, matches)
 
     return with_text_results(docs, _RESULT, analyse, *map(F.col, earlier))
 
@@ -131,7 +100,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 10,
     fields: Sequence[str] = ("text",),
-    automaton_bytes: int = 500_000,
+    automaton_bytes: int = 8_000_000,
 ) -> DataFrame:
     """Add `n_words`, `n_hit`, `item_ids` and `spans`: where a text repeats benchmark items.
 
@@ -140,9 +109,9 @@ def find_contamination(
     `n_hit` counts the words inside any occurrence. `spans` are the runs of such words as `(start,
     end)` in code points of the original text, end exclusive. `item_ids` are sorted as strings.
 
-    An automaton is built and broadcast for about `automaton_bytes` of benchmark text, and takes up
-    to 600 times that in every worker. Within this size the job is one scan without a shuffle. A
-    larger benchmark is split into such parts, with a scan for each and the same result.
+    An automaton is built and broadcast for about `automaton_bytes` of benchmark text. For prose it
+    takes some 25 times that in every worker. Within this size the job is one scan without a
+    shuffle. A larger benchmark is split into such parts, with a scan for each and the same result.
 
     A null or empty text has no words, in either table, and long ones are read whole. A repeated
     item id is listed once; a null one is not listed, but its windows hit. Each row is judged alone,

@@ -3,7 +3,12 @@
 Documents are tokenised once, into staged *blocks*. A block sends the sorted 64-bit hashes of its
 distinct n-grams, with its own counts, to *buckets* that each own a range of hashes. A bucket adds
 up and answers in the order it was asked, so answers need no keys and take about a byte each. Even
-the most frequent n-gram costs its bucket only one entry per block.
+the most frequent n-gram costs its bucket only one entry per sender.
+
+Blocks and buckets both grow in number with the corpus, so their messages would get ever smaller.
+Beyond `MOST_PARTNERS`, teams of blocks therefore send to *relays*, which add up, ask the buckets
+and pass the answers back. Each party then deals with about the square root of the others: at 100 TB
+a message still holds some hundred n-grams, and a task gets some five thousand messages.
 """
 
 import math
@@ -29,8 +34,20 @@ from peerfence.llm.words import (
     scramble,
 )
 from peerfence.operators.joins import union_all
-from peerfence.staging import stage_measured, staging_scope, task_rows
+from peerfence.staging import (
+    save_table,
+    stage,
+    stage_measured,
+    staging_scope,
+    task_rows,
+    temporary_folder,
+)
+
+# With this many buckets, a block's messages are down to some ten keys each.
+MOST_PARTNERS = 2**16
 
+_ANSWER = "sender int, bucket int, n_keys long, counts binary, overflow binary"
+_REQUEST = f"{_ANSWER}, keys binary"
 _START = np.uint64(0x9E3779B97F4A7C15)
 _OVERFLOW = 255
 # In units of the session's rows per task: by default blocks of 4 MB and buckets of a million keys.
@@ -137,17 +154,46 @@ def _unpack_counts(rows: pa.Table) -> np.ndarray:
     return counts
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    _, key_index = np.unique(joined(requests["keys"], np.uint64), return_inverse=True)
-    totals = np.bincount(key_index, _unpack_counts(requests)).astype(np.int64)
-    n_counted = np.zeros(len(requests), np.int64)
-    n_counted[0] = np.count_nonzero(totals)
-    answers = _pack_counts(totals[key_index], offsets_of(requests["n_keys"].to_numpy()))
+def _requests(sender: int, keys: np.ndarray, counts: np.ndarray, buckets: range) -> dict:
+    """Sorted distinct `keys` with their `counts`, as a message to each bucket that owns some."""
+    owners = (keys >> np.uint64(32)).astype(np.int64) * len(buckets) >> 32
+    firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+    offsets = np.append(firsts, len(keys))
+    return {
+        "sender": np.full(len(firsts), sender, np.int32),
+        "bucket": (buckets.start + owners[firsts]).astype(np.int32),
+        "n_keys": np.diff(offsets),
+        **_pack_counts(counts, offsets),
+        "keys": binary_runs(keys, offsets),
+    }
+
+
+def _added_up(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct keys, their sums, and the index among them of every key asked for."""
+    keys, asked = np.unique(joined(requests["keys"], np.uint64), return_inverse=True)
+    return keys, np.bincount(asked, _unpack_counts(requests)).astype(np.int64), asked
+
+
+def _replies(requests: pa.Table, totals: np.ndarray, n_distinct: int = 0) -> pa.Table:
+    """An answer to each request. The first reports the bucket's `n_distinct` in `n_keys`."""
+    n_keys = np.zeros(len(requests), np.int64)
+    n_keys[0] = n_distinct
+    answers = _pack_counts(totals, offsets_of(requests["n_keys"].to_numpy()))
     return pa.table(
-        {"block": requests["block"], "bucket": requests["bucket"], "n_keys": n_counted, **answers}
+        {"sender": requests["sender"], "bucket": requests["bucket"], "n_keys": n_keys, **answers}
     )
 
 
+def _answer(requests: pa.Table) -> pa.Table:
+    _, totals, asked = _added_up(requests)
+    return _replies(requests, totals[asked], np.count_nonzero(totals))
+
+
+def _pass_back(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    _, _, asked = _added_up(requests)
+    return _replies(requests, _unpack_counts(answers.sort_by("bucket"))[asked])
+
+
 def _shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -166,6 +212,25 @@ class Totals:
     n_distinct: int
 
 
+def _answered(requests: DataFrame, n_buckets: int) -> Totals:
+    answers = _deal(requests, "bucket", n_buckets).applyInArrow(_answer, _ANSWER)
+    return Totals(*stage_measured(answers, "coalesce(sum(n_keys), 0)"))
+
+
+def _relayed(requests: DataFrame, n_relays: int, n_buckets: int) -> Totals:
+    """Like `_answered`, for requests whose `bucket` is a relay."""
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        keys, sums, _ = _added_up(received)
+        return pa.table(_requests(received["bucket"][0].as_py(), keys, sums, range(n_buckets)))
+
+    with temporary_folder(requests.sparkSession, "requests") as folder:
+        relays = _deal(save_table(requests, folder), "bucket", n_relays)
+        totals = _answered(relays.applyInArrow(pass_on, _REQUEST), n_buckets)
+        both = relays.cogroup(_deal(totals.answers, "sender", n_relays))
+        return Totals(stage(both.applyInArrow(_pass_back, _ANSWER)), totals.n_distinct)
+
+
 @dataclass(frozen=True)
 class Corpus:
     """Staged blocks, numbered below `n_blocks`, with `n_tokens` words plus documents in all."""
@@ -213,23 +278,19 @@ class Corpus:
         needed = math.ceil(self.n_tokens / (_BUCKET_KEYS * task_rows(spark)))
         n_buckets = max(needed, _shuffle_width(spark))
 
-        def ask(block: Block) -> dict:
-            keys, counts = count(block)
-            buckets = (keys >> np.uint64(32)).astype(np.int64) * n_buckets >> 32
-            firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
-            offsets = np.append(firsts, len(keys))
-            return {
-                "block": np.full(len(firsts), block.number, np.int32),
-                "bucket": buckets[firsts].astype(np.int32),
-                "n_keys": np.diff(offsets),
-                **_pack_counts(counts, offsets),
-                "keys": binary_runs(keys, offsets),
-            }
-
-        message = "block int, bucket int, n_keys long, counts binary, overflow binary"
-        requests = self.map(ask, f"{message}, keys binary")
-        answers = _deal(requests, "bucket", n_buckets).applyInArrow(_answer, message)
-        return Totals(*stage_measured(answers, "coalesce(sum(n_keys), 0)"))
+        def ask(recipients: Callable[[int], range]) -> DataFrame:
+            return self.map(
+                lambda block: _requests(block.number, *count(block), recipients(block.number)),
+                _REQUEST,
+            )
+
+        n_partners = max(self.n_blocks, n_buckets)
+        if n_partners <= MOST_PARTNERS:
+            return _answered(ask(lambda _: range(n_buckets)), n_buckets)
+        # The relays of a team have the same numbers as its blocks.
+        team = math.isqrt(n_partners) + 1
+        requests = ask(lambda block: range(block // team * team, (block // team + 1) * team))
+        return _relayed(requests, self.n_blocks + team, max(n_buckets, team))
 
     def with_totals(
         self, totals: list[Totals], use: Callable[..., dict], columns: str, carry: bool = False
@@ -252,5 +313,5 @@ class Corpus:
             total.answers.withColumn("kind", F.lit(kind)) for kind, total in enumerate(totals)
         )
         n_tasks = self.n_blocks / _BLOCKS_PER_TASK
-        blocks, answers = (_deal(rows, "block", n_tasks) for rows in (self.blocks, answers))
-        return blocks.cogroup(answers).applyInArrow(apply, schema)
+        both = _deal(self.blocks, "block", n_tasks).cogroup(_deal(answers, "sender", n_tasks))
+        return both.applyInArrow(apply, schema)

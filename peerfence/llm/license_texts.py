@@ -1,5 +1,8 @@
 """A starter catalogue: the wording of some short public licences and of common notices."""
 
+from collections.abc import Iterator
+from itertools import product
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -91,10 +94,40 @@ _NOTICE_OPENINGS = [
     for article in ("", "the")
 ]
 
+# The paragraphs that name the licence in the headers that its stewards recommend for source files.
+_APACHE_TERMS = """under the Apache License, Version 2.0 (the "License"); you may not use this file
+except in compliance with the License. You may obtain a copy of the License at"""
+_APACHE_FOUNDATION = """Licensed to the Apache Software Foundation (ASF) under one or more
+contributor license agreements. See the NOTICE file distributed with this work for additional
+information regarding copyright ownership. The ASF licenses this file to you"""
+_APACHE_ADDRESS = "http://www.apache.org/licenses/LICENSE-2.0"
+_MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
+https://mozilla.org/MPL/2.0/."""
+_GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the
+terms of the GNU {kind} Public License as published by the Free Software Foundation, either version
+{version} of the License, or (at your option) any later version."""
+_GNU_LICENSES = [
+    ("GPL", "General", "2"),
+    ("GPL", "General", "3"),
+    ("LGPL", "Lesser General", "2.1"),
+    ("LGPL", "Lesser General", "3"),
+    ("AGPL", "Affero General", "3"),
+]
+
+
+def _headers() -> Iterator[tuple[str, str]]:
+    for opening, address in product(["Licensed", _APACHE_FOUNDATION], ["", _APACHE_ADDRESS]):
+        yield "Apache-2.0", f"{opening} {_APACHE_TERMS} {address}"
+    for (family, kind, version), work in product(_GNU_LICENSES, ["program", "library", "file"]):
+        header = _GNU_HEADER.format(work=work, kind=kind, version=version)
+        yield f"{family}-{float(version)}-or-later", header
+    yield "MPL-2.0", _MOZILLA_HEADER
+
 
 def starter_catalogue() -> list[tuple[str, str]]:
     """`(license_id, text)` for every wording that the library knows by itself."""
-    wordings = [("LicenseRef-All-Rights-Reserved", "All rights reserved.")]
+    wordings = [("LicenseRef-All-Rights-Reserved", "All rights reserved."), *_headers()]
     for license_id, (body, titles) in _FULL_TEXTS.items():
         wordings += [(license_id, title + body) for title in ["", *titles]]
     for license_id, names in _NAMES.items():

@@ -42,7 +42,8 @@ _COPYRIGHT_LINE = (
     r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\[{]y)|\(c\)[ \t]*+\d{4}|©)[^\n]*+"
     rf"(?:\n{_MARGIN}all rights reserved)?"
 )
-_LIST_MARKER = r"\(?(?:\d{1,2}|[a-z])[.)][ \t]"
+# A wrapped line may also start with a version, "v. 2.0", whose letter marks no list.
+_LIST_MARKER = r"(?!v\.[ \t]\d)\(?(?:\d{1,2}|[a-z])[.)][ \t]"
 _IGNORED_LINE_START = rf"\n{_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})"
 
 
@@ -81,6 +82,15 @@ def starter_table(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """`(license_id, text)` of a folder with a file per licence, named `<id>` or `<id>.txt`."""
+    # File names come encoded as in a URI, where a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return spark.read.text(folder, wholetext=True).select(
+        F.regexp_replace(name, r"\.txt$", "").alias("license_id"), F.col("value").alias("text")
+    )
+
+
 def _passage_digests(docs: DataFrame) -> DataFrame:
     """The `digest` of each entire text, as `passage` 0, and of each of its paragraphs and lines."""
     text = text_or_empty()

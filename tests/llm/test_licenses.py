@@ -4,7 +4,7 @@ import textwrap
 
 from peerfence.llm import licenses
 from peerfence.llm.license_texts import starter_catalogue
-from peerfence.llm.licenses import scan_licenses
+from peerfence.llm.licenses import read_catalogue, scan_licenses
 from tests.helpers import table
 from tests.llm.corpora import documents, odd_records, physical_plan, prose, runs_python, same_bag
 
@@ -44,6 +44,44 @@ def test_notices_are_found_as_lines_and_paragraphs_of_long_texts(spark):
     assert found_in(spark, [text]) == [(None, ["GPL-3.0-only", "MIT"])]
 
 
+def test_source_headers_match_in_any_comment_style_and_width(spark):
+    headers = {
+        "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not '
+        "use this file except in compliance with the License. You may obtain a copy of the License "
+        "at https://www.apache.org/licenses/LICENSE-2.0",
+        "LGPL-2.1-or-later": "This library is free software; you can redistribute it and/or modify "
+        "it under the terms of the GNU Lesser General Public License as published by the Free "
+        "Software Foundation; either version 2.1 of the License, or (at your option) any later "
+        "version.",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, "
+        "v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at "
+        "http://mozilla.org/MPL/2.0/.",
+    }
+    # The copyright holder is made up for the test.
+    files = {
+        textwrap.indent(f"Copyright 2031 An Org\n{textwrap.fill(header, width)}\n", margin)
+        + f"{margin}\nrun(main)": name
+        for name, header in headers.items()
+        for width in range(50, 100, 5)
+        for margin in ("# ", " * ", "// ")
+    }
+    assert found_in(spark, files) == [(None, [name]) for name in files.values()]
+    only_this_version = headers["LGPL-2.1-or-later"].split(", or")[0]
+    assert found_in(spark, [only_this_version]) == [(None, [])]
+
+
+def test_a_folder_of_licence_files_is_a_catalogue(spark, tmp_path):
+    # The licences are made up for the test.
+    (tmp_path / "Open-1.0+.txt").write_text("Use it.\n\nShare it.\n")
+    (tmp_path / "House rules").write_text("Keep it here.")
+    catalogue = read_catalogue(spark, str(tmp_path))
+    assert found_in(spark, ["USE IT, share it", "Keep it here!", "Use it."], catalogue) == [
+        ("Open-1.0+", ["Open-1.0+"]),
+        ("House rules", ["House rules"]),
+        (None, []),
+    ]
+
+
 def test_an_odd_catalogue_too_large_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(licenses, "BROADCAST_DIGESTS", 0)
     wordings = [("B", "Use it."), ("A", "use IT"), ("A", "use it")]

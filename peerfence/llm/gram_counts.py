@@ -53,6 +53,7 @@ _OVERFLOW = 255
 # In units of the session's rows per task: by default blocks of 4 MB and buckets of a million keys.
 _BLOCK_BYTES, _BUCKET_KEYS = 16, 4
 _BLOCKS_PER_TASK, _MOST_TASKS = 4, 2**18
+_LARGEST_BATCH_BYTES = 2**26
 _SCRATCH_SETTINGS = {
     # Once a step is staged, nothing needs its shuffle files, not even to replace a lost executor.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -62,11 +63,18 @@ _SCRATCH_SETTINGS = {
 }
 
 
+def _block_bytes(spark: SparkSession) -> int:
+    return _BLOCK_BYTES * task_rows(spark)
+
+
 @contextmanager
 def lean_scratch(spark: SparkSession) -> Iterator[None]:
     """A `staging_scope` for large rows, which also frees each step's shuffle files at its end."""
-    before = {name: spark.conf.get(name, None) for name in _SCRATCH_SETTINGS}
-    for name, value in _SCRATCH_SETTINGS.items():
+    # Arrow batches lie outside the heap and again in Python, which works on one block at a time.
+    batch_bytes = str(min(_block_bytes(spark), _LARGEST_BATCH_BYTES))
+    settings = {**_SCRATCH_SETTINGS, "spark.sql.execution.arrow.maxBytesPerBatch": batch_bytes}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         with staging_scope(spark):
@@ -243,7 +251,7 @@ class Corpus:
     @staticmethod
     def of(docs: DataFrame, *carried: Column | str) -> "Corpus":
         """Split every text at ASCII white space, with A-Z in lower case."""
-        block_bytes = _BLOCK_BYTES * task_rows(docs.sparkSession)
+        block_bytes = _block_bytes(docs.sparkSession)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -64,3 +64,15 @@ def test_relays_spare_the_bucket_of_a_pair_that_every_block_has(small_blocks, mo
 def test_relays_without_any_words(spark, monkeypatch):
     monkeypatch.setattr(gram_counts, "MOST_PARTNERS", 1)
     assert pair_totals(Corpus.of(documents(spark, [(1, None)]), "doc_id")) == ([(1, [])], 0)
+
+
+def test_python_gets_a_block_at_a_time_and_the_session_its_settings_back(spark):
+    def batch_sizes(batches):
+        return (pa.record_batch({"n_bytes": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(1200, numPartitions=1).selectExpr("repeat('word ', 2000) AS text")
+    before = spark.conf.getAll
+    with gram_counts.lean_scratch(spark):
+        sizes = [row.n_bytes for row in texts.mapInArrow(batch_sizes, "n_bytes long").collect()]
+    assert sum(sizes) >= 12_000_000 and max(sizes) < 4_100_000
+    assert spark.conf.getAll == before

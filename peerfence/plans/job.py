@@ -24,7 +24,7 @@ from peerfence.settings import DEFAULT_FENCES, EXAMPLE_TERMS, FenceRule, GraphTe
 from peerfence.sources.ntriples import malformed_lines, parse_files, statements
 from peerfence.sources.publishing import published, publishing
 from peerfence.sources.reports import write_report
-from peerfence.staging import staging_scope
+from peerfence.staging import side_by_side, staging_scope
 
 _log = logging.getLogger(__name__)
 
@@ -94,12 +94,17 @@ def report_outliers(
     """
     with staging_scope(spark), publishing(spark, output) as draft:
         parsed = parse_files(spark, source, is_evidence(terms), partitions)
-        draft.write("malformed_lines", malformed_lines(parsed))
-        after_step("malformed_lines")
         triples = statements(parsed)
-        draft.write("rejected_numbers", rejected_numbers(triples, terms))
-        after_step("rejected_numbers")
-        outliers = draft.write("outliers", Detection.of(triples, method, rule, terms).outliers)
+        detection = Detection.of(triples, method, rule, terms)
+
+        def set_aside() -> None:
+            draft.write("malformed_lines", malformed_lines(parsed))
+            after_step("malformed_lines")
+            draft.write("rejected_numbers", rejected_numbers(triples, terms))
+            after_step("rejected_numbers")
+
+        _, found = side_by_side(spark, set_aside, lambda: detection.outliers)
+        outliers = draft.write("outliers", found)
         after_step("outliers")
         write_report(outliers, draft)
         after_step("report")

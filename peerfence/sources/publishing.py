@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from itertools import chain, count, repeat
+from itertools import chain, count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,9 +54,16 @@ class Draft:
         overwrite = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         overwrite[0] = hadoop.Options.Rename.OVERWRITE
         files = hadoop.FileContext.getFileContext(file_system.getUri(), settings)
-        targets = (folder.suffix(f"/{place}") for place in places)
+
+        def move(part: Any, place: str) -> None:
+            # A rename that may overwrite makes several more calls to the file system.
+            if place in taken:
+                files.rename(part, folder.suffix(f"/{place}"), overwrite)
+            elif not file_system.rename(part, folder.suffix(f"/{place}")):
+                raise OSError(f"cannot write {target}/{place}")
+
         with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-            list(pool.map(files.rename, parts, targets, repeat(overwrite)))
+            list(pool.map(move, parts, places))
         if spare := list(taken)[len(parts) :]:
             rows.limit(0).write.save(f"{self._folder}/empty-{name}", file_format)
             [empty] = self._parts(f"{self._folder}/empty-{name}")

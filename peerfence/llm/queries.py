@@ -111,6 +111,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def secret_report(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Each document's pattern matches, counted and digested, and all spans with the model's own.
 
+    A pattern's span is its whole match, so that of an assignment starts at the keyword.
     The model is fitted to the reviewed `findings`, which no table of a data folder holds.
     """
 
@@ -118,7 +119,7 @@ def secret_report(docs: DataFrame, findings: DataFrame) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"] == kind)
 
     by_pattern = F.filter("secrets", lambda secret: secret["kind"] != LEARNED)
-    return with_secrets(docs, fit_secret_model(findings)).select(
+    return with_secrets(docs, fit_secret_model(findings), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(spans_as_text(by_pattern, "kind", "start", "end"), 256).alias("base_sha256"),

@@ -159,21 +159,21 @@ def fit_secret_model(
     return SecretModel(network, calibration, (short, long))
 
 
-def _pattern_matches(texts: pa.Array, runs: Words) -> list[tuple[int, int, int, None]]:
+def _pattern_matches(texts: pa.Array, runs: Words, whole: bool) -> list[tuple[int, int, int, None]]:
     """`(start, kind, end, None)` in bytes. Arrow first picks the texts that match at all."""
     matches, contents = [], texts.cast(pa.large_binary())
     for kind, (pattern, group, shortest) in enumerate(PATTERNS.values()):
         compiled = re.compile(pattern.encode())
         for text in pc.indices_nonzero(pc.match_substring_regex(contents, pattern)).to_pylist():
             found = compiled.finditer(runs.buffer, *runs.text_offsets[text : text + 2])
-            spans = (match.span(group) for match in found)
-            matches += [(start, kind, end, None) for start, end in spans if end - start >= shortest]
+            spans = (m.span(0 if whole else group) for m in found if len(m[group]) >= shortest)
+            matches += [(start, kind, end, None) for start, end in spans]
     return matches
 
 
-def _scan(model: SecretModel | None, texts: pa.Array) -> dict:
+def _scan(model: SecretModel | None, texts: pa.Array, whole_matches: bool) -> dict:
     runs = Words.split(texts, _KEY_BYTES)
-    spans = _pattern_matches(texts, runs)
+    spans = _pattern_matches(texts, runs, whole_matches)
     covered = np.zeros(len(runs.buffer), bool)
     for start, _, end, _ in spans:
         covered[start:end] = True
@@ -187,16 +187,21 @@ def _scan(model: SecretModel | None, texts: pa.Array) -> dict:
     return {"secrets": runs.span_lists(starts, ends, kind=names, probability=chances)}
 
 
-def with_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
+def with_secrets(
+    docs: DataFrame, model: SecretModel | None, whole_matches: bool = False
+) -> DataFrame:
     """Add `secrets`: `(start, end, kind, probability)` by start, then in the order of `KINDS`.
 
     Offsets are code points, end exclusive. Each of the `PATTERNS` gives its leftmost matches that
     do not overlap, less those that are too short, without a probability. The `model`, if there is
     one, adds the findings that they do not cover already. The job is one scan.
 
+    The span of an assignment is its value, ready for masking. With `whole_matches` it starts at the
+    keyword instead. Either way it is the value that must be long enough.
+
     A null or empty text has no secrets, and long texts and candidates are read whole. Each row is
     scanned alone, so repeated rows stay repeated and no rows give no rows. Other columns pass
     through, null or not, except that `secrets` is replaced.
     """
     columns = "secrets array<struct<start:long,end:long,kind:string,probability:double>>"
-    return with_text_results(docs, columns, lambda texts: _scan(model, texts))
+    return with_text_results(docs, columns, lambda texts: _scan(model, texts, whole_matches))

@@ -120,8 +120,17 @@ def test_the_secret_report_lists_spans_by_start_and_kind(spark):
     # The token is made up for the test.
     docs = documents(spark, [(1, f"é token={'a' * 24}"), (2, None)])
     findings = table(spark, "text string, start int, end int, label int", [])
-    spans = "assign:8:32,hex:8:32"
+    spans = "assign:2:32,hex:8:32"
     assert queries.secret_report(docs, findings).sort("doc_id").collect() == [
         (1, 1, 0, 1, sha256(spans), spans),
         (2, 0, 0, 0, sha256(""), ""),
     ]
+
+
+def test_the_secret_report_spans_whole_assignments_whose_value_is_long_enough(spark):
+    # The credentials are made up for the test.
+    text = f"\U0001f332 password=12345 Api_Key\" : 'abcdef' secret=AKIA{'X' * 16}"
+    findings = table(spark, "text string, start int, end int, label int", [])
+    spans = "assign:17:35,assign:37:64,access:44:64"
+    report = queries.secret_report(documents(spark, [(1, text)]), findings)
+    assert report.collect() == [(1, 2, 1, 0, sha256(spans), spans)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peerfence.functions.names import term_name
 from peerfence.operators.facts import stated_facts, with_value
-from peerfence.operators.joins import lookup
+from peerfence.operators.joins import lookup, spread
 from peerfence.settings import EXAMPLE_TERMS, GraphTerms
 from peerfence.sources.tables import TRIPLE_COLUMNS
 
@@ -31,11 +31,23 @@ def last_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*TRIPLE_COLUMNS).agg(last).select(*TRIPLE_COLUMNS, "last.*")
 
 
-def apply_changes(triples: DataFrame, last: DataFrame) -> DataFrame:
-    """Distinct triples after their `last_changes`, with `last_change_id`, null if untouched."""
-    untouched = with_triple(triples).join(with_triple(last), "triple", "left_anti")
-    added = last.where("op = 'add'").selectExpr(*TRIPLE_COLUMNS, "change_id AS last_change_id")
-    return added.unionByName(untouched.select(*TRIPLE_COLUMNS), allowMissingColumns=True)
+def apply_changes(triples: DataFrame, last: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """The distinct triples after their `last_changes`, with `last_change_id`, null if untouched.
+
+    One shuffle both removes repeats and applies the changes. A bound on the `n_rows` of the two
+    tables together keeps its tasks small, however large the graph is.
+    """
+    added_by = "IF(op = 'add', change_id, NULL) AS added_by"
+    edits = last.selectExpr(*TRIPLE_COLUMNS, added_by, "op = 'add' AS stays")
+    rows = edits.unionByName(triples.select(*TRIPLE_COLUMNS), allowMissingColumns=True)
+    if n_rows is not None:
+        rows = spread(rows, *TRIPLE_COLUMNS, n_rows=n_rows)
+    return (
+        rows.groupBy(*TRIPLE_COLUMNS)
+        .agg(F.expr("max(added_by) AS last_change_id"), F.expr("max(stays) AS stays"))
+        .where("stays IS NOT FALSE")
+        .drop("stays")
+    )
 
 
 def subject_names(triples: DataFrame, terms: GraphTerms = EXAMPLE_TERMS) -> DataFrame:

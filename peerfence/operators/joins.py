@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from peerfence.staging import task_rows
 
 _NO_PARTITION_LIMIT = 2**31 - 1
+_FEWEST_ROWS_WORTH_A_TASK = 10_000
 # A tile holds about a million comparisons, which take a task a second or so.
 _LONGEST_TILE_EDGE = 1024
 _EDGES_LEFT_UNTILED = 4
@@ -23,13 +24,15 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle at full width ahead of a step that multiplies rows.
+def spread(rows: DataFrame, *keys: str, n_rows: int = 0) -> DataFrame:
+    """Shuffle at full width ahead of a step that multiplies rows or holds them in memory.
 
     Adaptive execution sizes partitions by their input, and would leave such a step to few tasks.
+    Given a bound `n_rows`, the width grows with it, so that the share of one task does not.
     """
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(width, *keys)
+    spark = rows.sparkSession
+    needed = math.ceil(n_rows / max(task_rows(spark), _FEWEST_ROWS_WORTH_A_TASK))
+    return rows.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), needed), *keys)
 
 
 def _forget_partitioning(rows: DataFrame) -> DataFrame:

@@ -72,14 +72,14 @@ class StoredGraph:
 
     def initialise(self, triples: DataFrame) -> None:
         """Store the release that the changes apply to, unless one is stored already."""
-        self._release.add(0, triples.where(self._wanted).select(*TRIPLE_COLUMNS).distinct())
+        self._release.initialise(triples.where(self._wanted).select(*TRIPLE_COLUMNS))
 
     def _read(self, table: BatchedTable, names: DataFrame | None) -> DataFrame:
         return table.read() if names is None else about(table.read(near=names), names, self._terms)
 
     def release(self, names: DataFrame | None = None) -> DataFrame:
         """The distinct triples before any change; with `subject_names`, only theirs."""
-        return self._read(self._release, names)
+        return self._read(self._release, names).distinct()
 
     def merge(self, batch_no: int, changes: DataFrame) -> DataFrame:
         """Apply a batch, set its invalid rows aside, and return the triples that it touches."""
@@ -89,7 +89,9 @@ class StoredGraph:
 
     def triples(self, names: DataFrame | None = None) -> DataFrame:
         """Like `release` for now, with the `last_change_id` that added each, null if untouched."""
-        return apply_changes(self.release(names), self._read(self._edits, names))
+        tables = self._release, self._edits
+        n_rows = sum(table.most_rows() for table in tables) if names is None else None
+        return apply_changes(*(self._read(table, names) for table in tables), n_rows)
 
 
 class StoredOutliers:

@@ -85,6 +85,21 @@ class BatchedTable:
         """Whether this batch has been added."""
         return self._stored(batch_no) is not None
 
+    def most_rows(self) -> int:
+        """A bound on the number of rows, known without reading any."""
+        last = self._batches.latest()
+        return sum(folder.n_rows for folder in _folders(last.notes["levels"])) if last else 0
+
+    def initialise(self, rows: DataFrame) -> None:
+        """Like `add` for batch 0. The rows are counted first, so that they are written once."""
+        if self._batches.latest():
+            self.add(0, rows)
+            return
+        n_rows = rows.count()
+        with self._batches.writing(0) as batch:
+            path = f"{batch.path.removeprefix(self._folder)}/rows"
+            batch.notes["levels"] = [[self._write(rows, n_rows, path)]]
+
     def add(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is there already, and return its stored rows."""
         last = self._batches.latest()
@@ -107,11 +122,17 @@ class BatchedTable:
     def _arranged(self, folders: Sequence[_Folder], path: str) -> _Folder:
         """One folder with the rows of all `folders`. Unless one serves, it is written to `path`."""
         n_rows = sum(folder.n_rows for folder in folders)
-        n_tasks = math.ceil(n_rows / task_rows(self._spark)) if self._partitioning else 1
-        n_buckets = min(2 ** (max(n_tasks, 1) - 1).bit_length(), _MOST_BUCKETS)
-        if n_buckets == 1 and len(folders) == 1:
+        if len(folders) == 1 and self._n_buckets(n_rows) == 1:
             return folders[0]
-        rows = self._fold(self._load([self._folder + folder.path for folder in folders]))
+        rows = self._load([self._folder + folder.path for folder in folders])
+        return self._write(self._fold(rows) if len(folders) > 1 else rows, n_rows, path)
+
+    def _n_buckets(self, n_rows: int) -> int:
+        n_tasks = math.ceil(n_rows / task_rows(self._spark)) if self._partitioning else 1
+        return min(2 ** (max(n_tasks, 1) - 1).bit_length(), _MOST_BUCKETS)
+
+    def _write(self, rows: DataFrame, n_rows: int, path: str) -> _Folder:
+        n_buckets = self._n_buckets(n_rows)
         if n_buckets == 1:
             rows.write.parquet(self._folder + path)
         else:

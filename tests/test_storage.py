@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from peerfence.plans.upkeep import StoredGraph
 from peerfence.sources.batched import BatchedTable, KeyedTable, by_hash
 from peerfence.sources.versions import Versions
 from peerfence.staging import (
@@ -17,7 +18,7 @@ from peerfence.staging import (
     stage_measured,
     staging_scope,
 )
-from tests.helpers import rows, table
+from tests.helpers import graph, rows, table, towns
 
 SCHEMA = "key string, n long"
 
@@ -115,3 +116,15 @@ def test_a_removal_outlasts_a_merge_without_the_row_that_it_removes(spark, tmp_p
         else:
             stored.upsert(batch_no, early if batch_no < 8 else late)
     assert rows(stored.read()) == [("late", 1)]
+
+
+def test_a_large_release_is_written_once_and_read_without_repeats(crowded_spark, tmp_path):
+    triples = towns(range(10))
+    stored = StoredGraph(crowded_spark, str(tmp_path))
+    for _ in range(2):
+        stored.initialise(graph(crowded_spark, [*triples, triples[0]]))
+    files = [str(path) for path in tmp_path.rglob("*.parquet")]
+    assert all("/part=" in path for path in files)
+    assert crowded_spark.read.parquet(*files).count() == 21
+    assert rows(stored.release()) == rows(graph(crowded_spark, triples))
+    assert rows(stored.triples().drop("last_change_id")) == rows(stored.release())

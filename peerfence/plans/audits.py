@@ -10,7 +10,7 @@ from peerfence.functions.names import local_name
 from peerfence.functions.numbers import is_number
 from peerfence.functions.sets import types_of
 from peerfence.operators import facts, features
-from peerfence.operators.joins import lookup, tiled_join, with_group_totals
+from peerfence.operators.joins import lookup, spread, tiled_join, with_group_totals
 from peerfence.operators.profiles import states_type
 from peerfence.settings import EXAMPLE_TERMS, SUPERTYPES, GraphTerms
 from peerfence.sources.ntriples import malformed_lines, parse_once, require_well_formed
@@ -33,16 +33,20 @@ def validate_dump(lines: DataFrame, quarantine: str, strict: bool = False) -> Da
     malformed_lines(parsed).write.parquet(quarantine)
     if strict:
         require_well_formed(parsed)
+
+    # Nearly all statements differ, so they are dealt out before any task holds them.
+    stated = parsed.where("line_kind = 'statement'").select("file_name", *TRIPLE_COLUMNS)
+    distinct = spread(stated, *stated.columns, n_rows=parsed.count()).distinct()
     return (
-        parsed.groupBy("file_name", "line_kind", *TRIPLE_COLUMNS)
-        .agg(F.expr("count(*) AS n"), F.expr("min(line_id) AS line_id"))
+        parsed.select("file_name", "line_kind", "line_id")
+        .union(distinct.selectExpr("file_name", "'distinct'", "NULL"))
         .groupBy("file_name")
         .agg(
-            F.expr("sum(n) AS n_lines"),
-            F.expr("sum(IF(line_kind = 'statement', n, 0)) AS n_statements"),
-            F.expr("sum(IF(line_kind = 'skipped', n, 0)) AS n_skipped"),
-            F.expr("sum(IF(line_kind = 'malformed', n, 0)) AS n_malformed"),
-            F.expr("count_if(line_kind = 'statement') AS n_distinct"),
+            F.expr("count_if(line_kind != 'distinct') AS n_lines"),
+            F.expr("count_if(line_kind = 'statement') AS n_statements"),
+            F.expr("count_if(line_kind = 'skipped') AS n_skipped"),
+            F.expr("count_if(line_kind = 'malformed') AS n_malformed"),
+            F.expr("count_if(line_kind = 'distinct') AS n_distinct"),
             F.expr("min(line_id) FILTER (WHERE line_kind = 'malformed') AS first_bad_line_id"),
         )
     )

@@ -14,6 +14,7 @@ from peerfence.sources.ntriples import (
     write_ntriples,
 )
 from peerfence.sources.tables import SCHEMAS, TRIPLE_COLUMNS
+from peerfence.staging import TASK_ROWS_SETTING
 from tests.helpers import assert_same_rows, graph, rows, table
 
 S, P, O = "http://e/s", "http://e/p", "http://e/o"
@@ -123,3 +124,14 @@ def test_strict_validation_fails_after_recording_the_lines(spark, tmp_path):
     with pytest.raises(MalformedLineError):
         validate_dump(lines, str(tmp_path / "bad"), strict=True)
     assert rows(spark.read.parquet(str(tmp_path / "bad"))) == [(2, "a.nt", "oops")]
+
+
+def test_a_larger_dump_has_its_statements_compared_in_more_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "10000")
+    line = f"concat('{START}<', id % 100000, '> .') AS line_text"
+    lines = session.range(130_000).selectExpr("id AS line_id", "'a.nt' AS file_name", line)
+    counts = validate_dump(lines, str(tmp_path / "bad"))
+    assert rows(counts) == [("a.nt", 130_000, 130_000, 0, 0, 100_000, None)]
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert ", 13), REPARTITION_BY_NUM" in plan

@@ -44,6 +44,7 @@ class Evidence:
 
     def __init__(self, facts: DataFrame, subjects: DataFrame):
         self.facts = facts
+        self._keyed_facts: DataFrame | None = None
         self._subjects = subjects.select("subject", "tokens", "n_numbers")
 
     @classmethod
@@ -78,7 +79,23 @@ class Evidence:
 
     def share(self) -> None:
         """Compute the facts and profiles now, so that several analyses can start from them."""
-        self.facts, _ = side_by_side(self.spark, lambda: stage(self.facts), lambda: self.profiles)
+        keys = self.eligible.select("subject", "profile_key")
+        keyed = self.join_by_subject(self.facts, keys, "left")
+        self._keyed_facts, _ = side_by_side(self.spark, lambda: stage(keyed), lambda: self.profiles)
+        self.facts = self._keyed_facts.select(*self.facts.columns)
+
+    def facts_with(self, per_profile: DataFrame, column: str) -> DataFrame:
+        """All facts with a `column` of their profile's row in `per_profile`, null without one.
+
+        Shared facts know their profiles already, so they are not joined by subject again.
+        """
+        per_profile = per_profile.select("profile_key", column)
+        if self._keyed_facts is not None:
+            joined = lookup(self._keyed_facts, stage(per_profile), ["profile_key"], "left")
+        else:
+            subjects = lookup(self.eligible, per_profile, ["profile_key"])
+            joined = self.join_by_subject(self.facts, subjects.select("subject", column), "left")
+        return joined.select(*self.facts.columns, column)
 
     def join_by_subject(self, facts: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join facts to a table with one row per subject, salting the subjects with many facts."""
@@ -136,9 +153,7 @@ class Detection:
 
     @cached_property
     def _placed(self) -> tuple[DataFrame, int]:
-        facts = self.evidence.facts
-        placed = self.evidence.join_by_subject(facts, self.cohorts, "left")
-        return stage_measured(placed.select(*facts.columns, "cohort_id"))
+        return stage_measured(self.evidence.facts_with(self.profile_cohorts, "cohort_id"))
 
     @property
     def placed_facts(self) -> DataFrame:

@@ -12,19 +12,22 @@ A stopped job can therefore simply be started again.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass, fields
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from peerfence.operators.facts import rejected_numbers
 from peerfence.operators.methods import Method, method_named
-from peerfence.plans.detection import Detection, is_evidence
+from peerfence.plans.detection import Detection, Evidence, is_evidence
 from peerfence.settings import DEFAULT_FENCES, EXAMPLE_TERMS, FenceRule, GraphTerms
 from peerfence.sources.ntriples import malformed_lines, parse_files, statements
 from peerfence.sources.publishing import published, publishing
 from peerfence.sources.reports import write_report
-from peerfence.staging import side_by_side, staging_scope
+from peerfence.staging import side_by_side, stage, staging_scope
 
 _log = logging.getLogger(__name__)
 
@@ -74,6 +77,60 @@ class JobOptions:
         return FenceRule(size_limit=self.size_limit)
 
 
+@dataclass(frozen=True)
+class Dump:
+    """What a run takes from its files, whatever its method and fences."""
+
+    evidence: Evidence
+    malformed_lines: DataFrame
+    rejected_numbers: DataFrame
+
+
+DumpReader = Callable[[SparkSession, str, GraphTerms, int], Dump]
+
+
+def read_dump(spark: SparkSession, source: str, terms: GraphTerms, partitions: int) -> Dump:
+    """Parse the N-Triples files at `source`, in at least so many `partitions`."""
+    parsed = parse_files(spark, source, is_evidence(terms), partitions)
+    triples = statements(parsed)
+    evidence = Evidence.of(triples, terms)
+    return Dump(evidence, malformed_lines(parsed), rejected_numbers(triples, terms))
+
+
+def _read_to_share(spark: SparkSession, source: str, terms: GraphTerms, partitions: int) -> Dump:
+    dump = read_dump(spark, source, terms, partitions)
+    _, malformed, rejected = side_by_side(
+        spark,
+        dump.evidence.share,
+        lambda: stage(dump.malformed_lines),
+        lambda: stage(dump.rejected_numbers),
+    )
+    return Dump(dump.evidence, malformed, rejected)
+
+
+@contextmanager
+def shared_reader(spark: SparkSession) -> Iterator[DumpReader]:
+    """A `reader` with which several runs parse their files and gather the evidence only once.
+
+    The runs may overlap, and the files must not change meanwhile. What was read is dropped at the
+    end of the block.
+    """
+    dumps: dict[str, Dump] = {}
+    lock = Lock()
+    with staging_scope(spark):
+        # Tables staged in this context outlast the run that happens to ask first.
+        context = copy_context()
+
+        def read(session: SparkSession, source: str, terms: GraphTerms, partitions: int) -> Dump:
+            key = repr((source, terms))
+            with lock:
+                if key not in dumps:
+                    dumps[key] = context.run(_read_to_share, session, source, terms, partitions)
+                return dumps[key]
+
+        yield read
+
+
 def _log_step(step: str) -> None:
     _log.info("wrote %s", step)
 
@@ -87,20 +144,21 @@ def report_outliers(
     terms: GraphTerms = EXAMPLE_TERMS,
     partitions: int = 1,
     after_step: Callable[[str], None] = _log_step,
+    reader: DumpReader = read_dump,
 ) -> DataFrame:
     """Check the N-Triples files at `source`, publish a run in `output` and return its outliers.
 
-    `after_step` is told the name of each subfolder once its draft is written.
+    `after_step` is told the name of each subfolder once its draft is written. Several runs over
+    the same files may be given one `shared_reader`.
     """
     with staging_scope(spark), publishing(spark, output) as draft:
-        parsed = parse_files(spark, source, is_evidence(terms), partitions)
-        triples = statements(parsed)
-        detection = Detection.of(triples, method, rule, terms)
+        dump = reader(spark, source, terms, partitions)
+        detection = Detection(dump.evidence, method, rule)
 
         def set_aside() -> None:
-            draft.write("malformed_lines", malformed_lines(parsed))
+            draft.write("malformed_lines", dump.malformed_lines)
             after_step("malformed_lines")
-            draft.write("rejected_numbers", rejected_numbers(triples, terms))
+            draft.write("rejected_numbers", dump.rejected_numbers)
             after_step("rejected_numbers")
 
         _, found = side_by_side(spark, set_aside, lambda: detection.outliers)
@@ -116,6 +174,7 @@ def run_job(
     options: JobOptions,
     terms: GraphTerms = EXAMPLE_TERMS,
     after_step: Callable[[str], None] = _log_step,
+    reader: DumpReader = read_dump,
 ) -> DataFrame:
     """Run the job that `options` describe and return its outliers."""
     return report_outliers(
@@ -127,4 +186,5 @@ def run_job(
         terms,
         options.partitions,
         after_step,
+        reader,
     )

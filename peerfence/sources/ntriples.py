@@ -42,28 +42,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     split = split_statement("line_text")
     has_escapes = F.contains("line_text", F.lit("\\"))
     parts = F.when(has_escapes, F.transform(split, unescape)).otherwise(split)
+    is_statement = "parts[5] != ''"
     kind = (
-        F.when(F.expr("parts[0] != ''"), "statement")
+        F.when(F.expr(is_statement), "statement")
         .when(is_skipped_line("line_text"), "skipped")
         .otherwise("malformed")
     )
-
-    def term(part: int) -> str:
-        text = f"parts[{part}]"
-        return f"IF(startswith({text}, '_'), {text}, IF({text} = '', NULL, substr({text}, 2)))"
-
     return (
         lines.withColumn("parts", computed_once(parts))
         .withColumn("line_kind", kind)
         .selectExpr(
             "* EXCEPT (parts)",
-            f"{term(0)} AS subject",
-            f"{term(1)} AS predicate",
-            f"{term(2)} AS object",
-            """CASE left(parts[2], 1) WHEN '<' THEN 'iri' WHEN '_' THEN 'blank'
-               WHEN '"' THEN 'literal' END AS object_kind""",
-            "IF(startswith(parts[3], '<'), substr(parts[3], 2), NULL) AS datatype",
-            "IF(startswith(parts[3], '@'), substr(parts[3], 2), NULL) AS lang",
+            f"IF({is_statement}, parts[0], NULL) AS subject",
+            f"IF({is_statement}, parts[1], NULL) AS predicate",
+            f"IF({is_statement}, parts[2], NULL) AS object",
+            """CASE parts[5] WHEN '<' THEN 'iri' WHEN '_' THEN 'blank' WHEN '' THEN NULL
+               ELSE 'literal' END AS object_kind""",
+            "IF(endswith(parts[5], '^^'), parts[3], NULL) AS datatype",
+            "IF(parts[4] != '', parts[4], NULL) AS lang",
         )
     )
 

@@ -1,13 +1,17 @@
 """The file-to-file job and its command line."""
 
+from functools import partial
+
 import pytest
 
 from peerfence.cli import main
+from peerfence.plans import job
 from peerfence.plans.job import JobOptions, OptionError, run_job
 from peerfence.queries import catalogue
 from peerfence.sources.ntriples import write_ntriples
 from peerfence.sources.publishing import Draft, publishing
 from peerfence.sources.reports import read_report, write_report
+from peerfence.staging import side_by_side
 from tests.helpers import graph, number, rows, table, towns
 
 REPORT = [("(Town_11,elevation,19)",)]
@@ -43,6 +47,27 @@ def test_without_a_large_group_the_report_is_empty(spark, dump, tmp_path):
     assert rows(read_report(spark, str(tmp_path))) == []
 
 
+def test_runs_with_a_shared_reader_parse_their_files_once(spark, dump, tmp_path, monkeypatch):
+    parsed, parse_files = [], job.parse_files
+
+    def recording(session, source, *arguments):
+        parsed.append(source)
+        return parse_files(session, source, *arguments)
+
+    monkeypatch.setattr(job, "parse_files", recording)
+    exact = JobOptions(dump, str(tmp_path / "exact"), "exact", 0.6, 10, 2)
+    strict = JobOptions(dump, str(tmp_path / "strict"), "exact", 0.6, 11, 2)
+    later = JobOptions(dump, str(tmp_path / "later"), "hashing", 0.45, 10, 2)
+    with job.shared_reader(spark) as reader:
+        side_by_side(spark, *(partial(run_job, spark, o, reader=reader) for o in (exact, strict)))
+        run_job(spark, later, reader=reader)
+    assert parsed == [dump]
+    for options, report in ((exact, REPORT), (strict, []), (later, REPORT)):
+        assert rows(read_report(spark, options.output)) == report
+        for name in ("malformed_lines", "rejected_numbers"):
+            assert spark.read.parquet(f"{options.output}/{name}").count() == 1
+
+
 def test_a_stopped_job_leaves_the_earlier_report_until_a_restart_finishes(spark, dump, tmp_path):
     options = JobOptions(dump, str(tmp_path), **OPTIONS)
     (tmp_path / "notes.txt").write_text("not the job's")

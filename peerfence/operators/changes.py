@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerfence.functions.names import term_name
-from peerfence.operators.facts import stated_facts, with_value
+from peerfence.operators.facts import claims_number, fact_key_columns, stated_facts, with_value
 from peerfence.operators.joins import lookup, spread
 from peerfence.settings import EXAMPLE_TERMS, GraphTerms
 from peerfence.sources.tables import TRIPLE_COLUMNS
@@ -61,6 +61,14 @@ def about(triples: DataFrame, names: DataFrame, terms: GraphTerms = EXAMPLE_TERM
     return lookup(named, names.toDF("name"), ["name"], "left_semi").drop("name")
 
 
+def stating(triples: DataFrame, facts: DataFrame, terms: GraphTerms = EXAMPLE_TERMS) -> DataFrame:
+    """The triples or changes that state one of the given distinct `facts`."""
+    key = fact_key_columns(terms)
+    names = [f"fact_{name}" for name in key]
+    named = triples.where(claims_number(terms)).withColumns(dict(zip(names, key.values())))
+    return lookup(named, facts.select(*key).toDF(*names), names, "left_semi").drop(*names)
+
+
 def numeric_adds(
     changes: DataFrame, terms: GraphTerms = EXAMPLE_TERMS, keep: Sequence[str] = ()
 ) -> DataFrame:

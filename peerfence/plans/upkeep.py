@@ -10,15 +10,16 @@ from peerfence.operators.changes import (
     is_valid_change,
     last_changes,
     numeric_adds,
+    stating,
     subject_names,
     with_triple,
 )
-from peerfence.operators.facts import FACT_KEY, numeric_facts
+from peerfence.operators.facts import FACT_COLUMNS, FACT_KEY, stated_facts, with_value
 from peerfence.operators.fences import group_fences, outside_fences
 from peerfence.operators.joins import lookup
 from peerfence.operators.methods import EXACT, Method
 from peerfence.operators.ordering import with_preceding
-from peerfence.operators.profiles import eligible_profiles
+from peerfence.operators.profiles import states_token, subject_profiles
 from peerfence.plans.baseline import Baseline
 from peerfence.plans.detection import GROUP_KEY, Detection, Evidence, is_evidence
 from peerfence.settings import DEFAULT_FENCES, EXAMPLE_TERMS, FenceRule, GraphTerms
@@ -93,14 +94,22 @@ class StoredGraph:
         n_rows = sum(table.most_rows() for table in tables) if names is None else None
         return apply_changes(*(self._read(table, names) for table in tables), n_rows)
 
+    def still_stated(self, facts: DataFrame) -> DataFrame:
+        """The keys of those among the distinct `facts` that some triple states now."""
+        release, edits = (
+            stating(table.unfolded(near=facts), facts, self._terms)
+            for table in (self._release, self._edits)
+        )
+        return stated_facts(apply_changes(release, last_changes(edits)), self._terms).distinct()
+
 
 class StoredOutliers:
     """An outlier table that always equals a full run on the edited graph.
 
-    Every step is stored, and hands only its differences to the next. A batch rebuilds the facts and
-    profiles of its own subjects. If a profile changed, cohorts are found anew from the distinct
-    profiles, since one type can regroup subjects that nobody edited. Fences are refitted only for
-    the groups that gained or lost a fact.
+    Every step is stored, and hands only its differences to the next. A batch looks up the facts
+    that it edits, and rebuilds the profiles that it may have changed. If one did change, cohorts
+    are found anew from the distinct profiles, since one type can regroup subjects that nobody
+    edited. Fences are refitted only for the groups in which a fact was edited, arrived or left.
     """
 
     def __init__(
@@ -137,14 +146,17 @@ class StoredOutliers:
             return
         with staging_scope(self._spark):
             detection = Detection.of(triples, self._method, self._rule, self._terms)
-            outliers = detection.outliers.select(*_OUTLIER_COLUMNS)
-            side_by_side(
+            outliers, _ = side_by_side(
                 self._spark,
+                lambda: detection.outliers.select(*_OUTLIER_COLUMNS),
                 lambda: self._graph.initialise(triples),
-                lambda: self._facts.upsert(0, detection.placed_facts.drop("cohort_id")),
-                lambda: self._profiles.upsert(0, detection.evidence.eligible.drop("profile_key")),
-                lambda: self._cohorts.upsert(0, detection.cohorts.select("subject", "cohort_id")),
-                lambda: self._groups.upsert(0, detection.cohort_facts),
+            )
+            side_by_side(
+                self._spark,
+                lambda: self._facts.initialise(detection.placed_facts.drop("cohort_id")),
+                lambda: self._profiles.initialise(detection.evidence.eligible.drop("profile_key")),
+                lambda: self._cohorts.initialise(detection.cohorts.select("subject", "cohort_id")),
+                lambda: self._groups.initialise(detection.cohort_facts),
             )
             self._outliers.upsert(0, outliers)
 
@@ -154,20 +166,29 @@ class StoredOutliers:
         if self._outliers.has(version):
             return
         with staging_scope(self._spark):
-            touched = stage(subject_names(edits, self._terms))
-            theirs = stage(self._graph.triples(touched))
-            facts = numeric_facts(theirs, self._terms)
-            restated, moved = side_by_side(
-                self._spark,
-                lambda: _update(self._facts, version, touched, facts),
-                lambda: self._regroup(version, touched, eligible_profiles(theirs, self._terms)),
-            )
-            affected = restated.select("subject").union(moved.select("subject"))
-            self._refit(version, stage(affected.distinct()))
-
-    def _regroup(self, version: int, touched: DataFrame, profiles: DataFrame) -> DataFrame:
-        """Store the `touched` subjects' profiles, and return the subjects whose cohort changes."""
-        changed = _update(self._profiles, version, touched, profiles.drop("n_numbers"))
+            restated = self._restate(version, edits)
+            moved = self._regroup(version, self._unsettled(version, edits, restated))
+            self._refit(version, self._move(version, restated, moved.select("subject")))
+
+    def _restate(self, version: int, edits: DataFrame) -> DataFrame:
+        """Store and return the edited facts, as `removed` unless some triple still states them."""
+        keys = stage(stated_facts(edits, self._terms).distinct())
+        stated = self._graph.still_stated(keys).withColumn("removed", F.lit(False))
+        marked = keys.join(stated, FACT_KEY, "left").fillna({"removed": True})
+        return self._facts.edit(version, with_value(marked))
+
+    def _unsettled(self, version: int, edits: DataFrame, restated: DataFrame) -> DataFrame:
+        """The edited subjects, less those that keep a stored profile, its tokens and a fact."""
+        retyped = subject_names(edits.where(states_token(self._terms)), self._terms)
+        measured = stage(restated.where("NOT removed").select("subject").subtract(retyped))
+        settled = self._profiles.read(version, measured).select("subject")
+        return stage(subject_names(edits, self._terms).join(settled, "subject", "left_anti"))
+
+    def _regroup(self, version: int, names: DataFrame) -> DataFrame:
+        """Store the profiles of the subjects in `names`, and return all whose cohort changes."""
+        described = subject_profiles(self._graph.triples(names), self._terms)
+        measured = self._facts.read(groups=names).select("subject").distinct()
+        changed = _update(self._profiles, version, names, described.join(measured, "subject"))
         if changed.isEmpty():
             return changed
         subjects = self._profiles.read().withColumn("n_numbers", F.lit(0))
@@ -175,15 +196,30 @@ class StoredOutliers:
         cohorts = Detection(evidence, self._method).cohorts.select("subject", "cohort_id")
         return _update(self._cohorts, version, None, cohorts)
 
-    def _refit(self, version: int, subjects: DataFrame) -> None:
-        """Move the facts of `subjects` between groups, and check the groups that this changes."""
-
-        def placed(before: int) -> DataFrame:
-            facts = self._facts.read(before, subjects)
-            return lookup(facts, self._cohorts.read(before, subjects), ["subject"])
+    def _move(self, version: int, restated: DataFrame, moved: DataFrame) -> DataFrame:
+        """Regroup the `restated` facts and all those of the `moved` subjects; return the edits."""
+        subjects = stage(restated.select("subject").union(moved).distinct())
+        old, new = (
+            self._cohorts.read(before, subjects).withColumnRenamed("cohort_id", name)
+            for before, name in ((version, "old_id"), (version + 1, "new_id"))
+        )
+        carried = self._facts.read(groups=moved)
+        facts = restated.selectExpr(*FACT_COLUMNS, "removed AS gone", "false AS carried").union(
+            carried.selectExpr(*FACT_COLUMNS, "false", "true")
+        )
+        steps = "stack(2, IF(gone OR carried, old_id, NULL), true, IF(gone, NULL, new_id), false)"
+        edits = (
+            lookup(facts, stage(old.join(new, "subject", "full")), ["subject"])
+            # A moved subject's restated facts are among the carried ones, unless they are gone.
+            .where("carried OR gone OR old_id = new_id")
+            .selectExpr(*FACT_COLUMNS, f"{steps} AS (cohort_id, removed)")
+            .where("cohort_id IS NOT NULL")
+        )
+        return self._groups.edit(version, edits)
 
-        moved = self._groups.replace(version, placed(version), placed(version + 1))
-        changed = stage(moved.select(*GROUP_KEY).distinct())
+    def _refit(self, version: int, edits: DataFrame) -> None:
+        """Check the groups that have `edits` against new fences."""
+        changed = stage(edits.select(*GROUP_KEY).distinct())
         facts, n_facts = stage_measured(self._groups.read(groups=changed))
         fences = stage(group_fences(facts, GROUP_KEY, self._rule, n_facts))
         found = outside_fences(facts, fences, GROUP_KEY).select(*_OUTLIER_COLUMNS)

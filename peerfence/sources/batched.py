@@ -189,13 +189,10 @@ class KeyedTable:
         group: Sequence[str] = (),
     ):
         self._key, self._group = list(key), list(group)
-        self._edits = BatchedTable(
-            spark,
-            folder,
-            f"batch_no long, removed boolean, {schema}",
-            self._latest_edits,
-            by_hash(*group) if group else None,
-        )
+        partitioning = by_hash(*group) if group else None
+        self._initial = BatchedTable(spark, f"{folder}/initial", schema, partitioning=partitioning)
+        edit = f"batch_no long, removed boolean, {schema}"
+        self._edits = BatchedTable(spark, folder, edit, self._latest_edits, partitioning)
 
     def _latest_edits(self, edits: DataFrame) -> DataFrame:
         """Removals are kept, since a folder that is not merged yet may still hold their rows."""
@@ -205,19 +202,34 @@ class KeyedTable:
 
     def has(self, batch_no: int) -> bool:
         """Whether this batch has been applied."""
-        return self._edits.has(batch_no)
+        return self._edits.has(batch_no) or (batch_no == 0 and self._initial.has(0))
+
+    def initialise(self, rows: DataFrame) -> None:
+        """Store rows with distinct keys as batch 0. Reads then sort out only the later edits."""
+        self._initial.initialise(rows)
+
+    def _stored(self, table: BatchedTable, before: float, groups: DataFrame | None) -> DataFrame:
+        rows = table.unfolded(before, groups)
+        if groups is None:
+            return rows
+        return lookup(rows, groups, self._group, "left_semi").select(*rows.columns)
 
     def read(self, before: float = math.inf, groups: DataFrame | None = None) -> DataFrame:
         """The table as it is now or was when batch `before` began; with `groups`, only those."""
-        edits = self._edits.unfolded(before, groups)
-        if groups is not None:
-            edits = lookup(edits, groups, self._group, "left_semi").select(*edits.columns)
-        return self._latest_edits(edits).where("NOT removed").drop("batch_no", "removed")
+        edits = self._stored(self._edits, before, groups)
+        edited = self._latest_edits(edits).where("NOT removed").drop("batch_no", "removed")
+        if not self._initial.has(0):
+            return edited
+        initial = self._stored(self._initial, before, groups)
+        return edited.unionByName(initial.join(edits, self._key, "left_anti"))
+
+    def edit(self, batch_no: int, rows: DataFrame) -> DataFrame:
+        """Upsert `rows`, but remove the keys of those marked `removed`, and return the edits."""
+        return self._edits.add(batch_no, rows.selectExpr(f"{batch_no}L AS batch_no", "*"))
 
     def upsert(self, batch_no: int, rows: DataFrame) -> None:
         """Insert `rows`, each in the place of any stored row with its key."""
-        edits = rows.selectExpr(f"{batch_no}L AS batch_no", "false AS removed", "*")
-        self._edits.add(batch_no, edits)
+        self.edit(batch_no, rows.selectExpr("false AS removed", "*"))
 
     def replace(self, batch_no: int, old: DataFrame, new: DataFrame) -> DataFrame:
         """Put the rows `new` in the place of the stored rows `old`.

@@ -175,6 +175,36 @@ def test_stored_outliers_equal_a_full_run_and_refit_only_changed_groups(spark, f
     ]
 
 
+def test_a_busy_subject_has_only_its_edited_facts_looked_up(spark, folder, monkeypatch):
+    looked_up, apply_changes = [], upkeep.apply_changes
+
+    def recording(triples, *arguments):
+        looked_up.append(triples.count())
+        return apply_changes(triples, *arguments)
+
+    monkeypatch.setattr(upkeep, "apply_changes", recording)
+    busy = [number("Town_1", "depth", value) for value in range(200)]
+    stored = StoredOutliers(spark, folder)
+    stored.initialise(graph(spark, [*towns([1]), *busy]))
+    wild = number("Town_1", "depth", 900)
+    stored.merge(0, feed(spark, change(1, 0, busy[7], "delete"), change(2, 0, wild)))
+    assert rows(stored.read(), "lexical") == [("900",)]
+    assert sum(looked_up) == 1
+
+
+def test_facts_and_profiles_last_as_long_as_a_triple_states_them(spark, folder):
+    twin = number("Town_14", "elevation", 90, "integer")
+    triples = {*towns([*range(1, 14), 90]), twin, typed("Zell", "Town")}
+    stored = StoredOutliers(spark, folder)
+    stored.initialise(graph(spark, list(triples)))
+    toggled = [twin, number("Town_1", "elevation", 1), number("Zell", "elevation", -70)]
+    edits = [change(n, 0, t, "delete" if t in triples else "add") for n, t in enumerate(toggled)]
+    stored.merge(0, feed(spark, *edits, change(9, 0, number("Town_2", "area", 1), "delete")))
+    full_run = Detection.of(graph(spark, list(triples ^ set(toggled)))).outliers
+    assert rows(stored.read()) == rows(full_run, *stored.read().columns)
+    assert rows(full_run, "subject", "cohort_id") == [("Town_14", "Town_10"), ("Zell", "Town_10")]
+
+
 def stopping_after_every_write(apply, *arguments):
     """Call `apply` again and again, stopping it whenever a table has taken its batch."""
     add = BatchedTable.add

@@ -31,6 +31,20 @@ def group_fences(
     return with_fences(group_quartiles(rows, keys, rule.size_limit, rows_per_group), rule.k)
 
 
+def surely_inside(least: str, greatest: str, k: float) -> Column:
+    """Whether a range of values is within the fences of any quartiles within their bounds.
+
+    The bounds are the columns `q1_least`, `q1_most`, `q3_least` and `q3_most`. Rounding never
+    reverses an order, so this holds for doubles too, unless a difference overflows.
+    """
+    reach = F.expr("greatest(q3_least - q1_most, 0D)") * k
+    return (
+        is_finite(F.expr("q3_most - q1_least"))
+        & (F.col(least) >= F.col("q1_most") - reach)
+        & (F.col(greatest) <= F.col("q3_least") + reach)
+    )
+
+
 def _side(lower: str, upper: str) -> str:
     """Fences that overflowed to NaN flag nothing, although Spark orders NaN above every number."""
     is_low = f"value < {lower} AND NOT isnan({lower})"

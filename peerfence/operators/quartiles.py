@@ -11,7 +11,7 @@ ranks are cut again until they are small. A slice is a row `(*keys, n, before, s
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,7 @@ _CUT_EVENLY = "IF(lo = hi, 0, floor((value - lo) / (hi - lo) * 1024))"
 
 _POOL_BITS_PER_CUT = 5
 _POOL_KEY = ["pool", "property"]
+_CELL_KEY = ["bundle", "property", "cell"]
 
 
 def group_quartiles(
@@ -75,7 +76,12 @@ def estimated_quartiles(
     )
 
 
-def pooled_quartiles(values: DataFrame, recipes: DataFrame, size_limit: int = 0) -> DataFrame:
+def pooled_quartiles(
+    values: DataFrame,
+    recipes: DataFrame,
+    size_limit: int = 0,
+    still_wanted: Callable[[DataFrame], DataFrame] = lambda pools: pools,
+) -> DataFrame:
     """`(pool, property, n, q1, q3)` for overlapping pools, without copying values into them.
 
     All pools of a property are cut along one grid, the ranks of its distinct values. A bundle is
@@ -86,25 +92,35 @@ def pooled_quartiles(values: DataFrame, recipes: DataFrame, size_limit: int = 0)
         recipes: Staged `(pool, property, bundle, weight)` rows. A pool holds each value of a listed
             bundle `weight` times; a negative weight takes back values that were counted twice.
         size_limit: Pools with no more values than this are left out.
+        still_wanted: Picks the pools to go on with after each cut. Their rows have the bounds
+            `q1_least`, `q1_most`, `q3_least` and `q3_most`, which tighten from cut to cut.
     """
     used = recipes.select("bundle", "property").distinct()
     values = values.select("bundle", "property", "value", "count")
     values = stage(lookup(values, used, used.columns, "left_semi"))
     distinct = values.select("property", "value").distinct()
-    grid = with_preceding(distinct, "position", "sum", "1", ["property"], ["value"])
-    counts, last = stage_measured(lookup(values, grid, distinct.columns), "max(position)")
-
-    sizes = counts.groupBy("bundle", "property").agg(F.expr("sum(count) AS n_values"))
-    slices = (
-        lookup(recipes, sizes, used.columns)
-        .groupBy(*_POOL_KEY)
-        .agg(F.expr("sum(weight * n_values) AS n"))
-        .where(f"n > {size_limit}")
-        .selectExpr("*", "0L AS before", "0L AS cell")
-    )
-    for shift in reversed(range(0, (last or 1).bit_length(), _POOL_BITS_PER_CUT)):
-        slices = stage(_cut_pools(slices, recipes, counts, shift))
-    return _interpolate(_rank_points(slices, _POOL_KEY), _POOL_KEY)
+    grid, bits = _grid(distinct)
+    counts = stage(lookup(values, grid, distinct.columns).drop("value"))
+
+    recipe = [*_POOL_KEY, "bundle", "weight"]
+    asked = recipes.selectExpr(*recipe, "bigint(NULL) AS n", "0L AS before", "0L AS cell")
+    n_asked = recipes.count()
+    while True:
+        finer = max(bits - _POOL_BITS_PER_CUT, 0)
+        slices = _cut_pools(asked, n_asked, counts, bits, finer).where(f"n > {size_limit}")
+        pools, n_pools = stage_measured(still_wanted(_bounded_pools(slices, grid, finer)))
+        if finer == 0 or n_pools == 0:
+            return _interpolate(pools, _POOL_KEY)
+
+        # Only the remaining pools, and the values in the cells that they ask for, go further.
+        bits, remaining = finer, pools.select(*_POOL_KEY, "n", "slices")
+        recipes, n_asked = stage_measured(
+            lookup(recipes.select(*recipe), remaining, _POOL_KEY), "sum(size(slices))"
+        )
+        asked = recipes.selectExpr(*recipe, "n", "inline(slices)")
+        counts = counts.withColumn("cell", F.shiftright("position", bits))
+        cells = asked.select(*_CELL_KEY).distinct().hint("merge")
+        counts = stage(lookup(counts, cells, _CELL_KEY, "left_semi").drop("cell"))
 
 
 def _interpolate(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -159,9 +175,9 @@ def _holds(rank: str) -> str:
     return f"{rank} BETWEEN before + 1 AND before + size"
 
 
-def _keep_quartile_slices(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _keep_quartile_slices(pieces: DataFrame, keys: Sequence[str], order: str = "lo") -> DataFrame:
     """Turn pieces, which still have the `before` of the slice they came from, into slices."""
-    siblings = f"PARTITION BY {', '.join(keys)}, before ORDER BY lo"
+    siblings = f"PARTITION BY {', '.join(keys)}, before ORDER BY {order}"
     placed = pieces.withColumn("before", F.expr(f"before + sum(size) OVER ({siblings}) - size"))
     return placed.where(" OR ".join(map(_holds, _RANKS.values())))
 
@@ -177,18 +193,64 @@ def _cut(values: DataFrame, slices: DataFrame, piece: str) -> DataFrame:
     return _keep_quartile_slices(pieces.drop("piece"), ["group"])
 
 
-def _cut_pools(slices: DataFrame, recipes: DataFrame, counts: DataFrame, shift: int) -> DataFrame:
-    """Cut each pool's slices, which are grid cells, into cells of `2 ** shift` positions."""
-    histograms = counts.groupBy(
-        "bundle",
-        "property",
-        F.expr(f"shiftright(position, {shift + _POOL_BITS_PER_CUT}) AS cell"),
-        F.expr(f"shiftright(position, {shift}) AS finer_cell"),
-    ).agg(F.expr("sum(count) AS count"), F.expr("min(value) AS lo"))
-    asked = lookup(spread(recipes, "pool", "bundle"), slices.drop("size", "lo"), _POOL_KEY)
+def _grid(distinct: DataFrame) -> tuple[DataFrame, int]:
+    """`(property, value, position)` in the order of the values, and the bits of a position.
+
+    The ranks of each property are stretched over all positions, so the first cut divides them all.
+    """
+    ranked = with_preceding(distinct, "rank_no", "sum", "1", ["property"], ["value"])
+    ranked, last = stage_measured(ranked, "max(rank_no)")
+    bits = (last or 1).bit_length()
+    grid = with_group_totals(ranked, ["property"], "count(*) AS n_ranks").selectExpr(
+        "property", "value", f"rank_no * ({2**bits}L div n_ranks) AS position"
+    )
+    return stage(grid), bits
+
+
+def _cut_pools(
+    asked: DataFrame, n_asked: int, counts: DataFrame, bits: int, finer: int
+) -> DataFrame:
+    """Cut the `asked` grid cells of `2 ** bits` positions into cells of `2 ** finer` positions.
+
+    A bundle's counts for one cell travel to a pool in a single row. Each is packed into one number
+    with its finer cell. Before the first cut, a pool has one cell and its `n` is not known yet.
+    """
+    fan = 2 ** (bits - finer)
+    histograms = (
+        counts.groupBy("bundle", "property", F.shiftright("position", finer).alias("piece"))
+        .agg(F.expr("sum(count) AS count"))
+        .groupBy("bundle", "property", F.expr(f"piece div {fan} AS cell"))
+        .agg(F.expr(f"collect_list(count * {fan} + piece % {fan}) AS histogram"))
+    )
+    # Recipes compress so well that Spark would broadcast millions of them for their file size.
+    answered = lookup(asked, histograms.hint("merge"), _CELL_KEY).drop("bundle")
+    pool_size = F.expr(f"sum(size) OVER (PARTITION BY {', '.join(_POOL_KEY)}, before)")
     pieces = (
-        lookup(asked, histograms, ["bundle", "property", "cell"])
-        .groupBy(*_POOL_KEY, "n", "before", F.expr("finer_cell AS cell"))
-        .agg(F.expr("sum(weight * count) AS size"), F.expr("min(lo) AS lo"))
+        spread(answered, *_POOL_KEY, n_rows=n_asked)
+        .withColumn("packed", F.explode("histogram"))
+        .groupBy(*_POOL_KEY, "n", "before", F.expr(f"cell * {fan} + packed % {fan} AS cell"))
+        .agg(F.expr(f"sum(weight * (packed div {fan})) AS size"))
+        .withColumn("n", F.coalesce("n", pool_size))
+    )
+    return _keep_quartile_slices(pieces, _POOL_KEY, order="cell")
+
+
+def _bounded_pools(slices: DataFrame, grid: DataFrame, bits: int) -> DataFrame:
+    """One row per pool, with its `slices` and the bounds that they put on its quartiles.
+
+    Each of the `_RANKS` gets the least value of its cell, which is exact once `bits` is 0.
+    """
+    ranges = grid.groupBy("property", F.shiftright("position", bits).alias("cell")).agg(
+        F.expr("min(value) AS lo"), F.expr("max(value) AS hi")
+    )
+    figures = [
+        "collect_list(struct(before, cell)) AS slices",
+        *(f"max(lo) FILTER (WHERE {_holds(rank)}) AS {name}" for name, rank in _RANKS.items()),
+        *(f"max(hi) FILTER (WHERE {_holds(_RANKS[f'{q}_above'])}) AS {q}_most" for q in _QUARTILES),
+    ]
+    return (
+        lookup(slices, ranges, ["property", "cell"])
+        .groupBy(*_POOL_KEY, "n")
+        .agg(*map(F.expr, figures))
+        .selectExpr("*", *(f"{q}_below AS {q}_least" for q in _QUARTILES))
     )
-    return _keep_quartile_slices(pieces, _POOL_KEY)

@@ -12,6 +12,7 @@ from peerfence.operators.fences import (
     excluding_value,
     group_fences,
     outside_fences,
+    surely_inside,
     with_fences,
 )
 from peerfence.operators.joins import lookup
@@ -66,8 +67,16 @@ def small_group_outliers(detection: Detection) -> DataFrame:
     facts, limit = detection.cohort_facts, detection.rule.size_limit
     bundles = detection.neighbourhoods.as_bundles()
 
+    figures = ("count(*) AS count", "min(value) AS least", "max(value) AS greatest")
+    groups = facts.groupBy(*GROUP_KEY).agg(*map(F.expr, figures))
+    small = stage(groups.where(f"count <= {limit}").drop("count"))
+
+    def may_flag(pools: DataFrame) -> DataFrame:
+        """A pool yields no row once its whole group is known to be within the fences."""
+        ranged = lookup(pools, small.withColumnRenamed("cohort_id", "pool"), ["pool", "property"])
+        return ranged.where(~surely_inside("least", "greatest", detection.rule.k))
+
     # All profiles of a cohort have one neighbourhood, so the one that names the cohort stands in.
-    small = facts.groupBy(*GROUP_KEY).count().where(f"count <= {limit}")
     namesakes = detection.neighbourhoods.profiles.withColumnRenamed("profile_id", "cohort_id")
     recipes = lookup(bundles.summands, lookup(small, namesakes, ["cohort_id"]), ["profile_key"])
     recipes = stage(recipes.selectExpr("cohort_id AS pool", "property", "bundle", "weight"))
@@ -75,7 +84,8 @@ def small_group_outliers(detection: Detection) -> DataFrame:
     members = lookup(bundles.members, recipes.select("bundle").distinct(), ["bundle"], "left_semi")
     keyed = detection.evidence.with_profile_keys(facts)
     counts = keyed.groupBy("profile_key", "property", "value").count()
-    quartiles = pooled_quartiles(lookup(counts, stage(members), ["profile_key"]), recipes, limit)
+    values = lookup(counts, stage(members), ["profile_key"])
+    quartiles = pooled_quartiles(values, recipes, limit, may_flag)
     fences = with_fences(quartiles.withColumnRenamed("pool", "cohort_id"), detection.rule.k)
     return outside_fences(facts, fences, GROUP_KEY)
 

@@ -7,11 +7,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from peerfence.operators import quartiles as quartile_steps
 from peerfence.operators.fences import group_fences, iqr_outliers
 from peerfence.operators.peeling import peel_outliers
 from peerfence.operators.quartiles import group_quartiles, pooled_quartiles
+from peerfence.plans.detection import Detection
+from peerfence.plans.variants import small_group_outliers
 from peerfence.settings import FenceRule
-from tests.helpers import assert_same_rows, rows, table
+from tests.helpers import assert_same_rows, graph, hypernym, rows, table, typed
+from tests.helpers import number as fact
 
 ONE_TO_TEN = list(range(1, 11))
 
@@ -95,6 +99,25 @@ def test_pools_are_weighted_sums_of_their_bundles(spark):
     assert_same_rows(rows(found), [(k, "p", len(v), *quartiles(v)) for k, v in pools.items()])
 
 
+def test_only_the_pools_that_may_flag_a_fact_are_cut_again(spark, monkeypatch):
+    n_pools, cut_pools = [], quartile_steps._cut_pools
+
+    def recording(asked, *arguments):
+        n_pools.append(asked.select("pool").distinct().count())
+        return cut_pools(asked, *arguments)
+
+    monkeypatch.setattr(quartile_steps, "_cut_pools", recording)
+    # Each of these subjects is a cohort of its own, with the 99 heights of the hub in its pool.
+    heights = {f"s{height}": [height] for height in (-52, -51.5, 30, 50, 70, 151.5, 152)}
+    triples = [typed(name, name) for name in heights]
+    for name, held in {**heights, "hub": range(1, 100)}.items():
+        triples += [typed(name, "A"), typed(name, "B"), *(fact(name, "height", h) for h in held)]
+    found = small_group_outliers(Detection.of(graph(spark, triples)))
+    expected = [(-52.0, 100, -51.5, 150.5), (152.0, 100, -50.5, 151.5)]
+    assert rows(found, "value", "n", "lower", "upper") == expected
+    assert n_pools == [7, 4]
+
+
 def peel_in_memory(key, values):
     removed = []
     for number in range(1, len(values)):

@@ -1,5 +1,7 @@
 """Keeping a stored graph, and its outliers, current under a feed of edits."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,9 +73,13 @@ class StoredGraph:
             spark, f"{folder}/invalid_changes", SCHEMAS["triple_changes"]
         )
 
-    def initialise(self, triples: DataFrame) -> None:
-        """Store the release that the changes apply to, unless one is stored already."""
-        self._release.initialise(triples.where(self._wanted).select(*TRIPLE_COLUMNS))
+    def initialise(self, triples: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """Store the release that the changes apply to, unless one is stored already.
+
+        Its partitions are sorted by `order`. Returns the stored triples, repeats included.
+        """
+        self._release.initialise(triples.where(self._wanted).select(*TRIPLE_COLUMNS), order=order)
+        return self._release.read()
 
     def _read(self, table: BatchedTable, names: DataFrame | None) -> DataFrame:
         return table.read() if names is None else about(table.read(near=names), names, self._terms)
@@ -145,18 +151,19 @@ class StoredOutliers:
         if self._outliers.has(0):
             return
         with staging_scope(self._spark):
-            detection = Detection.of(triples, self._method, self._rule, self._terms)
-            outliers, _ = side_by_side(
-                self._spark,
-                lambda: detection.outliers.select(*_OUTLIER_COLUMNS),
-                lambda: self._graph.initialise(triples),
-            )
+            # Most reads want either numbers or tokens, and in this order they skip the others.
+            release = self._graph.initialise(triples, order=["predicate"])
+            detection = Detection.of(release, self._method, self._rule, self._terms)
+            outliers = detection.outliers.select(*_OUTLIER_COLUMNS)
+            profiles = detection.evidence.eligible.drop("profile_key")
+            cohorts = detection.cohorts.select("subject", "cohort_id")
+            n_facts, n_subjects = detection.n_facts, profiles.count()
             side_by_side(
                 self._spark,
-                lambda: self._facts.initialise(detection.placed_facts.drop("cohort_id")),
-                lambda: self._profiles.initialise(detection.evidence.eligible.drop("profile_key")),
-                lambda: self._cohorts.initialise(detection.cohorts.select("subject", "cohort_id")),
-                lambda: self._groups.initialise(detection.cohort_facts),
+                lambda: self._facts.initialise(detection.placed_facts.drop("cohort_id"), n_facts),
+                lambda: self._profiles.initialise(profiles, n_subjects),
+                lambda: self._cohorts.initialise(cohorts, n_subjects),
+                lambda: self._groups.initialise(detection.cohort_facts, n_facts),
             )
             self._outliers.upsert(0, outliers)
 
@@ -168,7 +175,7 @@ class StoredOutliers:
         with staging_scope(self._spark):
             restated = self._restate(version, edits)
             moved = self._regroup(version, self._unsettled(version, edits, restated))
-            self._refit(version, self._move(version, restated, moved.select("subject")))
+            self._refit(version, self._move(version, restated, moved))
 
     def _restate(self, version: int, edits: DataFrame) -> DataFrame:
         """Store and return the edited facts, as `removed` unless some triple still states them."""
@@ -185,12 +192,12 @@ class StoredOutliers:
         return stage(subject_names(edits, self._terms).join(settled, "subject", "left_anti"))
 
     def _regroup(self, version: int, names: DataFrame) -> DataFrame:
-        """Store the profiles of the subjects in `names`, and return all whose cohort changes."""
+        """Store the profiles of the subjects in `names`, and return the edits to all cohorts."""
         described = subject_profiles(self._graph.triples(names), self._terms)
         measured = self._facts.read(groups=names).select("subject").distinct()
         changed = _update(self._profiles, version, names, described.join(measured, "subject"))
         if changed.isEmpty():
-            return changed
+            return changed.selectExpr("removed", "subject", "string(NULL) AS cohort_id")
         subjects = self._profiles.read().withColumn("n_numbers", F.lit(0))
         evidence = Evidence(self._facts.read(), subjects)
         cohorts = Detection(evidence, self._method).cohorts.select("subject", "cohort_id")
@@ -198,18 +205,18 @@ class StoredOutliers:
 
     def _move(self, version: int, restated: DataFrame, moved: DataFrame) -> DataFrame:
         """Regroup the `restated` facts and all those of the `moved` subjects; return the edits."""
-        subjects = stage(restated.select("subject").union(moved).distinct())
-        old, new = (
-            self._cohorts.read(before, subjects).withColumnRenamed("cohort_id", name)
-            for before, name in ((version, "old_id"), (version + 1, "new_id"))
-        )
-        carried = self._facts.read(groups=moved)
+        movers = moved.select("subject")
+        subjects = stage(restated.select("subject").union(movers).distinct())
+        old = self._cohorts.read(version, subjects).withColumnRenamed("cohort_id", "old_id")
+        new_id = "CASE WHEN removed IS NULL THEN old_id WHEN NOT removed THEN cohort_id END"
+        ids = old.join(moved, "subject", "full").selectExpr(*old.columns, f"{new_id} AS new_id")
+        carried = self._facts.read(groups=movers)
         facts = restated.selectExpr(*FACT_COLUMNS, "removed AS gone", "false AS carried").union(
             carried.selectExpr(*FACT_COLUMNS, "false", "true")
         )
         steps = "stack(2, IF(gone OR carried, old_id, NULL), true, IF(gone, NULL, new_id), false)"
         edits = (
-            lookup(facts, stage(old.join(new, "subject", "full")), ["subject"])
+            lookup(facts, stage(ids), ["subject"])
             # A moved subject's restated facts are among the carried ones, unless they are gone.
             .where("carried OR gone OR old_id = new_id")
             .selectExpr(*FACT_COLUMNS, f"{steps} AS (cohort_id, removed)")
@@ -231,12 +238,13 @@ class StoredOutliers:
 
     def changes_since_release(self) -> DataFrame:
         """The outliers of the release and of now, each 'kept', 'new', 'cleared' or 'deleted'."""
-        first = stage(self._outliers.read(before=1).selectExpr(*FACT_KEY, "true AS was_outlier"))
-        surviving = self._facts.read(groups=first.select("subject").distinct()).drop("value")
+        first = self._outliers.read(before=1).selectExpr(*FACT_KEY, "true AS was_outlier")
+        # An outlier of the release was a fact, so it still is one unless an edit removed it.
+        gone = self._facts.removed_keys().selectExpr("*", "true AS is_gone")
         status = """CASE WHEN was_outlier IS NULL THEN 'new' WHEN cohort_id IS NOT NULL THEN 'kept'
-                         WHEN is_fact THEN 'cleared' ELSE 'deleted' END AS status"""
+                         WHEN is_gone THEN 'deleted' ELSE 'cleared' END AS status"""
         return (
-            first.join(surviving.selectExpr("*", "true AS is_fact"), FACT_KEY, "left")
+            first.join(gone, FACT_KEY, "left")
             .join(self.read(), FACT_KEY, "full")
             .selectExpr(*FACT_KEY, status, "cohort_id", "lower", "upper")
         )

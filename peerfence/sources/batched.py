@@ -90,15 +90,22 @@ class BatchedTable:
         last = self._batches.latest()
         return sum(folder.n_rows for folder in _folders(last.notes["levels"])) if last else 0
 
-    def initialise(self, rows: DataFrame) -> None:
-        """Like `add` for batch 0. The rows are counted first, so that they are written once."""
+    def initialise(
+        self, rows: DataFrame, n_rows: int | None = None, order: Sequence[str] = ()
+    ) -> None:
+        """Like `add` for batch 0, but the rows are written once.
+
+        They are counted first, unless a bound `n_rows` is known. Each partition is sorted by the
+        columns in `order`, so that a filter on them skips whole Parquet pages.
+        """
         if self._batches.latest():
             self.add(0, rows)
             return
-        n_rows = rows.count()
+        if n_rows is None:
+            n_rows = rows.count()
         with self._batches.writing(0) as batch:
             path = f"{batch.path.removeprefix(self._folder)}/rows"
-            batch.notes["levels"] = [[self._write(rows, n_rows, path)]]
+            batch.notes["levels"] = [[self._write(rows, n_rows, path, order)]]
 
     def add(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is there already, and return its stored rows."""
@@ -131,13 +138,15 @@ class BatchedTable:
         n_tasks = math.ceil(n_rows / task_rows(self._spark)) if self._partitioning else 1
         return min(2 ** (max(n_tasks, 1) - 1).bit_length(), _MOST_BUCKETS)
 
-    def _write(self, rows: DataFrame, n_rows: int, path: str) -> _Folder:
+    def _write(self, rows: DataFrame, n_rows: int, path: str, order: Sequence[str] = ()) -> _Folder:
         n_buckets = self._n_buckets(n_rows)
         if n_buckets == 1:
             rows.write.parquet(self._folder + path)
         else:
             # Rebalancing gathers each partition's rows, but splits a partition that is too large.
             rows = rows.withColumn("part", self._partitioning(n_buckets)).hint("rebalance", "part")
+            if order:
+                rows = rows.sortWithinPartitions("part", *order)
             rows.write.partitionBy("part").parquet(self._folder + path)
         return _Folder(path, n_rows, n_buckets)
 
@@ -204,9 +213,12 @@ class KeyedTable:
         """Whether this batch has been applied."""
         return self._edits.has(batch_no) or (batch_no == 0 and self._initial.has(0))
 
-    def initialise(self, rows: DataFrame) -> None:
-        """Store rows with distinct keys as batch 0. Reads then sort out only the later edits."""
-        self._initial.initialise(rows)
+    def initialise(self, rows: DataFrame, n_rows: int | None = None) -> None:
+        """Store rows with distinct keys as batch 0. Reads then sort out only the later edits.
+
+        A known bound `n_rows` spares a pass to count them.
+        """
+        self._initial.initialise(rows, n_rows)
 
     def _stored(self, table: BatchedTable, before: float, groups: DataFrame | None) -> DataFrame:
         rows = table.unfolded(before, groups)
@@ -223,6 +235,10 @@ class KeyedTable:
         initial = self._stored(self._initial, before, groups)
         return edited.unionByName(initial.join(edits, self._key, "left_anti"))
 
+    def removed_keys(self) -> DataFrame:
+        """The keys whose last edit is a removal. The initial rows are not read."""
+        return self._edits.read().where("removed").select(*self._key)
+
     def edit(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Upsert `rows`, but remove the keys of those marked `removed`, and return the edits."""
         return self._edits.add(batch_no, rows.selectExpr(f"{batch_no}L AS batch_no", "*"))

@@ -2,7 +2,9 @@
 
 from contextlib import suppress
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -205,6 +207,41 @@ def test_facts_and_profiles_last_as_long_as_a_triple_states_them(spark, folder):
     assert rows(full_run, "subject", "cohort_id") == [("Town_14", "Town_10"), ("Zell", "Town_10")]
 
 
+def test_a_release_is_read_only_to_be_stored_by_predicate(crowded_spark, folder):
+    triples = towns(range(5))
+    n_read = crowded_spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    source = graph(crowded_spark, triples)
+    StoredOutliers(crowded_spark, folder).initialise(source.mapInArrow(counting, source.schema))
+    assert n_read.value == 2 * len(triples)
+    files = Path(folder, "graph", "release").rglob("*.parquet")
+    predicates = [pq.read_table(path)["predicate"].to_pylist() for path in files]
+    assert predicates and all(part == sorted(part) for part in predicates)
+
+
+def test_statuses_follow_odd_edits_without_reading_unedited_facts(spark, folder):
+    triples = towns([*range(1, 21), 700, 800, 900])
+    back, gone = number("Town_21", "elevation", 700), number("Town_22", "elevation", 800)
+    # Rows without a subject or an object, and repeated ones, are made up for the test.
+    odd = [(None, *gone[1:]), (*gone[:2], None, *gone[3:]), gone]
+    stored = StoredOutliers(spark, folder)
+    stored.initialise(graph(spark, [*triples, *odd]))
+    deleted = [back, typed("Town_23", "Town"), *odd]
+    deletes = [change(n, 0, triple, "delete") for n, triple in enumerate(deleted)]
+    stored.merge(0, feed(spark, *deletes, *deletes))
+    stored.merge(1, feed(spark, change(9, 1, back)))
+    stored.merge(2, feed(spark))
+    changes = stored.changes_since_release()
+    statuses = dict(rows(changes, "lexical", "status"))
+    assert statuses == {"700": "kept", "800": "deleted", "900": "cleared"}
+    assert not any("/facts/initial/" in path for path in changes.inputFiles())
+
+
 def stopping_after_every_write(apply, *arguments):
     """Call `apply` again and again, stopping it whenever a table has taken its batch."""
     add = BatchedTable.add

Set rows aside cheaply, before the detection starts (outlier_job_restart)

Symptom: a job stopped while setting rows aside still ran the detection up to its fences, and the restart ran it again.
Evidence: on the large input every detection stage ran twice, and each attempt read 3.8M parsed rows to find 22,308 malformed lines and rejected numbers.
Fix: the parse stores those rows in a partition of their own, so writing them is cheap and can come before the detection; a restart still parses the files afresh.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2230 -> 1667 s, shuffle 2.56 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 12.28 -> 11.07 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 9473 -> 7141 s, shuffle 15.63 -> 7.84 GB, spill 3.14 -> 1.11 GB, read 74.56 -> 66.82 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1375 -> 1654 s, shuffle 2.56 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 12.28 -> 11.07 GB, longest task 8 -> 17 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -18,10 +18,12 @@ from contextvars import copy_context
 from dataclasses import dataclass, fields
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from peerfence.operators.facts import rejected_numbers
+from peerfence.operators.facts import claims_number, rejected_numbers, states_fact
 from peerfence.operators.methods import Method, method_named
+from peerfence.operators.profiles import states_token
 from peerfence.plans.detection import Detection, Evidence, is_evidence
 from peerfence.settings import DEFAULT_FENCES, EXAMPLE_TERMS, FenceRule, GraphTerms
 from peerfence.sources.ntriples import malformed_lines, parse_files, statements
@@ -89,12 +91,21 @@ class Dump:
 DumpReader = Callable[[SparkSession, str, GraphTerms, int], Dump]
 
 
+def _section(terms: GraphTerms) -> Column:
+    """What a parsed line is kept for. A rejected number can be a hypernym too, and serves both."""
+    return (
+        F.when(states_fact(terms), "evidence")
+        .when(states_token(terms), F.when(claims_number(terms), "both").otherwise("evidence"))
+        .otherwise("set_aside")
+    )
+
+
 def read_dump(spark: SparkSession, source: str, terms: GraphTerms, partitions: int) -> Dump:
     """Parse the N-Triples files at `source`, in at least so many `partitions`."""
-    parsed = parse_files(spark, source, is_evidence(terms), partitions)
-    triples = statements(parsed)
-    evidence = Evidence.of(triples, terms)
-    return Dump(evidence, malformed_lines(parsed), rejected_numbers(triples, terms))
+    parsed = parse_files(spark, source, is_evidence(terms), partitions, _section(terms))
+    evidence = Evidence.of(statements(parsed.where("section != 'set_aside'")), terms)
+    aside = parsed.where("section != 'evidence'").drop("section")
+    return Dump(evidence, malformed_lines(aside), rejected_numbers(statements(aside), terms))
 
 
 def _read_to_share(spark: SparkSession, source: str, terms: GraphTerms, partitions: int) -> Dump:
@@ -153,16 +164,15 @@ def report_outliers(
     """
     with staging_scope(spark), publishing(spark, output) as draft:
         dump = reader(spark, source, terms, partitions)
-        detection = Detection(dump.evidence, method, rule)
-
-        def set_aside() -> None:
-            draft.write("malformed_lines", dump.malformed_lines)
-            after_step("malformed_lines")
-            draft.write("rejected_numbers", dump.rejected_numbers)
-            after_step("rejected_numbers")
-
-        _, found = side_by_side(spark, set_aside, lambda: detection.outliers)
-        outliers = draft.write("outliers", found)
+        # The small writes come first, so that a run that fails on them wastes no detection.
+        side_by_side(
+            spark,
+            lambda: draft.write("malformed_lines", dump.malformed_lines),
+            lambda: draft.write("rejected_numbers", dump.rejected_numbers),
+        )
+        after_step("malformed_lines")
+        after_step("rejected_numbers")
+        outliers = draft.write("outliers", Detection(dump.evidence, method, rule).outliers)
         after_step("outliers")
         write_report(outliers, draft)
         after_step("report")

@@ -11,7 +11,7 @@ from peerfence.functions.ntriples import (
     unescape,
 )
 from peerfence.sources.tables import TRIPLE_COLUMNS
-from peerfence.staging import stage
+from peerfence.staging import stage, stage_partitioned
 
 
 class MalformedLineError(ValueError):
@@ -74,26 +74,36 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("line_kind = 'malformed'").drop("line_kind", *TRIPLE_COLUMNS)
 
 
-def parse_once(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
+def parse_once(
+    lines: DataFrame, wanted: Column | None = None, section: Column | None = None
+) -> DataFrame:
     """Like `parse_lines`, but staged for repeated use, with text kept for malformed lines only.
 
     If `wanted` is given, only the statements that meet it are kept beside the malformed lines.
+    A `section` becomes a column of that name, by which the table is partitioned.
     """
     parsed = parse_lines(lines)
     is_malformed = F.expr("line_kind = 'malformed'")
     if wanted is not None:
         parsed = parsed.where(is_malformed | wanted)
-    return stage(parsed.withColumn("line_text", F.when(is_malformed, F.col("line_text"))))
+    parsed = parsed.withColumn("line_text", F.when(is_malformed, F.col("line_text")))
+    if section is None:
+        return stage(parsed)
+    return stage_partitioned(parsed.withColumn("section", section), "section")
 
 
 def parse_files(
-    spark: SparkSession, path: str | list[str], wanted: Column | None, min_partitions: int
+    spark: SparkSession,
+    path: str | list[str],
+    wanted: Column | None,
+    min_partitions: int,
+    section: Column | None = None,
 ) -> DataFrame:
     """`parse_once` of the lines of some files; see `read_ntriples` for the arguments."""
     lines = read_lines(spark, path)
     if min_partitions > 1 and lines.rdd.getNumPartitions() < min_partitions:
         lines = lines.repartition(min_partitions)
-    return parse_once(lines, wanted)
+    return parse_once(lines, wanted, section)
 
 
 def require_well_formed(parsed: DataFrame) -> None:

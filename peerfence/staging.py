@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 TASK_ROWS_SETTING = "spark.peerfence.taskRows"
 DEFAULT_TASK_ROWS = 250_000
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MOST_OPEN_FILES = 4
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -112,6 +114,23 @@ def stage_measured(rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFr
     return save_measured(rows, _stage_path(rows.sparkSession), aggregate)
 
 
+def stage_partitioned(rows: DataFrame, column: str) -> DataFrame:
+    """Stage `rows` in a folder for each of the few values of `column`, for filters to skip.
+
+    Unless the session says otherwise, a task keeps a file open per value instead of sorting.
+    """
+    spark = rows.sparkSession
+    path, is_default = _stage_path(spark), spark.conf.get(_OPEN_FILES_SETTING, None) is None
+    if is_default:
+        spark.conf.set(_OPEN_FILES_SETTING, _MOST_OPEN_FILES)
+    try:
+        rows.write.partitionBy(column).parquet(path)
+    finally:
+        if is_default:
+            spark.conf.unset(_OPEN_FILES_SETTING)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 class LoopStages:
     """The successive states of a loop, each of which is dropped once the next one is staged."""
 

@@ -8,11 +8,12 @@ from peerfence.cli import main
 from peerfence.plans import job
 from peerfence.plans.job import JobOptions, OptionError, run_job
 from peerfence.queries import catalogue
+from peerfence.settings import EXAMPLE_TERMS
 from peerfence.sources.ntriples import write_ntriples
 from peerfence.sources.publishing import Draft, publishing
 from peerfence.sources.reports import read_report, write_report
 from peerfence.staging import side_by_side
-from tests.helpers import graph, number, rows, table, towns
+from tests.helpers import RESOURCE, XSD, graph, number, rows, table, towns
 
 REPORT = [("(Town_11,elevation,19)",)]
 OPTIONS = {"method": "exact", "threshold": 0.6, "size_limit": 10, "partitions": 3}
@@ -90,6 +91,50 @@ def test_a_stopped_job_leaves_the_earlier_report_until_a_restart_finishes(spark,
     assert (tmp_path / "notes.txt").read_text() == "not the job's"
 
 
+def test_a_job_stopped_on_its_first_writes_starts_no_detection(spark, dump, tmp_path, monkeypatch):
+    started = []
+    monkeypatch.setattr(job.Detection, "outliers", property(started.append))
+
+    def stop(step):
+        if step == "rejected_numbers":
+            raise Stop
+
+    with pytest.raises(Stop):
+        run_job(spark, JobOptions(dump, str(tmp_path), **OPTIONS), after_step=stop)
+    assert started == []
+
+
+def test_odd_lines_are_set_aside_without_reading_the_evidence(spark, tmp_path):
+    # Repeated, empty and broken lines, and a hypernym that claims a number, made up for the test.
+    lines = [
+        f'<{RESOURCE}a> <p/height> "2"^^<{XSD}double> .',
+        f'<{RESOURCE}a> <p/height> ""^^<{XSD}double> .',
+        f'<{RESOURCE}a> <{EXAMPLE_TERMS.hypernym_predicate}> "x"^^<{XSD}double> .',
+        f'<{RESOURCE}a> <{EXAMPLE_TERMS.hypernym_predicate}> "y" .',
+        "",
+        "<cut",
+    ]
+    (tmp_path / "odd.nt").write_text("\n".join(lines * 2))
+    settings = spark.conf.getAll
+    read = job.read_dump(spark, str(tmp_path), EXAMPLE_TERMS, 1)
+    assert spark.conf.getAll == settings
+    assert rows(read.evidence.facts) == [("a", "height", "2", 2.0)]
+    assert rows(read.evidence.eligible, "tokens") == [(["xhypernym", "yhypernym"],)]
+    assert rows(read.rejected_numbers, "object", "n_rows") == [("", 2), ("x", 2)]
+    assert read.malformed_lines.columns == ["file_name", "line_text"]
+    assert rows(read.malformed_lines, "line_text") == [("<cut",)] * 2
+    for aside in (read.malformed_lines, read.rejected_numbers):
+        plan = aside._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(section" in plan
+
+
+def test_files_without_statements_give_nothing(spark, tmp_path):
+    (tmp_path / "empty.nt").write_text("# nothing\n")
+    read = job.read_dump(spark, str(tmp_path), EXAMPLE_TERMS, 1)
+    for result in (read.evidence.facts, read.malformed_lines, read.rejected_numbers):
+        assert rows(result) == []
+
+
 def test_a_stop_while_publishing_leaves_one_report_after_a_restart(spark, dump, tmp_path):
     options = JobOptions(dump, str(tmp_path), **OPTIONS)
     stale = spark.range(0, 12, 1, 12).selectExpr("'stale' subject", "'p' property", "id lexical")

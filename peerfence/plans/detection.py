@@ -1,6 +1,7 @@
 """The core analysis: compare each number with those of its subject's peers."""
 
 import math
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,14 +85,22 @@ class Evidence:
         self._keyed_facts, _ = side_by_side(self.spark, lambda: stage(keyed), lambda: self.profiles)
         self.facts = self._keyed_facts.select(*self.facts.columns)
 
-    def facts_with(self, per_profile: DataFrame, column: str) -> DataFrame:
+    def sized_profiles(self) -> DataFrame:
+        """After `share`: the profiles, less tokens, with their `most_facts` of any one property."""
+        counts = self._keyed_facts.groupBy("profile_key", "property").count()
+        sizes = counts.groupBy("profile_key").agg(F.expr("max(count) AS most_facts"))
+        return self.profiles.drop("tokens").join(sizes, "profile_key")
+
+    def facts_with(self, per_profile: DataFrame, column: str, staged: bool = False) -> DataFrame:
         """All facts with a `column` of their profile's row in `per_profile`, null without one.
 
-        Shared facts know their profiles already, so they are not joined by subject again.
+        Shared facts know their profiles already, so they are not joined by subject again. For them
+        `per_profile` is staged, unless it is `staged` already.
         """
         per_profile = per_profile.select("profile_key", column)
         if self._keyed_facts is not None:
-            joined = lookup(self._keyed_facts, stage(per_profile), ["profile_key"], "left")
+            table = per_profile if staged else stage(per_profile)
+            joined = lookup(self._keyed_facts, table, ["profile_key"], "left")
         else:
             subjects = lookup(self.eligible, per_profile, ["profile_key"])
             joined = self.join_by_subject(self.facts, subjects.select("subject", column), "left")
@@ -196,6 +205,53 @@ class Detection:
         )
 
 
+class SizedDetection(Detection):
+    """A detection on shared evidence, which bounds its groups from the `sized_profiles`.
+
+    The results are those of any `Detection`. Its facts are not counted per group unless one may be
+    too large for a task, and are not read for outliers unless one may be large enough to test.
+    """
+
+    def __init__(
+        self, evidence: Evidence, sized_profiles: DataFrame, method: Method, rule: FenceRule
+    ):
+        super().__init__(evidence, method, rule)
+        self._sized_profiles = sized_profiles
+
+    @cached_property
+    def neighbourhoods(self) -> Neighbourhoods:
+        """The usual ones, whose profiles carry `most_facts` on to the cohorts."""
+        found = find_neighbourhoods(self.evidence.profiles, self.method)
+        return replace(found, profiles=self._sized_profiles)
+
+    @cached_property
+    def _bounded(self) -> tuple[DataFrame, int]:
+        """Each profile's cohort, and a bound on the size of any group.
+
+        A cohort has at most as many facts of a property per subject as its densest profile.
+        """
+        bound = "ceil(cohort_size * (most_facts / n_subjects)) AS bound"
+        cohorts = self.profile_cohorts.selectExpr("profile_key", "cohort_id", bound)
+        return stage_measured(cohorts, "coalesce(max(bound), 0)")
+
+    @property
+    def _may_test(self) -> bool:
+        return self._bounded[1] > self.rule.size_limit
+
+    @cached_property
+    def cohort_facts(self) -> DataFrame:
+        """The facts that have a cohort. The others are dropped before anything is stored."""
+        placed = self.evidence.facts_with(self._bounded[0], "cohort_id", staged=True)
+        facts = placed.where("cohort_id IS NOT NULL")
+        return stage(facts) if self._may_test else facts
+
+    @cached_property
+    def fences(self) -> DataFrame:
+        """`(cohort_id, property, n, q1, q3, iqr, lower, upper)` of each tested group."""
+        fences = group_fences(self.cohort_facts, GROUP_KEY, self.rule, self._bounded[1])
+        return stage(fences) if self._may_test else fences.limit(0)
+
+
 def find_outliers(
     triples: DataFrame,
     method: str | Method = "exact",

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from peerfence.operators.facts import claims_number, rejected_numbers, states_fact
 from peerfence.operators.methods import Method, method_named
 from peerfence.operators.profiles import states_token
-from peerfence.plans.detection import Detection, Evidence, is_evidence
+from peerfence.plans.detection import Detection, Evidence, SizedDetection, is_evidence
 from peerfence.settings import DEFAULT_FENCES, EXAMPLE_TERMS, FenceRule, GraphTerms
 from peerfence.sources.ntriples import malformed_lines, parse_files, statements
 from peerfence.sources.publishing import published, publishing
@@ -86,6 +86,13 @@ class Dump:
     evidence: Evidence
     malformed_lines: DataFrame
     rejected_numbers: DataFrame
+    sized_profiles: DataFrame | None = None
+
+    def detection(self, method: Method, rule: FenceRule) -> Detection:
+        """The detection of one run. Runs that share a dump also share the count of its facts."""
+        if self.sized_profiles is None:
+            return Detection(self.evidence, method, rule)
+        return SizedDetection(self.evidence, self.sized_profiles, method, rule)
 
 
 DumpReader = Callable[[SparkSession, str, GraphTerms, int], Dump]
@@ -116,7 +123,7 @@ def _read_to_share(spark: SparkSession, source: str, terms: GraphTerms, partitio
         lambda: stage(dump.malformed_lines),
         lambda: stage(dump.rejected_numbers),
     )
-    return Dump(dump.evidence, malformed, rejected)
+    return Dump(dump.evidence, malformed, rejected, stage(dump.evidence.sized_profiles()))
 
 
 @contextmanager
@@ -172,7 +179,7 @@ def report_outliers(
         )
         after_step("malformed_lines")
         after_step("rejected_numbers")
-        outliers = draft.write("outliers", Detection(dump.evidence, method, rule).outliers)
+        outliers = draft.write("outliers", dump.detection(method, rule).outliers)
         after_step("outliers")
         write_report(outliers, draft)
         after_step("report")

@@ -5,15 +5,17 @@ from functools import partial
 import pytest
 
 from peerfence.cli import main
+from peerfence.operators import quartiles
+from peerfence.operators.methods import EXACT
 from peerfence.plans import job
 from peerfence.plans.job import JobOptions, OptionError, run_job
 from peerfence.queries import catalogue
-from peerfence.settings import EXAMPLE_TERMS
+from peerfence.settings import EXAMPLE_TERMS, FenceRule
 from peerfence.sources.ntriples import write_ntriples
 from peerfence.sources.publishing import Draft, publishing
 from peerfence.sources.reports import read_report, write_report
-from peerfence.staging import side_by_side
-from tests.helpers import RESOURCE, XSD, graph, number, rows, table, towns
+from peerfence.staging import TASK_ROWS_SETTING, side_by_side
+from tests.helpers import RESOURCE, XSD, graph, hypernym, number, rows, table, towns
 
 REPORT = [("(Town_11,elevation,19)",)]
 OPTIONS = {"method": "exact", "threshold": 0.6, "size_limit": 10, "partitions": 3}
@@ -69,6 +71,33 @@ def test_runs_with_a_shared_reader_parse_their_files_once(spark, dump, tmp_path,
             assert spark.read.parquet(f"{options.output}/{name}").count() == 1
 
 
+def test_runs_with_a_shared_reader_do_not_count_their_groups(spark, tmp_path, monkeypatch):
+    # Two profiles form one cohort of ten subjects. Only a second value makes its group testable.
+    triples = [*towns(range(1, 6)), *towns(range(6, 11), "Port"), number("Port_1", "elevation", 19)]
+    triples += [hypernym(f"{kind}_{n}", "Place") for kind in ("Town", "Port") for n in range(1, 6)]
+    untyped = [number("Register", "elevation", value) for value in range(30)]
+    for copy in "ab":
+        write_ntriples(graph(spark, triples + untyped), str(tmp_path / copy))
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "20")
+    monkeypatch.delattr(quartiles, "_rank_by_size")
+    with job.shared_reader(session) as reader:
+        read = reader(session, f"{tmp_path}/*", EXAMPLE_TERMS, 1)
+        outliers = read.detection(EXACT, FenceRule(size_limit=10)).outliers
+        assert rows(outliers, "subject", "lexical", "n") == [("Port_1", "19", 11)]
+        untested = read.detection(EXACT, FenceRule(size_limit=15))
+        assert untested.outliers.inputFiles() == [] and rows(untested.outliers) == []
+        assert untested.outliers.dtypes == outliers.dtypes
+        assert untested.cohort_facts.count() == 11
+
+
+def test_a_shared_dump_without_facts_has_no_outliers(spark, tmp_path):
+    (tmp_path / "empty.nt").write_text("# nothing\n")
+    with job.shared_reader(spark) as reader:
+        read = reader(spark, str(tmp_path), EXAMPLE_TERMS, 1)
+        assert rows(read.detection(EXACT, FenceRule(size_limit=0)).outliers) == []
+
+
 def test_a_stopped_job_leaves_the_earlier_report_until_a_restart_finishes(spark, dump, tmp_path):
     options = JobOptions(dump, str(tmp_path), **OPTIONS)
     (tmp_path / "notes.txt").write_text("not the job's")
